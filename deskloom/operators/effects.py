@@ -1,0 +1,86 @@
+"""Ridge regression of a value on two crossed factors, both of which may have very many levels."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from deskloom.sources.workspace import materialize, materialize_measured
+
+_MAX_STEPS = 1000
+
+
+def crossed_effects(
+    cells: DataFrame, penalty: float, tolerance: float = 1e-10
+) -> tuple[DataFrame, DataFrame]:
+    """The effects `(a, effect)` and `(b, effect)` that minimise the penalised squared error.
+
+    `cells` has one row per pair of levels `a` and `b`, with the number `n` of its observations
+    and their `total`. The error is the sum of `(value - effect of a - effect of b) ** 2` plus
+    `penalty` times the sum of all squared effects. The effects of `a` follow directly from those
+    of `b`, so only `b` is solved for; it should be the factor with fewer levels.
+    """
+    levels = cells.groupBy("a").agg(
+        (F.sum("n") + penalty).alias("a_weight"), F.sum("total").alias("a_total")
+    )
+    cells = materialize(cells.join(levels, "a"))
+    b_effects = _solve(cells, penalty, tolerance)
+    a_effects = (
+        cells.join(b_effects, "b")
+        .groupBy("a")
+        .agg(F.expr("sum((total - n * effect) / a_weight) AS effect"))
+    )
+    return a_effects, b_effects
+
+
+def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989).
+
+    That form needs both inner products at the same moment, so a step is one Spark query. All
+    vectors stay in a table with a row per level; only three numbers are read from each step.
+    """
+    state = cells.groupBy("b").agg(
+        (F.sum("n") + penalty).alias("weight"),
+        (F.expr("sum(n - n * (n / a_weight))") + penalty).alias("diagonal"),
+        F.expr("sum(total - n * a_total / a_weight) AS residual"),
+        *[F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")],
+    )
+    earlier = None
+    for _ in range(_MAX_STEPS):
+        state, sums = materialize_measured(
+            _with_image(state.withColumn("guess", F.expr("residual / diagonal")), cells),
+            fit=F.expr("sum(residual * guess)"),
+            curvature=F.expr("sum(image * guess)"),
+            largest=F.expr("coalesce(max(abs(guess)), 0)"),
+        )
+        if sums["largest"] <= tolerance:
+            return state.select("b", "effect")
+        carry = sums["fit"] / earlier[0] if earlier else 0.0
+        correction = carry * sums["fit"] / earlier[1] if earlier else 0.0
+        stride = sums["fit"] / (sums["curvature"] - correction)
+        earlier = sums["fit"], stride
+        state = _advanced(state, F.lit(carry), F.lit(stride))
+    raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
+
+
+def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add `image`: the reduced normal equations applied to the vector in `guess`."""
+    through_a = (
+        cells.join(state.select("b", "guess"), "b")
+        .groupBy("a")
+        .agg(F.expr("sum(n * guess / a_weight) AS pull"))
+    )
+    back = cells.join(through_a, "a").groupBy("b").agg(F.expr("sum(n * pull) AS pull"))
+    return state.join(back, "b").withColumn("image", F.expr("weight * guess - pull")).drop("pull")
+
+
+def _advanced(state: DataFrame, carry: Column, stride: Column) -> DataFrame:
+    direction = F.col("guess") + carry * F.col("direction")
+    image = F.col("image") + carry * F.col("direction_image")
+    return state.select(
+        "b",
+        "weight",
+        "diagonal",
+        (F.col("residual") - stride * image).alias("residual"),
+        (F.col("effect") + stride * direction).alias("effect"),
+        direction.alias("direction"),
+        image.alias("direction_image"),
+    )
