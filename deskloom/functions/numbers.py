@@ -1,4 +1,4 @@
-"""Exact arithmetic on whole numbers, for figures that floating point would round wrongly."""
+"""Exact arithmetic on whole numbers, for ties that floating point would tip the wrong way."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -26,7 +26,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     results, tickets = read_tables(spark, data_dir, "ticket_results", "tickets")
     notes = read_optional_table(spark, data_dir, "meeting_notes")
     path = new_output_folder(spark, "dashboard")
-    snapshot.build_dashboard(results, tickets, notes, path)
+    snapshot.build_dashboard(results, notes, path, tickets)
     return snapshot.read_panel(spark, path, "headline")
 
 
@@ -64,7 +64,8 @@ def customer_sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_speed_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the customers whose tickets are closed fastest and slowest."""
     tickets = read_table(spark, data_dir, "tickets")
-    return rankings.speed_ranking(_frame(spark, data_dir, "customer"), tickets)
+    frame = rankings.with_percentile(_frame(spark, data_dir, "customer"), tickets)
+    return rankings.speed_ranking(frame)
 
 
 def feature_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.numbers import rounded_ratio
-from deskloom.functions.scores import SENTIMENT_VALUES, sentiment_label, speed_label
+from deskloom.functions.scores import PERCENTILE, SENTIMENT_VALUES, sentiment_label, speed_label
 from deskloom.operators.ranking import top_and_bottom
 from deskloom.plans.current import current_tickets, speed_scale
 
@@ -32,18 +32,25 @@ def sentiment_ranking(frame: DataFrame, size: int = TIER_SIZE) -> DataFrame:
     return ranked.withColumns({"avg_display": shown, "label": sentiment_label(average)})
 
 
-def speed_ranking(frame: DataFrame, tickets: DataFrame, size: int = TIER_SIZE) -> DataFrame:
+def with_percentile(frame: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The results that have a current ticket, with that ticket's speed percentile."""
+    percentile = speed_scale(tickets).percentile(F.col("seconds")).alias(PERCENTILE)
+    ranked = current_tickets(tickets, "seconds").select("ticket_id", percentile)
+    return frame.join(ranked, "ticket_id")
+
+
+def speed_ranking(frame: DataFrame, size: int = TIER_SIZE) -> DataFrame:
     """The fastest served customers as tier `top` and the slowest as `bottom`.
 
     Percentiles are added up in whole tenths, so equal means tie exactly.
     """
-    tenths = speed_scale(tickets).tenths(F.col("seconds"))
-    timed = current_tickets(tickets, "seconds").dropna(subset="seconds")
+    tenths = F.rint(F.col(PERCENTILE) * 10).cast("long")
     customers = (
         frame.dropna(subset="customer")
-        .join(timed.select("ticket_id", tenths.alias("tenths")), "ticket_id")
+        .select("customer", tenths.alias("tenths"))
         .groupBy("customer")
-        .agg(F.count("*").alias("tickets"), F.sum("tenths").alias("tenths"))
+        .agg(F.count("tenths").alias("tickets"), F.sum("tenths").alias("tenths"))
+        .where("tickets > 0")
         .withColumn("avg_percentile", F.expr("tenths / (10 * tickets)"))
     )
     average = F.col("avg_percentile")

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskloom.functions.scores import EXPERIENCE, QUALITY, SENTIMENT, VALID_SCORES
+from deskloom.functions.scores import EXPERIENCE, PERCENTILE, QUALITY, SENTIMENT, VALID_SCORES
 from deskloom.plans.current import current_results
 from deskloom.plans.dashboard import figures, lists, rankings
 from deskloom.session import run_together
@@ -17,18 +17,22 @@ _FRAME_COLUMNS = dict.fromkeys(
 )
 
 
-def build_dashboard(results: DataFrame, tickets: DataFrame, notes: DataFrame, path: str) -> None:
+def build_dashboard(
+    results: DataFrame, notes: DataFrame, path: str, tickets: DataFrame | None = None
+) -> None:
     """Write all panels as one snapshot, which readers see whole or not at all.
 
-    The results are read and reduced once, and the panels are then built side by side.
+    The results are read and reduced once, and the panels are then built side by side. Speed
+    percentiles are taken afresh from `tickets`; without those, the results must hold them.
     """
     spark = results.sparkSession
+    columns = [*_FRAME_COLUMNS, PERCENTILE] if tickets is None else _FRAME_COLUMNS
 
     def write(build: Callable[[], DataFrame], folder: str) -> None:
         build().write.parquet(folder)
 
     def write_panels(folder: str) -> None:
-        panels = _panels(materialize(current_results(results, *_FRAME_COLUMNS)), tickets, notes)
+        panels = _panels(materialize(current_results(results, *columns)), tickets, notes)
         run_together(spark, *[partial(write, panels[name], f"{folder}/{name}") for name in panels])
 
     with scratch_scope():
@@ -41,10 +45,13 @@ def read_panel(spark: SparkSession, path: str, panel: str) -> DataFrame:
 
 
 def _panels(
-    frame: DataFrame, tickets: DataFrame, notes: DataFrame
+    frame: DataFrame, tickets: DataFrame | None, notes: DataFrame
 ) -> dict[str, Callable[[], DataFrame]]:
+    def timed() -> DataFrame:
+        return frame if tickets is None else rankings.with_percentile(frame, tickets)
+
     return {
-        "speed_ranking": lambda: rankings.speed_ranking(frame, tickets),
+        "speed_ranking": lambda: rankings.speed_ranking(timed()),
         "feature_requests": lambda: lists.request_pages(frame),
         "meetings": lambda: lists.meeting_table(notes),
         "sentiment_ranking": lambda: rankings.sentiment_ranking(frame),

@@ -91,7 +91,8 @@ def monthly_rankings(results: DataFrame, size: int = TIER_SIZE) -> DataFrame:
         F.col("avg_sentiment").alias("previous_avg"),
     )
     return (
-        ends.select("month_start", "customer", tier.alias("tier"), place, "tickets", "avg_sentiment")
+        ends.withColumn("tier", tier)
+        .select("month_start", "customer", "tier", "overall_place", "tickets", "avg_sentiment")
         .dropna(subset="tier")
         .join(month_before, ["month_start", "customer"], "left")
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskloom.functions.scores import EXPERIENCE, speed_label, valid_score
+from deskloom.functions.scores import EXPERIENCE, PERCENTILE, speed_label, valid_score
 from deskloom.functions.times import SECONDS_PER_DAY, since_epoch
-from deskloom.plans.current import current_results, current_tickets, speed_scale
+from deskloom.plans.current import current_results, current_tickets
+from deskloom.plans.dashboard.rankings import with_percentile
 
 
 def open_backlog(tickets: DataFrame) -> DataFrame:
@@ -45,13 +46,11 @@ def open_backlog(tickets: DataFrame) -> DataFrame:
 
 def experience_by_speed(tickets: DataFrame, results: DataFrame) -> DataFrame:
     """How the tickets of each speed band divide by experience, with their mean sentiment."""
-    percentile = speed_scale(tickets).percentile(F.col("seconds"))
-    timed = current_tickets(tickets, "seconds").withColumn("percentile", percentile)
     experience = valid_score(F.col(EXPERIENCE), EXPERIENCE).alias("experience")
     rated = current_results(results, experience, "sentiment_value").dropna(subset="experience")
-    band = F.coalesce(speed_label(F.col("percentile")), F.lit("Unknown")).alias("speed_band")
+    band = F.coalesce(speed_label(F.col(PERCENTILE)), F.lit("Unknown")).alias("speed_band")
     cells = (
-        timed.join(rated, "ticket_id")
+        with_percentile(rated, tickets)
         .groupBy(band, "experience")
         .agg(F.count("*").alias("tickets"), F.avg("sentiment_value").alias("avg_sentiment"))
     )

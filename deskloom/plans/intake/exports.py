@@ -79,7 +79,7 @@ def parse_exports(files: DataFrame, headers: Mapping[str, str] | None = None) ->
 
 
 def latest_records(records: DataFrame) -> DataFrame:
-    """Each ticket's last `ok` record as a row of the ticket table, exported when it was received."""
+    """Each ticket's last `ok` record as a row of the ticket table, dated by its file's arrival."""
     accepted = records.where("status = 'ok'")
     latest = latest_rows(accepted, ["ticket_id"], "received_at", "file_id", "row_index")
     return latest.select(*HEADERS, "other_columns", F.col("received_at").alias("exported_at"))

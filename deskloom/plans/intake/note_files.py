@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 # The key under which a file holds each column of a note.
 NOTE_KEYS = {name: "date" if name == "note_date" else name for name in NOTE_COLUMNS}
 
-_TYPED_KEYS = "array<struct<participant_emails variant, follow_up_done variant, source_doc variant>>"
+_TYPED_KEYS = (
+    "array<struct<participant_emails: variant, follow_up_done: variant, source_doc: variant>>"
+)
 
 
 def parse_note_files(files: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ _LONGEST_SECONDS = 3650 * SECONDS_PER_DAY
 def learn_close_time(tickets: DataFrame, folder: str) -> DataFrame:
     """Fit and save a ridge regression of log seconds, and predict every current ticket with it."""
     current = current_tickets(tickets, "seconds", "ticket_name", "created", *_CATEGORIES)
+    described = with_split(current.select("ticket_id", "seconds", opening_terms()), "seconds")
     examples, counts = materialize_measured(
-        with_split(current, "seconds").select("ticket_id", "split_name", "seconds", opening_terms()),
-        train=F.expr("count_if(split_name = 'train')"),
+        described, train=F.expr("count_if(split_name = 'train')")
     )
     training = examples.where("split_name = 'train'").select("terms", F.log("seconds").alias("y"))
     prior = tickets.sparkSession.range(0, 1, 1, 1).select(
@@ -57,7 +57,7 @@ def opening_terms() -> Column:
 
 
 def predict_seconds(described: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `predicted_seconds`, a whole number from one second to ten years, to rows with `terms`."""
+    """Add `predicted_seconds`, whole and from one second to ten years, to rows with `terms`."""
     seconds = F.least(F.greatest(F.rint(F.exp("prediction")), F.lit(1)), F.lit(_LONGEST_SECONDS))
     return model.transform(described).select(*described.columns, seconds.alias("predicted_seconds"))
 

@@ -15,7 +15,7 @@ NO_TEXT = "NO_TEXT"
 
 @dataclass(frozen=True)
 class MeetingSettings(ModelSettings):
-    """The model for follow-ups, the CRM portal that notes link to, and the time stamped on calls."""
+    """The model for follow-ups, the CRM portal that notes link to, and the time put on calls."""
 
     max_tokens: int = 2048
     portal_id: str | None = None

@@ -22,7 +22,7 @@ _OWNER = ["owner_email"]
 
 
 def event_spans(events: DataFrame) -> DataFrame:
-    """Each event with the meeting times, from `opens` until `closes`, that it is a candidate for."""
+    """Each event with the meeting times, from `opens` until `closes`, that it can match."""
     just_in_reach = interval(REACH - timedelta.resolution)
     return events.select(
         "owner_email",

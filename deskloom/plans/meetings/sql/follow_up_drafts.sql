@@ -2,8 +2,8 @@
 SELECT doc_id,
     CASE WHEN len(participant_emails) > 0 THEN array_to_string(participant_emails, ', ') END
         AS recipients,
-    if(map_contains(fields, 'subject'), fields['subject'], 'Follow-up: Meeting with ' || participant)
-        AS subject,
+    CASE WHEN map_contains(fields, 'subject') THEN fields['subject']
+        ELSE 'Follow-up: Meeting with ' || participant END AS subject,
     if(map_contains(fields, 'body'), fields['body'], '') AS body
 FROM meeting_outcomes
 WHERE reason IS NULL

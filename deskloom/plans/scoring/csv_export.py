@@ -43,7 +43,9 @@ def write_enriched_csv(enriched: DataFrame, folder: str) -> None:
 
 def read_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read such a folder. Every text comes back as written, but missing-value marks as null."""
-    reader = spark.read.schema(text_columns(_HEADERS)).options(**_DIALECT)
+    # Left at its default, the character that escapes the escape is NUL, which then gets dropped.
+    options = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
+    reader = spark.read.schema(text_columns(_HEADERS)).options(**options)
     texts = reader.csv(folder, multiLine=True, mode="FAILFAST").toDF(*COLUMNS)
     values = {name: without_missing_marks(F.col(name)) for name in COLUMNS}
     values["ticket_id"] = values["ticket_id"].try_cast("long")

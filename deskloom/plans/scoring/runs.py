@@ -120,8 +120,8 @@ def _ticket_states(
     tickets: DataFrame, table: BatchTable, settings: ScoringSettings
 ) -> tuple[DataFrame, dict[str, int]]:
     """The worklist against those stored rows that count for this run, and its counts."""
-    earlier = settings.stored_results
-    if settings.resume and earlier and not table.batches and filesystem.exists(table.spark, earlier):
+    earlier = settings.stored_results if settings.resume and not table.batches else None
+    if earlier and filesystem.exists(table.spark, earlier):
         table.append(current_results(table.spark.read.parquet(earlier)))
     this_run = F.col("run_id").eqNullSafe(settings.run_id)
     stored = table.read() if settings.resume else table.read().where(this_run)

@@ -9,7 +9,7 @@ from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.workspace import scratch_scope
 
 # A keyed table is folded into one snapshot when reading it would merge more batches than this.
-_MOST_LIVE_BATCHES = 32
+MOST_LIVE_BATCHES = 32
 
 
 class StreamJob(ABC):
@@ -39,7 +39,7 @@ class StreamJob(ABC):
         """The maintained table as it stands."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new data at an interval such as `1 minute`, or without one stop when caught up."""
+        """Look for new data at an interval such as `1 minute`; without one, stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(self._handle).start(checkpointLocation=f"{self.folder}/progress")
@@ -61,4 +61,4 @@ class StreamJob(ABC):
         with scratch_scope():
             self.apply(batch, f"batch-{number}")
         for table in self._keyed_tables:
-            table.compact(beyond=_MOST_LIVE_BATCHES)
+            table.compact(beyond=MOST_LIVE_BATCHES)
