@@ -4,17 +4,19 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskloom.catalog import QUERIES
 from deskloom.plans.dashboard.snapshot import build_dashboard, read_panel
+from deskloom.plans.intake.exports import ExportStore, read_exports
 from deskloom.plans.intake.note_files import load_note_files
 from deskloom.plans.meetings.follow_ups import MeetingSettings
 from deskloom.plans.meetings.records import MeetingTables
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.plans.scoring.csv_export import write_enriched_csv
-from deskloom.plans.scoring.runs import enriched_table, score_tickets
+from deskloom.plans.scoring.runs import enriched_table, read_results, score_tickets
 from deskloom.plans.scoring.settings import TICKET_FORMATS, ScoringSettings
 from deskloom.services import DryRunService, ModelSettings, RecordedService, TextService
 from deskloom.services.configured import PREFIX, configured_model, configured_service
@@ -70,7 +72,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run one of the listed queries on a data folder."""
-    result = QUERIES[arguments.name](spark, arguments.data)
+    query = QUERIES[arguments.name]
+    if arguments.output and "output" not in signature(query).parameters:
+        raise SystemExit(f"{arguments.name} keeps no tables; use --save to write its result")
+    result = query(spark, *filter(None, [arguments.data, arguments.output]))
     if not arguments.save:
         return result
     result.write.parquet(arguments.save)
@@ -78,13 +83,21 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _load_exports(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Load a folder of CSV exports of any size."""
+    store = ExportStore(spark, arguments.output)
+    store.load(read_exports(spark, arguments.inbox, dict(arguments.header)), arguments.label)
+    return store.daily_ledger()
+
+
+def _watch_exports(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Load the CSV exports that have landed in a folder since the last time."""
     return _run_stream(ExportIngest(spark, arguments.output, arguments.inbox), [], arguments)
 
 
 def _load_notes(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Load a folder of JSON notes files."""
-    return load_note_files(as_note_files(read_folder(spark, arguments.inbox)), arguments.output)
+    files = as_note_files(read_folder(spark, arguments.inbox))
+    return load_note_files(files, arguments.output, dict(arguments.key))
 
 
 def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -114,9 +127,9 @@ def _dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.meetings:
         notes = MeetingTables(spark, arguments.meetings).notes.read()
     scored = enriched_table(spark, arguments.scored)
-    if not scored.batches:
-        raise SystemExit(f"no tickets have been scored into {arguments.scored}")
-    build_dashboard(scored.read(), notes, arguments.output)
+    results = scored.read() if scored.batches else read_results(spark, arguments.scored)
+    tickets = spark.read.parquet(arguments.tickets) if arguments.tickets else None
+    build_dashboard(results, notes, arguments.output, tickets)
     return read_panel(spark, arguments.output, "headline")
 
 
@@ -183,10 +196,15 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query, "--data")
     query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--output", help=_OPTIONS["--output"]["help"])
     query.add_argument("--save", help="new folder to write the result to as Parquet")
 
-    command("load-exports", _load_exports, "--inbox", "--output", "--every")
-    command("load-notes", _load_notes, "--inbox", "--output")
+    exports = command("load-exports", _load_exports, "--inbox", "--output")
+    exports.add_argument("--label", required=True, help="name of this load; each is applied once")
+    exports.add_argument("--header", help="the CSV header of a ticket column", **assignments)
+    command("watch-exports", _watch_exports, "--inbox", "--output", "--every")
+    notes = command("load-notes", _load_notes, "--inbox", "--output")
+    notes.add_argument("--key", help="the JSON key of a note column", **assignments)
 
     score = command("score", _score, "--output", *_SERVICE_OPTIONS)
     score.add_argument("--tickets", required=True, help="Parquet table, or CSV file or folder")
@@ -195,7 +213,7 @@ def _parser() -> ArgumentParser:
     score.add_argument("--products", help="Parquet table or CSV file of the product list")
     score.add_argument("--product-name-column")
     score.add_argument("--product-category-column")
-    score.add_argument("--stored-results", help="Parquet table of earlier results to start from")
+    score.add_argument("--stored-results", help="Parquet table or CSV file of earlier results")
     score.add_argument("--resume", action=BooleanOptionalAction, help="skip classified tickets")
     score.add_argument("--limit", type=int, help="take only so many unfinished tickets")
     score.add_argument("--batch-size", type=int, help="tickets per saved batch")
@@ -214,7 +232,10 @@ def _parser() -> ArgumentParser:
     meetings.add_argument("--name", help="with `one`: a text that the document's name must hold")
 
     dashboard = command("dashboard", _dashboard, "--output")
-    dashboard.add_argument("--scored", required=True, help="output folder of `score`")
+    dashboard.add_argument(
+        "--scored", required=True, help="output folder of `score`, Parquet table or CSV file"
+    )
+    dashboard.add_argument("--tickets", help="Parquet table to take fresh percentiles from")
     dashboard.add_argument("--meetings", help="output folder of `meetings`")
 
     stream = command("stream", _stream, "--data", "--output", "--every", *_SERVICE_OPTIONS)

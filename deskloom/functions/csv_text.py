@@ -32,7 +32,8 @@ MISSING_MARKS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_IN_QUOTES}"'
 _PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = rf"(?>{_QUOTED}|{_PLAIN})"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
@@ -53,6 +54,11 @@ def is_csv_record(record: Column) -> Column:
     return record.rlike(rf"\A{_RECORD}\z")
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on, inside a quoted field, after it."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of one record, unquoted."""
 

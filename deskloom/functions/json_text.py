@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskloom.functions.evaluation import computed_once
 from deskloom.functions.text import or_empty, trimmed
 
 _SEAL = "end_of_text_5b1e7c"
@@ -61,5 +62,4 @@ def _read_sealed(
         intact = F.isnull(parsed["corrupt"]) & (F.size(items) == 2)
         return F.when(intact & accept(value, F.get(items, 1)), value)
 
-    # The one-element array gives the parsed envelope a name, so that it is parsed only once.
-    return F.get(F.transform(F.array(envelope), unseal), 0)
+    return computed_once(envelope, unseal)

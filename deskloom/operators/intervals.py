@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskloom.functions.evaluation import all_present
 from deskloom.operators.latest import top_rows
 from deskloom.operators.ordering import running_total
 
@@ -44,7 +45,8 @@ def first_covering(
     least entries, and a point looks up the one block of each size that it lies in.
     """
     day = [*by, "day"]
-    points = points.select(*by, "at").distinct().withColumn("day", F.to_date("at"))
+    points = points.select(*by, "at", F.to_date("at").alias("day"))
+    points = points.where(all_present(*day, "at")).distinct()
     distinct = _proper(intervals).select(*by, "opens", "closes", "entry").distinct()
     contenders = top_rows(distinct, [*by, "opens", "closes"], ["entry"], keep, "_place")
     runs = _point_runs(points, _by_day(contenders.drop("_place"), points, by), day)

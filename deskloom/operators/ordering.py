@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskloom.functions.evaluation import all_present
 from deskloom.sources.workspace import materialize
 
 
@@ -39,8 +40,10 @@ def running_total(
     """Add `running`, the sum of `amount` up to each row, and `total`, its group's whole sum.
 
     `block` must never decrease along `order`; the day of a time is a typical choice.
+    Neither it nor the `by` columns may be null.
     """
-    blocked = rows.withColumn("_block", block)
+    # Stating what the join below implies makes its two sides alike, so they share their input.
+    blocked = rows.withColumn("_block", block).where(all_present(*by, "_block"))
     group = Window.partitionBy(*by)
     carried = (
         blocked.groupBy(*by, "_block")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskloom.functions.evaluation import computed_once
 from deskloom.functions.numbers import rounded_ratio
 from deskloom.operators.ordering import running_total
 
@@ -25,10 +26,13 @@ class PercentileScale:
 
     thresholds: tuple[int, ...]
 
-    def tenths(self, value: Column) -> Column:
-        """The value's percentile times ten, from 0 to 1000; null for null."""
+    def percentile(self, value: Column) -> Column:
+        """The value's percentile, from 0.0 to 100.0; null for null."""
+        return computed_once(value, self._thresholds_reached) / 10
+
+    def _thresholds_reached(self, value: Column) -> Column:
         thresholds = _array_literal(self.thresholds, "bigint")
-        strides = F.lit([1 << bit for bit in reversed(range(STEPS.bit_length()))])
+        strides = _array_literal([1 << bit for bit in reversed(range(STEPS.bit_length()))], "int")
 
         def advance(passed: Column, stride: Column) -> Column:
             further = passed + stride
@@ -36,10 +40,6 @@ class PercentileScale:
 
         return F.when(F.isnotnull(value), F.aggregate(strides, F.lit(0), advance))
 
-    def percentile(self, value: Column) -> Column:
-        """The value's percentile, from 0.0 to 100.0; null for null."""
-        return self.tenths(value) / 10
-
 
 def exact_scale(rows: DataFrame, column: str) -> PercentileScale:
     """The share of non-null values that are at most a value, rounded half-even."""

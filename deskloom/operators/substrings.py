@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskloom.functions.evaluation import computed_once
+
 # A needle is found by its opening characters: the most of these counts that it has.
 _OPENING_WIDTHS = (1, 2, 4, 8)
 
@@ -17,8 +19,7 @@ def contained_needles(text: Column, needles: Sequence[str]) -> Column:
     def found_in(haystack: Column) -> Column:
         return F.filter(given, lambda _, index: F.contains(haystack, F.get(lowered, index)))
 
-    # The one-element array gives the lower-cased text a name, so that it is built only once.
-    return F.get(F.transform(F.array(F.lower(text)), found_in), 0)
+    return computed_once(F.lower(text), found_in)
 
 
 def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:

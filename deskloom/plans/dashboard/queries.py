@@ -8,7 +8,7 @@ from deskloom.functions.scores import EXPERIENCE, QUALITY, SENTIMENT
 from deskloom.plans.current import current_results
 from deskloom.plans.dashboard import figures, lists, rankings, snapshot
 from deskloom.sources.tables import read_optional_table, read_table, read_tables
-from deskloom.sources.workspace import new_output_folder
+from deskloom.sources.workspace import output_folder
 
 # The searches that `feature_request_search` makes unless it is given others.
 SAVED_SEARCHES = ("export", "Sign-On", "80%", "ZEPHRÄ")
@@ -21,11 +21,11 @@ def ticket_analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.withColumnsRenamed({"sentiment_value": "sentiment_num", "seconds": "ttc_seconds"})
 
 
-def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all panels of the dashboard and return its headline figures."""
     results, tickets = read_tables(spark, data_dir, "ticket_results", "tickets")
     notes = read_optional_table(spark, data_dir, "meeting_notes")
-    path = new_output_folder(spark, "dashboard")
+    path = output_folder(spark, "dashboard", output)
     snapshot.build_dashboard(results, notes, path, tickets)
     return snapshot.read_panel(spark, path, "headline")
 

@@ -9,7 +9,7 @@ from deskloom.functions.scores import EXPERIENCE, PERCENTILE, QUALITY, SENTIMENT
 from deskloom.plans.current import current_results
 from deskloom.plans.dashboard import figures, lists, rankings
 from deskloom.session import run_together
-from deskloom.sources.batch_table import BatchTable, published_folder
+from deskloom.sources.batch_table import publish_folder, published_folder
 from deskloom.sources.workspace import materialize, scratch_scope
 
 _FRAME_COLUMNS = dict.fromkeys(
@@ -36,7 +36,7 @@ def build_dashboard(
         run_together(spark, *[partial(write, panels[name], f"{folder}/{name}") for name in panels])
 
     with scratch_scope():
-        BatchTable(spark, path, schema="").commit(write_panels, "snapshot")
+        publish_folder(spark, write_panels, path)
 
 
 def read_panel(spark: SparkSession, path: str, panel: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions import csv_text
-from deskloom.functions.text import or_empty
 from deskloom.operators.latest import latest_rows
 from deskloom.plans.current import current_tickets
 from deskloom.session import run_together
 from deskloom.sources.batch_table import BatchTable
+from deskloom.sources.csv_files import records_of_lines, records_of_texts
+from deskloom.sources.folders import as_export_files, read_folder, read_lines
 from deskloom.sources.tables import TICKET_EXTRAS, TICKET_TEXTS, text_columns
 from deskloom.sources.workspace import materialize
 
@@ -31,6 +32,9 @@ HEADERS = {
     "ticket_owner": "Ticket owner",
 }
 
+# Files up to this size are read whole by one task, and larger ones in blocks by many.
+WHOLE_FILE_BYTES = 64 << 20
+
 _ORIGIN = "file_id bigint, file_name string, received_at timestamp_ntz, row_index bigint"
 
 
@@ -49,33 +53,21 @@ def parse_exports(files: DataFrame, headers: Mapping[str, str] | None = None) ->
     Ticket columns are filled for `ok` rows, columns under other headers going to `other_columns`.
     The other rows keep their `raw_record` and a `reason`.
     """
-    headers = export_headers(headers)
-    origin = [name for name in files.columns if name != "file_text"]
-    records = _data_records(files, [headers[name] for name in REQUIRED_HEADERS])
-    records = records.withColumn("fields", csv_text.csv_fields(F.col("record")))
+    return _as_tickets(records_of_texts(files), export_headers(headers))
 
-    def cell(name: str) -> Column:
-        return F.get("fields", F.array_position("header", headers[name]).cast("int") - 1)
 
-    status = (
-        F.when(F.isnotnull("fault"), "bad_file")
-        .when(F.isnull("record"), "no_records")
-        .when(F.size("fields") != F.size("header"), "bad_width")
-        .when(cell("ticket_id").rlike(r"\A[0-9]{1,18}\z"), "ok")
-        .otherwise("bad_id")
-    )
-    ok = F.col("status") == "ok"
-    ticket = {name: csv_text.without_missing_marks(cell(name)) for name in headers}
-    ticket["ticket_id"] = cell("ticket_id").try_cast("long")
-    ticket["other_columns"] = _other_columns(list(headers.values()))
-    return records.withColumn("status", status).select(
-        *origin,
-        F.coalesce("position", F.lit(-1)).cast("long").alias("row_index"),
-        "status",
-        *[F.when(ok, value).alias(name) for name, value in ticket.items()],
-        F.when(~ok, F.coalesce("fault", "status")).alias("reason"),
-        F.when(~ok, F.col("record")).alias("raw_record"),
-    )
+def read_exports(
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Like `parse_exports`, for a CSV file of any size or a folder of such files."""
+    records = records_of_texts(as_export_files(read_folder(spark, path, whole_file_bytes)))
+    lines = read_lines(spark, path, above_bytes=whole_file_bytes)
+    if not lines.isEmpty():
+        records = records.unionByName(as_export_files(records_of_lines(lines)))
+    return _as_tickets(records, export_headers(headers))
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -141,9 +133,9 @@ class ExportStore:
             "ok_records bigint, bad_records bigint",
         )
 
-    def load(self, files: DataFrame, label: str, headers: Mapping[str, str] | None = None) -> None:
-        """Add the files' good records, rejects and daily counts, each once per label."""
-        records = materialize(parse_exports(files, headers))
+    def load(self, records: DataFrame, label: str) -> None:
+        """Add the good records, rejects and daily counts of parsed files, each once per label."""
+        records = materialize(records)
         accepted = records.where("status = 'ok'").drop("status", "reason", "raw_record")
         rejected = records.where("status LIKE 'bad%'").drop(*HEADERS, "other_columns")
         counts = records.groupBy(F.to_date("received_at").alias("received_date")).agg(
@@ -172,21 +164,44 @@ class ExportStore:
         return counts.groupBy("received_date").agg(*totals)
 
 
-def _data_records(files: DataFrame, required: list[str]) -> DataFrame:
-    """Each `record` below a file's `header`, or one row with the file's `fault`."""
-    records = F.col("records")
+def _as_tickets(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    origin = [name for name in ("file_id", "file_name", "received_at") if name in records.columns]
+    required = F.lit([headers[name] for name in REQUIRED_HEADERS])
     fault = (
-        F.when(F.size(records) == 0, "empty_file")
-        .when(~csv_text.is_csv_record(F.try_element_at(records, F.lit(-1))), "broken_quoting")
-        .when(F.size(F.array_except(F.lit(required), "header")) > 0, "missing_header")
+        F.when(F.col("broken"), "broken_quoting")
+        .when(F.isnull("header"), "empty_file")
+        .when(F.size(F.array_except(required, "header")) > 0, "missing_header")
     )
-    below_header = F.when(F.isnull("fault"), F.slice(records, 2, F.size(records)))
-    return (
-        files.withColumn("records", csv_text.csv_records(or_empty("file_text")))
-        .withColumn("header", csv_text.csv_fields(F.get(records, 0)))
+    # Files come in all sizes, so their records are spread evenly before they are taken apart.
+    records = (
+        records.hint("rebalance")
         .withColumn("fault", fault)
-        .select("*", F.posexplode_outer(below_header).alias("position", "record"))
-        .drop("file_text", "records")
+        .where("fault IS NULL OR coalesce(position, 0) = 0")
+        .withColumns({n: F.when(F.isnull("fault"), F.col(n)) for n in ("position", "record")})
+        .withColumn("fields", csv_text.csv_fields(F.col("record")))
+    )
+
+    def cell(name: str) -> Column:
+        return F.get("fields", F.array_position("header", headers[name]).cast("int") - 1)
+
+    status = (
+        F.when(F.isnotnull("fault"), "bad_file")
+        .when(F.isnull("record"), "no_records")
+        .when(F.size("fields") != F.size("header"), "bad_width")
+        .when(cell("ticket_id").rlike(r"\A[0-9]{1,18}\z"), "ok")
+        .otherwise("bad_id")
+    )
+    ok = F.col("status") == "ok"
+    ticket = {name: csv_text.without_missing_marks(cell(name)) for name in headers}
+    ticket["ticket_id"] = cell("ticket_id").try_cast("long")
+    ticket["other_columns"] = _other_columns(list(headers.values()))
+    return records.withColumn("status", status).select(
+        *origin,
+        F.coalesce("position", F.lit(-1)).cast("long").alias("row_index"),
+        "status",
+        *[F.when(ok, value).alias(name) for name, value in ticket.items()],
+        F.when(~ok, F.coalesce("fault", "status")).alias("reason"),
+        F.when(~ok, F.col("record")).alias("raw_record"),
     )
 
 

@@ -1,6 +1,7 @@
 """Meeting notes kept as JSON files: a tolerant load and a strict append."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +19,26 @@ log = logging.getLogger(__name__)
 # The key under which a file holds each column of a note.
 NOTE_KEYS = {name: "date" if name == "note_date" else name for name in NOTE_COLUMNS}
 
-_TYPED_KEYS = (
-    "array<struct<participant_emails: variant, follow_up_done: variant, source_doc: variant>>"
-)
+# The columns for which a string must be told from other JSON values with the same text.
+_TYPED_COLUMNS = ("participant_emails", "follow_up_done", "source_doc")
 
 
-def parse_note_files(files: DataFrame) -> DataFrame:
+def parse_note_files(files: DataFrame, keys: Mapping[str, str] | None = None) -> DataFrame:
     """One row per note of each good file, and one with status `bad_file` for any other file.
 
     A good file is exactly one JSON array of objects. `names_document` tells whether `source_doc`
-    was given as a string, and a bad file keeps its text in `raw_text`.
+    was given as a string, and a bad file keeps its text in `raw_text`. `keys` gives the JSON keys
+    of those columns that do not have the usual ones.
     """
+    if unknown := sorted(set(keys or ()) - set(NOTE_KEYS)):
+        raise ValueError(f"not note columns: {', '.join(unknown)}")
+    keys = {**NOTE_KEYS, **(keys or {})}
+    typed = ", ".join(f"`{keys[name]}`: variant" for name in _TYPED_COLUMNS)
     origin = [name for name in files.columns if name != "file_text"]
     is_bad = F.isnull("texts")
     notes = (
-        files.withColumn("texts", strict_object_list(F.col("file_text"), [*NOTE_KEYS.values()]))
-        .withColumn("typed", F.from_json("file_text", _TYPED_KEYS))
+        files.withColumn("texts", strict_object_list(F.col("file_text"), list(keys.values())))
+        .withColumn("typed", F.from_json("file_text", f"array<struct<{typed}>>"))
         .select(
             *origin,
             F.when(is_bad, "bad_file").otherwise("ok").alias("status"),
@@ -42,24 +47,25 @@ def parse_note_files(files: DataFrame) -> DataFrame:
         )
         .where("status = 'bad_file' OR position IS NOT NULL")
     )
-    values = {name: F.col("note.texts")[key] for name, key in NOTE_KEYS.items()}
-    values["participant_emails"] = _string_list("participant_emails")
-    values["follow_up_done"] = F.when(
-        _json_type("follow_up_done") == "BOOLEAN", values["follow_up_done"] == "true"
-    )
+    emails, done, source = (F.col("note.typed")[keys[name]] for name in _TYPED_COLUMNS)
+    values = {name: F.col("note.texts")[key] for name, key in keys.items()}
+    values["participant_emails"] = _string_list(emails)
+    values["follow_up_done"] = F.when(F.schema_of_variant(done) == "BOOLEAN", done.cast("boolean"))
     return notes.select(
         *origin,
         F.coalesce("position", F.lit(-1)).alias("note_index"),
         "status",
         *[value.alias(name) for name, value in values.items()],
-        _json_type("source_doc").eqNullSafe("STRING").alias("names_document"),
+        F.schema_of_variant(source).eqNullSafe("STRING").alias("names_document"),
         "raw_text",
     )
 
 
-def load_note_files(files: DataFrame, folder: str) -> DataFrame:
+def load_note_files(
+    files: DataFrame, folder: str, keys: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write the good files' notes to `notes` and the bad files to `quarantine`; return both."""
-    parsed = _parsed_once(files)
+    parsed = _parsed_once(files, keys)
     good = parsed.where("status = 'ok'").drop("names_document", "raw_text")
     notes, quarantined = run_together(
         files.sparkSession,
@@ -120,9 +126,9 @@ def _append_report(
     )
 
 
-def _parsed_once(files: DataFrame) -> DataFrame:
+def _parsed_once(files: DataFrame, keys: Mapping[str, str] | None = None) -> DataFrame:
     bad = F.expr("count_if(status = 'bad_file')")
-    parsed, counts = materialize_measured(parse_note_files(files), bad=bad)
+    parsed, counts = materialize_measured(parse_note_files(files, keys).hint("rebalance"), bad=bad)
     log.info("%d notes files could not be read and go to the quarantine", counts["bad"])
     return parsed
 
@@ -137,12 +143,8 @@ def _keyed(notes: DataFrame) -> DataFrame:
     return notes.select("note_seq", "owner_email", *keyed)
 
 
-def _json_type(key: str) -> Column:
-    return F.schema_of_variant(f"note.typed.{key}")
-
-
-def _string_list(key: str) -> Column:
-    """The key's value if it is an array of nothing but strings."""
-    items = F.try_variant_get(f"note.typed.{key}", "$", "array<string>")
+def _string_list(value: Column) -> Column:
+    """The JSON value if it is an array of nothing but strings."""
+    items = F.try_variant_get(value, "$", "array<string>")
     no_nulls = F.size(F.array_compact(items)) == F.size(items)
-    return F.when(_json_type(key).isin("ARRAY<STRING>", "ARRAY<VOID>") & no_nulls, items)
+    return F.when(F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>") & no_nulls, items)

@@ -8,24 +8,29 @@ from deskloom.plans.intake.note_files import append_note_files
 from deskloom.plans.intake.validation import validate_tickets
 from deskloom.sources.batch_table import publish
 from deskloom.sources.tables import TICKET_TEXTS, read_table, read_tables, table_path
-from deskloom.sources.workspace import new_output_folder
+from deskloom.sources.workspace import output_folder
 
 
-def ticket_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_export_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold newly received exports into the tickets and write the table with each ticket once."""
     tickets = spark.read.parquet(table_path(data_dir, "tickets"))
     merged = merge_exports(tickets, parse_exports(read_table(spark, data_dir, "export_files")))
-    written = publish(merged, f"{new_output_folder(spark, 'export-merge')}/tickets")
+    folder = output_folder(spark, "export-merge", output)
+    written = publish(merged, f"{folder}/tickets")
     return written.select("ticket_id", "action", *TICKET_TEXTS, F.col("exported_at").alias("as_of"))
 
 
-def ticket_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_validation_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count the tickets that scoring would skip or a dashboard figure would leave out."""
     tickets = read_table(spark, data_dir, "tickets")
-    return validate_tickets(tickets, new_output_folder(spark, "ticket-validation"))
+    return validate_tickets(tickets, output_folder(spark, "ticket-validation", output))
 
 
-def notes_json_strict_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def notes_json_strict_append(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Add collected notes files to the stored notes, refusing owners who have a broken file."""
     files, stored = read_tables(spark, data_dir, "note_files", "meeting_notes")
-    return append_note_files(files, stored, new_output_folder(spark, "notes-append"))
+    return append_note_files(files, stored, output_folder(spark, "notes-append", output))

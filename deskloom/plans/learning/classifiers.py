@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions import scores
-from deskloom.functions.text import has_text, words
+from deskloom.functions.text import has_text, or_empty, words
 from deskloom.functions.times import duration_seconds
 from deskloom.plans.current import current_results, scorable_tickets
 from deskloom.plans.learning.holdout import fit_and_save, publish_with_figures, with_split
@@ -38,7 +38,7 @@ class Target:
 
 
 def _transcript_terms() -> Column:
-    text = F.lower("query_transcript")
+    text = F.lower(or_empty("query_transcript"))
     clauses = F.array_distinct(F.regexp_extract_all(text, F.lit(_CLAUSE)))
     return F.concat(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0)), _stress(clauses))
 

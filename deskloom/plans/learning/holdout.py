@@ -6,7 +6,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.sources.batch_table import publish
+from deskloom.sources.batch_table import publish, publish_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,9 @@ def with_split(examples: DataFrame, label: str) -> DataFrame:
 
 
 def fit_and_save(estimator: Estimator, training: DataFrame, folder: str) -> Transformer:
-    """Fit, save the model as `model` in a new folder, and return the saved copy."""
+    """Fit, publish the model as the latest version of `model`, and return the saved copy."""
     model = estimator.fit(training)
-    model.save(f"{folder}/model")
-    return type(model).load(f"{folder}/model")
+    return type(model).load(publish_folder(training.sparkSession, model.save, f"{folder}/model"))
 
 
 def publish_with_figures(predictions: DataFrame, folder: str, **figures: Column) -> DataFrame:

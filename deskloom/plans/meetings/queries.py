@@ -22,7 +22,7 @@ from deskloom.services.recorded import RecordedService
 from deskloom.session import run_together
 from deskloom.sources.batch_table import publish
 from deskloom.sources.tables import read_table, read_tables
-from deskloom.sources.workspace import materialize, new_output_folder
+from deskloom.sources.workspace import materialize, output_folder
 
 # The run time that `call_records` stamps on calls unless it is given another.
 DEFAULT_RUN_TIME = datetime(2026, 8, 1, tzinfo=timezone.utc)
@@ -84,18 +84,23 @@ def meeting_event_nearest_zoned(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def call_records(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Write a CRM call for every document that has a text."""
-    calls = records.call_rows(_attended_meetings(spark, data_dir), run_time)
-    return _new_tables(spark, "calls").calls.append(calls).drop("call_id")
+    calls = records.MeetingTables(spark, output_folder(spark, "calls", output)).calls
+    calls.append(records.call_rows(_attended_meetings(spark, data_dir), run_time))
+    return calls.read().drop("call_id")
 
 
-def call_contact_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_contact_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the links from each meeting's call to the contacts who attended."""
     events, contacts = read_tables(spark, data_dir, "calendar_events", "contacts")
     meetings = attendance.with_guests(_fetched_meetings(spark, data_dir), events, contacts)
-    return _new_tables(spark, "call-links").links.append(records.link_rows(meetings))
+    links = records.MeetingTables(spark, output_folder(spark, "call-links", output)).links
+    return links.replace(records.link_rows(meetings))
 
 
 def unmatched_guests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +128,20 @@ def follow_up_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def follow_up_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a mail draft for each meeting whose follow-up reply can be read."""
+def follow_up_drafts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a mail draft for each meeting that has none yet, if its reply can be read."""
     files, events = read_tables(spark, data_dir, "meeting_docs", "calendar_events")
-    meetings = attendance.with_guests(_fetched_meetings(spark, data_dir), events, None)
-    mails = follow_ups.with_follow_up(
-        documents.with_text(meetings, files), _recorded(spark, data_dir), MeetingSettings()
-    )
-    drafts = records.draft_rows(mails.where(F.col("status") == OK))
-    return _new_tables(spark, "drafts").drafts.append(drafts).drop("draft_id")
+    drafts = records.MeetingTables(spark, output_folder(spark, "drafts", output)).drafts
+    undrafted = _fetched_meetings(spark, data_dir).join(drafts.read(), "doc_id", "left_anti")
+    meetings = documents.with_text(attendance.with_guests(undrafted, events, None), files)
+    mails = follow_ups.with_follow_up(meetings, _recorded(spark, data_dir), MeetingSettings())
+    drafts.append(records.draft_rows(mails.where(F.col("status") == OK)))
+    return drafts.read().drop("draft_id")
 
 
-def live_model_follow_up_writing(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_model_follow_up_writing(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Have the hosted model that the session's settings name write each follow-up mail.
 
     Without `spark.deskloom.service.url` this is a dry run: every row has status NOT_SENT.
@@ -144,10 +151,11 @@ def live_model_follow_up_writing(spark: SparkSession, data_dir: str) -> DataFram
     mails = follow_ups.with_follow_up(meetings, configured_service(spark), settings)
     recipients = recipient_text(F.col("guests")).alias("recipients")
     mails = mails.select("doc_id", "status", "requests", recipients, "subject", "body")
-    return publish(mails, f"{new_output_folder(spark, 'live-follow-ups')}/mails")
+    folder = output_folder(spark, "live-follow-ups", output)
+    return publish(mails, f"{folder}/mails")
 
 
-def meeting_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def meeting_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the new documents that have no text or get no readable follow-up."""
     files, notes = read_tables(spark, data_dir, "meeting_docs", "meeting_notes")
     new = documents.with_text(documents.only_new(documents.documents(files), notes), files)
@@ -155,19 +163,24 @@ def meeting_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     guestless = new.where(fetched).withColumns({"participant": F.lit(""), "company": F.lit("")})
     asked = follow_ups.with_follow_up(guestless, _recorded(spark, data_dir), MeetingSettings())
     outcomes = asked.unionByName(follow_ups.without_request(new.where(~fetched)), True)
-    return _new_tables(spark, "failures").quarantine.append(records.failure_rows(outcomes))
+    tables = records.MeetingTables(spark, output_folder(spark, "failures", output))
+    return tables.quarantine.replace(records.failure_rows(outcomes))
 
 
-def meeting_notes_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def meeting_notes_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Give every document without a note its call, contact links, draft and note."""
-    job = _replayed_job(spark, data_dir, "backfill")
+    job = _replayed_job(spark, data_dir, output_folder(spark, "backfill", output))
     job.backfill(read_table(spark, data_dir, "meeting_docs"))
     return job.tables.added_notes().select("doc_id", *NOTE_CONTENT, "call_id", "draft_id")
 
 
-def meeting_notes_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def meeting_notes_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Process what is new among each owner's latest documents, and return all notes."""
-    job = _replayed_job(spark, data_dir, "refresh")
+    job = _replayed_job(spark, data_dir, output_folder(spark, "refresh", output))
     job.refresh(read_table(spark, data_dir, "meeting_docs"))
     return job.notes().select(
         F.when(F.isnull("doc_id"), "stored").otherwise("added").alias("origin"),
@@ -177,13 +190,14 @@ def meeting_notes_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meeting_single_doc_run(
-    spark: SparkSession, data_dir: str, name_text: str = "Renewal"
+    spark: SparkSession, data_dir: str, output: str | None = None, name_text: str = "Renewal"
 ) -> DataFrame:
     """Process one document per owner in two separate runs: the latest, and one found by name."""
     files = read_table(spark, data_dir, "meeting_docs")
+    folder = output_folder(spark, "single-document", output)
 
     def run(mode: str, text: str | None) -> DataFrame:
-        job = _replayed_job(spark, data_dir, f"single-{mode}")
+        job = _replayed_job(spark, data_dir, f"{folder}/{mode}")
         report = job.process_one_each(files, text)
         return report.select("owner_email", F.lit(mode).alias("run_mode"), *report.columns[1:])
 
@@ -214,10 +228,5 @@ def _recorded(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(read_table(spark, data_dir, "followup_replies"))
 
 
-def _replayed_job(spark: SparkSession, data_dir: str, job: str) -> MeetingJob:
-    folder = new_output_folder(spark, job)
+def _replayed_job(spark: SparkSession, data_dir: str, folder: str) -> MeetingJob:
     return MeetingJob.on_tables(spark, data_dir, folder, _recorded(spark, data_dir))
-
-
-def _new_tables(spark: SparkSession, job: str) -> records.MeetingTables:
-    return records.MeetingTables(spark, new_output_folder(spark, job))

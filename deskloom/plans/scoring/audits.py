@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.scores import FLAG, VALID_SCORES, is_flagged, valid_score
 from deskloom.functions.text import is_filled, trimmed
 from deskloom.plans.current import current_results, current_tickets
+from deskloom.services.base import OK
 from deskloom.sources.tables import TICKET_SNAPSHOT
 
 
@@ -87,23 +88,24 @@ def stale(tickets: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def agreement(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """For tickets in both tables, how often each stored score meets each fresh one.
+    """For tickets with a readable fresh reply, how often each stored score meets each fresh one.
 
     Texts that are not allowed values count as `other`, which never agrees.
     """
 
-    def scores_of(rows: DataFrame, side: str) -> DataFrame:
+    def scores_of(rows: DataFrame, side: str, *columns: str) -> DataFrame:
         valid = [F.coalesce(valid_score(F.col(n), n), F.lit("other")) for n in VALID_SCORES]
-        return rows.select("ticket_id", F.array(*valid).alias(side))
+        return rows.select("ticket_id", F.array(*valid).alias(side), *columns)
 
     pair = ["score_column", "stored_score", "fresh_score"]
     counts = (
         scores_of(stored, "stored_score")
-        .join(scores_of(fresh, "fresh_score"), "ticket_id")
+        .join(scores_of(fresh, "fresh_score", "status"), "ticket_id")
         .withColumn("score_column", F.lit(list(VALID_SCORES)))
-        .select(F.inline(F.arrays_zip(*pair)))
+        .select("status", F.inline(F.arrays_zip(*pair)))
         .groupBy(*pair)
-        .agg(F.count("*").alias("tickets"))
+        .agg(F.count_if(F.col("status") == OK).alias("tickets"))
+        .where("tickets > 0")
     )
     column = Window.partitionBy("score_column")
     agreeing = F.expr("if(stored_score = fresh_score AND stored_score <> 'other', tickets, 0)")

@@ -4,6 +4,7 @@ All but `live_model_ticket_scoring` replay the folder's `ticket_replies` as thei
 """
 
 import logging
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,16 @@ from deskloom.plans.current import current_results, current_tickets, scorable_ti
 from deskloom.plans.scoring import audits, catalogue, csv_export, replies, upserts, usage, worklist
 from deskloom.plans.scoring.replies import SCORE_COLUMNS
 from deskloom.plans.scoring.reruns import rerun_until_classified
-from deskloom.plans.scoring.runs import score_tickets
+from deskloom.plans.scoring.runs import ScoringRun, score_tickets
 from deskloom.plans.scoring.sampling import estimate_sentiment
 from deskloom.plans.scoring.weekly_report import score_and_report
-from deskloom.services.base import OK, ModelSettings
+from deskloom.services.base import ModelSettings
 from deskloom.services.configured import configured_model, configured_service
 from deskloom.services.recorded import RecordedService
 from deskloom.session import run_together
+from deskloom.sources.batch_table import publish_folder
 from deskloom.sources.tables import read_table, read_tables, table_path
-from deskloom.sources.workspace import materialize_measured, new_output_folder
+from deskloom.sources.workspace import materialize_measured, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +49,9 @@ def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each ticket whether a resumed run would score it, retry it or pass it over."""
     states = worklist.worklist(*read_tables(spark, data_dir, "tickets", "ticket_results"))
-    states, counts = materialize_measured(states.drop("exported_at"), **worklist.state_counts())
+    states, counts = materialize_measured(
+        states.drop("exported_at", "seconds"), **worklist.state_counts()
+    )
     log.info("tickets by state: %s", counts)
     return states
 
@@ -81,71 +85,83 @@ def classification_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.parse_recorded_replies(read_table(spark, data_dir, "ticket_replies"))
 
 
-def ticket_enrichment_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_enrichment_full(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score all tickets afresh and write the enriched table."""
-    results = _replayed_run(spark, data_dir, resume=False)
+    results = _replayed_run(spark, data_dir, output, resume=False).results
     return results.select("ticket_id", "ticket_name", PERCENTILE, *SCORE_COLUMNS)
 
 
-def ticket_enrichment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_enrichment_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score only the tickets that the stored results leave unclassified, and upsert them."""
-    results = _replayed_run(spark, data_dir, stored_results=table_path(data_dir, "ticket_results"))
+    stored = table_path(data_dir, "ticket_results")
+    results = _replayed_run(spark, data_dir, output, stored_results=stored).results
     origin = F.coalesce("origin", F.lit("kept")).alias("origin")
     return results.select("ticket_id", origin, "ticket_name", PERCENTILE, *SCORE_COLUMNS)
 
 
-def ticket_enrichment_trial(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def ticket_enrichment_trial(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = 50
+) -> DataFrame:
     """Score just the next few unfinished tickets, to try a model cheaply."""
     stored = table_path(data_dir, "ticket_results")
-    tried = _replayed_run(spark, data_dir, stored_results=stored, limit=limit)
-    return tried.dropna(subset="run_order").select(
-        "ticket_id", "run_order", PERCENTILE, *SCORE_COLUMNS
-    )
+    run = _replayed_run(spark, data_dir, output, stored_results=stored, limit=limit)
+    return run.scored.select("ticket_id", "run_order", PERCENTILE, *SCORE_COLUMNS)
 
 
-def live_model_ticket_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_model_ticket_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score all tickets with the hosted model that the session's settings name.
 
     Without `spark.deskloom.service.url` this is a dry run: every row has status NOT_SENT.
     """
-    service, model = configured_service(spark), configured_model(spark)
-    run = score_tickets(spark, service, model=model, **_paths(spark, data_dir, "live-scoring"))
+    paths = _paths(spark, data_dir, "live-scoring", output)
+    run = score_tickets(spark, configured_service(spark), model=configured_model(spark), **paths)
     return run.results.select("ticket_id", PERCENTILE, "requests", *SCORE_COLUMNS)
 
 
-def export_to_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_to_weekly_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score the export and report its counts and averages week by week."""
-    paths = _paths(spark, data_dir, "weekly-report")
+    paths = _paths(spark, data_dir, "weekly-report", output)
     return score_and_report(spark, _recorded(spark, data_dir), **paths)
 
 
-def enrichment_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_reruns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score again and again what is still unclassified, for at most four runs."""
     tickets, products = read_tables(spark, data_dir, "tickets", "products")
-    folder = new_output_folder(spark, "reruns")
+    folder = output_folder(spark, "reruns", output)
     results = rerun_until_classified(tickets, products, _recorded(spark, data_dir), folder)
     return results.select("ticket_id", "runs", "requests", "classified", "status", EXPERIENCE)
 
 
-def sampled_sentiment_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_sentiment_estimate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate the export's sentiment shares from 3,000 randomly drawn tickets."""
     tickets, products = read_tables(spark, data_dir, "tickets", "products")
-    folder = new_output_folder(spark, "sentiment-sample")
+    folder = output_folder(spark, "sentiment-sample", output)
     return estimate_sentiment(tickets, products, _recorded(spark, data_dir), folder)
 
 
-def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the keyed results table month by month, and return the ledger of its commits."""
-    table = upserts.monthly_table(spark, f"{new_output_folder(spark, 'results-upsert')}/results")
+    folder = output_folder(spark, "results-upsert", output)
+    table = upserts.monthly_table(spark, f"{folder}/results")
     upserts.upsert_by_month(read_table(spark, data_dir, "ticket_results"), table)
     return upserts.commit_ledger(table)
 
 
-def enriched_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the enriched table as CSV files and return what reading them gives."""
-    folder = new_output_folder(spark, "enriched-csv")
     enriched = csv_export.enriched_rows(*read_tables(spark, data_dir, "ticket_results", "tickets"))
-    csv_export.write_enriched_csv(enriched, folder)
+    write = partial(csv_export.write_enriched_csv, enriched)
+    folder = publish_folder(spark, write, output_folder(spark, "enriched-csv", output))
     return csv_export.read_enriched_csv(spark, folder)
 
 
@@ -171,7 +187,7 @@ def rescoring_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = current_results(results, "classified", *VALID_SCORES).where("classified")
     again = scorable_tickets(tickets, "query_transcript").join(stored, "ticket_id", "left_semi")
     fresh = replies.score(again, "", _recorded(spark, data_dir), ModelSettings())
-    return audits.agreement(stored, fresh.where(F.col("status") == OK))
+    return audits.agreement(stored, fresh)
 
 
 def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +199,13 @@ def _recorded(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(read_table(spark, data_dir, "ticket_replies"))
 
 
-def _paths(spark: SparkSession, data_dir: str, job: str) -> dict[str, str]:
+def _paths(spark: SparkSession, data_dir: str, job: str, output: str | None) -> dict[str, str]:
     inputs = {name: table_path(data_dir, name) for name in ("tickets", "products")}
-    return {**inputs, "output": new_output_folder(spark, job)}
+    return {**inputs, "output": output_folder(spark, job, output)}
 
 
-def _replayed_run(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
-    paths = _paths(spark, data_dir, "scoring")
-    return score_tickets(spark, _recorded(spark, data_dir), **paths, **settings).results
+def _replayed_run(
+    spark: SparkSession, data_dir: str, output: str | None, **settings: Any
+) -> ScoringRun:
+    paths = _paths(spark, data_dir, "scoring", output)
+    return score_tickets(spark, _recorded(spark, data_dir), **paths, **settings)

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.scores import PERCENTILE
 from deskloom.functions.times import in_utc
-from deskloom.plans.current import current_results, derived, speed_scale
-from deskloom.plans.intake.exports import latest_records, parse_exports
+from deskloom.operators.percentiles import exact_scale
+from deskloom.plans.current import current_results, derived
+from deskloom.plans.intake.exports import latest_records, read_exports
 from deskloom.plans.scoring import worklist
 from deskloom.plans.scoring.audits import run_summary
 from deskloom.plans.scoring.catalogue import catalogue_text, read_products
+from deskloom.plans.scoring.csv_export import import_enriched_csv
 from deskloom.plans.scoring.replies import ADDED_COLUMNS, score
 from deskloom.plans.scoring.settings import ScoringSettings
 from deskloom.services.base import TextService
 from deskloom.session import run_together
 from deskloom.sources import filesystem
 from deskloom.sources.batch_table import BatchTable, publish
-from deskloom.sources.folders import as_export_files, read_folder
 from deskloom.sources.tables import SCHEMAS
 from deskloom.sources.workspace import in_parts, materialize, materialize_measured, scratch_scope
 
@@ -39,9 +40,10 @@ _OWN_COLUMNS = (
 
 @dataclass(frozen=True)
 class ScoringRun:
-    """The tables after a run, and how many tickets it loaded, passed over and processed."""
+    """All `results` after a run, those that it `scored`, their summary and its ticket counts."""
 
     results: DataFrame
+    scored: DataFrame
     summary: DataFrame
     loaded: int
     already_done: int
@@ -55,6 +57,13 @@ def enriched_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, path, ENRICHED_SCHEMA, key=["ticket_id"], open_schema=True)
 
 
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """Results kept elsewhere, in a Parquet table or an enriched `.csv` file."""
+    if path.lower().endswith(".csv"):
+        return import_enriched_csv(spark, path)
+    return spark.read.parquet(path)
+
+
 def score_tickets(spark: SparkSession, service: TextService, **settings: Any) -> ScoringRun:
     """Score the unfinished tickets and upsert them into the enriched table.
 
@@ -70,7 +79,7 @@ def score_tickets(spark: SparkSession, service: TextService, **settings: Any) ->
     summary = publish(run_summary(results), f"{chosen.output}/summary")
     figures = sum(counts.values()), counts["done"], counts["skipped"], processed
     log.info("tickets: %d loaded, %d already done, %d blank, %d processed", *figures)
-    return ScoringRun(results, summary, *figures)
+    return ScoringRun(results, results.where(F.col("run_id") == chosen.run_id), summary, *figures)
 
 
 def _score_pending(
@@ -80,12 +89,10 @@ def _score_pending(
     products = read_products(
         spark, settings.products, settings.product_name_column, settings.product_category_column
     )
-    scale, catalogue, (states, counts) = run_together(
-        spark,
-        lambda: speed_scale(tickets),
-        lambda: catalogue_text(products),
-        lambda: _ticket_states(tickets, table, settings),
+    catalogue, (states, counts) = run_together(
+        spark, lambda: catalogue_text(products), lambda: _ticket_states(tickets, table, settings)
     )
+    scale = exact_scale(states, "seconds")
     queue, size = _queue(states, counts, settings.limit)
     service = worklist.service_for(service, queue, size)
     batches = service.batch_count(size)
@@ -105,9 +112,9 @@ def _score_pending(
 
 def _read_tickets(spark: SparkSession, settings: ScoringSettings) -> DataFrame:
     if settings.tickets_format == "csv":
-        files = as_export_files(read_folder(spark, settings.tickets))
         records, counts = materialize_measured(
-            parse_exports(files, settings.headers), rejected=F.expr("count_if(status LIKE 'bad%')")
+            read_exports(spark, settings.tickets, settings.headers),
+            rejected=F.expr("count_if(status LIKE 'bad%')"),
         )
         if counts["rejected"]:
             log.warning("%d broken files or records are left out", counts["rejected"])
@@ -122,7 +129,7 @@ def _ticket_states(
     """The worklist against those stored rows that count for this run, and its counts."""
     earlier = settings.stored_results if settings.resume and not table.batches else None
     if earlier and filesystem.exists(table.spark, earlier):
-        table.append(current_results(table.spark.read.parquet(earlier)))
+        table.append(current_results(read_results(table.spark, earlier)))
     this_run = F.col("run_id").eqNullSafe(settings.run_id)
     stored = table.read() if settings.resume else table.read().where(this_run)
     states = worklist.worklist(tickets, stored, this_run | derived("classified")[0])

@@ -18,7 +18,7 @@ class ScoringSettings(ModelSettings):
     headers: the CSV headers of those ticket columns that do not have the usual ones.
     products: a Parquet table or a `.csv` file; without one, prompts carry no catalogue.
     output: the folder of the tables `enriched` and `summary`.
-    stored_results: a Parquet table of earlier results with which a new output starts.
+    stored_results: a Parquet table or `.csv` file of results with which a new output starts.
     resume: skip classified tickets; if off, the run's rows become the whole table.
     limit: take only so many unfinished tickets, oldest export first, counting blank ones.
     batch_size: tickets per saved batch; left open, the service decides.

@@ -17,7 +17,7 @@ FEW_TICKETS = 200_000
 
 
 def worklist(tickets: DataFrame, results: DataFrame, finished: Column | None = None) -> DataFrame:
-    """The `state` of each current ticket, with the number and latest time of its saves.
+    """The `state` of each current ticket, its `seconds`, and how often and last it was saved.
 
     A ticket is `done` if its current result is `finished`, by default classified; else `skipped`
     if its transcript is blank; else up for a `retry` if it has a result; else `fresh`.
@@ -39,10 +39,11 @@ def worklist(tickets: DataFrame, results: DataFrame, finished: Column | None = N
         .when(F.isnotnull("saves"), "retry")
         .otherwise("fresh")
     )
-    joined = current_tickets(tickets, "has_transcript").join(saves, "ticket_id", "left")
+    joined = current_tickets(tickets, "has_transcript", "seconds").join(saves, "ticket_id", "left")
     return joined.select(
         "ticket_id",
         "exported_at",
+        "seconds",
         state.alias("state"),
         or_zero("saves").alias("saves"),
         "last_saved_at",

@@ -111,7 +111,7 @@ class BatchTable:
         if len(self.live_batches) > beyond:
             self.replace(self.read())
 
-    def commit(self, fill: Callable[[str], None], kind: str, label: str | None = None) -> Batch:
+    def commit(self, fill: Callable[[str], object], kind: str, label: str | None = None) -> Batch:
         """Have `fill` create the next batch's folder, then make that batch count."""
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"a label holds only letters, digits and hyphens: {label!r}")
@@ -136,6 +136,11 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return BatchTable(rows.sparkSession, path, rows.schema.toNullable().toDDL()).replace(rows)
 
 
+def publish_folder(spark: SparkSession, fill: Callable[[str], object], path: str) -> str:
+    """Like `publish`, for whatever `fill` writes to the folder it is given; returns that folder."""
+    return f"{path}/{BatchTable(spark, path, schema='').commit(fill, 'snapshot').folder}"
+
+
 def published_folder(spark: SparkSession, path: str) -> str:
     """The folder of the snapshot that was last published at the path."""
     folders = filesystem.folders_holding(spark, path, _MARKER)

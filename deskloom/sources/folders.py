@@ -1,7 +1,6 @@
-"""Folders of text files, read as one row per file with `file_name`, `modified` and `file_text`.
+"""Folders of text files, read as one row per file or, for large files, one row per line.
 
-A file is the unit of validation, and quoted line breaks make it unsplittable for any CSV reader,
-so one task reads each file. Files must stay below Spark's limit of 2 GB for one value.
+Every row has the `file_name` and the time at which the file was `modified`.
 """
 
 import pyarrow as pa
@@ -13,21 +12,39 @@ from deskloom.sources.filesystem import listed_files
 
 # Export files may be named `<file id>_<time received>.csv`, and notes files
 # `<file id>_<URL-encoded owner>.json`.
-RECEIVED_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
+_RECEIVED_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 _EXPORT_NAME = r"\A(-?[0-9]+)_([0-9]{8}T[0-9.]+)\.csv\z"
 _NOTES_NAME = r"\A(?:(-?[0-9]+)_)?(.*?)(?:\.json)?\z"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file at the path, empty ones included."""
-    filled = _as_files(spark.read.text(folder, wholetext=True))
+def read_folder(spark: SparkSession, folder: str, up_to_bytes: int | None = None) -> DataFrame:
+    """The `file_text` of every file at the path, or of those up to a size, empty ones included."""
+    texts = spark.read.text(folder, wholetext=True)
+    if up_to_bytes is not None:
+        texts = texts.where(F.col("_metadata.file_size") <= up_to_bytes)
+    filled = texts.select(*_file_columns(), F.col("value").alias("file_text"))
     return filled.unionByName(empty_files(spark, folder))
 
 
+def read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
+    """Each `line`, up to an LF, of the files above a size, which many tasks read in blocks.
+
+    Lines are in file order when sorted by `block` and then `line_order`.
+    """
+    lines = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
+    return lines.select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_order"),
+        F.col("value").alias("line"),
+    )
+
+
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The non-empty files that land in the folder, as a stream."""
+    """The `file_text` of the non-empty files that land in the folder, as a stream."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.text(folder, wholetext=True))
+    texts = reader.text(folder, wholetext=True)
+    return texts.select(*_file_columns(), F.col("value").alias("file_text"))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,40 +52,41 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     source = spark.read.format("binaryFile").load(folder)
     uris = spark.createDataFrame(pa.table({"uri": pa.array(listed_files(source), pa.string())}))
     listed = uris.select(_decoded(F.substring_index("uri", "/", -1)).alias("file_name"))
-    scanned = source.select(_decoded(F.col("_metadata.file_name")).alias("file_name"))
+    # Only names are read and no file is opened, so a task per core is plenty.
+    scanned = source.select(*_file_columns()).coalesce(spark.sparkContext.defaultParallelism)
     return listed.join(scanned, "file_name", "left_anti").select(
         "file_name", in_utc(F.current_timestamp()).alias("modified"), F.lit("").alias("file_text")
     )
 
 
 def as_export_files(files: DataFrame) -> DataFrame:
-    """Files in the shape of `export_files`.
+    """Add `file_id` and `received_at`, as the table `export_files` has them.
 
     A file with another kind of name is known by the hash of that name and its modification time.
     """
     stamp = F.regexp_extract("file_name", _EXPORT_NAME, 2)
-    named_time = F.to_timestamp_ntz(F.nullif(stamp, F.lit("")), F.lit(RECEIVED_PATTERN))
-    received = F.coalesce(named_time, "modified").alias("received_at")
-    return files.select(_file_id(_EXPORT_NAME), "file_name", received, "file_text")
+    named_time = F.to_timestamp_ntz(F.nullif(stamp, F.lit("")), F.lit(_RECEIVED_PATTERN))
+    origin = {"file_id": _file_id(_EXPORT_NAME), "received_at": F.coalesce(named_time, "modified")}
+    return files.withColumns(origin).drop("modified")
 
 
 def as_note_files(files: DataFrame) -> DataFrame:
-    """Files in the shape of `note_files`."""
-    owner = _decoded(F.regexp_extract("file_name", _NOTES_NAME, 2)).alias("owner_email")
-    return files.select(_file_id(_NOTES_NAME), "file_name", owner, "file_text")
+    """Add `file_id` and `owner_email`, as the table `note_files` has them."""
+    owner = _decoded(F.regexp_extract("file_name", _NOTES_NAME, 2))
+    origin = {"file_id": _file_id(_NOTES_NAME), "owner_email": owner}
+    return files.withColumns(origin).drop("modified")
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
+def _file_columns() -> list[Column]:
+    return [
         _decoded(F.col("_metadata.file_name")).alias("file_name"),
         in_utc(F.col("_metadata.file_modification_time")).alias("modified"),
-        F.col("value").alias("file_text"),
-    )
+    ]
 
 
 def _file_id(name_pattern: str) -> Column:
     named = F.regexp_extract("file_name", name_pattern, 1).try_cast("long")
-    return F.coalesce(named, F.xxhash64("file_name")).alias("file_id")
+    return F.coalesce(named, F.xxhash64("file_name"))
 
 
 def _decoded(name: Column) -> Column:

@@ -33,8 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_output_folder(spark: SparkSession, job: str) -> str:
-    """A fresh path for one run's outputs, under `spark.deskloom.outputDir` if that is set."""
+def output_folder(spark: SparkSession, job: str, given: str | None = None) -> str:
+    """The given folder or else a fresh one, under `spark.deskloom.outputDir` if that is set."""
+    if given:
+        return given
     root = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/deskloom"
     return f"{root}/{job}-{uuid4().hex}"
 

@@ -8,7 +8,7 @@ from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.plans.scoring.replies import SCORE_COLUMNS
 from deskloom.services.recorded import RecordedService
 from deskloom.sources.tables import read_table, read_tables, stream_table
-from deskloom.sources.workspace import new_output_folder
+from deskloom.sources.workspace import output_folder
 from deskloom.streaming.job import StreamJob
 from deskloom.streaming.meetings import EventMatches, MeetingNotes
 from deskloom.streaming.monitors import ErrorWindows, UnscoredTickets
@@ -16,57 +16,73 @@ from deskloom.streaming.results import CustomerSentiment, LatestResults, WeeklyC
 from deskloom.streaming.tickets import TicketScoring
 
 
-def stream_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_results_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each ticket's latest result, whatever order the saves come in."""
-    job = LatestResults(spark, new_output_folder(spark, "latest-results"))
+    job = LatestResults(spark, output_folder(spark, "latest-results", output))
     latest = _caught_up(job, data_dir, "ticket_results")
     return latest.select("ticket_id", "saved_at", "ticket_name", *RESULT_FIELDS)
 
 
-def stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the weekly counts right as results are saved and superseded."""
-    job = WeeklyCounts(spark, new_output_folder(spark, "weekly-counts"))
+    job = WeeklyCounts(spark, output_folder(spark, "weekly-counts", output))
     return _caught_up(job, data_dir, "ticket_results")
 
 
-def stream_customer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each customer's sentiment right as results are saved and superseded."""
-    job = CustomerSentiment(spark, new_output_folder(spark, "customer-sentiment"))
+    job = CustomerSentiment(spark, output_folder(spark, "customer-sentiment", output))
     return _caught_up(job, data_dir, "ticket_results")
 
 
-def stream_model_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_error_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Follow the text service's failure rate in sliding windows."""
-    job = ErrorWindows(spark, new_output_folder(spark, "error-windows"))
+    job = ErrorWindows(spark, output_folder(spark, "error-windows", output))
     return _caught_up(job, data_dir, "ticket_replies")
 
 
-def stream_unscored_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unscored_tickets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a list of the tickets that waited more than a day for their scores, or still wait."""
-    job = UnscoredTickets(spark, new_output_folder(spark, "unscored-tickets"))
+    job = UnscoredTickets(spark, output_folder(spark, "unscored-tickets", output))
     return _caught_up(job, data_dir, "tickets", "ticket_results")
 
 
-def stream_ticket_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticket_enrichment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score arriving tickets that are not classified yet, replaying `ticket_replies`."""
     names = ("ticket_results", "products", "ticket_replies")
     results, products, replies = read_tables(spark, data_dir, *names)
-    folder = new_output_folder(spark, "stream-scoring")
+    folder = output_folder(spark, "stream-scoring", output)
     job = TicketScoring(folder, results, products, RecordedService(replies))
     return _caught_up(job, data_dir, "tickets").select("ticket_id", *SCORE_COLUMNS)
 
 
-def stream_meeting_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_meeting_notes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Give each arriving document its call, draft and note, replaying `followup_replies`."""
     service = RecordedService(read_table(spark, data_dir, "followup_replies"))
-    folder = new_output_folder(spark, "stream-meetings")
+    folder = output_folder(spark, "stream-meetings", output)
     job = MeetingNotes(MeetingJob.on_tables(spark, data_dir, folder, service))
     return _caught_up(job, data_dir, "meeting_docs").select("doc_id", *NOTE_CONTENT)
 
 
-def stream_meeting_event_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_meeting_event_match(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep documents matched to calendar events while both keep arriving."""
-    job = EventMatches(spark, new_output_folder(spark, "event-matches"))
+    job = EventMatches(spark, output_folder(spark, "event-matches", output))
     return _caught_up(job, data_dir, "meeting_docs", "calendar_events")
 
 

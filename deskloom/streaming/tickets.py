@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.text import has_text
 from deskloom.functions.times import in_utc
 from deskloom.plans.current import current_results, current_tickets
-from deskloom.plans.intake.exports import ExportStore
+from deskloom.plans.intake.exports import ExportStore, parse_exports
 from deskloom.plans.scoring.catalogue import catalogue_text
 from deskloom.plans.scoring.replies import score
 from deskloom.services.base import ModelSettings, TextService
@@ -32,7 +32,7 @@ class ExportIngest(StreamJob):
         earlier = [committed for committed in quarantine.batches if committed.label != label]
         rejected = quarantine.read_batches(earlier).where("status = 'bad_file'")
         empty = empty_files(self.spark, self.inbox).join(rejected, "file_name", "left_anti")
-        self.store.load(as_export_files(batch.unionByName(empty)), label)
+        self.store.load(parse_exports(as_export_files(batch.unionByName(empty))), label)
 
     def result(self) -> DataFrame:
         return self.store.daily_ledger()

@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement returns exactly that statement's rows."""
 
 from importlib.resources import files
+from inspect import signature
 
 import pytest
 
@@ -14,6 +15,14 @@ STATED = [
     for name in catalog.queries_in(module)
     if (files(module.__package__) / "sql" / f"{name}.sql").is_file()
 ]
+# These report on their own run, so a second run into the same folder has other things to tell.
+PER_RUN = {"ticket_enrichment_trial", "ticket_enrichment_resume", "meeting_single_doc_run"}
+PER_RUN |= {"notes_json_strict_append"}
+REPEATABLE = [
+    case
+    for case in STATED
+    if "output" in signature(catalog.QUERIES[case.id]).parameters and case.id not in PER_RUN
+]
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
@@ -23,3 +32,10 @@ def test_query_matches_its_statement(spark, request, module, name, data):
     expected = run_sql(sql_text(module, name), data_dir)
     assert expected or data == "empty_dir"
     assert_same_rows(dicts(catalog.QUERIES[name](spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize(("module", "name"), REPEATABLE)
+def test_a_rerun_into_the_same_folder_doubles_nothing(spark, tmp_path, small_dir, module, name):
+    for _ in range(2):
+        rows = catalog.QUERIES[name](spark, small_dir, output=str(tmp_path))
+    assert_same_rows(dicts(rows), run_sql(sql_text(module, name), small_dir))

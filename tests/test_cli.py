@@ -5,7 +5,7 @@ import pytest
 from deskloom.catalog import QUERIES
 from deskloom.cli import main
 from deskloom.plans.dashboard.snapshot import read_panel
-from deskloom.plans.scoring.csv_export import read_enriched_csv
+from deskloom.plans.scoring.csv_export import import_enriched_csv
 from deskloom.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def test_scores_and_meetings_reach_the_dashboard(spark, tmp_path, small_dir, run
     run("dashboard --scored {out}/scored --meetings {out}/met --output {out}/dashboard")
 
     headline = read_panel(spark, f"{tmp_path}/dashboard", "headline").first()
-    assert headline["total_tickets"] == read_enriched_csv(spark, f"{tmp_path}/csv").count() > 300
+    assert headline["total_tickets"] == import_enriched_csv(spark, f"{tmp_path}/csv").count() > 300
     assert headline["meetings"] > read_table(spark, small_dir, "meeting_notes").count()
     assert read_panel(spark, f"{tmp_path}/dashboard", "speed_ranking").count() == 6
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -11,13 +12,20 @@ from deskloom.plans.intake.exports import (
     ExportStore,
     merge_exports,
     parse_exports,
+    read_exports,
+)
+from deskloom.plans.intake.note_files import (
+    NOTE_KEYS,
+    append_note_files,
+    load_note_files,
+    parse_note_files,
 )
-from deskloom.plans.intake.note_files import NOTE_KEYS, append_note_files, load_note_files
 from deskloom.plans.intake.validation import validate_tickets
 from deskloom.sources.batch_table import published_folder
-from deskloom.sources.folders import as_export_files, as_note_files, read_folder
+from deskloom.sources.folders import as_note_files, read_folder
 from deskloom.sources.tables import read_table, read_tables
 from deskloom.sql_text import sql_text
+from tests.awkward import export_text
 from tests.support import NOON, Stopped, assert_same_rows, dicts, frame, run_sql, ticket
 
 HEADER = ",".join(REQUIRED_HEADERS.values())
@@ -42,7 +50,7 @@ def test_rejects_are_quarantined_with_their_reason(spark, tmp_path):
         "narrow.csv": "Ticket ID\n5",
     }
     store = ExportStore(spark, f"{tmp_path}/out")
-    store.load(as_export_files(read_folder(spark, folder_of(tmp_path, files))), "first")
+    store.load(read_exports(spark, folder_of(tmp_path, files)), "first")
 
     (loaded,) = dicts(store.tickets.read())
     assert (loaded["ticket_name"], loaded["query_transcript"]) == ("a\r\nb", None)
@@ -59,17 +67,30 @@ def test_rejects_are_quarantined_with_their_reason(spark, tmp_path):
 
 
 def test_a_repeated_load_completes_a_stopped_one(spark, tmp_path, awkward_dir, stop_before_commit):
-    files = read_table(spark, awkward_dir, "export_files")
+    records = parse_exports(read_table(spark, awkward_dir, "export_files"))
     stop_before_commit("quarantine")
     with pytest.raises(Stopped):
-        ExportStore(spark, str(tmp_path)).load(files, "first")
+        ExportStore(spark, str(tmp_path)).load(records, "first")
     store = ExportStore(spark, str(tmp_path))
-    store.load(files, "first")
+    store.load(records, "first")
     expected = run_sql(sql_text(queries, "export_records"), awkward_dir)
     assert {row["status"] for row in expected} == {"ok", "bad_file", "bad_width", "bad_id"}
     assert_same_rows(dicts(store.records()), expected)
 
 
+def test_files_read_in_blocks_equal_files_read_whole(spark, tmp_path):
+    random = Random(8)
+    texts = [export_text(random) for _ in range(40)]
+    texts.append(f'{HEADER}\n1,"' + 'quoted, ""long""\n\n' * 60 + '",,,,,\n2,5" disk,,,,,\n')
+    files = {f"{number}_20250303T120000.csv": text or "" for number, text in enumerate(texts)}
+    inbox = folder_of(tmp_path, files)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    in_blocks = read_exports(session, inbox, whole_file_bytes=0)
+    assert_same_rows(dicts(in_blocks), dicts(read_exports(spark, inbox)))
+
+
 def test_unknown_columns_cannot_be_renamed(spark):
     with pytest.raises(ValueError, match="subject"):
         parse_exports(frame(spark, "export_files", []), {"subject": "Title"})
@@ -119,6 +140,12 @@ def test_notes_are_typed_strictly_and_bad_files_set_aside(spark, tmp_path):
     assert dict(quarantine.select("file_id", "raw_text").collect()) == {3: "[{}", 4: ""}
 
 
+def test_notes_may_use_other_keys(spark):
+    files = frame(spark, "note_files", [(1, "kim", '[{"crm call": 7, "done": true}]')])
+    note = parse_note_files(files, {"call_id": "crm call", "follow_up_done": "done"}).first()
+    assert (note["call_id"], note["follow_up_done"]) == ("7", True)
+
+
 def test_the_strict_append_keeps_order_and_appends_once(spark, tmp_path):
     def file(file_id, owner, *names):
         return file_id, owner, json.dumps([{"source_doc": name} for name in names])

@@ -104,7 +104,7 @@ def test_a_saved_model_scores_further_tickets(spark, tmp_path):
     classifiers.learn(*tables, classifiers.SENTIMENT, str(tmp_path))
 
     further = frame(spark, "tickets", [ticket(9, query_transcript="awful")])
-    model = NaiveBayesModel.load(f"{tmp_path}/model")
+    model = NaiveBayesModel.load(published_folder(spark, f"{tmp_path}/model"))
     predicted = classifiers.predict(further, classifiers.SENTIMENT, model)
     assert predicted.first()["predicted"] == "negative"
     figures = spark.read.parquet(published_folder(spark, f"{tmp_path}/test_figures"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deskloom.functions import scores
 from deskloom.plans.current import current_results
+from deskloom.plans.intake.exports import REQUIRED_HEADERS
 from deskloom.plans.scoring import catalogue, csv_export, queries, upserts, worklist
 from deskloom.plans.scoring.reruns import rerun_until_classified
 from deskloom.plans.scoring.runs import enriched_table, score_tickets
@@ -149,6 +150,18 @@ def test_tickets_and_products_can_be_csv_with_other_headers(spark, tmp_path, cli
     assert "  - Z, large (Tools)\n  - A (nan)\n" in prompt
     assert prompt.endswith('Agent: "Yes"')
 
+    further = csv_export.write_enriched_csv(run.results, f"{tmp_path}/csv")
+    assert csv_export.read_enriched_csv(spark, f"{tmp_path}/csv", further).first().Region == "north"
+
+
+def test_a_run_can_resume_from_an_enriched_csv_file(spark, tmp_path, client, settings):
+    header = ",".join([scores.EXPERIENCE, *REQUIRED_HEADERS.values(), scores.PERCENTILE, "Region"])
+    (tmp_path / "old.csv").write_text(f"{header}\nHigh,3,,,,,,,12.5,north\n,5,,,,,,,,\n")
+    settings["stored_results"] = f"{tmp_path}/old.csv"
+    kept = score_tickets(spark, client.service(), **settings).results.where("ticket_id = 3").first()
+    assert requested(client) == [1, *range(4, 13)]
+    assert (kept[scores.PERCENTILE], kept["other_columns"]) == (12.5, {"Region": "north"})
+
 
 def test_an_absent_product_list_gives_an_empty_catalogue(spark, tmp_path):
     for path in (None, f"{tmp_path}/none.csv"):
