@@ -21,11 +21,12 @@ from deskloom.plans.learning.holdout import fit_and_save, publish_with_figures,
 _HASHED_TERMS = 1 << 17
 _SMOOTHING = 0.1
 # Words and clauses that hold digits are mostly case numbers and log lines, and are passed over.
-_WORD = r"(?<![\p{L}0-9])\p{L}++(?![0-9])"
+_WORD = r"(?<![\p{L}0-9])(\p{L}++)(?![0-9])"
 _CLAUSE = r"(?<![^.!?:\n]) *+([^.!?:\r\n0-9]++)(?![0-9])"
-# The words of a clause repeat its evidence several times over, so whole clauses and the speed,
-# which stand only once, count this many times.
-_EMPHASIS = 4
+# The words of a clause repeat its evidence several times over. To weigh as much, a whole clause
+# and the speed, which stand only once, are counted so many times.
+_CLAUSE_WEIGHT = 4
+_SPEED_WEIGHT = 16
 
 
 @dataclass(frozen=True)
@@ -37,23 +38,26 @@ class Target:
     terms: tuple[Callable[[], Column], ...]
 
 
-def _transcript_terms() -> Column:
-    text = F.lower(or_empty("query_transcript"))
-    clauses = F.array_distinct(F.regexp_extract_all(text, F.lit(_CLAUSE)))
-    return F.concat(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0)), _stress(clauses))
+def _words() -> Column:
+    return _in_transcript(_WORD)
+
 
+def _clauses() -> Column:
+    return F.flatten(F.array_repeat(_in_transcript(_CLAUSE), _CLAUSE_WEIGHT))
 
-def _subject_terms() -> Column:
+
+def _subject() -> Column:
     return F.transform(words("ticket_name"), lambda word: F.concat(F.lit("subject:"), word))
 
 
-def _speed_terms() -> Column:
+def _speed() -> Column:
     doublings = F.floor(F.log2(duration_seconds("ttc")))
-    return _stress(_stress(F.array(F.concat_ws(":", F.lit("speed"), doublings))))
+    return F.array_repeat(F.concat_ws(":", F.lit("speed:"), doublings), _SPEED_WEIGHT)
 
 
-def _stress(terms: Column) -> Column:
-    return F.flatten(F.array_repeat(terms, _EMPHASIS))
+def _in_transcript(pattern: str) -> Column:
+    text = F.lower(or_empty("query_transcript"))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))
 
 
 def _score_target(score: str, *terms: Callable[[], Column]) -> Target:
@@ -61,13 +65,13 @@ def _score_target(score: str, *terms: Callable[[], Column]) -> Target:
     return Target(classes, lambda: scores.valid_score(F.col(score), score), terms)
 
 
-SENTIMENT = _score_target(scores.SENTIMENT, _transcript_terms)
-QUALITY = _score_target(scores.QUALITY, _transcript_terms, _subject_terms)
-EXPERIENCE = _score_target(scores.EXPERIENCE, _transcript_terms, _speed_terms)
+SENTIMENT = _score_target(scores.SENTIMENT, _words, _clauses)
+QUALITY = _score_target(scores.QUALITY, _words, _subject)
+EXPERIENCE = _score_target(scores.EXPERIENCE, _words, _clauses, _speed)
 FEATURE_REQUEST = Target(
     (False, True),
     lambda: F.when(has_text(scores.EXPERIENCE), scores.is_flagged(scores.FLAG)),
-    (_transcript_terms, _subject_terms),
+    (_words, _subject),
 )
 
 
@@ -75,7 +79,7 @@ def learn(tickets: DataFrame, results: DataFrame, target: Target, folder: str) -
     """Fit and save a classifier, and predict every ticket that has a transcript with it."""
     labels = current_results(results, target.label().alias("label"))
     inputs = scorable_tickets(tickets, "query_transcript", "ticket_name", "ttc")
-    examples = with_split(inputs.join(labels, "ticket_id", "left"), "label")
+    examples = materialize(with_split(inputs.join(labels, "ticket_id", "left"), "label"))
 
     position = F.array_position(F.lit(list(target.classes)), F.col("label"))
     training = examples.where("split_name = 'train'").select(position - 1, _terms(target))

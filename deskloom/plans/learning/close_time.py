@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,7 @@ from deskloom.sources.workspace import materialize_measured
 _CATEGORIES = ("priority", "channel", "ticket_owner", "customer")
 # The most frequent terms get a weight; so few that one pass and a direct solve fit them exactly.
 _WEIGHTED_TERMS = 512
-_PENALTY = 1.0
-# What is predicted when there is nothing to learn from.
+# The prior weighs as much as one ticket, and is all there is when no ticket has a duration.
 _PRIOR_SECONDS = SECONDS_PER_HOUR
 _LONGEST_SECONDS = 3650 * SECONDS_PER_DAY
 
@@ -30,17 +29,16 @@ def learn_close_time(tickets: DataFrame, folder: str) -> DataFrame:
     examples, counts = materialize_measured(
         described, train=F.expr("count_if(split_name = 'train')")
     )
-    training = examples.where("split_name = 'train'").select("terms", F.log("seconds").alias("y"))
     prior = tickets.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(["prior"]), F.lit(math.log(_PRIOR_SECONDS))
+        F.lit(["prior:"]), F.lit(math.log(_PRIOR_SECONDS))
     )
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="x", vocabSize=_WEIGHTED_TERMS, binary=True),
-        LinearRegression(
-            featuresCol="x", labelCol="y", solver="normal", regParam=_ridge(counts["train"])
-        ),
-    ]
-    model = fit_and_save(Pipeline(stages=stages), training.union(prior), folder)
+    observed = examples.where("split_name = 'train'").select("terms", F.log("seconds").alias("y"))
+    training = observed.union(prior)
+
+    # The penalty matters while there are few rows per weight, and fades as rows are added.
+    penalty = _WEIGHTED_TERMS / (counts["train"] + 1)
+    regression = LinearRegression(labelCol="y", solver="normal", regParam=penalty)
+    model = fit_and_save(Pipeline(stages=[_term_encoder(training), regression]), training, folder)
     predictions = predict_seconds(examples, model).selectExpr(
         "ticket_id", "split_name", "seconds AS ttc_seconds", "predicted_seconds"
     )
@@ -53,7 +51,7 @@ def opening_terms() -> Column:
     facts = {name: F.col(name) for name in _CATEGORIES}
     facts |= {"weekday": F.weekday(F.to_date("created")), "hour": F.hour("created")}
     tagged = [F.concat_ws("=", F.lit(f"{name}:"), value) for name, value in facts.items()]
-    return F.concat(words("ticket_name"), F.array(*tagged)).alias("terms")
+    return F.concat(F.array_distinct(words("ticket_name")), F.array(*tagged)).alias("terms")
 
 
 def predict_seconds(described: DataFrame, model: PipelineModel) -> DataFrame:
@@ -62,6 +60,8 @@ def predict_seconds(described: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(described).select(*described.columns, seconds.alias("predicted_seconds"))
 
 
-def _ridge(rows: int) -> float:
-    """A penalty that matters while there are few rows per weight, and fades as rows are added."""
-    return _PENALTY * _WEIGHTED_TERMS / (rows + 1)
+def _term_encoder(training: DataFrame) -> CountVectorizerModel:
+    """Ties go by the term; `CountVectorizer.fit` would let the partitioning decide them."""
+    uses = training.select(F.explode("terms").alias("term")).groupBy("term").count()
+    frequent = uses.orderBy(F.desc("count"), "term").limit(_WEIGHTED_TERMS).collect()
+    return CountVectorizerModel.from_vocabulary([term for term, _ in frequent], "terms", "features")

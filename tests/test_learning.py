@@ -84,13 +84,14 @@ def test_labels_of_test_rows_and_layout_change_no_prediction(spark, tmp_path, sm
     assert dict(first) == dict(second)
 
 
-def test_seconds_of_test_rows_change_no_prediction(spark, tmp_path, awkward_dir):
-    tickets = read_table(spark, awkward_dir, "tickets")
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
+def test_seconds_of_test_rows_and_layout_change_no_prediction(spark, request, tmp_path, data):
+    tickets = read_table(spark, request.getfixturevalue(data), "tickets")
     changed = tickets.withColumn("ttc", F.expr("if(ticket_id % 5 = 0, '99:00:00', ttc)"))
-    first, second = (
-        learn_close_time(rows, f"{tmp_path}/{number}").select("ticket_id", "predicted_seconds")
-        for number, rows in enumerate([tickets, changed.repartition(7)])
-    )
+    columns = ["ticket_id", "predicted_seconds"]
+    first = learn_close_time(tickets, str(tmp_path)).select(*columns)
+    request.getfixturevalue("spread_out")
+    second = learn_close_time(changed, str(tmp_path)).select(*columns)
     assert dict(first.collect()) == dict(second.collect())
     assert all(0 < seconds < math.inf for _, seconds in first.collect())
 
@@ -103,10 +104,10 @@ def test_a_saved_model_scores_further_tickets(spark, tmp_path):
     tables = frame(spark, "tickets", tickets), frame(spark, "ticket_results", results)
     classifiers.learn(*tables, classifiers.SENTIMENT, str(tmp_path))
 
-    further = frame(spark, "tickets", [ticket(9, query_transcript="awful")])
+    further = frame(spark, "tickets", [ticket(9, query_transcript=t) for t in ("awful", None)])
     model = NaiveBayesModel.load(published_folder(spark, f"{tmp_path}/model"))
     predicted = classifiers.predict(further, classifiers.SENTIMENT, model)
-    assert predicted.first()["predicted"] == "negative"
+    assert predicted.collect()[0]["predicted"] == "negative"
     figures = spark.read.parquet(published_folder(spark, f"{tmp_path}/test_figures"))
     assert figures.first()["test_rows"] == 0
 
