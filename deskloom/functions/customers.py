@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskloom.functions.text import trimmed
+from deskloom.functions.text import is_one_of, trimmed
 
 
 def known_name(name: Column | str) -> Column:
     """The trimmed name; null if it is blank or the placeholder `nan` in any case."""
     name = trimmed(name)
-    return F.when(~F.lower(name).isin("", "nan"), name)
+    return F.when(~is_one_of(name, ["", "nan"]), name)
 
 
 def customer_name(company: Column | str, contact: Column | str) -> Column:

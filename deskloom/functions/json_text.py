@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.evaluation import computed_once
 from deskloom.functions.text import or_empty, trimmed
 
+_FENCE = "```"
 _SEAL = "end_of_text_5b1e7c"
 _SEAL_OBJECT = f'{{"{_SEAL}":true}}'
 _STRICT = {
@@ -24,7 +25,10 @@ _STRICT = {
 
 def without_fences(reply: Column | str) -> Column:
     """A model's reply, trimmed and without the code fence around it; empty for null."""
-    return trimmed(F.regexp_replace(trimmed(or_empty(reply)), r"\A```(?:json)?|```\z", ""))
+    # A pattern for the closing fence would be tried at every character of every reply.
+    opened = F.regexp_replace(trimmed(or_empty(reply)), rf"\A{_FENCE}(?:json)?", "")
+    unclosed = F.left(opened, F.length(opened) - len(_FENCE))
+    return trimmed(F.when(opened.endswith(_FENCE), unclosed).otherwise(opened))
 
 
 def strict_object(text: Column, keys: Sequence[str]) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskloom.functions.text import is_one_of
+
 FLAG = "feature_request_flag"
 DESCRIPTION = "feature_request_description"
 QUALITY = "product_quality_score"
@@ -41,7 +43,7 @@ CLOSE_HOURS_LIMITS = (2, 4)
 
 def is_flagged(flag: Column | str) -> Column:
     """Whether the flag text means yes, in any case. Never null."""
-    return F.coalesce(F.lower(flag).isin(*TRUE_WORDS), F.lit(False))
+    return F.coalesce(is_one_of(flag, TRUE_WORDS), F.lit(False))
 
 
 def is_low(score: Column | str) -> Column:

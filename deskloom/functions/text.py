@@ -1,4 +1,7 @@
-"""What it means for a text to be trimmed, blank or empty."""
+"""What it means for a text to be trimmed, blank or empty, and ways to take it apart."""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +29,25 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def is_one_of(text: Column | str, spellings: Iterable[str]) -> Column:
+    """Whether the whole text is one of the ASCII spellings, in any case; null for null."""
+    return F.rlike(text, F.lit(rf"(?i)\A(?:{'|'.join(map(re.escape, spellings))})\z"))
+
+
+def rearranged(text: Column | str, pattern: str, template: str) -> Column:
+    """The template filled with the pattern's groups if the whole text matches, else null."""
+    filled = F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*)", template)
+    return F.nullif(filled, F.lit(re.sub(r"\$[0-9]", "", template)))
+
+
+def tokens(text: Column | str) -> Column:
+    """The lower-cased pieces between spaces and line breaks; far cheaper to find than `words`."""
+    spaced = F.lower(or_empty(text))
+    for line_break in "\r\n":
+        spaced = F.replace(spaced, F.lit(line_break), F.lit(" "))
+    return F.split(spaced, " ")
+
+
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters in the text, in order; none for null."""
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)

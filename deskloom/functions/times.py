@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskloom.functions.text import trimmed
+from deskloom.functions.text import rearranged
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
@@ -18,13 +18,15 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 ZONE_HOURS = {"BST": 1, "CET": 1, "CEST": 2, "EST": -5}
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_PIECE = r"[ \t\r\n]*[+-]?[0-9]{1,9}[ \t\r\n]*"
-_DURATION = rf"\A{_PIECE}(?::{_PIECE}){{1,2}}\z"
-_YEAR = r"(?!0000)[0-9]{4}"
-_ISO_DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
-_DAY_FIRST = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})"
-_CREATE_DATE = rf"\A(?:{_DAY_FIRST}|{_ISO_DAY})(?: [0-9]{{2}}(?::[0-9]{{2}}){{1,2}})?\z"
-_STAMP = r"(?U)([0-9]{4}/[0-9]{2}/[0-9]{2})\s+([0-9]{2}:[0-9]{2})(?: ([A-Za-z]+))?"
+_SPACE = r"[ \t\r\n]*+"
+_PIECE = rf"{_SPACE}[+-]?[0-9]{{1,9}}{_SPACE}"
+_DURATION = rf"\A{_PIECE}:{_PIECE}(?::{_PIECE})?\z"
+_YEAR = r"(?!0000)([0-9]{4})"
+_ISO_DAY = rf"{_YEAR}-([0-9]{{2}})-([0-9]{{2}})"
+_DAY_FIRST = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}"
+_CLOCK = r"[0-9]{2}:[0-9]{2}"
+_CREATE_DATE = rf"{_SPACE}(?:{_DAY_FIRST}|{_ISO_DAY})( {_CLOCK}(?::[0-9]{{2}})?)?{_SPACE}"
+_STAMP = rf"(?U)[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}\s+{_CLOCK}"
 
 
 def duration_seconds(text: Column | str) -> Column:
@@ -32,20 +34,18 @@ def duration_seconds(text: Column | str) -> Column:
 
     Pieces may be signed and have no range: `-1:90:00` is half an hour.
     """
-    padded = F.concat(F.lit("0:"), text)
-
-    def piece(from_end: int) -> Column:
-        tail = F.substring_index(padded, ":", -from_end)
-        return F.substring_index(tail, ":", 1).try_cast("long")
-
-    total = piece(3) * SECONDS_PER_HOUR + piece(2) * 60 + piece(1)
-    return F.nullifzero(F.greatest(F.when(F.rlike(text, F.lit(_DURATION)), total), F.lit(0)))
+    pieces = F.when(F.rlike(text, F.lit(_DURATION)), F.split(text, ":"))
+    hours, minutes, seconds = (
+        F.try_element_at(pieces, F.lit(from_end)).try_cast("long") for from_end in (-3, -2, -1)
+    )
+    total = F.zeroifnull(hours) * SECONDS_PER_HOUR + minutes * 60 + seconds
+    return F.nullifzero(F.greatest(total, F.lit(0)))
 
 
 def created_time(text: Column | str) -> Column:
     """The time of `d/M/yyyy` or `yyyy-MM-dd`, optionally followed by `HH:mm` or `HH:mm:ss`."""
-    well_formed = F.regexp_substr(trimmed(text), F.lit(_CREATE_DATE))
-    return F.regexp_replace(well_formed, rf"\A{_DAY_FIRST}", "$3-$2-$1").try_cast("timestamp_ntz")
+    # The groups of the form that did not match are empty, so one template serves both.
+    return rearranged(text, _CREATE_DATE, "$3$4-$2$5-$1$6$7").try_cast("timestamp_ntz")
 
 
 def iso_day(text: Column | str) -> Column:
@@ -85,13 +85,14 @@ def interval(length: timedelta) -> Column:
 
 def stamp_time(name: Column | str) -> Column:
     """The time of the first `yyyy/MM/dd HH:mm` in a name; null if absent or impossible."""
-    day = F.translate(F.regexp_extract(name, _STAMP, 1), "/", "-")
-    stamp = F.concat_ws(" ", day, F.regexp_extract(name, _STAMP, 2))
-    return F.regexp_substr(stamp, F.lit(rf"\A{_YEAR}.+")).try_cast("timestamp_ntz")
+    stamp = F.regexp_extract(name, _STAMP, 0)
+    iso = rearranged(stamp, rf"{_YEAR}/(..)/(..).+({_CLOCK})", "$1-$2-$3 $4")
+    return iso.try_cast("timestamp_ntz")
 
 
 def stamp_time_utc(name: Column | str) -> Column:
     """Like `stamp_time`, moved to UTC by the zone word after the stamp."""
     offsets = F.create_map(*[F.lit(item) for pair in ZONE_HOURS.items() for item in pair])
-    hours = F.coalesce(F.try_element_at(offsets, F.regexp_extract(name, _STAMP, 3)), F.lit(0))
+    zone = F.regexp_extract(name, rf"{_STAMP}(?: ([A-Za-z]+))?", 1)
+    hours = F.zeroifnull(F.try_element_at(offsets, zone))
     return stamp_time(name) - F.make_dt_interval(hours=hours)

@@ -1,4 +1,8 @@
-"""The messages of a support conversation."""
+"""The messages of a support conversation.
+
+A message opens at a line that starts with the speaker and a colon, and runs to the next such
+line. Lines before the first belong to nobody.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,22 +13,27 @@ CUSTOMER = "Customer"
 AGENT = "Agent"
 
 
-def messages(transcript: Column | str) -> Column:
-    """The conversation as `(speaker, text)` structs.
+def conversation(transcript: Column | str) -> Column:
+    """The trimmed transcript with a plain LF before every line, the first included."""
+    return F.concat(F.lit("\n"), F.replace(trimmed(transcript), F.lit("\r\n"), F.lit("\n")))
+
+
+def turns(lines: Column, speaker: str) -> Column:
+    """A conversation cut wherever the speaker begins; the first piece comes before their first."""
+    return F.split(lines, _opening(speaker))
+
 
-    A message opens at a line that starts with the speaker and a colon, and runs to the next such
-    line. Lines before the first belong to nobody.
-    """
-    lines = F.concat(F.lit("\n"), F.replace(trimmed(transcript), F.lit("\r\n"), F.lit("\n")))
-    pieces = F.filter(F.split(lines, rf"\n(?=(?:{CUSTOMER}|{AGENT}):)"), lambda _, at: at > 0)
+def customer_texts(customer_turns: Column) -> Column:
+    """The trimmed text of each of the customer's messages."""
+    begun = F.slice(customer_turns, 2, F.size(customer_turns))
+    return F.transform(begun, lambda turn: trimmed(F.substring_index(turn, _opening(AGENT), 1)))
 
-    def as_message(piece: Column) -> Column:
-        text = trimmed(F.substr(piece, F.instr(piece, ":") + 1))
-        return F.struct(F.substring_index(piece, ":", 1).alias("speaker"), text.alias("text"))
 
-    return F.transform(pieces, as_message)
+def last_speaker(customer_turns: Column) -> Column:
+    """Who wrote the last message; null if there is none."""
+    answered = F.element_at(customer_turns, -1).contains(_opening(AGENT))
+    return F.when(answered, AGENT).when(F.size(customer_turns) > 1, CUSTOMER)
 
 
-def texts_of(conversation: Column, speaker: str) -> Column:
-    """The texts of one speaker's messages, in order."""
-    return F.filter(conversation, lambda message: message["speaker"] == speaker)["text"]
+def _opening(speaker: str) -> str:
+    return f"\n{speaker}:"

@@ -12,11 +12,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named by one of its nodes. In each pass every node merges into the neighbour,
     or itself, with the least hash. The graph shrinks by a constant factor whatever its shape, so
     even a long chain needs only logarithmically many passes, and finished components drop out.
+    Each hash serves two passes: a hub takes on the least hash around it in the first, and so draws
+    in all of its neighbours in the second.
     """
     merges = []
     links, remaining = _settled(links)
     while remaining or not merges:
-        merges.append(materialize(_merge_targets(links, seed=len(merges))))
+        merges.append(materialize(_merge_targets(links, seed=len(merges) // 2)))
         links, remaining = _settled(_renamed(_renamed(links, merges[-1], "a"), merges[-1], "b"))
 
     components = merges.pop()

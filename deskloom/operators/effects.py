@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskloom.operators.lookup import lookup
 from deskloom.sources.workspace import materialize, materialize_measured
 
 _MAX_STEPS = 1000
@@ -21,7 +22,7 @@ def crossed_effects(
     levels = cells.groupBy("a").agg(
         (F.sum("n") + penalty).alias("a_weight"), F.sum("total").alias("a_total")
     )
-    cells = materialize(cells.join(levels, "a"))
+    cells = materialize(lookup(cells, levels, ["a"]))
     b_effects = _solve(cells, penalty, tolerance)
     a_effects = (
         cells.join(b_effects, "b")
@@ -68,7 +69,7 @@ def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
         .groupBy("a")
         .agg(F.expr("sum(n * guess / a_weight) AS pull"))
     )
-    back = cells.join(through_a, "a").groupBy("b").agg(F.expr("sum(n * pull) AS pull"))
+    back = lookup(cells, through_a, ["a"]).groupBy("b").agg(F.expr("sum(n * pull) AS pull"))
     return state.join(back, "b").withColumn("image", F.expr("weight * guess - pull")).drop("pull")
 
 

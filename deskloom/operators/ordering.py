@@ -14,9 +14,13 @@ from deskloom.sources.workspace import materialize
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    by: Sequence[str] = (),
+    size: str | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1, without gaps, in the bigint column `name`.
+    """Number each group's rows from 1 in the column `name`, and count them in `size` if given.
 
     Spark's range partitioning picks the blocks from a sample, so a group of any size is spread
     evenly. The sorted rows are written out before they are counted: a recomputed sample could
@@ -27,11 +31,12 @@ def number_rows(
     blocks = laid_out.groupBy(*by, "_block").agg(
         F.count("*").alias("_rows"), F.max("_position").alias("_last")
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_block"))
-    shifts = blocks.select(*by, "_block", (rows_so_far - F.col("_last")).alias("_shift"))
-    return laid_out.join(shifts, [*by, "_block"]).select(
-        *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
-    )
+    group = Window.partitionBy(*by)
+    shift = F.sum("_rows").over(group.orderBy("_block")) - F.col("_last")
+    shifts = blocks.withColumns({"_shift": shift, "_size": F.sum("_rows").over(group)})
+    number = (F.col("_position") + F.col("_shift")).alias(name)
+    added = [number, F.col("_size").alias(size)] if size else [number]
+    return laid_out.join(shifts, [*by, "_block"]).select(*rows.columns, *added)
 
 
 def running_total(

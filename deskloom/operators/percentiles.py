@@ -6,14 +6,14 @@ that list: the rows to be ranked are neither sorted nor joined.
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.functions.evaluation import computed_once
 from deskloom.functions.numbers import rounded_ratio
 from deskloom.operators.ordering import running_total
 
@@ -22,23 +22,19 @@ STEPS = 1000
 
 @dataclass(frozen=True)
 class PercentileScale:
-    """`thresholds[k]` is the least value whose percentile is above `k` tenths."""
+    """`steps` maps each value at which the percentile rises to the percentile from there on."""
 
-    thresholds: tuple[int, ...]
+    steps: Mapping[int, float]
 
-    def percentile(self, value: Column) -> Column:
-        """The value's percentile, from 0.0 to 100.0; null for null."""
-        return computed_once(value, self._thresholds_reached) / 10
-
-    def _thresholds_reached(self, value: Column) -> Column:
-        thresholds = _array_literal(self.thresholds, "bigint")
-        strides = _array_literal([1 << bit for bit in reversed(range(STEPS.bit_length()))], "int")
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(thresholds, further) <= value, further).otherwise(passed)
-
-        return F.when(F.isnotnull(value), F.aggregate(strides, F.lit(0), advance))
+    def rank(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the value's percentile, from 0.0 to 100.0, as the column `name`; null for null."""
+        rises = sorted(self.steps)
+        splits = [-math.inf, 0, *rises, math.inf]
+        percentiles = _doubles([0.0, 0.0, *map(self.steps.get, rises)])
+        search = Bucketizer(splits=splits, inputCol="_value", outputCol="_step")
+        placed = search.transform(rows.withColumn("_value", value))
+        percentile = F.get(percentiles, F.col("_step").cast("int"))
+        return placed.withColumn(name, percentile).drop("_value", "_step")
 
 
 def exact_scale(rows: DataFrame, column: str) -> PercentileScale:
@@ -48,19 +44,17 @@ def exact_scale(rows: DataFrame, column: str) -> PercentileScale:
     # Square-root blocks keep both a block and the list of blocks near the root of the range.
     cumulative = running_total(histogram, "count", column, F.floor(F.sqrt(value)))
     tenths = rounded_ratio(F.col("running") * STEPS, F.col("total"))
-    steps = sorted(cumulative.groupBy(tenths).agg(F.min(column)).collect())
-    reached = [step for step, _ in steps]
-    wanted = range(1, STEPS + 1) if steps else ()
-    return PercentileScale(tuple(steps[bisect_left(reached, step)][1] for step in wanted))
+    rises = cumulative.groupBy(tenths).agg(F.min(column)).collect()
+    return PercentileScale({least: reached / 10 for reached, least in rises})
 
 
 def estimated_scale(rows: DataFrame, column: str, rank_error: float = 0.0005) -> PercentileScale:
     """A scale from a quantile sketch, off by at most 0.1 points plus the sketch's rank error."""
-    shares = _array_literal([step / STEPS for step in range(1, STEPS + 1)], "double")
+    shares = _doubles([step / STEPS for step in range(1, STEPS + 1)])
     quantiles = rows.agg(F.percentile_approx(column, shares, int(1 / rank_error))).first()[0]
-    return PercentileScale(tuple(quantiles or ()))
+    return PercentileScale({value: step / 10 for step, value in enumerate(quantiles or (), 1)})
 
 
-def _array_literal(numbers: Sequence[float], element_type: str) -> Column:
+def _doubles(numbers: Sequence[float]) -> Column:
     """A constant array, sent as one text; `lit` would make a plan node of every element."""
-    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")

@@ -1,18 +1,21 @@
-"""Which texts contain which search texts."""
+"""Which texts contain which search texts: a handful of them, a list, or a table of any size."""
 
 from collections.abc import Sequence
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.evaluation import computed_once
+from deskloom.operators.lookup import lookup
 
 # A needle is found by its opening characters: the most of these counts that it has.
 _OPENING_WIDTHS = (1, 2, 4, 8)
 
 
 def contained_needles(text: Column, needles: Sequence[str]) -> Column:
-    """Those of a short, fixed list of needles that occur in the text, ignoring case."""
+    """Those of a handful of needles that occur in the text, ignoring case."""
     given = F.lit(list(needles)).cast("array<string>")
     lowered = F.array(*[F.lower(F.lit(needle)) for needle in needles]).cast("array<string>")
 
@@ -22,6 +25,26 @@ def contained_needles(text: Column, needles: Sequence[str]) -> Column:
     return computed_once(F.lower(text), found_in)
 
 
+def scan_for_needles(text: Column, needles: Sequence[str]) -> Column:
+    """Those of a list of non-empty needles that occur in the text, in exact case.
+
+    An Aho-Corasick automaton reads a text once, where `contains` reads it once for each needle.
+    """
+    if not needles:
+        return F.array().cast("array<string>")
+    automaton = ahocorasick.Automaton()
+    for needle in needles:
+        automaton.add_word(needle, needle)
+    automaton.make_automaton()
+
+    @F.arrow_udf("array<string>")
+    def found_in(texts: pa.Array) -> pa.Array:
+        found = [sorted({hit for _, hit in automaton.iter(t or "")}) for t in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return found_in(text)
+
+
 def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """The distinct pairs of a row of `texts` and a non-empty needle that its text contains.
 
@@ -48,4 +71,4 @@ def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
         .withColumn("_opening", piece("_width"))
     )
     pieces = positions.join(openings, "_opening").withColumn(needle, piece("_length"))
-    return pieces.join(needles, needle).select(*texts.columns, needle).distinct()
+    return lookup(pieces, needles, [needle], "left_semi").select(*texts.columns, needle).distinct()

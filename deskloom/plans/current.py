@@ -5,6 +5,7 @@ before the versions are shuffled, so a transcript is moved only by jobs that use
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from deskloom.functions import scores
 from deskloom.functions.customers import customer_name
@@ -12,6 +13,7 @@ from deskloom.functions.text import has_text
 from deskloom.functions.times import created_time, duration_seconds, week_of
 from deskloom.operators.latest import latest_rows
 from deskloom.operators.percentiles import PercentileScale, exact_scale
+from deskloom.sources.workspace import materialize
 
 _DERIVED = {
     "seconds": lambda: duration_seconds("ttc"),
@@ -56,6 +58,12 @@ def speed_scale(tickets: DataFrame) -> PercentileScale:
     return exact_scale(current_tickets(tickets, "seconds"), "seconds")
 
 
+def ticket_speeds(tickets: DataFrame) -> DataFrame:
+    """Each current ticket's `seconds` and speed percentile, from a single scan of the tickets."""
+    timed = materialize(current_tickets(tickets, "seconds").drop("exported_at"))
+    return exact_scale(timed, "seconds").rank(timed, F.col("seconds"), scores.PERCENTILE)
+
+
 def _current(rows: DataFrame, version: str, columns: tuple[Column | str, ...]) -> DataFrame:
     if columns:
         rows = rows.select("ticket_id", version, *derived(*columns))

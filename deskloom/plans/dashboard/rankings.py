@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.numbers import rounded_ratio
 from deskloom.functions.scores import PERCENTILE, SENTIMENT_VALUES, sentiment_label, speed_label
 from deskloom.operators.ranking import top_and_bottom
-from deskloom.plans.current import current_tickets, speed_scale
+from deskloom.plans.current import ticket_speeds
 
 TIER_SIZE = 3
 
@@ -16,27 +16,31 @@ def sentiment_points() -> Column:
     return sum(F.col(name) * value for name, value in SENTIMENT_VALUES.items())
 
 
-def sentiment_ranking(frame: DataFrame, size: int = TIER_SIZE) -> DataFrame:
-    """The most positive customers as tier `top` and the most negative as `bottom`."""
-    value, tickets = F.col("sentiment_value"), F.col("tickets")
+def sentiment_counts(frame: DataFrame) -> DataFrame:
+    """Each customer's rated `tickets`, and how many are `positive`, `neutral` and `negative`."""
+    value = F.col("sentiment_value")
     split = [F.count_if(value == points).alias(name) for name, points in SENTIMENT_VALUES.items()]
-    customers = (
-        frame.dropna(subset=["customer", "sentiment_value"])
-        .groupBy("customer")
-        .agg(F.count("*").alias("tickets"), *split)
-        .withColumn("avg_sentiment", sentiment_points() / tickets)
-    )
-    average = F.col("avg_sentiment")
+    rated = frame.dropna(subset=["customer", "sentiment_value"])
+    return rated.groupBy("customer").agg(F.count("*").alias("tickets"), *split)
+
+
+def sentiment_tiers(counts: DataFrame, size: int = TIER_SIZE) -> DataFrame:
+    """Of such counts, the most positive as tier `top` and the most negative as `bottom`."""
+    average, tickets = F.col("avg_sentiment"), F.col("tickets")
+    averaged = counts.withColumn("avg_sentiment", sentiment_points() / tickets)
     shown = rounded_ratio(100 * sentiment_points(), tickets) / 100
-    ranked = top_and_bottom(customers, -average, "customer", size)
+    ranked = top_and_bottom(averaged, -average, "customer", size)
     return ranked.withColumns({"avg_display": shown, "label": sentiment_label(average)})
 
 
+def sentiment_ranking(frame: DataFrame, size: int = TIER_SIZE) -> DataFrame:
+    """The most positive and the most negative customers of the results."""
+    return sentiment_tiers(sentiment_counts(frame), size)
+
+
 def with_percentile(frame: DataFrame, tickets: DataFrame) -> DataFrame:
     """The results that have a current ticket, with that ticket's speed percentile."""
-    percentile = speed_scale(tickets).percentile(F.col("seconds")).alias(PERCENTILE)
-    ranked = current_tickets(tickets, "seconds").select("ticket_id", percentile)
-    return frame.join(ranked, "ticket_id")
+    return frame.join(ticket_speeds(tickets).drop("seconds"), "ticket_id")
 
 
 def speed_ranking(frame: DataFrame, size: int = TIER_SIZE) -> DataFrame:

@@ -7,7 +7,9 @@ from deskloom.functions.customers import contact_address, known_name
 from deskloom.functions.text import trimmed
 from deskloom.operators.components import connected_components
 from deskloom.operators.effects import crossed_effects
+from deskloom.operators.lookup import lookup
 from deskloom.plans.current import current_results, current_tickets
+from deskloom.plans.dashboard.rankings import sentiment_counts, sentiment_tiers
 from deskloom.sources.workspace import materialize, materialize_measured
 
 # As if every customer and owner had this many further tickets of average sentiment.
@@ -23,11 +25,11 @@ def identity_groups(tickets: DataFrame, contacts: DataFrame) -> DataFrame:
     sightings = materialize(_sightings(tickets, contacts))
     addressed = sightings.dropna(subset="address")
     hubs = addressed.groupBy("address").agg(F.min("node").alias("b"))
-    components = connected_components(addressed.join(hubs, "address").selectExpr("node AS a", "b"))
+    links = lookup(addressed, hubs, ["address"]).selectExpr("node AS a", "b")
     names = materialize(
         sightings.groupBy("company_name", "node")
         .agg(F.sum("tickets").alias("tickets"))
-        .join(components, "node", "left")
+        .join(connected_components(links), "node", "left")
         .select("company_name", "tickets", F.coalesce("component", "node").alias("component"))
     )
     groups = names.groupBy("component").agg(
@@ -35,7 +37,22 @@ def identity_groups(tickets: DataFrame, contacts: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("tickets").alias("group_tickets"),
     )
-    return names.join(groups, "component").drop("component", "tickets")
+    return lookup(names, groups, ["component"]).drop("component", "tickets")
+
+
+def account_ranking(results: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sentiment ranking with each identity group as one `account`, and its `spellings`.
+
+    A rare spelling with a single ticket then no longer takes a place in a tier by itself.
+    """
+    counts = sentiment_counts(current_results(results, "customer", "sentiment_value"))
+    sums = [F.sum(name).alias(name) for name in counts.columns if name != "customer"]
+    accounts = (
+        counts.join(groups, F.col("customer") == F.col("company_name"), "left")
+        .groupBy(F.coalesce("group_name", "customer").alias("customer"))
+        .agg(F.count("*").alias("spellings"), *sums)
+    )
+    return sentiment_tiers(accounts).withColumnRenamed("customer", "account")
 
 
 def adjusted_sentiment(results: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:

@@ -79,11 +79,10 @@ def monthly_rankings(results: DataFrame, size: int = TIER_SIZE) -> DataFrame:
     months = sentiment_sums(results, month_of("created").alias("month_start"))
     averaged = months.withColumn("avg_sentiment", F.expr("points / tickets")).drop("points")
     order = [F.desc("avg_sentiment"), "customer"]
-    standings = number_rows(averaged, order, "overall_place", ["month_start"])
+    standings = number_rows(averaged, order, "overall_place", ["month_start"], size="customers")
 
     place = F.col("overall_place")
-    tier = F.when(place <= size, "top").when(place > F.col("count") - size, "bottom")
-    ends = standings.join(standings.groupBy("month_start").count(), "month_start")
+    tier = F.when(place <= size, "top").when(place > F.col("customers") - size, "bottom")
     month_before = standings.select(
         F.add_months("month_start", 1).alias("month_start"),
         "customer",
@@ -91,7 +90,7 @@ def monthly_rankings(results: DataFrame, size: int = TIER_SIZE) -> DataFrame:
         F.col("avg_sentiment").alias("previous_avg"),
     )
     return (
-        ends.withColumn("tier", tier)
+        standings.withColumn("tier", tier)
         .select("month_start", "customer", "tier", "overall_place", "tickets", "avg_sentiment")
         .dropna(subset="tier")
         .join(month_before, ["month_start", "customer"], "left")

@@ -19,10 +19,9 @@ _TRACKED_CUSTOMERS = 4096
 
 def speed_estimates(tickets: DataFrame) -> DataFrame:
     """Each ticket's speed percentile, to within 0.15 points."""
-    timed = current_tickets(tickets, "seconds")
-    seconds = F.col("seconds")
-    estimate = estimated_scale(timed, "seconds").percentile(seconds).alias("percentile_estimate")
-    return timed.select("ticket_id", seconds.alias("ttc_seconds"), estimate)
+    timed = current_tickets(tickets, "seconds").selectExpr("ticket_id", "seconds AS ttc_seconds")
+    scale = estimated_scale(timed, "ttc_seconds")
+    return scale.rank(timed, F.col("ttc_seconds"), "percentile_estimate")
 
 
 def close_time_quantiles(tickets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from deskloom.functions.numbers import or_zero
 from deskloom.functions.scores import EXPERIENCE, SENTIMENT, is_low
 from deskloom.functions.text import is_filled
 from deskloom.operators.latest import latest_rows
+from deskloom.operators.lookup import lookup
 from deskloom.plans.current import current_results
 from deskloom.plans.insights.customers import sentiment_sums
 from deskloom.plans.meetings.notes import with_note_facts
@@ -57,7 +58,7 @@ def last_meeting_of_unhappy(results: DataFrame, notes: DataFrame) -> DataFrame:
         .agg(F.max("note").alias("note"))
     )
     latest = F.last("note", ignorenulls=True).over(Window.partitionBy("customer").orderBy("day"))
-    return tickets.join(days.withColumn("note", latest), _DAY, "left").select(
+    return lookup(tickets, days.withColumn("note", latest), _DAY).select(
         "ticket_id",
         "customer",
         "created",

@@ -38,6 +38,12 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.identity_groups(*read_tables(spark, data_dir, "tickets", "contacts"))
 
 
+def account_sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the happiest and unhappiest accounts, with all their spellings counted together."""
+    results = read_table(spark, data_dir, "ticket_results")
+    return accounts.account_ranking(results, customer_identity_groups(spark, data_dir))
+
+
 def adjusted_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate how much of the sentiment is due to the customer and to the ticket owner."""
     return accounts.adjusted_sentiment(read_table(spark, data_dir, "ticket_results"))

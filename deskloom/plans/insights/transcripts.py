@@ -5,58 +5,65 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.scores import QUALITY
 from deskloom.functions.text import has_text
-from deskloom.functions.transcripts import CUSTOMER, messages, texts_of
-from deskloom.operators.substrings import contained_needles, substring_join
+from deskloom.functions.transcripts import (
+    AGENT,
+    CUSTOMER,
+    conversation,
+    customer_texts,
+    last_speaker,
+    turns,
+)
+from deskloom.operators.substrings import scan_for_needles, substring_join
 from deskloom.plans.current import current_results, current_tickets, scorable_tickets
 
 # Up to this many names are looked for during the scan; a longer list is joined instead.
-SCANNED_NAMES = 500
+SCANNED_NAMES = 20_000
 
 
 def customer_side(tickets: DataFrame) -> DataFrame:
     """Each ticket's message counts, the customer's own words, and who had the last one."""
-    conversation, own = F.col("conversation"), F.col("own")
+    lines, own = F.col("lines"), F.col("own")
     return (
         scorable_tickets(tickets, "query_transcript")
-        .withColumn("conversation", messages("query_transcript"))
-        .withColumn("own", texts_of(conversation, CUSTOMER))
+        .withColumn("lines", conversation("query_transcript"))
+        .withColumn("own", turns(lines, CUSTOMER))
         .select(
             "ticket_id",
-            F.size(own).alias("customer_messages"),
-            (F.size(conversation) - F.size(own)).alias("agent_messages"),
-            F.array_join(own, "\n").alias("customer_text"),
-            F.try_element_at(conversation, F.lit(-1))["speaker"].alias("last_speaker"),
+            (F.size(own) - 1).alias("customer_messages"),
+            (F.size(turns(lines, AGENT)) - 1).alias("agent_messages"),
+            F.array_join(customer_texts(own), "\n").alias("customer_text"),
+            last_speaker(own).alias("last_speaker"),
         )
     )
 
 
-def product_mentions(
-    tickets: DataFrame, names: DataFrame, scanned_names: int = SCANNED_NAMES
-) -> DataFrame:
-    """Each current ticket with each `product_name` that its transcript holds in any case."""
-    few = [row[0] for row in names.select("product_name").limit(scanned_names + 1).collect()]
+def mentions(tickets: DataFrame, names: DataFrame, scanned_names: int = SCANNED_NAMES) -> DataFrame:
+    """Each current ticket with each lower-case `name` that its transcript holds in any case."""
+    few = [name for (name,) in names.select("name").limit(scanned_names + 1).collect()]
+    text = F.lower("query_transcript")
     if len(few) <= scanned_names:
-        found = contained_needles(F.col("query_transcript"), few).alias("found")
-        current = current_tickets(tickets, found)
-        return current.select("ticket_id", F.explode("found").alias("product_name"))
-    texts = current_tickets(tickets, F.lower("query_transcript").alias("text"))
-    needles = names.select("product_name", F.lower("product_name").alias("needle"))
-    found = substring_join(texts, "text", needles, "needle")
-    return found.join(needles, "needle").select("ticket_id", "product_name")
+        current = current_tickets(tickets, scan_for_needles(text, few).alias("names"))
+        return current.select("ticket_id", F.explode("names").alias("name"))
+    found = substring_join(current_tickets(tickets, text.alias("text")), "text", names, "name")
+    return found.select("ticket_id", "name")
 
 
 def product_figures(tickets: DataFrame, results: DataFrame, products: DataFrame) -> DataFrame:
     """For each product, the tickets that mention it, by quality score and feature request."""
-    named = products.where(has_text("product_name"))
-    names = named.groupBy("product_name").agg(F.min_by("category", "line_no").alias("category"))
+    listed = (
+        products.where(has_text("product_name"))
+        .groupBy("product_name")
+        .agg(F.min_by("category", "line_no").alias("category"))
+        .withColumn("name", F.lower("product_name"))
+    )
     grades = [F.count_if(F.col(QUALITY) == g).alias(g.lower()) for g in ("High", "Medium", "Low")]
     counts = (
-        product_mentions(tickets, names)
+        mentions(tickets, listed)
         .join(current_results(results, QUALITY, "flagged"), "ticket_id", "left")
-        .groupBy("product_name")
+        .groupBy("name")
         .agg(
             F.count("*").alias("mentions"), *grades, F.count_if("flagged").alias("feature_requests")
         )
     )
-    figures = names.join(counts, "product_name", "left").fillna(0)
+    figures = listed.join(counts, "name", "left").drop("name").fillna(0)
     return figures.withColumn("low_share", F.expr("try_divide(low, high + medium + low)"))

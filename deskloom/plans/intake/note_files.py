@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.json_text import strict_object_list
 from deskloom.operators.latest import top_rows
+from deskloom.operators.lookup import lookup
 from deskloom.plans.meetings.notes import NOTE_COLUMNS, numbered_after
 from deskloom.session import run_together
 from deskloom.sources.batch_table import BatchTable, publish
@@ -93,7 +94,7 @@ def append_note_files(files: DataFrame, stored: DataFrame, folder: str) -> DataF
     refused = parsed.where("status = 'bad_file'").select("owner_email").distinct()
     document = ["owner_email", "source_doc"]
     file_order = ["file_id", "note_index"]
-    offered = parsed.where("names_document").join(refused, "owner_email", "left_anti")
+    offered = lookup(parsed.where("names_document"), refused, ["owner_email"], "left_anti")
     first_offers = top_rows(offered, document, file_order, 1, "offer")
     unnoted = first_offers.join(before.select(*document).distinct(), document, "left_anti")
     appended, _ = run_together(

@@ -1,63 +1,50 @@
-"""Naive Bayes classifiers that reproduce the stored scores from a ticket's text.
+"""Classifiers that reproduce the stored scores from a ticket's text.
 
-Training is one pass that adds up whole-number counts, so it costs no more than a scan and gives
-the same model however the rows are partitioned. Terms are hashed, which bounds the model's size.
+A text is turned into term numbers once, during the scan, and only those are shuffled.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions import scores
-from deskloom.functions.text import has_text, or_empty, words
+from deskloom.functions.text import has_text, tokens
 from deskloom.functions.times import duration_seconds
+from deskloom.operators.naive_bayes import classify, count_terms, hashed_terms
 from deskloom.plans.current import current_results, scorable_tickets
-from deskloom.plans.learning.holdout import fit_and_save, publish_with_figures, with_split
+from deskloom.plans.learning.holdout import publish_with_figures, with_split
+from deskloom.sources.batch_table import publish, published_folder
+from deskloom.sources.workspace import materialize
 
-_HASHED_TERMS = 1 << 17
-_SMOOTHING = 0.1
-# Words and clauses that hold digits are mostly case numbers and log lines, and are passed over.
-_WORD = r"(?<![\p{L}0-9])(\p{L}++)(?![0-9])"
-_CLAUSE = r"(?<![^.!?:\n]) *+([^.!?:\r\n0-9]++)(?![0-9])"
-# The words of a clause repeat its evidence several times over. To weigh as much, a whole clause
-# and the speed, which stand only once, are counted so many times.
-_CLAUSE_WEIGHT = 4
-_SPEED_WEIGHT = 16
+# The words of a sentence repeat its evidence several times over. To weigh as much, the speed,
+# which stands only once, is counted so many times.
+_SPEED_WEIGHT = 4
 
 
 @dataclass(frozen=True)
 class Target:
-    """A stored field to learn: its classes, its label in a result and the terms of a ticket."""
+    """A stored field to learn: its classes, its label, and the terms to use besides the text's."""
 
-    classes: tuple[str, ...] | tuple[bool, ...]
+    classes: tuple[str, ...]
     label: Callable[[], Column]
-    terms: tuple[Callable[[], Column], ...]
+    further_terms: tuple[Callable[[], Column], ...] = ()
+    label_type: str = "string"
 
-
-def _words() -> Column:
-    return _in_transcript(_WORD)
-
-
-def _clauses() -> Column:
-    return F.flatten(F.array_repeat(_in_transcript(_CLAUSE), _CLAUSE_WEIGHT))
+    def terms(self) -> Column:
+        """The `terms` of a ticket."""
+        transcript = hashed_terms(tokens("query_transcript"), "transcript")
+        return F.concat(transcript, *[terms() for terms in self.further_terms]).alias("terms")
 
 
 def _subject() -> Column:
-    return F.transform(words("ticket_name"), lambda word: F.concat(F.lit("subject:"), word))
+    return hashed_terms(tokens("ticket_name"), "subject")
 
 
 def _speed() -> Column:
-    doublings = F.floor(F.log2(duration_seconds("ttc")))
-    return F.array_repeat(F.concat_ws(":", F.lit("speed:"), doublings), _SPEED_WEIGHT)
-
-
-def _in_transcript(pattern: str) -> Column:
-    text = F.lower(or_empty("query_transcript"))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))
+    doublings = hashed_terms(F.array(F.floor(F.log2(duration_seconds("ttc")))), "speed")
+    return F.flatten(F.array_repeat(doublings, _SPEED_WEIGHT))
 
 
 def _score_target(score: str, *terms: Callable[[], Column]) -> Target:
@@ -65,53 +52,42 @@ def _score_target(score: str, *terms: Callable[[], Column]) -> Target:
     return Target(classes, lambda: scores.valid_score(F.col(score), score), terms)
 
 
-SENTIMENT = _score_target(scores.SENTIMENT, _words, _clauses)
-QUALITY = _score_target(scores.QUALITY, _words, _subject)
-EXPERIENCE = _score_target(scores.EXPERIENCE, _words, _clauses, _speed)
+SENTIMENT = _score_target(scores.SENTIMENT)
+QUALITY = _score_target(scores.QUALITY, _subject)
+EXPERIENCE = _score_target(scores.EXPERIENCE, _speed)
 FEATURE_REQUEST = Target(
-    (False, True),
+    ("false", "true"),
     lambda: F.when(has_text(scores.EXPERIENCE), scores.is_flagged(scores.FLAG)),
-    (_words, _subject),
+    (_subject,),
+    "boolean",
 )
 
 
 def learn(tickets: DataFrame, results: DataFrame, target: Target, folder: str) -> DataFrame:
     """Fit and save a classifier, and predict every ticket that has a transcript with it."""
     labels = current_results(results, target.label().alias("label"))
-    inputs = scorable_tickets(tickets, "query_transcript", "ticket_name", "ttc")
-    examples = materialize(with_split(inputs.join(labels, "ticket_id", "left"), "label"))
-
-    position = F.array_position(F.lit(list(target.classes)), F.col("label"))
-    training = examples.where("split_name = 'train'").select(position - 1, _terms(target))
-    # A prior count of one for each class keeps it in the model even if no train row has it.
-    prior = tickets.sparkSession.range(0, len(target.classes), 1, 1).select("id", F.array())
-    estimator = NaiveBayes(labelCol="class", smoothing=_SMOOTHING)
-    model = fit_and_save(estimator, _hashed(training.union(prior).toDF("class", "terms")), folder)
-
-    predicted = predict(examples, target, model)
-    predictions = predicted.select("ticket_id", "split_name", "label", "predicted")
+    labelled = scorable_tickets(tickets, target.terms()).join(labels, "ticket_id", "left")
+    examples = materialize(
+        with_split(labelled, "label").select("ticket_id", "split_name", "label", "terms")
+    )
+    fitted = count_terms(examples.where("split_name = 'train'"), target.classes)
+    predictions = _classified(examples, target, publish(fitted, f"{folder}/model"))
     return publish_with_figures(predictions, folder, **_figures(target))
 
 
-def predict(tickets: DataFrame, target: Target, model: NaiveBayesModel) -> DataFrame:
-    """Add the class that a model saved by `learn` has `predicted` for each ticket."""
-    only_class = {model.rawPredictionCol: "", model.probabilityCol: ""}
-    scored = model.transform(_hashed(tickets.withColumn("terms", _terms(target))), only_class)
-    predicted = F.get(F.lit(list(target.classes)), F.col("prediction").cast("int"))
-    return scored.select(*tickets.columns, predicted.alias("predicted"))
-
-
-def _terms(target: Target) -> Column:
-    return F.concat(*[terms() for terms in target.terms])
+def predict(tickets: DataFrame, target: Target, folder: str) -> DataFrame:
+    """What the model last saved in the folder has `predicted` for each ticket with a transcript."""
+    spark = tickets.sparkSession
+    model = spark.read.parquet(published_folder(spark, f"{folder}/model"))
+    return _classified(scorable_tickets(tickets, target.terms()).drop("exported_at"), target, model)
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
-    return hashing.transform(rows)
+def _classified(rows: DataFrame, target: Target, model: DataFrame) -> DataFrame:
+    return classify(rows, model).withColumn("predicted", F.col("predicted").cast(target.label_type))
 
 
 def _figures(target: Target) -> dict[str, Column]:
-    label, predicted = F.col("label"), F.col("predicted")
+    label, predicted = (F.col(name).cast("string") for name in ("label", "predicted"))
     support = {value: F.count_if(label == value) for value in target.classes}
     figures = {
         "accuracy": F.try_divide(F.count_if(label == predicted), F.count("*")),
@@ -120,5 +96,5 @@ def _figures(target: Target) -> dict[str, Column]:
     for value in target.classes:
         hits = F.count_if((label == value) & (predicted == value))
         f1 = F.try_divide(2 * hits, support[value] + F.count_if(predicted == value))
-        figures[f"f1_{str(value).lower()}"] = f1
+        figures[f"f1_{value.lower()}"] = f1
     return figures

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from deskloom.functions.text import words
 from deskloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from deskloom.plans.current import current_tickets
 from deskloom.plans.learning.holdout import fit_and_save, publish_with_figures, with_split
+from deskloom.plans.learning.vocabulary import frequent_terms, term_encoder
 from deskloom.sources.workspace import materialize_measured
 
 _CATEGORIES = ("priority", "channel", "ticket_owner", "customer")
@@ -34,11 +34,13 @@ def learn_close_time(tickets: DataFrame, folder: str) -> DataFrame:
     )
     observed = examples.where("split_name = 'train'").select("terms", F.log("seconds").alias("y"))
     training = observed.union(prior)
+    vocabulary = frequent_terms(training, "terms", _WEIGHTED_TERMS, F.lit(1))
+    encoder = term_encoder(vocabulary, "terms", "features")
 
     # The penalty matters while there are few rows per weight, and fades as rows are added.
     penalty = _WEIGHTED_TERMS / (counts["train"] + 1)
     regression = LinearRegression(labelCol="y", solver="normal", regParam=penalty)
-    model = fit_and_save(Pipeline(stages=[_term_encoder(training), regression]), training, folder)
+    model = fit_and_save(Pipeline(stages=[encoder, regression]), training, folder)
     predictions = predict_seconds(examples, model).selectExpr(
         "ticket_id", "split_name", "seconds AS ttc_seconds", "predicted_seconds"
     )
@@ -58,10 +60,3 @@ def predict_seconds(described: DataFrame, model: PipelineModel) -> DataFrame:
     """Add `predicted_seconds`, whole and from one second to ten years, to rows with `terms`."""
     seconds = F.least(F.greatest(F.rint(F.exp("prediction")), F.lit(1)), F.lit(_LONGEST_SECONDS))
     return model.transform(described).select(*described.columns, seconds.alias("predicted_seconds"))
-
-
-def _term_encoder(training: DataFrame) -> CountVectorizerModel:
-    """Ties go by the term; `CountVectorizer.fit` would let the partitioning decide them."""
-    uses = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    frequent = uses.orderBy(F.desc("count"), "term").limit(_WEIGHTED_TERMS).collect()
-    return CountVectorizerModel.from_vocabulary([term for term, _ in frequent], "terms", "features")

@@ -3,8 +3,10 @@
 Descriptions with the same words are one weighted point, so a much repeated wish costs one row.
 """
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +14,15 @@ from deskloom.functions.scores import DESCRIPTION
 from deskloom.functions.text import has_text, words
 from deskloom.operators.latest import top_rows
 from deskloom.plans.current import current_results
+from deskloom.plans.learning.vocabulary import frequent_terms, term_encoder
 from deskloom.sources.batch_table import publish
 from deskloom.sources.workspace import materialize, materialize_measured
 
 THEMES = 30
 TYPICAL_WORDS = 6
 
-_HASHED_WORDS = 1 << 14
+# Only the most frequent words place a description; a rarer one could not carry a theme.
+_PLACING_WORDS = 2048
 
 
 def find_themes(results: DataFrame, folder: str, themes: int = THEMES, seed: int = 0) -> DataFrame:
@@ -32,7 +36,9 @@ def find_themes(results: DataFrame, folder: str, themes: int = THEMES, seed: int
     wordings, counts = materialize_measured(
         requests.groupBy("words").count(), wordings=F.count("*"), rows=F.sum("count")
     )
-    clustered = materialize(_clustered(wordings, min(themes, counts["wordings"]), seed))
+    clustered = materialize(
+        _clustered(wordings, counts["rows"], min(themes, counts["wordings"]), seed)
+    )
     sizes = clustered.groupBy("cluster").agg(F.sum("count").alias("theme_size"))
     largest_first = Window.orderBy(F.desc("theme_size"), "cluster")
     summary = (
@@ -46,12 +52,13 @@ def find_themes(results: DataFrame, folder: str, themes: int = THEMES, seed: int
     )
 
 
-def _clustered(wordings: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _clustered(wordings: DataFrame, rows: int | None, clusters: int, seed: int) -> DataFrame:
     if clusters < 2:
         return wordings.withColumn("cluster", F.lit(0))
-    hashing = HashingTF(inputCol="words", outputCol="held", numFeatures=_HASHED_WORDS, binary=True)
-    held = hashing.transform(wordings)
-    weighted = IDF(inputCol="held", outputCol="weighted").fit(held).transform(held)
+    vocabulary = frequent_terms(wordings, "words", _PLACING_WORDS, F.col("count"))
+    rarity = [math.log(rows / uses) for uses in vocabulary.values()]
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="held", outputCol="weighted")
+    weighted = weighting.transform(term_encoder(vocabulary, "words", "held").transform(wordings))
     points = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
     k_means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster")
     return k_means.fit(points).transform(points).select(*wordings.columns, "cluster")

@@ -1,0 +1,19 @@
+"""The most frequent terms of a table, and vectors over them."""
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_terms(rows: DataFrame, terms: str, size: int, weight: Column) -> dict[str, int]:
+    """The `size` terms of an array column whose rows weigh most, each with that weight.
+
+    Ties go by the term; `CountVectorizer.fit` would let the partitioning decide them.
+    """
+    uses = rows.withColumn("term", F.explode(terms)).groupBy("term").agg(F.sum(weight).alias("n"))
+    return dict(uses.orderBy(F.desc("n"), "term").limit(size).collect())
+
+
+def term_encoder(vocabulary: dict[str, int], terms: str, vector: str) -> CountVectorizerModel:
+    """The step that turns the array column `terms` into the column `vector`."""
+    return CountVectorizerModel.from_vocabulary(list(vocabulary), terms, vector)

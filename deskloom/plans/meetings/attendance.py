@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.guests import first_company, guest_list, has_video, participant_text
 from deskloom.functions.text import is_filled, or_empty
 from deskloom.operators.latest import top_rows, without_copies
+from deskloom.operators.lookup import lookup
 from deskloom.plans.meetings.documents import with_meeting_time
 from deskloom.plans.meetings.matching import event_spans, with_event
 from deskloom.sources.workspace import materialize
@@ -29,7 +30,7 @@ def guest_lists(events: DataFrame, *columns: str) -> DataFrame:
 
 def events_of(meetings: DataFrame, events: DataFrame, how: str = "left_semi") -> DataFrame:
     """The events that meetings are matched to or, with `left_anti`, all others."""
-    return events.join(meetings.select("event_id").distinct(), "event_id", how)
+    return lookup(events, meetings.select("event_id").distinct(), ["event_id"], how)
 
 
 def guest_rows(lists: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def guest_rows(lists: DataFrame, contacts: DataFrame) -> DataFrame:
         "guest.*",
         F.lower("guest.email").alias("address"),
     )
-    return guests.join(directory.select("address", contact.alias("contact")), "address", "left")
+    return lookup(guests, directory.select("address", contact.alias("contact")), ["address"])
 
 
 def with_guests(meetings: DataFrame, events: DataFrame, contacts: DataFrame | None) -> DataFrame:
@@ -63,7 +64,7 @@ def with_guests(meetings: DataFrame, events: DataFrame, contacts: DataFrame | No
         lists = guest_rows(lists, contacts).groupBy("event_id").agg(in_order.alias("guests"))
         company = first_company(guests)
     return (
-        meetings.join(lists, "event_id", "left")
+        lookup(meetings, lists, ["event_id"])
         .withColumn("guests", F.coalesce(guests, F.array()))
         .withColumns({"participant": participant_text(guests), "company": company})
     )

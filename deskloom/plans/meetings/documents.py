@@ -1,11 +1,11 @@
 """Finding documents in the staff's drives. Texts are left behind until they are needed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.functions.numbers import or_zero
-from deskloom.functions.times import stamp_time
+from deskloom.functions.times import since_epoch, stamp_time
 from deskloom.operators.latest import top_rows, without_copies
+from deskloom.operators.lookup import lookup
 from deskloom.operators.substrings import substring_join
 
 # The file type of a text document; drives also hold sheets, slides and recordings.
@@ -38,8 +38,7 @@ def with_text(docs: DataFrame, files: DataFrame) -> DataFrame:
 def with_is_new(docs: DataFrame, notes: DataFrame) -> DataFrame:
     """Add `is_new`: whether no note of the document's owner bears its name."""
     noted = notes.selectExpr("owner_email", "source_doc AS doc_name").distinct()
-    joined = docs.join(noted.withColumn("is_new", F.lit(False)), _NAME, "left")
-    return joined.fillna(True, "is_new")
+    return lookup(docs, noted.withColumn("is_new", F.lit(False)), _NAME).fillna(True, "is_new")
 
 
 def only_new(docs: DataFrame, notes: DataFrame) -> DataFrame:
@@ -49,20 +48,20 @@ def only_new(docs: DataFrame, notes: DataFrame) -> DataFrame:
 
 def newest(docs: DataFrame, count: int) -> DataFrame:
     """Each owner's `count` most recently modified documents, with their `place`."""
-    return top_rows(docs, ["owner_email"], _newest_first(), count, "place")
+    return top_rows(docs, ["owner_email"], [F.desc("modified_time"), "doc_id"], count, "place")
 
 
 def find_by_name(docs: DataFrame, searches: DataFrame) -> DataFrame:
     """For each distinct `search_text`, how many names hold it, and the newest such document."""
-    found = substring_join(docs, "doc_name", searches, "search_text")
-    latest = top_rows(found, ["search_text"], _newest_first(), 1, "place")
-    return (
-        searches.join(found.groupBy("search_text").count(), "search_text", "left")
-        .join(latest, "search_text", "left")
-        .select(
-            "search_text", or_zero("count").alias("matches"), "doc_id", "doc_name", "modified_time"
-        )
+    described = ["doc_id", "doc_name", "modified_time"]
+    newest_first = F.struct((-since_epoch(F.col("modified_time"))).alias("age"), *described)
+    found = (
+        substring_join(docs.select(*described), "doc_name", searches, "search_text")
+        .groupBy("search_text")
+        .agg(F.count("*").alias("matches"), F.min(newest_first).alias("newest"))
     )
+    answered = searches.join(found, "search_text", "left").fillna(0, "matches")
+    return answered.select("search_text", "matches", "newest.*").drop("age")
 
 
 def audit_names(docs: DataFrame, notes: DataFrame) -> DataFrame:
@@ -82,7 +81,3 @@ def audit_names(docs: DataFrame, notes: DataFrame) -> DataFrame:
         state.alias("state"),
         F.min("note_seq").alias("first_note_seq"),
     )
-
-
-def _newest_first() -> list[Column]:
-    return [F.desc("modified_time"), F.asc("doc_id")]

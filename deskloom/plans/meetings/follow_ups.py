@@ -1,13 +1,14 @@
 """Asking the text service for each meeting's follow-up mail."""
 
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.json_text import strict_object, without_fences
 from deskloom.functions.prompts import FOLLOW_UP_INSTRUCTIONS, follow_up_prompt
+from deskloom.plans.meetings.matching import REACH
 from deskloom.services.base import ModelSettings, TextService, reply_status
 
 NO_TEXT = "NO_TEXT"
@@ -15,10 +16,16 @@ NO_TEXT = "NO_TEXT"
 
 @dataclass(frozen=True)
 class MeetingSettings(ModelSettings):
-    """The model for follow-ups, the CRM portal that notes link to, and the time put on calls."""
+    """The model for follow-ups, and what the records of a meeting depend on.
+
+    portal_id: the CRM portal that notes link to.
+    reach: how far before and after the meeting time its calendar event may lie.
+    run_time: the time that is put on calls.
+    """
 
     max_tokens: int = 2048
     portal_id: str | None = None
+    reach: timedelta = REACH
     run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
 
@@ -29,12 +36,13 @@ def with_prompt(meetings: DataFrame) -> DataFrame:
 
 
 def with_follow_up(meetings: DataFrame, service: TextService, settings: ModelSettings) -> DataFrame:
-    """Add `status`, `requests`, and the mail's `subject` and `body`, to meetings that have a text.
+    """Add `status`, `requests`, and the mail's `subject` and `body`.
 
-    A key that the reply leaves out gets a default; one that it sets to null stays null.
+    A key that the reply leaves out gets a default; one that it sets to null stays null. A document
+    that could not be fetched has no prompt, and fails with `NO_TEXT` before any request.
     """
     answers = service.ask(with_prompt(meetings), "doc_id", FOLLOW_UP_INSTRUCTIONS, settings)
-    mail = F.col("_mail")
+    mail, fetched = F.col("_mail"), F.isnotnull("doc_text")
     defaults = {
         "subject": F.concat(F.lit("Follow-up: Meeting with "), "participant"),
         "body": F.lit(""),
@@ -43,15 +51,16 @@ def with_follow_up(meetings: DataFrame, service: TextService, settings: ModelSet
     def value(key: str) -> Column:
         return F.when(~F.array_contains("_keys", key), defaults[key]).otherwise(mail[key])
 
+    outcome = {
+        "status": F.when(fetched, reply_status(mail)).otherwise(NO_TEXT),
+        "requests": F.when(fetched, F.col("requests")).otherwise(0),
+        **{key: value(key) for key in defaults},
+    }
+    cleaned = F.when(fetched & F.col("answered"), without_fences("reply_text"))
     return (
-        answers.withColumn("_cleaned", F.when(F.col("answered"), without_fences("reply_text")))
+        answers.withColumn("_cleaned", cleaned)
         .withColumn("_mail", strict_object(F.col("_cleaned"), list(defaults)))
         .withColumn("_keys", F.when(mail.isNotNull(), F.json_object_keys("_cleaned")))
-        .withColumns({"status": reply_status(mail), **{key: value(key) for key in defaults}})
+        .withColumns(outcome)
         .drop("answered", "reply_text", "rate_limited", "_cleaned", "_mail", "_keys")
     )
-
-
-def without_request(docs: DataFrame) -> DataFrame:
-    """Documents that could not be fetched, marked as failed before any request."""
-    return docs.withColumns({"status": F.lit(NO_TEXT), "requests": F.lit(0)})

@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 from deskloom.functions.guests import has_video
 from deskloom.functions.times import interval, since_epoch
 from deskloom.operators.intervals import count_covering, first_covering
+from deskloom.operators.lookup import lookup
 
 REACH = timedelta(minutes=120)
 # A video event is looked for among this many of the earliest candidates.
 CONSIDERED = 10
 
 _OWNER = ["owner_email"]
+_MEETING = [*_OWNER, "meeting_time"]
 
 
-def event_spans(events: DataFrame) -> DataFrame:
+def event_spans(events: DataFrame, reach: timedelta = REACH) -> DataFrame:
     """Each event with the meeting times, from `opens` until `closes`, that it can match."""
-    just_in_reach = interval(REACH - timedelta.resolution)
+    just_in_reach = interval(reach - timedelta.resolution)
     return events.select(
         "owner_email",
         "event_id",
         "start_time",
         has_video(F.col("entry_points")).alias("has_video"),
         (F.col("start_time") - just_in_reach).alias("opens"),
-        (F.col("end_time") + interval(REACH)).alias("closes"),
+        (F.col("end_time") + interval(reach)).alias("closes"),
     )
 
 
@@ -46,13 +48,13 @@ def with_event(docs: DataFrame, spans: DataFrame) -> DataFrame:
         choice["event_id"].alias("event_id"),
         choice["has_video"].alias("has_video"),
     )
-    return docs.join(chosen, [*_OWNER, "meeting_time"], "left")
+    return lookup(docs, chosen, _MEETING)
 
 
 def with_candidate_count(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `candidates`, the number of all events within reach of the meeting time."""
     counts = count_covering(_times(docs, "meeting_time"), spans.distinct(), _OWNER)
-    return docs.join(counts.toDF(*_OWNER, "meeting_time", "candidates"), [*_OWNER, "meeting_time"])
+    return lookup(docs, counts.toDF(*_MEETING, "candidates"), _MEETING)
 
 
 def with_nearest_event(docs: DataFrame, spans: DataFrame, time: str) -> DataFrame:
@@ -84,7 +86,7 @@ def with_nearest_event(docs: DataFrame, spans: DataFrame, time: str) -> DataFram
     nearest = F.min(F.struct("no_video", F.abs(gap), start, "event_id", seconds)).alias("best")
     chosen = finalists.groupBy(*_OWNER, time).agg(nearest)
     chosen = chosen.select(*_OWNER, time, "best.event_id", "best.gap_seconds")
-    return docs.join(chosen, [*_OWNER, time], "left")
+    return lookup(docs, chosen, [*_OWNER, time])
 
 
 def _times(docs: DataFrame, time: str) -> DataFrame:

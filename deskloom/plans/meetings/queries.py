@@ -159,10 +159,8 @@ def meeting_failures(spark: SparkSession, data_dir: str, output: str | None = No
     """Quarantine the new documents that have no text or get no readable follow-up."""
     files, notes = read_tables(spark, data_dir, "meeting_docs", "meeting_notes")
     new = documents.with_text(documents.only_new(documents.documents(files), notes), files)
-    fetched = F.isnotnull("doc_text")
-    guestless = new.where(fetched).withColumns({"participant": F.lit(""), "company": F.lit("")})
-    asked = follow_ups.with_follow_up(guestless, _recorded(spark, data_dir), MeetingSettings())
-    outcomes = asked.unionByName(follow_ups.without_request(new.where(~fetched)), True)
+    guestless = new.withColumns({"participant": F.lit(""), "company": F.lit("")})
+    outcomes = follow_ups.with_follow_up(guestless, _recorded(spark, data_dir), MeetingSettings())
     tables = records.MeetingTables(spark, output_folder(spark, "failures", output))
     return tables.quarantine.replace(records.failure_rows(outcomes))
 

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskloom.operators.lookup import shortlisted
 from deskloom.plans.meetings import documents, records
 from deskloom.plans.meetings.attendance import with_guests
-from deskloom.plans.meetings.follow_ups import MeetingSettings, with_follow_up, without_request
+from deskloom.plans.meetings.follow_ups import MeetingSettings, with_follow_up
 from deskloom.plans.meetings.matching import event_spans, with_event
 from deskloom.plans.meetings.notes import numbered_after
 from deskloom.services.base import OK, TextService
@@ -128,28 +129,24 @@ class MeetingJob:
     def process(self, docs: DataFrame, files: DataFrame) -> MeetingRun:
         """Process the given documents, whose texts are in `files`."""
         committed_before = len(self.outcomes.batches)
-        saved = 0
         with scratch_scope():
             docs, counts = materialize_measured(documents.with_meeting_time(docs), n=F.count("*"))
-            if counts["n"]:
-                saved = sum(map(self._save, self._prepared_batches(docs, files, counts["n"])))
+            saved = self._save_all(docs, files, counts["n"]) if counts["n"] else 0
         log.info("documents: %d taken up, %d processed", counts["n"], saved)
         outcomes = self.outcomes.read_batches(self.outcomes.batches[committed_before:])
         return MeetingRun(outcomes, counts["n"], saved)
 
-    def _prepared_batches(self, docs: DataFrame, files: DataFrame, count: int) -> list[DataFrame]:
-        """Documents of one name share a batch: once one has a note, the others are not new."""
-        matched = materialize(with_event(docs, event_spans(self.events)))
-        meetings = documents.with_text(with_guests(matched, self.events, self.contacts), files)
-        batches = self.service.batch_count(count)
-        if batches <= 1:
-            return [materialize(meetings)]
-        return in_parts(meetings, batches, "owner_email", "doc_name")
-
-    def _save(self, meetings: DataFrame) -> int:
-        fetched = F.isnotnull("doc_text")
-        asked = with_follow_up(meetings.where(fetched), self.service, self.settings)
-        outcomes = asked.unionByName(without_request(meetings.where(~fetched)), True)
+    def _save_all(self, docs: DataFrame, files: DataFrame, count: int) -> int:
+        ids = docs.select("doc_id")
+        matched = materialize(with_event(docs, event_spans(self.events, self.settings.reach)))
+        attended = with_guests(matched, self.events, self.contacts)
+        meetings = documents.with_text(attended, shortlisted(files, ids, count))
+        service = self.service.narrowed(ids, count)
+        # Documents of one name share a batch: once one has a note, the others are not new.
+        batches = in_parts(meetings, service.batch_count(count), "owner_email", "doc_name")
+        return sum(self._save(with_follow_up(batch, service, self.settings)) for batch in batches)
+
+    def _save(self, outcomes: DataFrame) -> int:
         outcomes, seen = measured(outcomes, saved=F.count_if(F.col("status") == OK))
         self.outcomes.append(outcomes)
         self._derive_records(self.outcomes.batches[-1])

@@ -30,10 +30,8 @@ _MAX_OTHER_COLUMNS = 2000
 
 def enriched_rows(results: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each current result with its current ticket's transcript and speed percentile."""
-    percentile = speed_scale(tickets).percentile(F.col("seconds"))
-    details = current_tickets(tickets, "query_transcript", "seconds").select(
-        "ticket_id", "query_transcript", percentile.alias(PERCENTILE)
-    )
+    current = current_tickets(tickets, "query_transcript", "seconds")
+    details = speed_scale(tickets).rank(current, F.col("seconds"), PERCENTILE)
     own = [name for name in COLUMNS if name not in details.columns]
     return current_results(results, *own).join(details, "ticket_id", "left").select(*COLUMNS)
 

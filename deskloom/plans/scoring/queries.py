@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.prompts import speed_text
 from deskloom.functions.scores import EXPERIENCE, FLAG, PERCENTILE, VALID_SCORES
 from deskloom.functions.text import trimmed
-from deskloom.plans.current import current_results, current_tickets, scorable_tickets, speed_scale
+from deskloom.plans.current import current_results, scorable_tickets, speed_scale, ticket_speeds
 from deskloom.plans.scoring import audits, catalogue, csv_export, replies, upserts, usage, worklist
 from deskloom.plans.scoring.replies import SCORE_COLUMNS
 from deskloom.plans.scoring.reruns import rerun_until_classified
@@ -22,6 +22,7 @@ from deskloom.plans.scoring.sampling import estimate_sentiment
 from deskloom.plans.scoring.weekly_report import score_and_report
 from deskloom.services.base import ModelSettings
 from deskloom.services.configured import configured_model, configured_service
+from deskloom.services.hosted import HostedService
 from deskloom.services.recorded import RecordedService
 from deskloom.session import run_together
 from deskloom.sources.batch_table import publish_folder
@@ -38,12 +39,8 @@ def product_catalogue_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ticket the share of tickets that took no longer to close; low means fast."""
-    tickets = read_table(spark, data_dir, "tickets")
-    seconds = F.col("seconds")
-    percentile = speed_scale(tickets).percentile(seconds).alias(PERCENTILE)
-    return current_tickets(tickets, "seconds").select(
-        "ticket_id", seconds.alias("ttc_seconds"), percentile
-    )
+    speeds = ticket_speeds(read_table(spark, data_dir, "tickets"))
+    return speeds.withColumnRenamed("seconds", "ttc_seconds")
 
 
 def enrichment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +53,14 @@ def enrichment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return states
 
 
+def scoring_run_forecast(
+    spark: SparkSession, data_dir: str, per_minute: float = HostedService.requests_per_minute
+) -> DataFrame:
+    """Estimate the requests and minutes that a resumed run would take with each model."""
+    tables = read_tables(spark, data_dir, "tickets", "ticket_results", "ticket_replies")
+    return usage.run_forecast(*tables, per_minute)
+
+
 def classification_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the prompt that scoring sends for each ticket."""
     tickets, products = read_tables(spark, data_dir, "tickets", "products")
@@ -63,7 +68,7 @@ def classification_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: speed_scale(tickets), lambda: catalogue.catalogue_text(products)
     )
     scorable = scorable_tickets(tickets, "query_transcript", "seconds")
-    ranked = scorable.withColumn(PERCENTILE, scale.percentile(F.col("seconds")))
+    ranked = scale.rank(scorable, F.col("seconds"), PERCENTILE)
     return replies.with_prompt(ranked, text).select(
         "ticket_id",
         speed_text(F.col(PERCENTILE)).alias("speed_text"),

@@ -21,6 +21,7 @@ _SCHEMA = (
     f"ticket_id bigint, runs int, requests int, classified boolean, {PERCENTILE} double, "
     f"query_transcript string, {text_columns(SCORE_COLUMNS)}"
 )
+_CARRIED = ("ticket_id", "query_transcript", PERCENTILE)
 
 
 def rerun_until_classified(
@@ -41,12 +42,8 @@ def rerun_until_classified(
     scale, catalogue = run_together(
         spark, lambda: speed_scale(tickets), lambda: catalogue_text(products)
     )
-    pending = scorable_tickets(tickets, "query_transcript", "seconds").select(
-        "ticket_id",
-        "query_transcript",
-        scale.percentile(F.col("seconds")).alias(PERCENTILE),
-        F.lit(0).alias("spent"),
-    )
+    scorable = scorable_tickets(tickets, "query_transcript", "seconds")
+    pending = scale.rank(scorable, F.col("seconds"), PERCENTILE).selectExpr(*_CARRIED, "0 AS spent")
     asked = service
     classified = has_text(EXPERIENCE)
     for run in range(1, max_runs + 1):
@@ -62,6 +59,6 @@ def rerun_until_classified(
         log.info("run %d leaves %d tickets unclassified", run, tickets_left)
         if not tickets_left:
             break
-        pending = left.selectExpr("ticket_id", "query_transcript", PERCENTILE, "requests AS spent")
-        asked = service.narrowed(pending.select("ticket_id", "spent"))
+        pending = left.selectExpr(*_CARRIED, "requests AS spent")
+        asked = service.continued(pending.select("ticket_id", "spent"))
     return table.read()

@@ -94,7 +94,7 @@ def _score_pending(
     )
     scale = exact_scale(states, "seconds")
     queue, size = _queue(states, counts, settings.limit)
-    service = worklist.service_for(service, queue, size)
+    service = service.narrowed(queue.select("ticket_id"), size)
     batches = service.batch_count(size)
     if settings.batch_size:
         batches = math.ceil(size / settings.batch_size)

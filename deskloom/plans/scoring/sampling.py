@@ -7,7 +7,7 @@ from deskloom.functions.scores import SENTIMENT, VALID_SCORES
 from deskloom.plans.current import scorable_tickets, speed_scale
 from deskloom.plans.scoring.catalogue import catalogue_text
 from deskloom.plans.scoring.replies import score
-from deskloom.plans.scoring.worklist import queued_tickets, service_for
+from deskloom.plans.scoring.worklist import queued_tickets
 from deskloom.services.base import ModelSettings, TextService
 from deskloom.session import run_together
 from deskloom.sources.batch_table import publish
@@ -32,7 +32,7 @@ def estimate_sentiment(
     )
     sampled = min(sample_size, population)
     sample = queued_tickets(tickets, drawn, sampled, scale)
-    scored = score(sample, catalogue, service_for(service, drawn, sampled), settings)
+    scored = score(sample, catalogue, service.narrowed(drawn, sampled), settings)
     sentiment = F.col(SENTIMENT)
     usable = F.count_if(sentiment.isin(*VALID_SCORES[SENTIMENT]))
 

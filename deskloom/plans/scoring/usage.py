@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from deskloom.functions.json_text import strict_object, without_fences
 from deskloom.functions.numbers import or_zero
 from deskloom.functions.scores import FLAG
+from deskloom.functions.text import trimmed
+from deskloom.plans.current import current_results, current_tickets
 from deskloom.services.base import ModelSettings
+from deskloom.services.recorded import RecordedService
 
 
 def retry_account(answers: DataFrame, settings: ModelSettings) -> DataFrame:
@@ -23,6 +26,31 @@ def retry_account(answers: DataFrame, settings: ModelSettings) -> DataFrame:
     )
 
 
+def run_forecast(
+    tickets: DataFrame, results: DataFrame, replies: DataFrame, requests_per_minute: float
+) -> DataFrame:
+    """What a resumed run would take with each model, going by the tickets it was first asked for.
+
+    Failures come in runs, so the past is replayed ticket by ticket rather than turned into a rate.
+    """
+    sized = current_tickets(tickets, F.length(trimmed("query_transcript")).alias("chars"))
+    done = current_results(results, "classified").where("classified")
+    pending = sized.where("chars > 0").join(done, "ticket_id", "left_anti")
+    count, chars = pending.agg(F.count("*"), or_zero(F.sum("chars"))).first()
+
+    begun = replies.where("attempt = 1").select("ticket_id", "model_name").distinct()
+    past = RecordedService(replies).ask(begun, "ticket_id", "", ModelSettings())
+    expected = F.avg("requests") * count
+    return past.groupBy("model_name").agg(
+        F.count("*").alias("past_tickets"),
+        F.avg(F.col("answered").cast("int")).alias("answered_share"),
+        F.lit(count).cast("long").alias("pending_tickets"),
+        F.lit(chars).cast("long").alias("transcript_chars"),
+        expected.alias("expected_requests"),
+        (expected / requests_per_minute).alias("expected_minutes"),
+    )
+
+
 def daily_usage(replies: DataFrame) -> DataFrame:
     """Requests, failures, unreadable replies and latency per day and model.
 

@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from deskloom.functions.numbers import or_zero
 from deskloom.functions.scores import PERCENTILE
 from deskloom.functions.times import duration_seconds
+from deskloom.operators.lookup import shortlisted
 from deskloom.operators.percentiles import PercentileScale
 from deskloom.plans.current import current_tickets, derived
-from deskloom.services.base import TextService
 
 STATES = ("done", "skipped", "retry", "fresh")
 
-# So many ticket ids are a few megabytes and may be sent to every executor.
-FEW_TICKETS = 200_000
-
 
 def worklist(tickets: DataFrame, results: DataFrame, finished: Column | None = None) -> DataFrame:
     """The `state` of each current ticket, its `seconds`, and how often and last it was saved.
@@ -65,19 +62,7 @@ def next_unfinished(states: DataFrame, limit: int) -> DataFrame:
 def queued_tickets(
     tickets: DataFrame, queue: DataFrame, size: int, scale: PercentileScale
 ) -> DataFrame:
-    """The current rows of the `size` tickets in the queue, with its columns and a percentile.
-
-    A short queue filters the scan, so that the other transcripts are never shuffled.
-    """
-    if size <= FEW_TICKETS:
-        queued = current_tickets(tickets.join(F.broadcast(queue), "ticket_id"))
-    else:
-        queued = current_tickets(tickets).join(queue, "ticket_id")
-    return queued.withColumn(PERCENTILE, scale.percentile(duration_seconds("ttc")))
-
-
-def service_for(service: TextService, queue: DataFrame, size: int) -> TextService:
-    """The service, told of the queue if that is short enough to save it work."""
-    if size > FEW_TICKETS:
-        return service
-    return service.narrowed(F.broadcast(queue.select("ticket_id", F.lit(0).alias("spent"))))
+    """The current rows of the `size` tickets in the queue, with its columns and a percentile."""
+    wanted = shortlisted(tickets, queue.select("ticket_id"), size)
+    queued = current_tickets(wanted).join(queue, "ticket_id")
+    return scale.rank(queued, duration_seconds("ttc"), PERCENTILE)

@@ -40,16 +40,20 @@ class TextService(ABC):
         """Request each row's `prompt` until a request succeeds or the attempts are spent.
 
         The rows come back without `prompt` and with `answered`, `reply_text`, the number of
-        `requests` made and how many of them were `rate_limited`. Each evaluation of the result
-        makes the requests anew, so write it before reading it twice.
+        `requests` made and how many of them were `rate_limited`. A null prompt is never sent.
+        Each evaluation of the result makes the requests anew, so write it before reading it twice.
         """
 
     def batch_count(self, prompts: int) -> int:
         """In how many batches a job should save its progress through so many prompts."""
         return 1
 
-    def narrowed(self, keys: DataFrame) -> "TextService":
-        """The service for just these keys, each of which has already `spent` some requests."""
+    def narrowed(self, keys: DataFrame, count: int) -> "TextService":
+        """The service, told that only these `count` keys will be asked for."""
+        return self
+
+    def continued(self, keys: DataFrame) -> "TextService":
+        """The service for a further run over keys that have already `spent` some requests."""
         return self
 
 

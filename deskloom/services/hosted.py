@@ -108,8 +108,12 @@ class Pacer:
         time.sleep(start - now)
 
 
-def ask_with_retries(request: Callable[[str], str], settings: ModelSettings, prompt: str) -> Answer:
+def ask_with_retries(
+    request: Callable[[str], str], settings: ModelSettings, prompt: str | None
+) -> Answer:
     """Repeat a request until it succeeds, waiting longer after each failure."""
+    if prompt is None:
+        return Answer(False, None, 0, 0)
     rate_limited = 0
     for attempt in range(1, settings.max_attempts + 1):
         try:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.numbers import or_zero
+from deskloom.operators.lookup import shortlisted
 from deskloom.services.base import ModelSettings, TextService
 
 _PROMPTS_PER_BATCH = 2_000_000
@@ -50,7 +51,10 @@ class RecordedService(TextService):
     def batch_count(self, prompts: int) -> int:
         return min(math.ceil(prompts / _PROMPTS_PER_BATCH), _MOST_BATCHES)
 
-    def narrowed(self, keys: DataFrame) -> "RecordedService":
+    def narrowed(self, keys: DataFrame, count: int) -> "RecordedService":
+        return RecordedService(shortlisted(self.replies, keys, count))
+
+    def continued(self, keys: DataFrame) -> "RecordedService":
         own = self.replies.join(keys, [name for name in keys.columns if name != "spent"])
         return RecordedService(own.withColumn("attempt", F.expr("attempt - spent")).drop("spent"))
 

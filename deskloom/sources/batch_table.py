@@ -100,11 +100,11 @@ class BatchTable:
 
         A label is committed at most once, so repeating a step after a restart writes nothing.
         """
-        return self.read_batches([self.commit(self._writer(rows), "delta", label)])
+        return self._write(rows, "delta", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
-        return self.read_batches([self.commit(self._writer(rows), "snapshot", label)])
+        return self._write(rows, "snapshot", label)
 
     def compact(self, beyond: int = 1) -> None:
         """Fold the live batches into one snapshot if there are more than `beyond` of them."""
@@ -124,8 +124,11 @@ class BatchTable:
         self.batches.append(batch)
         return batch
 
-    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.write.format(self.file_format).options(**_WRITE_OPTIONS).save
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS)
+        folder = f"{self.path}/{self.commit(writer.save, kind, label).folder}"
+        schema = rows.schema if self.open_schema else self.schema
+        return self.spark.read.load(folder, self.file_format, schema)
 
     def _with_declared_columns(self, rows: DataFrame) -> DataFrame:
         return empty_table(self.spark, self.schema).unionByName(rows, allowMissingColumns=True)

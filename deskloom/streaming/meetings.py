@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskloom.operators.lookup import lookup
 from deskloom.plans.meetings import documents, matching
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.workspace import materialize
 from deskloom.streaming.job import StreamJob
 
+_OWNER = ["owner_email"]
 _DOC_COLUMNS = ("doc_id", "owner_email", "meeting_time")
 
 
@@ -60,13 +62,13 @@ class EventMatches(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         events = batch.where("event_id IS NOT NULL").drop("doc_id", "meeting_time")
         reach = _extent(self.spans.append(events, label), "opens", "closes")
-        reached = self.matches.read_batches(self.matches.live_batches).join(reach, "owner_email")
+        reached = lookup(self.matches.read_batches(self.matches.live_batches), reach, _OWNER)
         reached = reached.where("meeting_time BETWEEN earliest AND latest").select(*_DOC_COLUMNS)
         arrived = batch.where("doc_id IS NOT NULL").select(*_DOC_COLUMNS)
         docs = materialize(reached.unionByName(arrived).distinct())
 
         needed = _extent(docs, "meeting_time", "meeting_time")
-        spans = self.spans.read().join(needed, "owner_email")
+        spans = lookup(self.spans.read(), needed, _OWNER)
         spans = spans.where("opens <= latest AND closes > earliest")
         self.matches.append(matching.with_event(docs, spans).drop("has_video"), label)
 
@@ -76,6 +78,4 @@ class EventMatches(StreamJob):
 
 def _extent(rows: DataFrame, start: str, end: str) -> DataFrame:
     """The `earliest` start and `latest` end of each owner's rows."""
-    return rows.groupBy("owner_email").agg(
-        F.min(start).alias("earliest"), F.max(end).alias("latest")
-    )
+    return rows.groupBy(*_OWNER).agg(F.min(start).alias("earliest"), F.max(end).alias("latest"))

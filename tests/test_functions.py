@@ -33,6 +33,7 @@ CASES = {
         " 09/03/2025 02:30\n": datetime(2025, 3, 9, 2, 30),
         "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
         **dict.fromkeys(["29/2/2025", "3/13/2025", "2026-3-4", "1/1/2025 24:00", "1/1/0000", None]),
+        **dict.fromkeys(["", "--", "x\n4/3/2026", "4/3/2026\nx"]),
     },
     times.iso_day: {
         "2025-03-09": date(2025, 3, 9),
@@ -42,6 +43,7 @@ CASES = {
         "Call 2026/03/31 15:56 BST": datetime(2026, 3, 31, 15, 56),
         "12026/03/31\t 15:567": datetime(2026, 3, 31, 15, 56),
         **dict.fromkeys(["2026/13/31 15:56 or 2026/03/31 15:56", "2026-03-31 15:56", "Call"]),
+        "0000/01/01 10:00 or 2026/03/31 15:56": None,
     },
     times.stamp_time_utc: {
         "2026/03/31 00:30 CEST": datetime(2026, 3, 30, 22, 30),
@@ -60,16 +62,12 @@ CASES = {
         "```JSON{}```": "JSON{}",
         "{}```": "{}",
         "````": "`",
+        "```é😀```": "é😀",
+        "```": "",
         None: "",
     },
     csv_text.without_missing_marks: {"Null": "Null", " NA": " NA", "NA": None, "": None},
-    transcripts.messages: {
-        "intro\r\nCustomer: a\r\n> Agent: b\r\n\r\nAgent:": [
-            {"speaker": "Customer", "text": "a\n> Agent: b"},
-            {"speaker": "Agent", "text": ""},
-        ],
-        "no speaker": [],
-    },
+    text.tokens: {"Hi, ÉVA\nbye.": ["hi,", "éva", "bye."], "a\r\nb": ["a", "", "b"], None: [""]},
 }
 
 
@@ -82,6 +80,19 @@ def test_hand_worked_values(spark, function, ansi):
     assert dict(zip(cases, evaluate(session, function, cases))) == cases
 
 
+def test_messages_run_to_the_next_line_that_names_a_speaker(spark):
+    def read(transcript):
+        own = transcripts.turns(transcripts.conversation(transcript), transcripts.CUSTOMER)
+        return F.array_append(transcripts.customer_texts(own), transcripts.last_speaker(own))
+
+    cases = {
+        "intro\r\nCustomer: a\r\n> Agent: b\r\n\r\nAgent:": ["a\n> Agent: b", "Agent"],
+        " Agent: hi\nCustomer: a\nCustomer:": ["a", "", "Customer"],
+        "no speaker": [None],
+    }
+    assert evaluate(spark, read, cases) == list(cases.values())
+
+
 def test_a_week_runs_from_monday_to_sunday_night(spark):
     edge = [datetime(2026, 3, 29, 23, 59), datetime(2026, 3, 30)]
     weeks = evaluate(spark, times.week_of, edge, "timestamp_ntz")

@@ -86,7 +86,7 @@ def test_adjusted_sentiment(spark, data_dir):
 
 def test_a_long_product_list_finds_the_same_mentions(spark, awkward_dir):
     tickets, products = read_tables(spark, awkward_dir, "tickets", "products")
-    names = products.select("product_name").where("trim(product_name) <> ''").distinct()
-    scanned = dicts(transcripts.product_mentions(tickets, names))
+    names = products.selectExpr("lower(product_name) AS name").where("trim(name) <> ''")
+    scanned = dicts(transcripts.mentions(tickets, names))
     assert scanned
-    assert_same_rows(dicts(transcripts.product_mentions(tickets, names, scanned_names=1)), scanned)
+    assert_same_rows(dicts(transcripts.mentions(tickets, names, scanned_names=1)), scanned)

@@ -7,7 +7,6 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import functions as F
 
 from deskloom.functions import scores
@@ -104,10 +103,9 @@ def test_a_saved_model_scores_further_tickets(spark, tmp_path):
     tables = frame(spark, "tickets", tickets), frame(spark, "ticket_results", results)
     classifiers.learn(*tables, classifiers.SENTIMENT, str(tmp_path))
 
-    further = frame(spark, "tickets", [ticket(9, query_transcript=t) for t in ("awful", None)])
-    model = NaiveBayesModel.load(published_folder(spark, f"{tmp_path}/model"))
-    predicted = classifiers.predict(further, classifiers.SENTIMENT, model)
-    assert predicted.collect()[0]["predicted"] == "negative"
+    further = [ticket(n, query_transcript=t) for n, t in enumerate(["awful", "THANKS", None])]
+    found = classifiers.predict(frame(spark, "tickets", further), classifiers.SENTIMENT, tmp_path)
+    assert dict(found.collect()) == {0: "negative", 1: "positive"}
     figures = spark.read.parquet(published_folder(spark, f"{tmp_path}/test_figures"))
     assert figures.first()["test_rows"] == 0
 

@@ -1,6 +1,7 @@
 """The operators against brute force, with hot keys and the rows spread over partitions."""
 
 from bisect import bisect_right
+from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 from random import Random
@@ -13,15 +14,50 @@ from deskloom.operators.components import connected_components
 from deskloom.operators.effects import crossed_effects
 from deskloom.operators.intervals import count_covering, first_covering
 from deskloom.operators.latest import latest_rows
+from deskloom.operators.lookup import FEW_KEYS, lookup, shortlisted
+from deskloom.operators.naive_bayes import classify, count_terms
 from deskloom.operators.ordering import number_rows, running_total
 from deskloom.operators.percentiles import estimated_scale, exact_scale
 from deskloom.operators.ranking import top_and_bottom
-from deskloom.operators.substrings import substring_join
-from tests.support import NOON, dicts, evaluate, frame
+from deskloom.operators.substrings import scan_for_needles, substring_join
+from tests.support import NOON, dicts, frame
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 
+def ranked(spark, scale, values):
+    rows = frame(spark, "place int, v bigint", list(enumerate(values)))
+    return [row["rank"] for row in sorted(scale.rank(rows, F.col("v"), "rank").collect())]
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_lookup_splits_a_hot_key_over_tasks(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], how)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 90_000
+    assert len({row["task"] for row in found if row["key"] == 0}) > 1
+
+
+def test_only_few_keys_are_broadcast(spark):
+    rows, keys = spark.range(10), spark.range(3)
+    assert shortlisted(rows, keys, 3).count() == 3
+    assert shortlisted(rows, keys, FEW_KEYS + 1) is rows
+
+
+def test_unseen_terms_leave_the_choice_to_the_larger_class(spark):
+    seen = [([1, 2], "common")] * 30 + [([2, 3], "rare")] * 6
+    model = count_terms(frame(spark, "terms array<int>, label string", seen), ["rare", "common"])
+    asked = [(1, [3]), (2, []), (3, list(range(100, 400))), (4, [1])]
+    found = classify(frame(spark, "id int, terms array<int>", asked), model)
+    assert dict(found.collect()) == {1: "rare", 2: "common", 3: "common", 4: "common"}
+
+
 @pytest.mark.parametrize("value_type", ["int", "string"])
 def test_a_null_in_the_latest_row_is_not_filled_from_an_older_one(spark, value_type):
     rows = frame(spark, "id int, version int, value int", [(1, 1, 5), (1, 2, None), (1, 2, None)])
@@ -32,8 +68,9 @@ def test_a_null_in_the_latest_row_is_not_filled_from_an_older_one(spark, value_t
 def test_rows_of_a_hot_group_are_numbered_without_gaps(spark):
     random = Random(1)
     rows = [(random.choice([0, 0, random.randrange(40)]), n) for n in range(3000)]
-    numbered = number_rows(frame(spark, "g int, n int", rows), [F.desc("n")], "place", ["g"])
-    expected = {(g, n, sum(h == g and m >= n for h, m in rows)) for g, n in rows}
+    table, sizes = frame(spark, "g int, n int", rows), Counter(g for g, _ in rows)
+    numbered = number_rows(table, [F.desc("n")], "place", ["g"], size="rows")
+    expected = {(g, n, sum(h == g and m >= n for h, m in rows), sizes[g]) for g, n in rows}
     assert set(map(tuple, numbered.collect())) == expected
 
 
@@ -64,7 +101,7 @@ def test_exact_percentiles_go_half_to_even(spark, count):
     values = sorted([1, *drawn])
     scale = exact_scale(frame(spark, "v bigint", [(v,) for v in [*values, None]]), "v")
     expected = [round(Fraction(1000 * bisect_right(values, v), count)) / 10 for v in values]
-    assert evaluate(spark, scale.percentile, [*values, None], "bigint") == [*expected, None]
+    assert ranked(spark, scale, [*values, None]) == [*expected, None]
 
 
 def test_estimated_percentiles_are_close_and_never_fall(spark):
@@ -72,7 +109,7 @@ def test_estimated_percentiles_are_close_and_never_fall(spark):
     drawn = [random.choice([600, 1 + int(random.lognormvariate(8, 2))]) for _ in range(30_000)]
     values = sorted(drawn)
     scale = estimated_scale(frame(spark, "v bigint", [(v,) for v in values]).repartition(8), "v")
-    found = evaluate(spark, scale.percentile, values, "bigint")
+    found = ranked(spark, scale, values)
     assert found == sorted(found)
     assert found == pytest.approx([bisect_right(values, v) / 300 for v in values], abs=0.16)
 
@@ -102,7 +139,7 @@ def test_covering_intervals_match_a_nested_loop(spark, keep):
     assert counts == {point: len(found) for point, found in covering.items()}
 
 
-def test_substring_join_matches_a_nested_loop(spark):
+def test_substring_searches_match_a_nested_loop(spark):
     random = Random(4)
 
     def word(longest):
@@ -110,14 +147,12 @@ def test_substring_join_matches_a_nested_loop(spark):
 
     texts = [word(40) for _ in range(200)]
     needles = [word(7) for _ in range(60)] + [text[3:17] for text in texts[:60]]
-    found = substring_join(
-        frame(spark, "text string", [(text,) for text in [*texts, None]]),
-        "text",
-        frame(spark, "needle string", [(needle,) for needle in [*needles, None]]),
-        "needle",
-    )
+    rows = frame(spark, "text string", [(text,) for text in [*texts, None]])
+    searches = frame(spark, "needle string", [(needle,) for needle in [*needles, None]])
+    hits = scan_for_needles(F.col("text"), list(filter(None, needles)))
     expected = {(text, needle) for text in texts for needle in needles if needle and needle in text}
-    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert sorted(substring_join(rows, "text", searches, "needle").collect()) == sorted(expected)
+    assert sorted(rows.distinct().select("text", F.explode(hits)).collect()) == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskloom.functions import scores
+from deskloom.operators import lookup
 from deskloom.plans.current import current_results
 from deskloom.plans.intake.exports import REQUIRED_HEADERS
 from deskloom.plans.scoring import catalogue, csv_export, queries, upserts, worklist
@@ -106,7 +107,7 @@ def test_without_resume_the_run_replaces_the_table(spark, client, settings):
 
 
 def test_a_long_queue_gives_the_same_table(spark, awkward_dir, monkeypatch, spread_out):
-    monkeypatch.setattr(worklist, "FEW_TICKETS", 0)
+    monkeypatch.setattr(lookup, "FEW_KEYS", 0)
     expected = run_sql(sql_text(queries, "ticket_enrichment_resume"), awkward_dir)
     assert_same_rows(dicts(queries.ticket_enrichment_resume(spark, awkward_dir)), expected)
 

@@ -52,6 +52,10 @@ def test_a_replay_equals_the_hosted_retry_loop(spark):
     assert_same_rows(dicts(replayed.select(*hosted.columns)), dicts(hosted))
 
 
+def test_a_null_prompt_is_never_sent():
+    assert ask_with_retries(pytest.fail, NO_WAIT, None) == (False, None, 0, 0)
+
+
 def test_each_failure_is_followed_by_a_longer_wait(monkeypatch):
     def refuse(prompt):
         raise RateLimited
