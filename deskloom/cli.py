@@ -150,8 +150,7 @@ def _stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _run_stream(job: StreamJob, tables: list[str], arguments: Namespace) -> DataFrame:
     streams = [stream_table(job.spark, arguments.data, name) for name in tables]
-    job.start(*streams, every=arguments.every).awaitTermination()
-    return job.result()
+    return job.catch_up(*streams, every=arguments.every)
 
 
 def _meeting_job(spark: SparkSession, arguments: Namespace) -> MeetingJob:

@@ -1,6 +1,7 @@
 """Folders of text files, read as one row per file or, for large files, one row per line.
 
-Every row has the `file_name` and the time at which the file was `modified`.
+Every row has the `file_name` and the time at which the file was `modified`. Whole files are read
+through the `binaryFile` source, which opens small files several times faster than `wholetext`.
 """
 
 import pyarrow as pa
@@ -15,23 +16,26 @@ from deskloom.sources.filesystem import listed_files
 _RECEIVED_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 _EXPORT_NAME = r"\A(-?[0-9]+)_([0-9]{8}T[0-9.]+)\.csv\z"
 _NOTES_NAME = r"\A(?:(-?[0-9]+)_)?(.*?)(?:\.json)?\z"
+_COMPRESSED_NAME = r"\.(?:gz|bz2)\z"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_folder(spark: SparkSession, folder: str, up_to_bytes: int | None = None) -> DataFrame:
-    """The `file_text` of every file at the path, or of those up to a size, empty ones included."""
-    texts = spark.read.text(folder, wholetext=True)
-    if up_to_bytes is not None:
-        texts = texts.where(F.col("_metadata.file_size") <= up_to_bytes)
-    filled = texts.select(*_file_columns(), F.col("value").alias("file_text"))
-    return filled.unionByName(empty_files(spark, folder))
+    """The `file_text` of every file at the path, empty ones included.
+
+    With `up_to_bytes`, larger files and compressed ones are left to `read_lines`.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    small = files if up_to_bytes is None else files.where(~_is_large(up_to_bytes))
+    return _texts(small).unionByName(_unscanned(files))
 
 
 def read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
-    """Each `line`, up to an LF, of the files above a size, which many tasks read in blocks.
+    """Each `line`, up to an LF, of the files that are above a size or compressed.
 
-    Lines are in file order when sorted by `block` and then `line_order`.
+    Many tasks read a plain file in blocks. Its lines are in order by `block` and `line_order`.
     """
-    lines = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
+    lines = spark.read.text(folder, lineSep="\n").where(_is_large(above_bytes))
     return lines.select(
         *_file_columns(),
         F.col("_metadata.file_block_start").alias("block"),
@@ -43,20 +47,12 @@ def read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The `file_text` of the non-empty files that land in the folder, as a stream."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    texts = reader.text(folder, wholetext=True)
-    return texts.select(*_file_columns(), F.col("value").alias("file_text"))
+    return _texts(reader.load(folder, "binaryFile", _FILE_SCHEMA))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files without a single byte, which Spark lists but leaves out of every scan."""
-    source = spark.read.format("binaryFile").load(folder)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(listed_files(source), pa.string())}))
-    listed = uris.select(_decoded(F.substring_index("uri", "/", -1)).alias("file_name"))
-    # Only names are read and no file is opened, so a task per core is plenty.
-    scanned = source.select(*_file_columns()).coalesce(spark.sparkContext.defaultParallelism)
-    return listed.join(scanned, "file_name", "left_anti").select(
-        "file_name", in_utc(F.current_timestamp()).alias("modified"), F.lit("").alias("file_text")
-    )
+    return _unscanned(spark.read.format("binaryFile").load(folder))
 
 
 def as_export_files(files: DataFrame) -> DataFrame:
@@ -77,6 +73,26 @@ def as_note_files(files: DataFrame) -> DataFrame:
     return files.withColumns(origin).drop("modified")
 
 
+def _is_large(size: int) -> Column:
+    file = F.col("_metadata")
+    return (file["file_size"] > size) | file["file_name"].rlike(_COMPRESSED_NAME)
+
+
+def _texts(files: DataFrame) -> DataFrame:
+    return files.select(*_file_columns(), F.col("content").cast("string").alias("file_text"))
+
+
+def _unscanned(files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(listed_files(files), pa.string())}))
+    listed = uris.select(_decoded(F.substring_index("uri", "/", -1)).alias("file_name"))
+    # Only names are read and no file is opened, so a task per core is plenty.
+    scanned = files.select(*_file_columns()).coalesce(spark.sparkContext.defaultParallelism)
+    return listed.join(scanned, "file_name", "left_anti").select(
+        "file_name", in_utc(F.current_timestamp()).alias("modified"), F.lit("").alias("file_text")
+    )
+
+
 def _file_columns() -> list[Column]:
     return [
         _decoded(F.col("_metadata.file_name")).alias("file_name"),

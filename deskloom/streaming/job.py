@@ -5,12 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from deskloom.session import unless_set
 from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.workspace import scratch_scope
 
 # A keyed table is folded into one snapshot when reading it would merge more batches than this.
 MOST_LIVE_BATCHES = 32
 
+# Left open, Spark starts a task for every single file of a batch just to learn its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamJob(ABC):
     """A stream that maintains tables under `folder`, where it also saves its progress.
@@ -44,9 +48,11 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(self._handle).start(checkpointLocation=f"{self.folder}/progress")
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all that has arrived since the saved progress, and return the result."""
-        self.start(*streams).awaitTermination()
+    def catch_up(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """Like `start`, but wait until the stream stops, and return the result."""
+        cores = self.spark.sparkContext.defaultParallelism
+        with unless_set(self.spark, _LISTING_TASKS, str(cores)):
+            self.start(*streams, every=every).awaitTermination()
         return self.result()
 
     def keyed_table(

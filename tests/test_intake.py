@@ -1,5 +1,6 @@
 """Loading exports and notes files from folders. The damaged files are made up for the tests."""
 
+import gzip
 import json
 from datetime import timedelta
 from random import Random
@@ -91,6 +92,14 @@ def test_files_read_in_blocks_equal_files_read_whole(spark, tmp_path):
     assert_same_rows(dicts(in_blocks), dicts(read_exports(spark, inbox)))
 
 
+def test_a_compressed_export_is_read_like_a_plain_one(spark, tmp_path):
+    text = f'{HEADER}\n1,"two\nlines",,,,,\n'
+    inbox = folder_of(tmp_path, {"plain.csv": text})
+    (tmp_path / "inbox" / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    names = read_exports(spark, inbox).select("file_name", "ticket_name")
+    assert sorted(names.collect()) == [("packed.csv.gz", "two\nlines"), ("plain.csv", "two\nlines")]
+
+
 def test_unknown_columns_cannot_be_renamed(spark):
     with pytest.raises(ValueError, match="subject"):
         parse_exports(frame(spark, "export_files", []), {"subject": "Title"})
