@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.text import or_empty
 
+NO_GUESTS = "Unknown"
+
 
 def has_video(entry_points: Column) -> Column:
     """Whether an event can be joined by video. Never null."""
@@ -30,7 +32,7 @@ def guest_list(attendees: Column | str) -> Column:
 
 def participant_text(guests: Column) -> Column:
     """The guests' names in one line, or `Unknown` if there are none."""
-    return F.when(F.size(guests) > 0, F.array_join(guests["name"], ", ")).otherwise("Unknown")
+    return F.when(F.size(guests) > 0, F.array_join(guests["name"], ", ")).otherwise(NO_GUESTS)
 
 
 def recipient_text(guests: Column) -> Column:

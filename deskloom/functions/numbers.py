@@ -10,8 +10,3 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     half_up = F.call_function("div", shifted, 2 * denominator)
     tie_went_to_odd = shifted % (4 * denominator) == 2 * denominator
     return half_up - tie_went_to_odd.cast("long")
-
-
-def or_zero(count: Column | str) -> Column:
-    """The count, with null made 0."""
-    return F.coalesce(count, F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.sources.workspace import materialize, materialize_measured
+from deskloom.sources.workspace import materialize, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _settled(links: DataFrame) -> tuple[DataFrame, int]:
     """The distinct links between different nodes, written out, and their number."""
     proper = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    written, counts = materialize_measured(proper.distinct(), links=F.count("*"))
-    return written, counts["links"]
+    return materialize_counted(proper.distinct())
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:

@@ -51,9 +51,11 @@ def first_covering(
     contenders = top_rows(distinct, [*by, "opens", "closes"], ["entry"], keep, "_place")
     runs = _point_runs(points, _by_day(contenders.drop("_place"), points, by), day)
 
+    # Only the numbering needs a day in one place; a crowded day's runs are cut up by all tasks.
+    blocks = _blocks_of_runs(runs.repartition("entry"))
     block = [*day, "level", "index"]
     best = (
-        top_rows(_blocks_of_runs(runs), block, ["entry"], keep, "_place")
+        top_rows(blocks, block, ["entry"], keep, "_place")
         .groupBy(*block)
         .agg(F.collect_list("entry").alias("entries"))
     )

@@ -4,8 +4,9 @@ All of these reduce each input partition before the shuffle, so a key with a gre
 sends only a few from each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,3 +35,17 @@ def latest_rows(rows: DataFrame, key: Sequence[str], *versions: str) -> DataFram
 def without_copies(rows: DataFrame, *key: str) -> DataFrame:
     """One row per key, for tables in which rows with the same key are copies."""
     return top_rows(rows, key, key, 1, "_place").drop("_place")
+
+
+def stream_without_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """Like `without_copies`, for a stream of flat rows.
+
+    A stream's `dropDuplicates` shuffles every copy, so each Arrow batch is thinned out first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(list(key))

@@ -55,19 +55,18 @@ def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
     length = F.length(needle)
     width = F.greatest(*[F.when(length >= width, width) for width in _OPENING_WIDTHS])
     needles = needles.select(needle).where(length > 0).distinct()
-    widths = [row[0] for row in needles.select(width).distinct().collect()]
     openings = needles.select(
         F.substring(needle, 1, width).alias("_opening"), length.alias("_length")
     ).distinct()
+    # These are bounded by the alphabet, and rule out most positions before any is shuffled.
+    initials = openings.selectExpr("left(_opening, 1) AS _initial", "length(_opening) AS _width")
 
     def piece(size: str) -> Column:
-        return F.substring(text, F.col("_start"), F.col(size))
+        return F.substring(text, F.col("_offset") + 1, F.col(size))
 
-    last_start = F.length(text) - F.col("_width") + 1
     positions = (
-        texts.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
-        .where(last_start >= 1)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        texts.select("*", F.posexplode(F.split(text, "")).alias("_offset", "_initial"))
+        .join(F.broadcast(initials.distinct()), "_initial")
         .withColumn("_opening", piece("_width"))
     )
     pieces = positions.join(openings, "_opening").withColumn(needle, piece("_length"))

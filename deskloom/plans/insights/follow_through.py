@@ -7,7 +7,6 @@ customer's meetings, and no window holds more rows than there are days.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskloom.functions.numbers import or_zero
 from deskloom.functions.scores import EXPERIENCE, SENTIMENT, is_low
 from deskloom.functions.text import is_filled
 from deskloom.operators.latest import latest_rows
@@ -28,7 +27,8 @@ def sentiment_around(notes: DataFrame, results: DataFrame, days: int = 28) -> Da
     def figures(side: str, first: int, last: int) -> list[Column]:
         span = in_time.rangeBetween(first, last)
         tickets, points = F.sum("tickets").over(span), F.sum("points").over(span)
-        return [or_zero(tickets).alias(f"tickets_{side}"), (points / tickets).alias(f"avg_{side}")]
+        average = (points / tickets).alias(f"avg_{side}")
+        return [F.zeroifnull(tickets).alias(f"tickets_{side}"), average]
 
     timeline = meetings.unionByName(rated, allowMissingColumns=True).select(
         "customer",

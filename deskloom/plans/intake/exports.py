@@ -13,7 +13,7 @@ from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.csv_files import records_of_lines, records_of_texts
 from deskloom.sources.folders import as_export_files, read_folder, read_lines
 from deskloom.sources.tables import TICKET_EXTRAS, TICKET_TEXTS, text_columns
-from deskloom.sources.workspace import materialize
+from deskloom.sources.workspace import materialize, scratch_scope
 
 # The header under which each ticket column is exported. Every file must have the first seven.
 REQUIRED_HEADERS = {
@@ -56,6 +56,11 @@ def parse_exports(files: DataFrame, headers: Mapping[str, str] | None = None) ->
     return _as_tickets(records_of_texts(files), export_headers(headers))
 
 
+def parse_export_lines(lines: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `parse_exports`, for the lines of files that are too large for one task."""
+    return _as_tickets(as_export_files(records_of_lines(lines)), export_headers(headers))
+
+
 def read_exports(
     spark: SparkSession,
     path: str,
@@ -63,11 +68,9 @@ def read_exports(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Like `parse_exports`, for a CSV file of any size or a folder of such files."""
-    records = records_of_texts(as_export_files(read_folder(spark, path, whole_file_bytes)))
+    records = parse_exports(as_export_files(read_folder(spark, path, whole_file_bytes)), headers)
     lines = read_lines(spark, path, above_bytes=whole_file_bytes)
-    if not lines.isEmpty():
-        records = records.unionByName(as_export_files(records_of_lines(lines)))
-    return _as_tickets(records, export_headers(headers))
+    return records if lines.isEmpty() else records.unionByName(parse_export_lines(lines, headers))
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -133,6 +136,7 @@ class ExportStore:
             "ok_records bigint, bad_records bigint",
         )
 
+    @scratch_scope()
     def load(self, records: DataFrame, label: str) -> None:
         """Add the good records, rejects and daily counts of parsed files, each once per label."""
         records = materialize(records)

@@ -13,7 +13,7 @@ from deskloom.plans.meetings.notes import NOTE_COLUMNS, numbered_after
 from deskloom.session import run_together
 from deskloom.sources.batch_table import BatchTable, publish
 from deskloom.sources.tables import SCHEMAS
-from deskloom.sources.workspace import materialize_measured
+from deskloom.sources.workspace import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +37,16 @@ def parse_note_files(files: DataFrame, keys: Mapping[str, str] | None = None) ->
     typed = ", ".join(f"`{keys[name]}`: variant" for name in _TYPED_COLUMNS)
     origin = [name for name in files.columns if name != "file_text"]
     is_bad = F.isnull("texts")
-    notes = (
+    # A file's verdict is settled before its notes are spread out, or each would carry its text.
+    judged = (
         files.withColumn("texts", strict_object_list(F.col("file_text"), list(keys.values())))
         .withColumn("typed", F.from_json("file_text", f"array<struct<{typed}>>"))
-        .select(
-            *origin,
-            F.when(is_bad, "bad_file").otherwise("ok").alias("status"),
-            F.when(is_bad, F.col("file_text")).alias("raw_text"),
-            F.posexplode_outer(F.arrays_zip("texts", "typed")).alias("position", "note"),
-        )
-        .where("status = 'bad_file' OR position IS NOT NULL")
+        .withColumn("status", F.when(is_bad, "bad_file").otherwise("ok"))
+        .withColumn("raw_text", F.when(is_bad, F.col("file_text")))
+    )
+    each_note = F.posexplode_outer(F.arrays_zip("texts", "typed")).alias("position", "note")
+    notes = judged.select(*origin, "status", "raw_text", each_note).where(
+        "status = 'bad_file' OR position IS NOT NULL"
     )
     emails, done, source = (F.col("note.typed")[keys[name]] for name in _TYPED_COLUMNS)
     values = {name: F.col("note.texts")[key] for name, key in keys.items()}
@@ -62,6 +62,7 @@ def parse_note_files(files: DataFrame, keys: Mapping[str, str] | None = None) ->
     )
 
 
+@scratch_scope()
 def load_note_files(
     files: DataFrame, folder: str, keys: Mapping[str, str] | None = None
 ) -> DataFrame:

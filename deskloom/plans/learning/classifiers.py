@@ -16,7 +16,7 @@ from deskloom.operators.naive_bayes import classify, count_terms, hashed_terms
 from deskloom.plans.current import current_results, scorable_tickets
 from deskloom.plans.learning.holdout import publish_with_figures, with_split
 from deskloom.sources.batch_table import publish, published_folder
-from deskloom.sources.workspace import materialize
+from deskloom.sources.workspace import materialize, scratch_scope
 
 # The words of a sentence repeat its evidence several times over. To weigh as much, the speed,
 # which stands only once, is counted so many times.
@@ -63,6 +63,7 @@ FEATURE_REQUEST = Target(
 )
 
 
+@scratch_scope()
 def learn(tickets: DataFrame, results: DataFrame, target: Target, folder: str) -> DataFrame:
     """Fit and save a classifier, and predict every ticket that has a transcript with it."""
     labels = current_results(results, target.label().alias("label"))

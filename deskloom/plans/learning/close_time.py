@@ -12,7 +12,7 @@ from deskloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from deskloom.plans.current import current_tickets
 from deskloom.plans.learning.holdout import fit_and_save, publish_with_figures, with_split
 from deskloom.plans.learning.vocabulary import frequent_terms, term_encoder
-from deskloom.sources.workspace import materialize_measured
+from deskloom.sources.workspace import materialize_measured, scratch_scope
 
 _CATEGORIES = ("priority", "channel", "ticket_owner", "customer")
 # The most frequent terms get a weight; so few that one pass and a direct solve fit them exactly.
@@ -22,6 +22,7 @@ _PRIOR_SECONDS = SECONDS_PER_HOUR
 _LONGEST_SECONDS = 3650 * SECONDS_PER_DAY
 
 
+@scratch_scope()
 def learn_close_time(tickets: DataFrame, folder: str) -> DataFrame:
     """Fit and save a ridge regression of log seconds, and predict every current ticket with it."""
     current = current_tickets(tickets, "seconds", "ticket_name", "created", *_CATEGORIES)

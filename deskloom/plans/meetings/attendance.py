@@ -6,7 +6,13 @@ Guests are looked up once per event, however many documents share that event.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.functions.guests import first_company, guest_list, has_video, participant_text
+from deskloom.functions.guests import (
+    NO_GUESTS,
+    first_company,
+    guest_list,
+    has_video,
+    participant_text,
+)
 from deskloom.functions.text import is_filled, or_empty
 from deskloom.operators.latest import top_rows, without_copies
 from deskloom.operators.lookup import lookup
@@ -63,10 +69,11 @@ def with_guests(meetings: DataFrame, events: DataFrame, contacts: DataFrame | No
         in_order = F.sort_array(F.collect_list(F.struct("guest_place", "email", "name", "contact")))
         lists = guest_rows(lists, contacts).groupBy("event_id").agg(in_order.alias("guests"))
         company = first_company(guests)
+    described = lists.withColumns({"participant": participant_text(guests), "company": company})
     return (
-        lookup(meetings, lists, ["event_id"])
+        lookup(meetings, described, ["event_id"])
         .withColumn("guests", F.coalesce(guests, F.array()))
-        .withColumns({"participant": participant_text(guests), "company": company})
+        .fillna({"participant": NO_GUESTS, "company": ""})
     )
 
 
@@ -74,14 +81,19 @@ def unknown_guests(meetings: DataFrame, events: DataFrame, contacts: DataFrame)
     """Each lower-cased address of a guest whom the CRM lacks, and the meetings it turned up in."""
     guests = guest_rows(guest_lists(events_of(meetings, events)), contacts)
     unknown = guests.where("contact IS NULL").selectExpr("event_id", "address AS email").distinct()
+    per_event = meetings.groupBy("event_id", "owner_email").agg(
+        F.count("*").alias("meetings"),
+        F.min("meeting_time").alias("first"),
+        F.max("meeting_time").alias("last"),
+    )
     return (
-        meetings.join(unknown, "event_id")
+        per_event.join(unknown, "event_id")
         .groupBy("email")
         .agg(
-            F.count("*").alias("meetings"),
+            F.sum("meetings").alias("meetings"),
             F.count_distinct("owner_email").alias("owners"),
-            F.min("meeting_time").alias("first_meeting"),
-            F.max("meeting_time").alias("last_meeting"),
+            F.min("first").alias("first_meeting"),
+            F.max("last").alias("last_meeting"),
         )
     )
 

@@ -8,19 +8,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskloom.functions.guests import has_video, participant_text, recipient_text
+from deskloom.functions.guests import has_video, participant_text
 from deskloom.functions.prompts import NOTES_EXCERPT_CHARS, notes_excerpt
 from deskloom.functions.text import has_text, trimmed
 from deskloom.functions.times import day_text, stamp_time, stamp_time_utc
 from deskloom.plans.meetings import attendance, documents, follow_ups, matching, records
 from deskloom.plans.meetings.follow_ups import MeetingSettings
+from deskloom.plans.meetings.mails import MailWriter
 from deskloom.plans.meetings.notes import NOTE_CONTENT
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.services.base import OK
 from deskloom.services.configured import configured_model, configured_service
 from deskloom.services.recorded import RecordedService
 from deskloom.session import run_together
-from deskloom.sources.batch_table import publish
 from deskloom.sources.tables import read_table, read_tables
 from deskloom.sources.workspace import materialize, output_folder
 
@@ -131,12 +131,9 @@ def follow_up_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_up_drafts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a mail draft for each meeting that has none yet, if its reply can be read."""
     files, events = read_tables(spark, data_dir, "meeting_docs", "calendar_events")
-    drafts = records.MeetingTables(spark, output_folder(spark, "drafts", output)).drafts
-    undrafted = _fetched_meetings(spark, data_dir).join(drafts.read(), "doc_id", "left_anti")
-    meetings = documents.with_text(attendance.with_guests(undrafted, events, None), files)
-    mails = follow_ups.with_follow_up(meetings, _recorded(spark, data_dir), MeetingSettings())
-    drafts.append(records.draft_rows(mails.where(F.col("status") == OK)))
-    return drafts.read().drop("draft_id")
+    writer = MailWriter(events, None, _recorded(spark, data_dir))
+    drafts = writer.write_drafts(files, output_folder(spark, "drafts", output))
+    return drafts.where(F.col("status") == OK).select("doc_id", "recipients", "subject", "body")
 
 
 def live_model_follow_up_writing(
@@ -146,13 +143,12 @@ def live_model_follow_up_writing(
 
     Without `spark.deskloom.service.url` this is a dry run: every row has status NOT_SENT.
     """
+    names = ("meeting_docs", "calendar_events", "contacts")
+    files, events, contacts = read_tables(spark, data_dir, *names)
     settings = MeetingSettings(model=configured_model(spark))
-    meetings = _attended_meetings(spark, data_dir)
-    mails = follow_ups.with_follow_up(meetings, configured_service(spark), settings)
-    recipients = recipient_text(F.col("guests")).alias("recipients")
-    mails = mails.select("doc_id", "status", "requests", recipients, "subject", "body")
-    folder = output_folder(spark, "live-follow-ups", output)
-    return publish(mails, f"{folder}/mails")
+    writer = MailWriter(events, contacts, configured_service(spark), settings)
+    drafts = writer.write_drafts(files, output_folder(spark, "live-follow-ups", output))
+    return drafts.select("doc_id", "status", "requests", "recipients", "subject", "body")
 
 
 def meeting_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from deskloom.sources.tables import SCHEMAS
 # The CRM's number for a link from a call to a contact.
 CALL_TO_CONTACT = 194
 SUMMARY_CHARS = 200
+DRAFT_SCHEMA = "doc_id string, recipients string, subject string, body string, draft_id string"
 
 
 class MeetingTables:
@@ -36,11 +37,7 @@ class MeetingTables:
             "lastname string, company string, association_type int",
             *("doc_id", "guest_place"),
         )
-        self.drafts = table(
-            "drafts",
-            "doc_id string, recipients string, subject string, body string, draft_id string",
-            "doc_id",
-        )
+        self.drafts = table("drafts", DRAFT_SCHEMA, "doc_id")
         self.notes = table("notes", f"{SCHEMAS['meeting_notes']}, doc_id string")
         self.quarantine = table(
             "quarantine",
@@ -78,10 +75,10 @@ def link_rows(meetings: DataFrame) -> DataFrame:
     return guests.select("doc_id", "guest_place", "email", "contact.*", kind)
 
 
-def draft_rows(meetings: DataFrame) -> DataFrame:
-    """The mail draft of each meeting, addressed to all of its guests."""
+def draft_rows(meetings: DataFrame, *columns: str) -> DataFrame:
+    """The mail draft of each meeting, addressed to all of its guests, with the given columns."""
     recipients = recipient_text(F.col("guests")).alias("recipients")
-    return meetings.select("doc_id", recipients, "subject", "body", _record_id("draft"))
+    return meetings.select("doc_id", recipients, "subject", "body", _record_id("draft"), *columns)
 
 
 def note_rows(meetings: DataFrame, portal_id: str | None) -> DataFrame:

@@ -11,23 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskloom.operators.lookup import shortlisted
 from deskloom.plans.meetings import documents, records
-from deskloom.plans.meetings.attendance import with_guests
-from deskloom.plans.meetings.follow_ups import MeetingSettings, with_follow_up
-from deskloom.plans.meetings.matching import event_spans, with_event
+from deskloom.plans.meetings.follow_ups import MeetingSettings
+from deskloom.plans.meetings.mails import MailWriter
 from deskloom.plans.meetings.notes import numbered_after
 from deskloom.services.base import OK, TextService
 from deskloom.session import run_together
 from deskloom.sources.batch_table import Batch, BatchTable
 from deskloom.sources.tables import read_optional_table, read_tables
-from deskloom.sources.workspace import (
-    in_parts,
-    materialize,
-    materialize_measured,
-    measured,
-    scratch_scope,
-)
+from deskloom.sources.workspace import measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -66,11 +58,9 @@ class MeetingJob:
     ):
         self.spark = events.sparkSession
         self.folder = folder
-        self.events = events
-        self.contacts = contacts
-        self.service = service
         self.stored_notes = stored_notes
         self.settings = settings or MeetingSettings()
+        self.writer = MailWriter(events, contacts, service, self.settings)
         self.tables = records.MeetingTables(self.spark, folder)
         self.outcomes = BatchTable(self.spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
 
@@ -130,21 +120,11 @@ class MeetingJob:
         """Process the given documents, whose texts are in `files`."""
         committed_before = len(self.outcomes.batches)
         with scratch_scope():
-            docs, counts = materialize_measured(documents.with_meeting_time(docs), n=F.count("*"))
-            saved = self._save_all(docs, files, counts["n"]) if counts["n"] else 0
-        log.info("documents: %d taken up, %d processed", counts["n"], saved)
+            batches, taken = self.writer.batches(docs, files)
+            saved = sum(map(self._save, batches))
+        log.info("documents: %d taken up, %d processed", taken, saved)
         outcomes = self.outcomes.read_batches(self.outcomes.batches[committed_before:])
-        return MeetingRun(outcomes, counts["n"], saved)
-
-    def _save_all(self, docs: DataFrame, files: DataFrame, count: int) -> int:
-        ids = docs.select("doc_id")
-        matched = materialize(with_event(docs, event_spans(self.events, self.settings.reach)))
-        attended = with_guests(matched, self.events, self.contacts)
-        meetings = documents.with_text(attended, shortlisted(files, ids, count))
-        service = self.service.narrowed(ids, count)
-        # Documents of one name share a batch: once one has a note, the others are not new.
-        batches = in_parts(meetings, service.batch_count(count), "owner_email", "doc_name")
-        return sum(self._save(with_follow_up(batch, service, self.settings)) for batch in batches)
+        return MeetingRun(outcomes, taken, saved)
 
     def _save(self, outcomes: DataFrame) -> int:
         outcomes, seen = measured(outcomes, saved=F.count_if(F.col("status") == OK))

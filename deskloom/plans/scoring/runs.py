@@ -24,7 +24,13 @@ from deskloom.session import run_together
 from deskloom.sources import filesystem
 from deskloom.sources.batch_table import BatchTable, publish
 from deskloom.sources.tables import SCHEMAS
-from deskloom.sources.workspace import in_parts, materialize, materialize_measured, scratch_scope
+from deskloom.sources.workspace import (
+    in_parts,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_scope,
+)
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +149,4 @@ def _queue(states: DataFrame, counts: dict[str, int], limit: int | None) -> tupl
     if limit is None:
         return states.where(pending).select("ticket_id", origin), counts["retry"] + counts["fresh"]
     first = worklist.next_unfinished(states, limit).where(pending)
-    queue, taken = materialize_measured(
-        first.select("ticket_id", origin, "run_order"), tickets=F.count("*")
-    )
-    return queue, taken["tickets"]
+    return materialize_counted(first.select("ticket_id", origin, "run_order"))

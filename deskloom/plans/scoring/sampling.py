@@ -11,9 +11,10 @@ from deskloom.plans.scoring.worklist import queued_tickets
 from deskloom.services.base import ModelSettings, TextService
 from deskloom.session import run_together
 from deskloom.sources.batch_table import publish
-from deskloom.sources.workspace import materialize, materialize_measured
+from deskloom.sources.workspace import materialize, materialize_counted, scratch_scope
 
 
+@scratch_scope()
 def estimate_sentiment(
     tickets: DataFrame,
     products: DataFrame,
@@ -50,8 +51,6 @@ def estimate_sentiment(
 
 def _draw(tickets: DataFrame, size: int, seed: int) -> tuple[DataFrame, int]:
     """The ids with the least hashes: an even draw that no order or layout of the input changes."""
-    eligible, counts = materialize_measured(
-        scorable_tickets(tickets).select("ticket_id"), tickets=F.count("*")
-    )
+    eligible, population = materialize_counted(scorable_tickets(tickets).select("ticket_id"))
     drawn = eligible.orderBy(F.xxhash64(F.lit(seed), "ticket_id"), "ticket_id").limit(size)
-    return materialize(drawn), counts["tickets"]
+    return materialize(drawn), population

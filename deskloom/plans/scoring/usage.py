@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.json_text import strict_object, without_fences
-from deskloom.functions.numbers import or_zero
 from deskloom.functions.scores import FLAG
 from deskloom.functions.text import trimmed
 from deskloom.plans.current import current_results, current_tickets
@@ -36,7 +35,7 @@ def run_forecast(
     sized = current_tickets(tickets, F.length(trimmed("query_transcript")).alias("chars"))
     done = current_results(results, "classified").where("classified")
     pending = sized.where("chars > 0").join(done, "ticket_id", "left_anti")
-    count, chars = pending.agg(F.count("*"), or_zero(F.sum("chars"))).first()
+    count, chars = pending.agg(F.count("*"), F.zeroifnull(F.sum("chars"))).first()
 
     begun = replies.where("attempt = 1").select("ticket_id", "model_name").distinct()
     past = RecordedService(replies).ask(begun, "ticket_id", "", ModelSettings())
@@ -74,6 +73,6 @@ def daily_usage(replies: DataFrame) -> DataFrame:
         F.count_if("limited").alias("rate_limited"),
         F.count_if("failed").alias("other_failures"),
         F.count_if("unreadable").alias("parse_errors"),
-        or_zero(F.sum("chars")).alias("reply_chars"),
+        F.zeroifnull(F.sum("chars")).alias("reply_chars"),
         F.avg("latency_ms").alias("avg_latency_ms"),
     )

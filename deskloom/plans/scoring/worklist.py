@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskloom.functions.numbers import or_zero
 from deskloom.functions.scores import PERCENTILE
 from deskloom.functions.times import duration_seconds
 from deskloom.operators.lookup import shortlisted
@@ -42,7 +41,7 @@ def worklist(tickets: DataFrame, results: DataFrame, finished: Column | None = N
         "exported_at",
         "seconds",
         state.alias("state"),
-        or_zero("saves").alias("saves"),
+        F.zeroifnull("saves").alias("saves"),
         "last_saved_at",
     )
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.functions.numbers import or_zero
 from deskloom.operators.lookup import shortlisted
 from deskloom.services.base import ModelSettings, TextService
 
@@ -43,7 +42,7 @@ class RecordedService(TextService):
         answers = {
             "answered": F.isnotnull("_success"),
             "requests": requests,
-            "rate_limited": or_zero(F.bit_count(limited_so_far)),
+            "rate_limited": F.zeroifnull(F.bit_count(limited_so_far)),
         }
         joined = prompts.drop("prompt").join(summaries, key, "left")
         return joined.withColumns(answers).drop("_success", "_limited")

@@ -14,10 +14,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def literal(path: str) -> str:
+    """The path as a pattern that matches nothing else."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the parent's subfolders that hold a file of the given name."""
-    literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
-    store, pattern = _locate(spark, f"{literal_parent}/*/{file_name}")
+    store, pattern = _locate(spark, f"{literal(parent)}/*/{file_name}")
     found = store.globStatus(pattern) or []
     return sorted(status.getPath().getParent().getName() for status in found)
 

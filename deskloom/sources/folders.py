@@ -30,12 +30,12 @@ def read_folder(spark: SparkSession, folder: str, up_to_bytes: int | None = None
     return _texts(small).unionByName(_unscanned(files))
 
 
-def read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], above_bytes: int) -> DataFrame:
     """Each `line`, up to an LF, of the files that are above a size or compressed.
 
     Many tasks read a plain file in blocks. Its lines are in order by `block` and `line_order`.
     """
-    lines = spark.read.text(folder, lineSep="\n").where(_is_large(above_bytes))
+    lines = spark.read.text(paths, lineSep="\n").where(_is_large(above_bytes))
     return lines.select(
         *_file_columns(),
         F.col("_metadata.file_block_start").alias("block"),
@@ -44,10 +44,17 @@ def read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
     )
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The `file_text` of the non-empty files that land in the folder, as a stream."""
+def stream_folder(
+    spark: SparkSession, folder: str, up_to_bytes: int, files_per_batch: int = 100_000
+) -> DataFrame:
+    """The non-empty files that land in the folder, as a stream.
+
+    Each has either its `file_text` or, if it is left to `read_lines`, only its `large_path`.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _texts(reader.load(folder, "binaryFile", _FILE_SCHEMA))
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA)
+    large = files.where(_is_large(up_to_bytes)).select(F.col("path").alias("large_path"))
+    return _texts(files.where(~_is_large(up_to_bytes))).unionByName(large, True)
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def new_scratch_folder(spark: SparkSession, parent: str | None = None) -> OwnFol
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends."""
+    """Remove the scratch folders made inside the block, or the decorated function, when it ends."""
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
@@ -88,6 +88,12 @@ def materialize_measured(
     return materialize(observed), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows in the same pass."""
+    written, counts = materialize_measured(rows, rows=F.count("*"))
+    return written, counts["rows"]
+
+
 def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """The rows, and an observation that holds the aggregates once the rows are written."""
     observation = Observation()

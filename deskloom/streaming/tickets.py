@@ -5,42 +5,67 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.text import has_text
 from deskloom.functions.times import in_utc
+from deskloom.operators.latest import without_copies
+from deskloom.operators.lookup import shortlisted
 from deskloom.plans.current import current_results, current_tickets
-from deskloom.plans.intake.exports import ExportStore, parse_exports
+from deskloom.plans.intake.exports import (
+    WHOLE_FILE_BYTES,
+    ExportStore,
+    parse_export_lines,
+    parse_exports,
+)
 from deskloom.plans.scoring.catalogue import catalogue_text
 from deskloom.plans.scoring.replies import score
 from deskloom.services.base import ModelSettings, TextService
-from deskloom.sources.folders import as_export_files, empty_files, stream_folder
+from deskloom.sources.filesystem import literal
+from deskloom.sources.folders import as_export_files, empty_files, read_lines, stream_folder
 from deskloom.sources.tables import SCHEMAS
+from deskloom.sources.workspace import in_parts, materialize_counted
 from deskloom.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
     """Loads the CSV files that land in `inbox`, and keeps a daily ledger of good and bad input."""
 
-    def __init__(self, spark: SparkSession, folder: str, inbox: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, inbox: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ):
         super().__init__(spark, folder)
         self.inbox = inbox
+        self.whole_file_bytes = whole_file_bytes
         self.store = ExportStore(spark, folder)
 
     def prepare(self) -> DataFrame:
-        return stream_folder(self.spark, self.inbox)
+        return stream_folder(self.spark, self.inbox, self.whole_file_bytes)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # An empty file starts a batch but yields no row, so those not yet rejected are added.
-        quarantine = self.store.quarantine
-        earlier = [committed for committed in quarantine.batches if committed.label != label]
-        rejected = quarantine.read_batches(earlier).where("status = 'bad_file'")
-        empty = empty_files(self.spark, self.inbox).join(rejected, "file_name", "left_anti")
-        self.store.load(parse_exports(as_export_files(batch.unionByName(empty))), label)
+        repeats = F.count("file_name") > F.count_distinct("file_name")
+        large, has_repeats = batch.agg(F.collect_set("large_path"), repeats).first()
+        whole = batch.where("large_path IS NULL").drop("large_path")
+        if has_repeats:
+            # Spark hands over a batch's files twice if one has a name such as `export[1].csv`.
+            whole = without_copies(whole, "file_name")
+        records = parse_exports(as_export_files(whole.unionByName(self._new_empty_files(label))))
+        if large:
+            lines = read_lines(self.spark, list(map(literal, large)), self.whole_file_bytes)
+            records = records.unionByName(parse_export_lines(lines))
+        self.store.load(records, label)
 
     def result(self) -> DataFrame:
         return self.store.daily_ledger()
 
+    def _new_empty_files(self, label: str) -> DataFrame:
+        """An empty file starts a batch but yields no row, so those not yet rejected are new."""
+        quarantine = self.store.quarantine
+        earlier = [committed for committed in quarantine.batches if committed.label != label]
+        rejected = quarantine.read_batches(earlier).where("status = 'bad_file'")
+        return empty_files(self.spark, self.inbox).join(rejected, "file_name", "left_anti")
+
 
 class TicketScoring(StreamJob):
     """Scores each ticket once, as soon as it has a transcript, unless it is classified already.
 
+    A large batch is saved in parts, and one that is offered again skips the tickets it has saved.
     Prompts carry no speed percentile, which would need all tickets at once.
     """
 
@@ -65,14 +90,20 @@ class TicketScoring(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         saved = self.results.read_batches(self.results.live_batches)
-        pending = (
-            current_tickets(batch)
+        queue, size = materialize_counted(
+            batch.select("ticket_id")
+            .distinct()
             .join(self.classified, "ticket_id", "left_anti")
             .join(saved, "ticket_id", "left_anti")
         )
-        scored = score(pending, self.catalogue, self.service, self.settings)
-        stamped = scored.withColumn("saved_at", in_utc(F.current_timestamp()))
-        self.results.append(stamped.select(*saved.columns), label)
+        if not size:
+            return
+        pending = current_tickets(shortlisted(batch, queue, size)).join(queue, "ticket_id")
+        service = self.service.narrowed(queue, size)
+        for part in in_parts(pending, service.batch_count(size), "ticket_id"):
+            scored = score(part, self.catalogue, service, self.settings)
+            stamped = scored.withColumn("saved_at", in_utc(F.current_timestamp()))
+            self.results.append(stamped.select(*saved.columns))
 
     def result(self) -> DataFrame:
         return self.results.read()

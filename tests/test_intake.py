@@ -149,6 +149,12 @@ def test_notes_are_typed_strictly_and_bad_files_set_aside(spark, tmp_path):
     assert dict(quarantine.select("file_id", "raw_text").collect()) == {3: "[{}", 4: ""}
 
 
+def test_a_large_notes_file_is_not_copied_for_each_note(spark, tmp_path):
+    text = json.dumps([{"source_doc": f"d{n}", "summary": "x" * 200} for n in range(20_000)])
+    loaded = load_note_files(frame(spark, "note_files", [(1, "kim", text)]), str(tmp_path))
+    assert loaded.where("source_doc = 'd' || note_index").count() == 20_000
+
+
 def test_notes_may_use_other_keys(spark):
     files = frame(spark, "note_files", [(1, "kim", '[{"crm call": 7, "done": true}]')])
     note = parse_note_files(files, {"call_id": "crm call", "follow_up_done": "done"}).first()

@@ -7,6 +7,7 @@ import pytest
 
 from deskloom.plans.meetings import matching, queries
 from deskloom.plans.meetings.follow_ups import MeetingSettings
+from deskloom.plans.meetings.mails import MailWriter
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.services import RecordedService
 from deskloom.sources.tables import read_table
@@ -126,6 +127,25 @@ def test_one_document_is_processed_again_without_a_second_call(spark, tmp_path):
     assert job.tables.calls.read().count() == job.tables.drafts.read().count() == 1
 
 
+def test_a_written_draft_is_not_requested_again(spark, tmp_path):
+    files = frame(spark, "meeting_docs", [document("d1"), document("d2")])
+    flaky = LoggingClient(tmp_path / "flaky", MAIL, failing=["Notes of d2"])
+    healthy = LoggingClient(tmp_path / "healthy", MAIL)
+    for client, status in [(flaky, "API_ERROR"), (healthy, "OK")]:
+        writer = MailWriter(frame(spark, "calendar_events", []), None, client.service(), SETTINGS)
+        drafts = writer.write_drafts(files, f"{tmp_path}/out").select("doc_id", "status")
+        assert sorted(drafts.collect()) == [("d1", "OK"), ("d2", status)]
+    assert len(healthy.prompts()) == 1
+
+
+def test_a_document_without_text_causes_no_request(spark, tmp_path):
+    client = LoggingClient(tmp_path / "requests", MAIL)
+    job = job_without_calendar(spark, tmp_path / "out", client.service())
+    job.backfill(frame(spark, "meeting_docs", [document("d1", doc_text=None)]))
+    assert job.tables.open_failures().select("reason", "requests").collect() == [("NO_TEXT", 0)]
+    assert client.prompts() == []
+
+
 def test_follow_up_prompts_hold_the_excerpt_and_no_more(spark, awkward_dir):
     outcomes = stated("meeting_outcomes", awkward_dir)
     expected = [row for row in outcomes if row["doc_text"] is not None]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deskloom.plans.intake import queries as intake
+from deskloom.plans.intake.exports import REQUIRED_HEADERS
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.services import RecordedService
 from deskloom.sources.tables import read_table, read_tables, stream_table
@@ -106,6 +107,31 @@ def test_a_ticket_that_comes_again_is_not_requested_again(spark, tmp_path):
     assert all("not available" in prompt for prompt in client.prompts())
 
 
+def test_a_stop_within_a_large_batch_keeps_its_saved_parts(spark, tmp_path, stop_before_commit):
+    data_dir = write_tables(tmp_path / "data", tickets=[ticket(n) for n in range(1, 13)])
+    known = read_tables(spark, data_dir, "ticket_results", "products")
+    before, after = (LoggingClient(tmp_path / name, {}) for name in ("before", "after"))
+    stopped = TicketScoring(f"{tmp_path}/out", *known, before.service(minutes_per_batch=4e-6))
+    stop_before_commit("results", after=2)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped.catch_up(stream_table(spark, data_dir, "tickets"))
+    saved = stopped.result().count()
+    restarted = TicketScoring(f"{tmp_path}/out", *known, after.service())
+    assert restarted.catch_up(stream_table(spark, data_dir, "tickets")).count() == 12
+    assert 0 < saved == 12 - len(after.prompts()) < 12
+
+
+def test_large_and_oddly_named_exports_are_loaded_once(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, records in {"small.csv": 1, "large [1] 100%.csv": 50}.items():
+        rows = [f'{number},"two\nlines",,,,,' for number in range(records)]
+        (inbox / name).write_text("\n".join([",".join(REQUIRED_HEADERS.values()), *rows]))
+    job = ExportIngest(spark, f"{tmp_path}/out", str(inbox), whole_file_bytes=500)
+    assert job.catch_up().groupBy().sum().first() == (2, 0, 51, 0)
+    assert job.store.tickets.read().where("ticket_id = row_index").count() == 51
+
+
 def test_exports_are_loaded_once_as_they_land(spark, tmp_path, awkward_dir, stop_before_commit):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
