@@ -1,5 +1,6 @@
 """Support-ticket and customer-meeting analytics on Apache Spark."""
 
+import json
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
@@ -9,9 +10,11 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from deskloom.catalog import QUERIES
+from deskloom.plans.dashboard.lists import Links
 from deskloom.plans.dashboard.snapshot import build_dashboard, read_panel
 from deskloom.plans.intake.exports import ExportStore, read_exports
 from deskloom.plans.intake.note_files import load_note_files
+from deskloom.plans.learning.classifiers import TARGETS, predict
 from deskloom.plans.meetings.follow_ups import MeetingSettings
 from deskloom.plans.meetings.records import MeetingTables
 from deskloom.plans.meetings.runs import MeetingJob
@@ -21,6 +24,7 @@ from deskloom.plans.scoring.settings import TICKET_FORMATS, ScoringSettings
 from deskloom.services import DryRunService, ModelSettings, RecordedService, TextService
 from deskloom.services.configured import PREFIX, configured_model, configured_service
 from deskloom.session import build_session
+from deskloom.sources.batch_table import publish
 from deskloom.sources.folders import as_note_files, read_folder
 from deskloom.sources.tables import (
     SCHEMAS,
@@ -73,9 +77,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run one of the listed queries on a data folder."""
     query = QUERIES[arguments.name]
-    if arguments.output and "output" not in signature(query).parameters:
-        raise SystemExit(f"{arguments.name} keeps no tables; use --save to write its result")
-    result = query(spark, *filter(None, [arguments.data, arguments.output]))
+    given = {name: json.loads(value) for name, value in arguments.set}
+    if arguments.output:
+        given["output"] = arguments.output
+    _, _, *accepted = signature(query).parameters
+    if unknown := sorted(set(given) - set(accepted)):
+        raise SystemExit(f"{arguments.name} takes no {', '.join(unknown)}; it takes: {accepted}")
+    result = query(spark, arguments.data, **given)
     if not arguments.save:
         return result
     result.write.parquet(arguments.save)
@@ -91,7 +99,8 @@ def _load_exports(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _watch_exports(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Load the CSV exports that have landed in a folder since the last time."""
-    return _run_stream(ExportIngest(spark, arguments.output, arguments.inbox), [], arguments)
+    job = ExportIngest(spark, arguments.output, arguments.inbox, dict(arguments.header))
+    return job.catch_up(every=arguments.every)
 
 
 def _load_notes(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -111,6 +120,13 @@ def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return run.summary.orderBy("measure", "place")
 
 
+def _predict(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Score tickets free of charge, with the model that a `learned_*` query saved."""
+    tickets = spark.read.parquet(arguments.tickets)
+    predictions = predict(tickets, TARGETS[arguments.target], arguments.learned)
+    return publish(predictions, f"{arguments.output}/predictions")
+
+
 def _meetings(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Turn meeting documents into calls, drafts and notes."""
     job = _meeting_job(spark, arguments)
@@ -129,7 +145,8 @@ def _dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
     scored = enriched_table(spark, arguments.scored)
     results = scored.read() if scored.batches else read_results(spark, arguments.scored)
     tickets = spark.read.parquet(arguments.tickets) if arguments.tickets else None
-    build_dashboard(results, notes, arguments.output, tickets)
+    links = Links(arguments.calls_url, arguments.drafts_url)
+    build_dashboard(results, notes, arguments.output, tickets, links)
     return read_panel(spark, arguments.output, "headline")
 
 
@@ -196,19 +213,20 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, "--data")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help=_OPTIONS["--output"]["help"])
+    query.add_argument("--set", help="a parameter of the query, as JSON", **assignments)
     query.add_argument("--save", help="new folder to write the result to as Parquet")
 
     exports = command("load-exports", _load_exports, "--inbox", "--output")
     exports.add_argument("--label", required=True, help="name of this load; each is applied once")
-    exports.add_argument("--header", help="the CSV header of a ticket column", **assignments)
-    command("watch-exports", _watch_exports, "--inbox", "--output", "--every")
+    watch = command("watch-exports", _watch_exports, "--inbox", "--output", "--every")
     notes = command("load-notes", _load_notes, "--inbox", "--output")
     notes.add_argument("--key", help="the JSON key of a note column", **assignments)
 
     score = command("score", _score, "--output", *_SERVICE_OPTIONS)
     score.add_argument("--tickets", required=True, help="Parquet table, or CSV file or folder")
     score.add_argument("--tickets-format", choices=TICKET_FORMATS)
-    score.add_argument("--header", help="the CSV header of a ticket column", **assignments)
+    for with_csv in (exports, watch, score):
+        with_csv.add_argument("--header", help="the CSV header of a ticket column", **assignments)
     score.add_argument("--products", help="Parquet table or CSV file of the product list")
     score.add_argument("--product-name-column")
     score.add_argument("--product-category-column")
@@ -222,6 +240,11 @@ def _parser() -> ArgumentParser:
     score.add_argument("--run-id", help="repeat it on a restart to request no saved ticket again")
     score.add_argument("--csv", help="new folder to export the enriched table to as CSV")
 
+    learned = command("predict", _predict, "--output")
+    learned.add_argument("target", choices=TARGETS)
+    learned.add_argument("--tickets", required=True, help="Parquet table of the tickets to score")
+    learned.add_argument("--learned", required=True, help="output folder of the learned query")
+
     meetings = command("meetings", _meetings, "--data", "--output", *_SERVICE_OPTIONS)
     meetings.add_argument(
         "which",
@@ -236,6 +259,8 @@ def _parser() -> ArgumentParser:
     )
     dashboard.add_argument("--tickets", help="Parquet table to take fresh percentiles from")
     dashboard.add_argument("--meetings", help="output folder of `meetings`")
+    dashboard.add_argument("--calls-url", default=Links.calls, help="with %%s for the portal id")
+    dashboard.add_argument("--drafts-url", default=Links.drafts)
 
     stream = command("stream", _stream, "--data", "--output", "--every", *_SERVICE_OPTIONS)
     stream.add_argument("job", choices=[*_STREAMS, "scoring", "meeting-notes"])

@@ -1,6 +1,7 @@
 """The dashboard's long lists: feature requests and meeting notes."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,19 @@ from deskloom.operators.substrings import contained_needles
 # The columns of the frame that the feature-request lists need.
 REQUEST_COLUMNS = ("flagged", "ticket_name", "created", DESCRIPTION)
 PAGE_SIZE = 20
-CALLS_URL = "https://crm.example/contacts/%s/objects/0-48/views/all/list"
-DRAFTS_URL = "https://mail.example/#drafts"
 
 _PLACEHOLDER = "\N{EM DASH}"
 _SHOWN_SUMMARY_CHARS = 120
 
 
+@dataclass(frozen=True)
+class Links:
+    """Where the meeting table points: the CRM's `calls`, with `%s` for the portal, and `drafts`."""
+
+    calls: str = "https://crm.example/contacts/%s/objects/0-48/views/all/list"
+    drafts: str = "https://mail.example/#drafts"
+
+
 def request_pages(frame: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All feature requests in pages ordered by the date as text, with `time_place` by true date."""
     dated = _requests(frame).withColumn("date_text", day_text("created", "dd MMM yyyy"))
@@ -39,11 +46,10 @@ def search_requests(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
     return number_rows(hits, [F.asc_nulls_last("created"), "ticket_id"], "place", ["search_text"])
 
 
-def meeting_table(
-    notes: DataFrame, calls_url: str = CALLS_URL, drafts_url: str = DRAFTS_URL
-) -> DataFrame:
-    """Each owner's notes for display, newest first. `calls_url` takes the portal id at `%s`."""
+def meeting_table(notes: DataFrame, links: Links = Links()) -> DataFrame:
+    """Each owner's notes for display, newest first."""
     dash = F.lit(_PLACEHOLDER)
+    calls = F.replace(F.lit(links.calls), F.lit("%s"), "portal_id")
     summary = F.when(is_filled("summary"), F.substring("summary", 1, _SHOWN_SUMMARY_CHARS))
     shown = notes.select(
         "note_seq",
@@ -51,8 +57,8 @@ def meeting_table(
         *[F.coalesce(name, dash).alias(name) for name in ("note_date", "participant", "company")],
         summary.otherwise(dash).alias("summary"),
         F.when(F.col("follow_up_done"), "Done").otherwise("Pending").alias("follow_up"),
-        F.when(is_filled("portal_id"), F.format_string(calls_url, "portal_id")).alias("call_link"),
-        F.when(is_filled("draft_id"), drafts_url).alias("draft_link"),
+        F.when(is_filled("portal_id"), calls).alias("call_link"),
+        F.when(is_filled("draft_id"), links.drafts).alias("draft_link"),
     )
     numbered = number_rows(shown, [F.desc("note_seq")], "place", ["owner_email"])
     return numbered.select(*shown.columns[:2], "place", *shown.columns[2:])

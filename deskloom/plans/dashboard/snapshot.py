@@ -18,7 +18,11 @@ _FRAME_COLUMNS = dict.fromkeys(
 
 
 def build_dashboard(
-    results: DataFrame, notes: DataFrame, path: str, tickets: DataFrame | None = None
+    results: DataFrame,
+    notes: DataFrame,
+    path: str,
+    tickets: DataFrame | None = None,
+    links: lists.Links = lists.Links(),
 ) -> None:
     """Write all panels as one snapshot, which readers see whole or not at all.
 
@@ -32,7 +36,7 @@ def build_dashboard(
         build().write.parquet(folder)
 
     def write_panels(folder: str) -> None:
-        panels = _panels(materialize(current_results(results, *columns)), tickets, notes)
+        panels = _panels(materialize(current_results(results, *columns)), tickets, notes, links)
         run_together(spark, *[partial(write, panels[name], f"{folder}/{name}") for name in panels])
 
     with scratch_scope():
@@ -45,7 +49,7 @@ def read_panel(spark: SparkSession, path: str, panel: str) -> DataFrame:
 
 
 def _panels(
-    frame: DataFrame, tickets: DataFrame | None, notes: DataFrame
+    frame: DataFrame, tickets: DataFrame | None, notes: DataFrame, links: lists.Links
 ) -> dict[str, Callable[[], DataFrame]]:
     def timed() -> DataFrame:
         return frame if tickets is None else rankings.with_percentile(frame, tickets)
@@ -53,7 +57,7 @@ def _panels(
     return {
         "speed_ranking": lambda: rankings.speed_ranking(timed()),
         "feature_requests": lambda: lists.request_pages(frame),
-        "meetings": lambda: lists.meeting_table(notes),
+        "meetings": lambda: lists.meeting_table(notes, links),
         "sentiment_ranking": lambda: rankings.sentiment_ranking(frame),
         "headline": lambda: figures.headline(frame, notes),
         "weekly_counts": lambda: figures.weekly_counts(frame),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deskloom.operators.percentiles import estimated_scale
 from deskloom.plans.current import current_results, current_tickets
+from deskloom.sources.workspace import materialize
 
 # The limits of the speed bands, the median and the slow tail.
 CLOSE_TIME_QUANTILES = {"p33": 0.33, "p50": 0.5, "p66": 0.66, "p95": 0.95}
@@ -19,7 +20,8 @@ _TRACKED_CUSTOMERS = 4096
 
 def speed_estimates(tickets: DataFrame) -> DataFrame:
     """Each ticket's speed percentile, to within 0.15 points."""
-    timed = current_tickets(tickets, "seconds").selectExpr("ticket_id", "seconds AS ttc_seconds")
+    current = current_tickets(tickets, "seconds")
+    timed = materialize(current.selectExpr("ticket_id", "seconds AS ttc_seconds"))
     scale = estimated_scale(timed, "ttc_seconds")
     return scale.rank(timed, F.col("ttc_seconds"), "percentile_estimate")
 

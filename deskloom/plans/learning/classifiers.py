@@ -61,6 +61,12 @@ FEATURE_REQUEST = Target(
     (_subject,),
     "boolean",
 )
+TARGETS = {
+    "sentiment": SENTIMENT,
+    "product-quality": QUALITY,
+    "client-experience": EXPERIENCE,
+    "feature-requests": FEATURE_REQUEST,
+}
 
 
 @scratch_scope()

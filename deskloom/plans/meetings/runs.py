@@ -17,7 +17,7 @@ from deskloom.plans.meetings.mails import MailWriter
 from deskloom.plans.meetings.notes import numbered_after
 from deskloom.services.base import OK, TextService
 from deskloom.session import run_together
-from deskloom.sources.batch_table import Batch, BatchTable
+from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.tables import read_optional_table, read_tables
 from deskloom.sources.workspace import measured, scratch_scope
 
@@ -112,12 +112,12 @@ class MeetingJob:
         """The notes table, after completing whatever a stopped run left open."""
         if self.stored_notes is not None and not self.tables.notes.batches:
             self.tables.notes.append(self.stored_notes)
-        for batch in self.outcomes.batches:
-            self._derive_records(batch)
+        self._derive_records()
         return self.tables.notes.read()
 
     def process(self, docs: DataFrame, files: DataFrame) -> MeetingRun:
         """Process the given documents, whose texts are in `files`."""
+        self._derive_records()
         committed_before = len(self.outcomes.batches)
         with scratch_scope():
             batches, taken = self.writer.batches(docs, files)
@@ -129,10 +129,15 @@ class MeetingJob:
     def _save(self, outcomes: DataFrame) -> int:
         outcomes, seen = measured(outcomes, saved=F.count_if(F.col("status") == OK))
         self.outcomes.append(outcomes)
-        self._derive_records(self.outcomes.batches[-1])
+        self._derive_records()
         return seen.get["saved"]
 
-    def _derive_records(self, batch: Batch) -> None:
+    @scratch_scope()
+    def _derive_records(self) -> None:
+        """Complete the records of the latest outcomes; those of earlier ones are complete."""
+        if not self.outcomes.batches:
+            return
+        batch = self.outcomes.batches[-1]
         tables, label = self.tables, f"outcomes-{batch.number}"
         if all(table.find(label) for table in vars(tables).values()):
             return

@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.scores import FLAG, VALID_SCORES, is_flagged, valid_score
 from deskloom.functions.text import is_filled, trimmed
+from deskloom.operators.ordering import number_rows
 from deskloom.plans.current import current_results, current_tickets
 from deskloom.services.base import OK
 from deskloom.sources.tables import TICKET_SNAPSHOT
+from deskloom.sources.workspace import materialize_measured
+
+# A model may write anything into a score. Up to so many different texts are ranked by one task.
+FEW_SCORE_TEXTS = 100_000
 
 
 def run_summary(current: DataFrame) -> DataFrame:
@@ -28,12 +33,15 @@ def run_summary(current: DataFrame) -> DataFrame:
         .groupBy("measure", "score")
         .agg(F.sum("tickets").alias("tickets"), F.sum("results").alias("results"))
     )
-    most_first = Window.partitionBy("measure").orderBy(F.desc("tickets"), "score")
-    return (
-        counts.withColumn("total", F.sum("results").over(Window.partitionBy()))
-        .withColumn("place", F.row_number().over(most_first))
-        .select("measure", "score", "tickets", "place", "total")
-    )
+    counts, seen = materialize_measured(counts, texts=F.count("*"), total=F.sum("results"))
+    most_first = [F.desc("tickets"), "score"]
+    if seen["texts"] <= FEW_SCORE_TEXTS:
+        place = F.row_number().over(Window.partitionBy("measure").orderBy(*most_first))
+        listed = counts.withColumn("place", place)
+    else:
+        listed = number_rows(counts, most_first, "place", ["measure"])
+    total = F.lit(seen["total"]).cast("long").alias("total")
+    return listed.select("measure", "score", "tickets", F.col("place").cast("int"), total)
 
 
 def invalid_scores(results: DataFrame) -> DataFrame:

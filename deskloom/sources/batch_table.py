@@ -43,8 +43,8 @@ class Batch:
 class BatchTable:
     """A table made of committed batch folders under `path`.
 
-    With a `key`, each batch must hold a key at most once, and a key's row is the one in the
-    latest batch; with `version` as well, the one with the greatest value of that column. With
+    With a `key`, which is never null and occurs at most once in a batch, a key's row is the one in
+    the latest batch; with `version` as well, the one with the greatest value of that column. With
     `open_schema`, batches may bring columns beyond `schema`, which are aligned by name.
     """
 
@@ -75,15 +75,14 @@ class BatchTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as it stands now, or only its rows for the given keys."""
         batches = self.live_batches
-        rows = self.read_batches(batches)
-        if self.key and len(batches) > 1:
-            number = F.regexp_extract("_metadata.file_path", _BATCH_NUMBER, 1).cast("long")
-            rows = rows.withColumn("_batch", number)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        if "_batch" in rows.columns:
-            versions = [self.version, "_batch"] if self.version else ["_batch"]
-            rows = latest_rows(rows, self.key, *versions).drop("_batch")
+        if self.key and not self.version and len(batches) > 1:
+            # The oldest batch is usually by far the largest, and need not be shuffled for the rest.
+            oldest, later = batches[:1], batches[1:]
+            replaced = self.read_batches(later).select(*self.key)
+            kept = self._merged(oldest, keys).join(replaced, list(self.key), "left_anti")
+            rows = self._merged(later, keys).unionByName(kept, allowMissingColumns=True)
+        else:
+            rows = self._merged(batches, keys)
         return self._with_declared_columns(rows) if self.open_schema else rows
 
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
@@ -124,6 +123,17 @@ class BatchTable:
         self.batches.append(batch)
         return batch
 
+    def _merged(self, batches: Sequence[Batch], keys: DataFrame | None) -> DataFrame:
+        rows = self.read_batches(batches)
+        has_rivals = self.key and len(batches) > 1
+        if has_rivals:
+            number = F.regexp_extract("_metadata.file_path", _BATCH_NUMBER, 1).cast("long")
+            rows = rows.withColumn("_batch", number)
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+        versions = [self.version, "_batch"] if self.version else ["_batch"]
+        return latest_rows(rows, self.key, *versions).drop("_batch") if has_rivals else rows
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS)
         folder = f"{self.path}/{self.commit(writer.save, kind, label).folder}"

@@ -1,5 +1,7 @@
 """Streams of tickets: loading exports as they land, and scoring tickets as they arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,16 @@ class ExportIngest(StreamJob):
     """Loads the CSV files that land in `inbox`, and keeps a daily ledger of good and bad input."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, inbox: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+        self,
+        spark: SparkSession,
+        folder: str,
+        inbox: str,
+        headers: Mapping[str, str] | None = None,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
         super().__init__(spark, folder)
         self.inbox = inbox
+        self.headers = headers
         self.whole_file_bytes = whole_file_bytes
         self.store = ExportStore(spark, folder)
 
@@ -45,10 +53,11 @@ class ExportIngest(StreamJob):
         if has_repeats:
             # Spark hands over a batch's files twice if one has a name such as `export[1].csv`.
             whole = without_copies(whole, "file_name")
-        records = parse_exports(as_export_files(whole.unionByName(self._new_empty_files(label))))
+        files = as_export_files(whole.unionByName(self._new_empty_files(label)))
+        records = parse_exports(files, self.headers)
         if large:
             lines = read_lines(self.spark, list(map(literal, large)), self.whole_file_bytes)
-            records = records.unionByName(parse_export_lines(lines))
+            records = records.unionByName(parse_export_lines(lines, self.headers))
         self.store.load(records, label)
 
     def result(self) -> DataFrame:

@@ -1,11 +1,13 @@
 """Every query that has a DuckDB statement returns exactly that statement's rows."""
 
+from functools import partial
 from importlib.resources import files
 from inspect import signature
 
 import pytest
 
 from deskloom import catalog
+from deskloom.session import run_together
 from deskloom.sql_text import sql_text
 from tests.support import assert_same_rows, dicts, run_sql
 
@@ -25,13 +27,14 @@ REPEATABLE = [
 ]
 
 
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("module", "name"), STATED)
-def test_query_matches_its_statement(spark, request, module, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(sql_text(module, name), data_dir)
-    assert expected or data == "empty_dir"
-    assert_same_rows(dicts(catalog.QUERIES[name](spark, data_dir)), expected)
+def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, module, name):
+    def compare(data_dir):
+        expected = run_sql(sql_text(module, name), data_dir)
+        assert expected or data_dir == empty_dir
+        assert_same_rows(dicts(catalog.QUERIES[name](spark, data_dir)), expected)
+
+    run_together(spark, *[partial(compare, data) for data in (small_dir, awkward_dir, empty_dir)])
 
 
 @pytest.mark.parametrize(("module", "name"), REPEATABLE)

@@ -6,6 +6,7 @@ from deskloom.catalog import QUERIES
 from deskloom.cli import main
 from deskloom.plans.dashboard.snapshot import read_panel
 from deskloom.plans.scoring.csv_export import import_enriched_csv
+from deskloom.sources.batch_table import published_folder
 from deskloom.sources.tables import read_table
 
 
@@ -29,6 +30,22 @@ def test_a_query_can_be_saved(spark, tmp_path, run):
     assert spark.read.parquet(f"{tmp_path}/ranking").count() == 6
 
 
+def test_a_query_takes_its_own_parameters_and_no_others(spark, tmp_path, run):
+    run("query recent_docs_listing --data {data} --set count=2 --save {out}/listing")
+    assert {row["place"] for row in spark.read.parquet(f"{tmp_path}/listing").collect()} == {1, 2}
+    with pytest.raises(SystemExit, match="takes no output"):
+        run("query recent_docs_listing --data {data} --output {out}/listing")
+
+
+def test_a_learned_model_scores_tickets(spark, tmp_path, run):
+    run("query learned_feature_requests --data {data} --output {out}/learned --save {out}/first")
+    tickets = "--tickets {data}/tickets.parquet"
+    run("predict feature-requests --learned {out}/learned --output {out}/again " + tickets)
+    first = spark.read.parquet(f"{tmp_path}/first").select("ticket_id", "predicted")
+    again = spark.read.parquet(published_folder(spark, f"{tmp_path}/again/predictions"))
+    assert dict(again.collect()) == dict(first.collect())
+
+
 def test_scoring_needs_a_service(run):
     with pytest.raises(SystemExit, match="--replies"):
         run("score --tickets {data}/tickets.parquet --output {out}/scored")

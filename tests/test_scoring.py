@@ -16,7 +16,7 @@ from deskloom.functions import scores
 from deskloom.operators import lookup
 from deskloom.plans.current import current_results
 from deskloom.plans.intake.exports import REQUIRED_HEADERS
-from deskloom.plans.scoring import catalogue, csv_export, queries, upserts, worklist
+from deskloom.plans.scoring import audits, catalogue, csv_export, queries, upserts, worklist
 from deskloom.plans.scoring.reruns import rerun_until_classified
 from deskloom.plans.scoring.runs import enriched_table, score_tickets
 from deskloom.plans.scoring.sampling import estimate_sentiment
@@ -112,6 +112,12 @@ def test_a_long_queue_gives_the_same_table(spark, awkward_dir, monkeypatch, spre
     assert_same_rows(dicts(queries.ticket_enrichment_resume(spark, awkward_dir)), expected)
 
 
+def test_many_score_texts_give_the_same_summary(spark, awkward_dir, monkeypatch, spread_out):
+    monkeypatch.setattr(audits, "FEW_SCORE_TEXTS", 0)
+    expected = run_sql(sql_text(queries, "enrichment_run_summary"), awkward_dir)
+    assert_same_rows(dicts(queries.enrichment_run_summary(spark, awkward_dir)), expected)
+
+
 @pytest.mark.parametrize("wrong", [{"modle": "x"}, {"limit": -1}, {"tickets_format": "xml"}])
 def test_wrong_settings_are_refused(spark, settings, wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
