@@ -31,6 +31,11 @@ def without_fences(reply: Column | str) -> Column:
     return trimmed(F.when(opened.endswith(_FENCE), unclosed).otherwise(opened))
 
 
+def reply_object(cleaned: Column, keys: Sequence[str]) -> Column:
+    """`strict_object` of a reply without fences. A failing parse is slow, so braces come first."""
+    return strict_object(F.when(cleaned.startswith("{") & cleaned.endswith("}"), cleaned), keys)
+
+
 def strict_object(text: Column, keys: Sequence[str]) -> Column:
     """A struct of the keys' values if the text is exactly one JSON object, else null.
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.functions.json_text import strict_object, without_fences
+from deskloom.functions.json_text import reply_object, without_fences
 from deskloom.functions.prompts import FOLLOW_UP_INSTRUCTIONS, follow_up_prompt
 from deskloom.plans.meetings.matching import REACH
 from deskloom.services.base import ModelSettings, TextService, reply_status
@@ -56,10 +56,9 @@ def with_follow_up(meetings: DataFrame, service: TextService, settings: ModelSet
         "requests": F.when(fetched, F.col("requests")).otherwise(0),
         **{key: value(key) for key in defaults},
     }
-    cleaned = F.when(fetched & F.col("answered"), without_fences("reply_text"))
     return (
-        answers.withColumn("_cleaned", cleaned)
-        .withColumn("_mail", strict_object(F.col("_cleaned"), list(defaults)))
+        answers.withColumn("_cleaned", without_fences(F.when(fetched, F.col("reply_text"))))
+        .withColumn("_mail", reply_object(F.col("_cleaned"), list(defaults)))
         .withColumn("_keys", F.when(mail.isNotNull(), F.json_object_keys("_cleaned")))
         .withColumns(outcome)
         .drop("answered", "reply_text", "rate_limited", "_cleaned", "_mail", "_keys")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions import scores
-from deskloom.functions.json_text import strict_object, without_fences
+from deskloom.functions.json_text import reply_object, without_fences
 from deskloom.functions.prompts import SCORING_INSTRUCTIONS, scoring_prompt
 from deskloom.operators.latest import without_copies
 from deskloom.services.base import OK, PARSE_ERROR, ModelSettings, TextService, reply_status
@@ -55,8 +55,8 @@ def _with_result_fields(answers: DataFrame) -> DataFrame:
     for reason in (scores.QUALITY_REASON, scores.EXPERIENCE_REASON):
         fields[reason] = F.coalesce(marker, fields[reason])
     return (
-        answers.withColumn("_cleaned", F.when(F.col("answered"), without_fences("reply_text")))
-        .withColumn("_parsed", strict_object(F.col("_cleaned"), scores.RESULT_FIELDS))
+        answers.withColumn("_cleaned", without_fences("reply_text"))
+        .withColumn("_parsed", reply_object(F.col("_cleaned"), scores.RESULT_FIELDS))
         .withColumn("status", reply_status(parsed))
         .withColumns(fields)
         .drop("answered", "reply_text", "_cleaned", "_parsed")

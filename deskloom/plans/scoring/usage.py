@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.functions.json_text import strict_object, without_fences
+from deskloom.functions.json_text import reply_object, without_fences
 from deskloom.functions.scores import FLAG
 from deskloom.functions.text import trimmed
 from deskloom.plans.current import current_results, current_tickets
@@ -56,14 +56,15 @@ def daily_usage(replies: DataFrame) -> DataFrame:
     Replies are measured during the scan, so their texts are never shuffled.
     """
     ok, limited = F.col("outcome") == "ok", F.col("outcome") == "rate_limited"
-    requests = replies.select(
+    cleaned = replies.withColumn("cleaned", without_fences("reply_text"))
+    requests = cleaned.select(
         "ticket_id",
         "attempt",
         F.to_date("requested_at").alias("request_date"),
         "model_name",
         limited.alias("limited"),
         (~ok & ~limited).alias("failed"),
-        (ok & strict_object(without_fences("reply_text"), [FLAG]).isNull()).alias("unreadable"),
+        (ok & reply_object(F.col("cleaned"), [FLAG]).isNull()).alias("unreadable"),
         F.when(ok, F.length("reply_text")).alias("chars"),
         F.when(ok, F.col("latency_ms")).alias("latency_ms"),
     ).distinct()

@@ -39,7 +39,7 @@ class TextService(ABC):
     ) -> DataFrame:
         """Request each row's `prompt` until a request succeeds or the attempts are spent.
 
-        The rows come back without `prompt` and with `answered`, `reply_text`, the number of
+        The rows come back without `prompt` and with `answered`, `reply_text` or null, the number of
         `requests` made and how many of them were `rate_limited`. A null prompt is never sent.
         Each evaluation of the result makes the requests anew, so write it before reading it twice.
         """
