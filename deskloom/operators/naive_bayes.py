@@ -36,16 +36,15 @@ def count_terms(examples: DataFrame, classes: Sequence[str]) -> DataFrame:
     return uses.groupBy("term").agg(*counts)
 
 
-def classify(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """The rows, which must be distinct without their `terms`, with the `predicted` class."""
+def classify(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
+    """Each row's unique `key`, with the class that is `predicted` from its `terms`."""
     classes = [name for name in model.columns if name != "term"]
-    others = [name for name in rows.columns if name != "terms"]
     evidence = F.array(*[F.zeroifnull(F.sum(name)) for name in classes])
     best = F.array_position(evidence, F.array_max(evidence)).cast("int")
     return (
-        rows.select(*others, _each_term())
+        rows.select(key, _each_term())
         .join(F.broadcast(_weights(model, classes)), "term", "left")
-        .groupBy(*others)
+        .groupBy(key)
         .agg(F.element_at(F.lit(classes), best).alias("predicted"))
     )
 

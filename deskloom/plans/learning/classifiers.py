@@ -78,7 +78,8 @@ def learn(tickets: DataFrame, results: DataFrame, target: Target, folder: str) -
         with_split(labelled, "label").select("ticket_id", "split_name", "label", "terms")
     )
     fitted = count_terms(examples.where("split_name = 'train'"), target.classes)
-    predictions = _classified(examples, target, publish(fitted, f"{folder}/model"))
+    predicted = _classified(examples, target, publish(fitted, f"{folder}/model"))
+    predictions = examples.drop("terms").join(predicted, "ticket_id")
     return publish_with_figures(predictions, folder, **_figures(target))
 
 
@@ -86,11 +87,12 @@ def predict(tickets: DataFrame, target: Target, folder: str) -> DataFrame:
     """What the model last saved in the folder has `predicted` for each ticket with a transcript."""
     spark = tickets.sparkSession
     model = spark.read.parquet(published_folder(spark, f"{folder}/model"))
-    return _classified(scorable_tickets(tickets, target.terms()).drop("exported_at"), target, model)
+    return _classified(scorable_tickets(tickets, target.terms()), target, model)
 
 
 def _classified(rows: DataFrame, target: Target, model: DataFrame) -> DataFrame:
-    return classify(rows, model).withColumn("predicted", F.col("predicted").cast(target.label_type))
+    classified = classify(rows, "ticket_id", model)
+    return classified.withColumn("predicted", F.col("predicted").cast(target.label_type))
 
 
 def _figures(target: Target) -> dict[str, Column]:

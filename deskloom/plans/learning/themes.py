@@ -46,7 +46,7 @@ def find_themes(results: DataFrame, folder: str, themes: int = THEMES, seed: int
         .join(_typical_words(clustered, counts["rows"]), "cluster", "left")
         .select("theme", "theme_size", "typical_words", "cluster")
     )
-    numbered = clustered.join(publish(summary, f"{folder}/themes"), "cluster")
+    numbered = clustered.join(F.broadcast(publish(summary, f"{folder}/themes")), "cluster")
     return requests.join(numbered, "words").select(
         "ticket_id", "feature_request", "theme", "theme_size"
     )

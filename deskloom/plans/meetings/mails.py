@@ -9,7 +9,7 @@ from deskloom.operators.lookup import shortlisted
 from deskloom.plans.meetings import documents
 from deskloom.plans.meetings.attendance import with_guests
 from deskloom.plans.meetings.follow_ups import MeetingSettings, with_follow_up
-from deskloom.plans.meetings.matching import event_spans, with_event
+from deskloom.plans.meetings.matching import event_spans, spans_near, with_event
 from deskloom.plans.meetings.records import DRAFT_SCHEMA, draft_rows
 from deskloom.services.base import OK, TextService
 from deskloom.sources.batch_table import BatchTable
@@ -37,8 +37,8 @@ class MailWriter:
         if not count:
             return [], 0
         ids = docs.select("doc_id")
-        matched = materialize(with_event(docs, event_spans(self.events, self.settings.reach)))
-        attended = with_guests(matched, self.events, self.contacts)
+        spans = spans_near(docs, count, event_spans(self.events, self.settings.reach))
+        attended = with_guests(materialize(with_event(docs, spans)), self.events, self.contacts)
         meetings = documents.with_text(attended, shortlisted(files, ids, count))
         service = self.service.narrowed(ids, count)
         # Documents of one name share a batch: once one has a note, the others are not new.

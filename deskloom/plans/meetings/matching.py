@@ -5,7 +5,7 @@ the event, it is a candidate for every meeting time in one interval, which is wh
 operators work on. They read the documents several times, so pass those as a written table.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.guests import has_video
 from deskloom.functions.times import interval, since_epoch
 from deskloom.operators.intervals import count_covering, first_covering
-from deskloom.operators.lookup import lookup
+from deskloom.operators.lookup import lookup, shortlisted
 
 REACH = timedelta(minutes=120)
 # A video event is looked for among this many of the earliest candidates.
@@ -21,6 +21,8 @@ CONSIDERED = 10
 
 _OWNER = ["owner_email"]
 _MEETING = [*_OWNER, "meeting_time"]
+# Stands for every day; should it also be a real one, only a few needless events are kept.
+_ANY_DAY = date(1970, 1, 1)
 
 
 def event_spans(events: DataFrame, reach: timedelta = REACH) -> DataFrame:
@@ -36,6 +38,20 @@ def event_spans(events: DataFrame, reach: timedelta = REACH) -> DataFrame:
     )
 
 
+def spans_near(docs: DataFrame, count: int, spans: DataFrame) -> DataFrame:
+    """At least the spans that can match one of the `count` documents; few if those are few.
+
+    A span that crosses at most one midnight must open on a meeting's day or the day before.
+    Longer ones are kept for every owner who has a document.
+    """
+    any_day, day, opening_day = F.lit(_ANY_DAY), F.to_date("meeting_time"), F.to_date("opens")
+    days = [any_day, day, F.date_sub(day, 1)]
+    wanted = docs.select(*_OWNER, F.explode(F.array(*days)).alias("_day"))
+    span_day = F.when(F.datediff(F.to_date("closes"), opening_day) <= 1, opening_day)
+    dated = spans.withColumn("_day", span_day.otherwise(any_day))
+    return shortlisted(dated, wanted, count * len(days)).drop("_day")
+
+
 def with_event(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `event_id` and `has_video`: the first video event considered, else the first event."""
     entries = spans.withColumn("entry", F.struct("start_time", "event_id", "has_video"))

@@ -22,7 +22,7 @@ from deskloom.plans.scoring.settings import ScoringSettings
 from deskloom.services.base import TextService
 from deskloom.session import run_together
 from deskloom.sources import filesystem
-from deskloom.sources.batch_table import BatchTable, publish
+from deskloom.sources.batch_table import MOST_LIVE_BATCHES, BatchTable, publish
 from deskloom.sources.tables import SCHEMAS
 from deskloom.sources.workspace import (
     in_parts,
@@ -81,6 +81,7 @@ def score_tickets(spark: SparkSession, service: TextService, **settings: Any) ->
     table = enriched_table(spark, chosen.output)
     with scratch_scope():
         counts, processed = _score_pending(spark, service, chosen, table)
+        table.compact(beyond=MOST_LIVE_BATCHES)
         results = table.read()
         summary = publish(run_summary(results), f"{chosen.output}/summary")
     figures = sum(counts.values()), counts["done"], counts["skipped"], processed

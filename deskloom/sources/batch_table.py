@@ -17,6 +17,9 @@ from deskloom.operators.latest import latest_rows
 from deskloom.sources import filesystem
 from deskloom.sources.tables import empty_table
 
+# Jobs fold a keyed table into one snapshot when reading it would merge more batches than this.
+MOST_LIVE_BATCHES = 32
+
 _MARKER = "_COMMITTED"
 _BATCH_NUMBER = r"/([0-9]+)\.[^/]+/[^/]+\z"
 _WRITE_OPTIONS = {

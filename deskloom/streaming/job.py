@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deskloom.session import unless_set
-from deskloom.sources.batch_table import BatchTable
+from deskloom.sources.batch_table import MOST_LIVE_BATCHES, BatchTable
 from deskloom.sources.workspace import scratch_scope
 
-# A keyed table is folded into one snapshot when reading it would merge more batches than this.
-MOST_LIVE_BATCHES = 32
-
 # Left open, Spark starts a task for every single file of a batch just to learn its size.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 

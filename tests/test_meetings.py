@@ -63,6 +63,18 @@ def test_events_that_only_touch_the_reach_are_no_candidates(spark):
     assert chosen_event(spark, (119, 150, False), (-10**6, -119, False)) == "e01"
 
 
+def test_few_documents_need_only_the_events_near_them(spark):
+    hours = {"same": (0, 1), "overnight": (-30, 0), "long": (-500, 0), "earlier": (-72, -71)}
+    events = [
+        (name, "kim", None, NOON + timedelta(hours=start), NOON + timedelta(hours=end))
+        for name, (start, end) in hours.items()
+    ]
+    docs = frame(spark, "owner_email string, meeting_time timestamp_ntz", [("kim", NOON)])
+    spans = matching.event_spans(frame(spark, "calendar_events", events))
+    near = matching.spans_near(docs, 1, spans).collect()
+    assert sorted(row["event_id"] for row in near) == ["long", "overnight", "same"]
+
+
 @pytest.mark.parametrize("stop_at", ["outcomes", "calls", "notes"])
 def test_tables_are_whole_after_a_stop(spark, tmp_path, awkward_dir, stop_before_commit, stop_at):
     def backfill():

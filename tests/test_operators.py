@@ -54,7 +54,7 @@ def test_unseen_terms_leave_the_choice_to_the_larger_class(spark):
     seen = [([1, 2], "common")] * 30 + [([2, 3], "rare")] * 6
     model = count_terms(frame(spark, "terms array<int>, label string", seen), ["rare", "common"])
     asked = [(1, [3]), (2, []), (3, list(range(100, 400))), (4, [1])]
-    found = classify(frame(spark, "id int, terms array<int>", asked), model)
+    found = classify(frame(spark, "id int, terms array<int>", asked), "id", model)
     assert dict(found.collect()) == {1: "rare", 2: "common", 3: "common", 4: "common"}
 
 

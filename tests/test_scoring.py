@@ -16,7 +16,7 @@ from deskloom.functions import scores
 from deskloom.operators import lookup
 from deskloom.plans.current import current_results
 from deskloom.plans.intake.exports import REQUIRED_HEADERS
-from deskloom.plans.scoring import audits, catalogue, csv_export, queries, upserts, worklist
+from deskloom.plans.scoring import audits, catalogue, csv_export, queries, runs, upserts, worklist
 from deskloom.plans.scoring.reruns import rerun_until_classified
 from deskloom.plans.scoring.runs import enriched_table, score_tickets
 from deskloom.plans.scoring.sampling import estimate_sentiment
@@ -99,6 +99,13 @@ def test_a_restart_requests_no_saved_ticket(spark, tmp_path, settings, stop_befo
     assert sorted(row["ticket_id"] for row in dicts(run.results.where("status = 'OK'"))) == pending
 
 
+def test_many_batches_are_folded_into_one(spark, client, settings, monkeypatch):
+    monkeypatch.setattr(runs, "MOST_LIVE_BATCHES", 2)
+    run = score_tickets(spark, client.service(), **settings, batch_size=4)
+    assert len(enriched_table(spark, settings["output"]).live_batches) == 1
+    assert (run.results.count(), run.scored.count()) == (12, 10)
+
+
 def test_without_resume_the_run_replaces_the_table(spark, client, settings):
     score_tickets(spark, client.service(), **settings)
     run = score_tickets(spark, client.service(), **settings, resume=False, limit=4)
