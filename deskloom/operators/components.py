@@ -3,23 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.sources.workspace import materialize, materialize_counted
+from deskloom.operators.lookup import lookup
+from deskloom.sources.workspace import materialize_counted, materialize_measured, materialize_only
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` linked to another, in the columns `a` and `b`, its `component`.
 
     A component is named by one of its nodes. In each pass every node merges into the neighbour,
-    or itself, with the least hash. The graph shrinks by a constant factor whatever its shape, so
-    even a long chain needs only logarithmically many passes, and finished components drop out.
-    Each hash serves two passes: a hub takes on the least hash around it in the first, and so draws
-    in all of its neighbours in the second.
+    or itself, that comes first in some order: that of the names to begin with, which settles most
+    small components, and that of a fresh hash later. The graph then shrinks by a constant factor
+    whatever its shape, so even a long chain needs only logarithmically many passes. Each order
+    serves two passes: a hub takes on the first name around it in one, and so draws in all of its
+    neighbours in the next.
     """
+    return materialize_only(links.sparkSession, lambda: _contracted(links))
+
+
+def _contracted(links: DataFrame) -> DataFrame:
     merges = []
-    links, remaining = _settled(links)
+    links, remaining = materialize_counted(_proper(links))
     while remaining or not merges:
-        merges.append(materialize(_merge_targets(links, seed=len(merges) // 2)))
-        links, remaining = _settled(_renamed(_renamed(links, merges[-1], "a"), merges[-1], "b"))
+        targets = _merge_targets(links, seed=len(merges) // 2)
+        shrunk = _proper(_renamed(_renamed(links, targets, "a"), targets, "b"))
+        both = shrunk.withColumn("open", F.lit(True)).union(targets.select("*", F.lit(False)))
+        written, counts = materialize_measured(both, open=F.count_if("open"))
+        merges.append(written.where("NOT open").selectExpr("a AS node", "b AS component"))
+        links, remaining = written.where("open").select("a", "b"), counts["open"]
 
     components = merges.pop()
     for earlier in reversed(merges):
@@ -30,18 +40,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _settled(links: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct links between different nodes, written out, and their number."""
-    proper = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_counted(proper.distinct())
+def _proper(links: DataFrame) -> DataFrame:
+    """The distinct links between different nodes."""
+    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"]
+    draws = [
+        F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("name"))
+        for end in "ab"
+    ]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("draw"))
-    return offers.groupBy("node").agg(F.min("draw")["name"].alias("component"))
+    # Stating what the joins imply makes all uses of the targets alike, so they share one shuffle.
+    named = offers.where(F.isnotnull("node") & F.isnotnull(F.least("node", "node")))
+    return named.groupBy("node").agg(F.min("draw")["name"].alias("component"))
 
 
 def _renamed(links: DataFrame, targets: DataFrame, end: str) -> DataFrame:
-    joined = links.join(targets.toDF(end, "target"), end)
+    joined = lookup(links, targets.toDF(end, "target"), [end], "inner")
     return joined.withColumn(end, F.col("target")).drop("target")

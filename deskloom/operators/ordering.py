@@ -22,12 +22,9 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1 in the column `name`, and count them in `size` if given.
 
-    Spark's range partitioning picks the blocks from a sample, so a group of any size is spread
-    evenly. The sorted rows are written out before they are counted: a recomputed sample could
-    move the block limits. The `by` columns must not be null.
+    A group of any size is spread evenly over the tasks. The `by` columns must not be null.
     """
-    position = {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    laid_out = materialize(rows.orderBy(*by, *order).withColumns(position))
+    laid_out = _laid_out(rows, *by, *order)
     blocks = laid_out.groupBy(*by, "_block").agg(
         F.count("*").alias("_rows"), F.max("_position").alias("_last")
     )
@@ -67,3 +64,21 @@ def running_total(
         .withColumn("running", F.col("running") + F.col("_before"))
         .drop("_block", "_before")
     )
+
+
+def running_total_in_order(
+    rows: DataFrame, amount: str, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `running_total`, for an order without natural blocks: a range sort finds them."""
+    laid_out = _laid_out(rows, *by, *order)
+    return running_total(laid_out, amount, "_position", F.col("_block"), by).drop("_position")
+
+
+def _laid_out(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows with the `_block` and `_position` that a range sort gives them.
+
+    Spark picks the blocks from a sample. The sorted rows are written out, because a recomputed
+    sample could move the block limits.
+    """
+    position = {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(position))

@@ -5,7 +5,7 @@ survives the loss of any executor, and gives the optimizer true sizes to plan th
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -14,9 +14,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from deskloom.session import unless_set
 from deskloom.sources.filesystem import OwnFolder
 
 OUTPUT_SETTING = "spark.deskloom.outputDir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -64,9 +66,21 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = f"{new_scratch_folder(spark).path}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return _written(rows, new_scratch_folder(rows.sparkSession), *partition_by)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free all scratch tables that it made on the way."""
+    folder = new_scratch_folder(spark)
+    with scratch_scope():
+        return _written(build(), folder)
+
+
+def _written(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder.path}/rows"
+    # Nothing reads the shuffles behind a written table again, so they need not wait on disk.
+    with unless_set(spark, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
