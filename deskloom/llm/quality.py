@@ -98,7 +98,7 @@ def fit_quality(
     good examples; without any example they are 0.5.
     """
     moments = _moments(examples.select("statistics", label.alias("label")))
-    counts = moments[:, 0, 0]
+    counts = moments[:, 0, 0].copy()
     moments[counts == 0] = moments.sum(axis=0)
     averages = moments / np.maximum(moments[:, :1, :1], 1)
     means = averages[:, 0, 1:]
