@@ -32,11 +32,8 @@ def whole_text() -> Column:
 
 def identity() -> list[Column]:
     """Two numbers, never null, that tell documents apart even if ids are missing or repeated."""
-    return [key.alias(name) for name, key in zip(IDENTITY, _keys())]
-
-
-def _keys() -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS)), F.xxhash64("text")]
+    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS))
+    return [doc_key.alias("doc_key"), F.xxhash64("text").alias("text_key")]
 
 
 def attach(
@@ -46,14 +43,17 @@ def attach(
 
     `defaults` fill in for documents without facts. The columns `also_on` must match too.
     """
-    found = spare_name(docs)
+    # The keys are worked out before the join, so that a text which is not needed is not shuffled.
+    own = spare_name(docs)
+    keyed = docs.withColumn(own, F.struct(*identity()))
+    found = spare_name(keyed)
     fields = F.col(found)
-    same = [key == fields[name] for name, key in zip(IDENTITY, _keys())]
+    same = [F.col(own)[name] == fields[name] for name in IDENTITY]
     same += [F.col(name).eqNullSafe(fields[name]) for name in also_on]
     added = {name: fields[name] for name in facts.columns if name not in IDENTITY + also_on}
     added |= {name: F.coalesce(added[name], value) for name, value in defaults.items()}
-    joined = docs.join(facts.select(F.struct("*").alias(found)), same, "left")
-    return joined.withColumns(added).drop(found)
+    joined = keyed.join(facts.select(F.struct("*").alias(found)), same, "left")
+    return joined.withColumns(added).drop(own, found)
 
 
 def spare_name(rows: DataFrame) -> str:
