@@ -28,7 +28,8 @@ BLOCK_BYTES = 1 << 20
 # A member weighs at least this much, which bounds the pairs of a block along with its bytes.
 LEAST_WEIGHT = 2048
 _MEMBERS_PER_ANCHOR = 16
-_TREES = "group binary, node binary, root binary, stray boolean, payload binary"
+_TREES = "group binary, node binary, root binary, split boolean, stray boolean, payload binary"
+_LINKS = "a binary, b binary, circle binary"
 
 
 def in_shared_groups(members: DataFrame, weight: Column) -> DataFrame:
@@ -47,7 +48,9 @@ def spanning_links(
 ) -> DataFrame:
     """Links `a`, `b` that connect the same nodes as all pairs that pass the test within groups.
 
-    `members` has a `group` with its `load`, and a binary `node` and `payload`.
+    `members` has a `group` with its `load`, and a binary `node` and `payload`. Each link also names
+    a `circle`, such that any pair that passes is among the ends of one circle's links: the link's
+    tree or, in a group of several blocks, that group.
     """
     blocks = F.ceil(F.col("load") / block_bytes)
     lot = F.xxhash64("node")
@@ -63,13 +66,12 @@ def spanning_links(
     )
     grown = _per_tile(dealt, lambda rows: _grow_trees(rows, comparison), _TREES)
     trees, counts = materialize_measured(grown, strays=F.count_if("stray"))
-    links = trees.selectExpr("node AS a", "root AS b")
+    links = trees.selectExpr("node AS a", "root AS b", "if(split, group, root) AS circle")
+    links = links.where("a <> b")
     if not counts["strays"]:
         return links
     tiles = _stray_tiles(trees.where(F.isnotnull("payload")), block_bytes)
-    return links.union(
-        _per_tile(tiles, lambda rows: _link_across(rows, comparison), "a binary, b binary")
-    )
+    return links.union(_per_tile(tiles, lambda rows: _link_across(rows, comparison), _LINKS))
 
 
 def _stray_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
@@ -119,7 +121,7 @@ def _grow_trees(rows: list[dict], comparison: Comparison) -> Iterator[dict]:
             if row["split"] and not (row["anchor"] and row["tile"]):
                 yield {**row, "root": root, "stray": not settled}
             elif row["node"] != root:
-                yield {"node": row["node"], "root": root}
+                yield {**row, "root": root, "payload": None}
 
 
 def _link_across(rows: list[dict], comparison: Comparison) -> Iterator[dict]:
@@ -128,12 +130,13 @@ def _link_across(rows: list[dict], comparison: Comparison) -> Iterator[dict]:
     sides = [row["block"] for row in rows]
     if len(set(sides)) == 1:
         sides = range(len(rows))
-    for root, *others in _trees(range(len(rows)), lambda a, b: sides[a] != sides[b] and linked(a, b)):
-        yield from ({"a": rows[other]["node"], "b": rows[root]["node"]} for other in others)
+    nodes, circle = [row["node"] for row in rows], rows[0]["group"]
+    for root, *rest in _trees(range(len(rows)), lambda a, b: sides[a] != sides[b] and linked(a, b)):
+        yield from ({"a": nodes[other], "b": nodes[root], "circle": circle} for other in rest)
 
 
 def _trees(places: Iterable[int], linked: Test) -> Iterator[list[int]]:
-    """The connected sets of places, each led by its first. A place once reached is tried no more."""
+    """The connected sets of places, each led by its first. One that is reached is tried no more."""
     waiting = list(places)
     while waiting:
         tree = [waiting.pop(0)]

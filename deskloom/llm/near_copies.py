@@ -152,8 +152,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
             F.first("odd").alias("payload"),
         )
     )
-    clusters = connected_components(_candidate_links(sets, similarity, block_bytes))
-    holders = sets.join(clusters, "node").selectExpr("holder.*", "node", "component AS group")
+    clusters = _clusters(_candidate_links(sets, similarity, block_bytes))
+    holders = sets.join(clusters, "node").select("holder.*", "node", "group")
     confirmed = connected_components(_confirmed_links(holders, texts, similarity, block_bytes))
 
     placed = sets.join(confirmed, "node", "left").select(
@@ -176,6 +176,20 @@ def _candidate_links(sets: DataFrame, similarity: Similarity, block_bytes: int)
     return linking.spanning_links(members, similarity.by_sketches, block_bytes)
 
 
+def _clusters(links: DataFrame) -> DataFrame:
+    """Each `node` with every `group` in which its text is to be compared.
+
+    A node is in one circle per band at most, and many bands find much the same. Each circle joins
+    the first one that it overlaps, so a text is mostly sent to one group. Following the overlaps
+    any further would let chains of faintly similar texts grow into one giant group.
+    """
+    ends = links.select("circle", F.explode(F.array("a", "b")).alias("node"))
+    nodes = materialize(ends.groupBy("node").agg(F.collect_set("circle").alias("circles")))
+    members = nodes.selectExpr("node", "explode(circles) AS circle", "array_min(circles) AS first")
+    homes = members.groupBy("circle").agg(F.min("first").alias("group"))
+    return lookup(members, homes, ["circle"]).select("node", "group").distinct()
+
+
 def _confirmed_links(
     holders: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
