@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model has at most so many rows, a few megabytes, whatever the size of the data.
-HASHED_TERMS = 1 << 18
+# A model has a row per hash bucket at most, so with these it may be broadcast at any scale.
+HASH_BUCKETS = 1 << 20
 
 # Every row has this term, so its counts are the sizes of the classes.
 _ROW_TERM = -1
@@ -21,10 +21,10 @@ _SMOOTHING = 4.0
 _WEIGHT_UNIT = 1e-6
 
 
-def hashed_terms(terms: Column, source: str) -> Column:
+def hashed_terms(terms: Column, source: str, buckets: int = HASH_BUCKETS) -> Column:
     """The distinct numbers of the terms; one word from two sources counts as two terms."""
     seed = F.hash(F.lit(source))
-    return F.array_distinct(F.transform(terms, lambda t: F.pmod(F.hash(seed, t), HASHED_TERMS)))
+    return F.array_distinct(F.transform(terms, lambda t: F.pmod(F.hash(seed, t), buckets)))
 
 
 def count_terms(examples: DataFrame, classes: Sequence[str]) -> DataFrame:

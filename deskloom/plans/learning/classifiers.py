@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskloom.functions import scores
 from deskloom.functions.text import has_text, tokens
 from deskloom.functions.times import duration_seconds
-from deskloom.operators.naive_bayes import classify, count_terms, hashed_terms
+from deskloom.operators.naive_bayes import HASH_BUCKETS, classify, count_terms, hashed_terms
 from deskloom.plans.current import current_results, scorable_tickets
 from deskloom.plans.learning.holdout import publish_with_figures, with_split
 from deskloom.sources.batch_table import publish, published_folder
@@ -29,25 +29,26 @@ class Target:
 
     classes: tuple[str, ...]
     label: Callable[[], Column]
-    further_terms: tuple[Callable[[], Column], ...] = ()
+    further_terms: tuple[Callable[[int], Column], ...] = ()
     label_type: str = "string"
 
-    def terms(self) -> Column:
-        """The `terms` of a ticket."""
-        transcript = hashed_terms(tokens("query_transcript"), "transcript")
-        return F.concat(transcript, *[terms() for terms in self.further_terms]).alias("terms")
+    def terms(self, buckets: int) -> Column:
+        """The `terms` of a ticket, hashed into so many buckets."""
+        transcript = hashed_terms(tokens("query_transcript"), "transcript", buckets)
+        further = [terms(buckets) for terms in self.further_terms]
+        return F.concat(transcript, *further).alias("terms")
 
 
-def _subject() -> Column:
-    return hashed_terms(tokens("ticket_name"), "subject")
+def _subject(buckets: int) -> Column:
+    return hashed_terms(tokens("ticket_name"), "subject", buckets)
 
 
-def _speed() -> Column:
-    doublings = hashed_terms(F.array(F.floor(F.log2(duration_seconds("ttc")))), "speed")
+def _speed(buckets: int) -> Column:
+    doublings = hashed_terms(F.array(F.floor(F.log2(duration_seconds("ttc")))), "speed", buckets)
     return F.flatten(F.array_repeat(doublings, _SPEED_WEIGHT))
 
 
-def _score_target(score: str, *terms: Callable[[], Column]) -> Target:
+def _score_target(score: str, *terms: Callable[[int], Column]) -> Target:
     classes = scores.VALID_SCORES[score]
     return Target(classes, lambda: scores.valid_score(F.col(score), score), terms)
 
@@ -70,15 +71,21 @@ TARGETS = {
 
 
 @scratch_scope()
-def learn(tickets: DataFrame, results: DataFrame, target: Target, folder: str) -> DataFrame:
-    """Fit and save a classifier, and predict every ticket that has a transcript with it."""
+def learn(
+    tickets: DataFrame, results: DataFrame, target: Target, folder: str, buckets: int = HASH_BUCKETS
+) -> DataFrame:
+    """Fit and save a classifier, and predict every ticket that has a transcript with it.
+
+    Terms share `buckets` hash buckets, which should be several times as many as distinct words.
+    """
     labels = current_results(results, target.label().alias("label"))
-    labelled = scorable_tickets(tickets, target.terms()).join(labels, "ticket_id", "left")
+    labelled = scorable_tickets(tickets, target.terms(buckets)).join(labels, "ticket_id", "left")
     examples = materialize(
         with_split(labelled, "label").select("ticket_id", "split_name", "label", "terms")
     )
     fitted = count_terms(examples.where("split_name = 'train'"), target.classes)
-    predicted = _classified(examples, target, publish(fitted, f"{folder}/model"))
+    model = publish(fitted.withColumn("buckets", F.lit(buckets)), f"{folder}/model")
+    predicted = _classified(examples, target, model)
     predictions = examples.drop("terms").join(predicted, "ticket_id")
     return publish_with_figures(predictions, folder, **_figures(target))
 
@@ -87,11 +94,12 @@ def predict(tickets: DataFrame, target: Target, folder: str) -> DataFrame:
     """What the model last saved in the folder has `predicted` for each ticket with a transcript."""
     spark = tickets.sparkSession
     model = spark.read.parquet(published_folder(spark, f"{folder}/model"))
-    return _classified(scorable_tickets(tickets, target.terms()), target, model)
+    [buckets] = model.select("buckets").first() or [HASH_BUCKETS]
+    return _classified(scorable_tickets(tickets, target.terms(buckets)), target, model)
 
 
 def _classified(rows: DataFrame, target: Target, model: DataFrame) -> DataFrame:
-    classified = classify(rows, "ticket_id", model)
+    classified = classify(rows, "ticket_id", model.drop("buckets"))
     return classified.withColumn("predicted", F.col("predicted").cast(target.label_type))
 
 

@@ -1,47 +1,47 @@
-"""Predicting a ticket's time to close from what is known when it opens."""
+"""Predicting a ticket's time to close from what is known when it opens.
+
+The model is a table with an effect on log seconds for every subject word, owner, customer and
+other term of the train rows, however many there are.
+"""
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.text import words
-from deskloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from deskloom.functions.times import SECONDS_PER_HOUR
+from deskloom.operators.ridge import term_effects
 from deskloom.plans.current import current_tickets
-from deskloom.plans.learning.holdout import fit_and_save, publish_with_figures, with_split
-from deskloom.plans.learning.vocabulary import frequent_terms, term_encoder
+from deskloom.plans.learning.holdout import publish_with_figures, with_split
+from deskloom.sources.batch_table import publish
 from deskloom.sources.workspace import materialize_measured, scratch_scope
 
 _CATEGORIES = ("priority", "channel", "ticket_owner", "customer")
-# The most frequent terms get a weight; so few that one pass and a direct solve fit them exactly.
-_WEIGHTED_TERMS = 512
-# The prior weighs as much as one ticket, and is all there is when no ticket has a duration.
-_PRIOR_SECONDS = SECONDS_PER_HOUR
-_LONGEST_SECONDS = 3650 * SECONDS_PER_DAY
+# Every ticket has this term, whose effect is the mean of the train rows.
+_BASE_TERM = "base:"
 
 
 @scratch_scope()
-def learn_close_time(tickets: DataFrame, folder: str) -> DataFrame:
-    """Fit and save a ridge regression of log seconds, and predict every current ticket with it."""
+def learn_close_time(
+    tickets: DataFrame, folder: str, penalty: float = 10.0, tolerance: float = 0.02
+) -> DataFrame:
+    """Fit and save a ridge regression of log seconds, and predict every current ticket with it.
+
+    Each term is treated as if it had `penalty` further tickets of average duration. Without any
+    train row, every prediction is one hour.
+    """
     current = current_tickets(tickets, "seconds", "ticket_name", "created", *_CATEGORIES)
     described = with_split(current.select("ticket_id", "seconds", opening_terms()), "seconds")
-    examples, counts = materialize_measured(
-        described, train=F.expr("count_if(split_name = 'train')")
+    examples, train = materialize_measured(
+        described, mean=F.expr("avg(if(split_name = 'train', ln(seconds), null))")
     )
-    prior = tickets.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(["prior:"]), F.lit(math.log(_PRIOR_SECONDS))
+    base = math.log(SECONDS_PER_HOUR) if train["mean"] is None else train["mean"]
+    training = examples.where("split_name = 'train'").select(
+        F.col("ticket_id").alias("row"), "terms", (F.log("seconds") - base).alias("value")
     )
-    observed = examples.where("split_name = 'train'").select("terms", F.log("seconds").alias("y"))
-    training = observed.union(prior)
-    vocabulary = frequent_terms(training, "terms", _WEIGHTED_TERMS, F.lit(1))
-    encoder = term_encoder(vocabulary, "terms", "features")
-
-    # The penalty matters while there are few rows per weight, and fades as rows are added.
-    penalty = _WEIGHTED_TERMS / (counts["train"] + 1)
-    regression = LinearRegression(labelCol="y", solver="normal", regParam=penalty)
-    model = fit_and_save(Pipeline(stages=[encoder, regression]), training, folder)
+    base_row = tickets.sparkSession.range(0, 1, 1, 1).select(F.lit(_BASE_TERM), F.lit(base))
+    model = publish(term_effects(training, penalty, tolerance).union(base_row), f"{folder}/model")
     predictions = predict_seconds(examples, model).selectExpr(
         "ticket_id", "split_name", "seconds AS ttc_seconds", "predicted_seconds"
     )
@@ -57,7 +57,9 @@ def opening_terms() -> Column:
     return F.concat(F.array_distinct(words("ticket_name")), F.array(*tagged)).alias("terms")
 
 
-def predict_seconds(described: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `predicted_seconds`, whole and from one second to ten years, to rows with `terms`."""
-    seconds = F.least(F.greatest(F.rint(F.exp("prediction")), F.lit(1)), F.lit(_LONGEST_SECONDS))
-    return model.transform(described).select(*described.columns, seconds.alias("predicted_seconds"))
+def predict_seconds(described: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace the `terms` of distinct rows by `predicted_seconds`, whole and at least one."""
+    carried = [name for name in described.columns if name != "terms"]
+    uses = described.select(*carried, F.explode(F.array_append("terms", _BASE_TERM)).alias("term"))
+    seconds = F.greatest(F.rint(F.exp(F.sum("effect"))), F.lit(1.0))
+    return uses.join(model, "term").groupBy(*carried).agg(seconds.alias("predicted_seconds"))

@@ -1,12 +1,11 @@
-"""What the learned jobs share: the split, the saved model and the figures on held-out tickets."""
+"""What the learned jobs share: the split and the figures on held-out tickets."""
 
 import logging
 
-from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.sources.batch_table import publish, publish_folder
+from deskloom.sources.batch_table import publish
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +23,6 @@ def with_split(examples: DataFrame, label: str) -> DataFrame:
     return examples.withColumn("split_name", split)
 
 
-def fit_and_save(estimator: Estimator, training: DataFrame, folder: str) -> Transformer:
-    """Fit, publish the model as the latest version of `model`, and return the saved copy."""
-    model = estimator.fit(training)
-    return type(model).load(publish_folder(training.sparkSession, model.save, f"{folder}/model"))
-
-
 def publish_with_figures(predictions: DataFrame, folder: str, **figures: Column) -> DataFrame:
     """Write `predictions`, and write and log the aggregates of the test rows as `test_figures`."""
     written = publish(predictions, f"{folder}/predictions")

@@ -3,27 +3,21 @@
 Descriptions with the same words are one weighted point, so a much repeated wish costs one row.
 """
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskloom.functions.scores import DESCRIPTION
 from deskloom.functions.text import has_text, words
+from deskloom.operators.clusters import sparse_k_means
 from deskloom.operators.latest import top_rows
+from deskloom.operators.lookup import lookup
 from deskloom.plans.current import current_results
-from deskloom.plans.learning.vocabulary import frequent_terms, term_encoder
 from deskloom.sources.batch_table import publish
-from deskloom.sources.workspace import materialize, materialize_measured
+from deskloom.sources.workspace import materialize, materialize_measured, materialize_only
 
 THEMES = 30
 TYPICAL_WORDS = 6
 
-# Only the most frequent words place a description; a rarer one could not carry a theme.
-_PLACING_WORDS = 2048
-
 
 def find_themes(results: DataFrame, folder: str, themes: int = THEMES, seed: int = 0) -> DataFrame:
     """Each described request with its `theme`, numbered by size; the themes go to `themes`."""
@@ -36,8 +30,9 @@ def find_themes(results: DataFrame, folder: str, themes: int = THEMES, seed: int
     wordings, counts = materialize_measured(
         requests.groupBy("words").count(), wordings=F.count("*"), rows=F.sum("count")
     )
-    clustered = materialize(
-        _clustered(wordings, counts["rows"], min(themes, counts["wordings"]), seed)
+    clusters = min(themes, counts["wordings"])
+    clustered = materialize_only(
+        results.sparkSession, lambda: _clustered(wordings, counts["rows"], clusters, seed)
     )
     sizes = clustered.groupBy("cluster").agg(F.sum("count").alias("theme_size"))
     largest_first = Window.orderBy(F.desc("theme_size"), "cluster")
@@ -53,15 +48,18 @@ def find_themes(results: DataFrame, folder: str, themes: int = THEMES, seed: int
 
 
 def _clustered(wordings: DataFrame, rows: int | None, clusters: int, seed: int) -> DataFrame:
+    """Every word weighs by its rarity among all `rows`, and each wording is scaled to length 1."""
     if clusters < 2:
         return wordings.withColumn("cluster", F.lit(0))
-    vocabulary = frequent_terms(wordings, "words", _PLACING_WORDS, F.col("count"))
-    rarity = [math.log(rows / uses) for uses in vocabulary.values()]
-    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="held", outputCol="weighted")
-    weighted = weighting.transform(term_encoder(vocabulary, "words", "held").transform(wordings))
-    points = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    k_means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster")
-    return k_means.fit(points).transform(points).select(*wordings.columns, "cluster")
+    points = wordings.withColumn("point", F.xxhash64("words"))
+    uses = points.select("point", "count", F.explode_outer("words").alias("dimension"))
+    rarities = uses.groupBy("dimension").agg(F.log(rows / F.sum("count")).alias("rarity"))
+    length = F.sqrt(F.sum(F.pow("rarity", 2)).over(Window.partitionBy("point")))
+    entries = lookup(uses, rarities, ["dimension"]).select(
+        *uses.columns, F.zeroifnull(F.try_divide("rarity", length)).alias("value")
+    )
+    found = sparse_k_means(materialize(entries), clusters, seed)
+    return points.join(found, ["point", "count"]).drop("point")
 
 
 def _typical_words(clustered: DataFrame, rows: int | None) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from random import Random
 from statistics import mean, median
 
 import numpy as np
@@ -45,7 +46,23 @@ def test_feature_requests_are_spotted(spark, medium_dir):
 
 
 def test_close_times_beat_the_median(spark, medium_dir):
-    rows = dicts(queries.learned_close_time(spark, medium_dir))
+    assert_beats_the_median(dicts(queries.learned_close_time(spark, medium_dir)))
+
+
+def test_close_times_are_learned_for_thousands_of_owners(spark, tmp_path):
+    minutes = [round(Random(owner).lognormvariate(5, 1)) + 1 for owner in range(3001)]
+    owned = [(n, n % 3001) for n in range(36_000)]
+    rows = [ticket(n, ticket_owner=str(owner), ttc=f"{minutes[owner]}:00") for n, owner in owned]
+    assert_beats_the_median(dicts(learn_close_time(frame(spark, "tickets", rows), str(tmp_path))))
+
+
+def test_only_real_train_rows_are_fitted(spark, tmp_path):
+    tickets = frame(spark, "tickets", [ticket(1, ttc="2:00"), ticket(5)])
+    predictions = learn_close_time(tickets, str(tmp_path)).collect()
+    assert [row.predicted_seconds for row in predictions] == [120, 120]
+
+
+def assert_beats_the_median(rows):
     typical = median(row["ttc_seconds"] for row in rows if row["split_name"] == "train")
 
     def error(guess):
@@ -125,8 +142,24 @@ def test_without_train_rows_every_ticket_still_gets_a_prediction(spark, tmp_path
     assert learn_close_time(tickets, f"{tmp_path}/b").first()["predicted_seconds"] > 0
 
 
-def test_themes_are_tight_and_numbered_by_size(spark, tmp_path, medium_dir):
-    rows = dicts(find_themes(read_table(spark, medium_dir, "ticket_results"), str(tmp_path)))
+def wordy_requests(spark):
+    """Made-up wishes on 30 topics with 6,000 words, of which the topics' own are not the commonest."""
+
+    def word(kind, number):
+        return kind + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    def wish(n):
+        topic = [word("t", 100 * (n % 30) + i) for i in range(100)]
+        return " ".join(topic + [word("c", (n * 125 + i * 7) % 3001) for i in range(125)])
+
+    rows = [result(n, **{scores.FLAG: "1", scores.DESCRIPTION: wish(n)}) for n in range(420)]
+    return frame(spark, "ticket_results", rows)
+
+
+@pytest.mark.parametrize("wordy", [False, True])
+def test_themes_are_tight_and_numbered_by_size(spark, tmp_path, medium_dir, wordy):
+    results = wordy_requests(spark) if wordy else read_table(spark, medium_dir, "ticket_results")
+    rows = dicts(find_themes(results, str(tmp_path)))
     words = [frozenset(re.findall(r"[^\W\d_]+", row["feature_request"].lower())) for row in rows]
     themes = np.array([row["theme"] for row in rows])
     sizes = Counter(themes.tolist())
