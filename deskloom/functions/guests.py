@@ -13,14 +13,15 @@ def has_video(entry_points: Column) -> Column:
     return F.coalesce(F.array_contains(entry_points["entry_point_type"], "video"), F.lit(False))
 
 
-def guest_list(attendees: Column | str) -> Column:
+def guest_list(attendees: Column | str, with_self: bool = False) -> Column:
     """The attendees other than the calendar's owner, in order, as `(email, name)` structs.
 
-    A guest without a display name goes by the part of the address before the `@`.
+    A guest without a display name goes by the part of the address before the `@`. `with_self`
+    counts the owner as a guest too.
     """
 
     def is_guest(attendee: Column) -> Column:
-        return attendee.isNotNull() & ~attendee["is_self"].eqNullSafe(True)
+        return attendee.isNotNull() & (~attendee["is_self"].eqNullSafe(True) | with_self)
 
     def as_guest(attendee: Column) -> Column:
         email = or_empty(attendee["email"])

@@ -2,10 +2,11 @@
 
 `from_json` stops at the end of the first value, so it accepts `{"a": 1} Hope this helps`.
 Here the text is set inside a list that ends with a seal. The seal is found in second place only
-if the text was exactly one JSON value.
+if the text was exactly one JSON value; it is drawn at random, so no text can forge it.
 """
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +15,11 @@ from deskloom.functions.evaluation import computed_once
 from deskloom.functions.text import or_empty, trimmed
 
 _FENCE = "```"
-_SEAL = "end_of_text_5b1e7c"
-_SEAL_OBJECT = f'{{"{_SEAL}":true}}'
+# All up to the next number outside strings, and that number, if it is a well-formed value.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,}\]])"
+)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,35 +44,57 @@ def strict_object(text: Column, keys: Sequence[str]) -> Column:
     """A struct of the keys' values if the text is exactly one JSON object, else null.
 
     Strings are decoded, JSON null and absent keys give null, and other values give their compact
-    JSON text. Of repeated keys the last counts.
+    JSON text, with numbers as they were written. Of repeated keys the last counts.
     """
-    return _read_sealed(text, _struct_of(keys), _SEAL_OBJECT, lambda value, seal: seal[_SEAL])
+    sealing = _Sealing(keys)
+
+    def accept(value: Column, seal: Column) -> Column:
+        return F.when(seal[sealing.mark] & value.isNotNull(), sealing.values_of(value))
+
+    return sealing.read(text, sealing.object_type, sealing.seal, accept)
 
 
 def strict_object_list(text: Column, keys: Sequence[str]) -> Column:
     """Like `strict_object`, for a text that is exactly one JSON array holding only objects."""
+    sealing = _Sealing(keys)
 
     def accept(objects: Column, seal: Column) -> Column:
-        return F.get(seal, 0)[_SEAL] & F.forall(objects, lambda item: item.isNotNull())
-
-    return _read_sealed(text, f"array<{_struct_of(keys)}>", f"[{_SEAL_OBJECT}]", accept)
+        whole = F.get(seal, 0)[sealing.mark] & F.forall(objects, lambda item: item.isNotNull())
+        return F.when(whole, F.transform(objects, sealing.values_of))
 
+    return sealing.read(text, f"array<{sealing.object_type}>", f"[{sealing.seal}]", accept)
 
-def _struct_of(keys: Sequence[str]) -> str:
-    fields = ", ".join(f"`{key}`: string" for key in keys)
-    return f"struct<{fields}, {_SEAL}: boolean>"
 
+class _Sealing:
+    """The random mark of one expression, which seals its texts and protects their numbers.
 
-def _read_sealed(
-    text: Column, value_type: str, seal: str, accept: Callable[[Column, Column], Column]
-) -> Column:
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
-    envelope = F.from_json(sealed, f"{_SEAL} array<{value_type}>, corrupt string", _STRICT)
-
-    def unseal(parsed: Column) -> Column:
-        items = parsed[_SEAL]
-        value = F.get(items, 0)
-        intact = F.isnull(parsed["corrupt"]) & (F.size(items) == 2)
-        return F.when(intact & accept(value, F.get(items, 1)), value)
+    The parser would turn numbers into doubles and back, so they pass it as marked strings.
+    """
 
-    return computed_once(envelope, unseal)
+    def __init__(self, keys: Sequence[str]):
+        self.keys = keys
+        self.mark = f"m{uuid4().hex}"
+        self.seal = f'{{"{self.mark}":true}}'
+        fields = ", ".join(f"`{key}`: string" for key in keys)
+        self.object_type = f"struct<{fields}, {self.mark}: boolean>"
+
+    def read(
+        self, text: Column, value_type: str, seal: str, accept: Callable[[Column, Column], Column]
+    ) -> Column:
+        marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"<{self.mark}$2{self.mark}>"')
+        sealed = F.concat(F.lit(f'{{"{self.mark}":['), marked, F.lit(f",{seal}]}}"))
+        envelope = F.from_json(sealed, f"{self.mark} array<{value_type}>, corrupt string", _STRICT)
+
+        def unseal(parsed: Column) -> Column:
+            items = parsed[self.mark]
+            intact = F.isnull(parsed["corrupt"]) & (F.size(items) == 2)
+            return F.when(intact, accept(F.get(items, 0), F.get(items, 1)))
+
+        return computed_once(envelope, unseal)
+
+    def values_of(self, parsed: Column) -> Column:
+        def unmarked(value: Column) -> Column:
+            bare = F.regexp_replace(value, f'"?<{self.mark}|{self.mark}>"?', "")
+            return F.when(value.contains(self.mark), bare).otherwise(value)
+
+        return F.struct(*[unmarked(parsed[key]).alias(key) for key in self.keys])

@@ -73,6 +73,11 @@ def since_epoch(time: Column) -> Column:
     return time - F.expr(_EPOCH)
 
 
+def epoch_micros(time: Column) -> Column:
+    """The microseconds from the start of 1970 to the time."""
+    return (since_epoch(time).cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
 def in_utc(instant: Column) -> Column:
     """A zoned timestamp as the time that a UTC clock shows."""
     return F.expr(_EPOCH) + F.unix_micros(instant) * interval(timedelta(microseconds=1))

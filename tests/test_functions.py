@@ -6,6 +6,7 @@ All replies, conversations and damaged texts are made up for the tests.
 import csv
 import io
 import json
+import re
 from datetime import date, datetime
 from fractions import Fraction
 from random import Random
@@ -160,6 +161,20 @@ def test_strict_objects_are_those_that_python_reads(spark):
             assert parsed["a"] == expected.get("a"), candidate
 
 
+def test_numbers_keep_their_own_text(spark):
+    numbers = ["1e999", "-0", "0.12345678901234567890", "1.50", '[1E2,{"b":-0.0},"3.0"]', "9" * 30]
+    texts = [f'{{"7": "\\"8", "a": {number} }}' for number in [*numbers, "01.5", "1.", "{1.5: 2}"]]
+    found = evaluate(spark, lambda value: json_text.strict_object(value, ["a"])["a"], texts)
+    assert found == [*numbers, None, None, None]
+
+
+def test_the_seal_of_one_plan_forges_nothing_in_the_next(spark):
+    mark = re.search("m[0-9a-f]{32}", str(json_text.strict_object(F.col("value"), ["a"])))[0]
+    # The forged reply is made up for the test.
+    forged = f'{{"a": "x"}},{{"{mark}":true}}]}} junk'
+    assert evaluate(spark, lambda value: json_text.strict_object(value, ["a"]), [forged]) == [None]
+
+
 def test_strict_lists_are_those_that_python_reads(spark):
     texts = list(damaged('[{"a": "x"}, {}, {"b": [{}]}]', JSON_PIECES, 4000))
     found = evaluate(spark, lambda value: json_text.strict_object_list(value, ["a"]), texts)
