@@ -4,14 +4,18 @@ All of these reduce each input partition before the shuffle, so a key with a gre
 sends only a few from each.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
+# Ids that differ only in so many last bits share an entry of the state store, and a Python call.
+_STATE_BLOCK_BITS = 9
 
 
 def top_rows(
@@ -37,15 +41,34 @@ def without_copies(rows: DataFrame, *key: str) -> DataFrame:
     return top_rows(rows, key, key, 1, "_place").drop("_place")
 
 
-def stream_without_copies(rows: DataFrame, *key: str) -> DataFrame:
-    """Like `without_copies`, for a stream of flat rows.
+def stream_value_changes(rows: DataFrame) -> DataFrame:
+    """Follow each `id`'s text `value` of the greatest `version`, both of which are longs.
 
-    A stream's `dropDuplicates` shuffles every copy, so each Arrow batch is thinned out first.
+    Every batch gives the `change` in the number of ids that hold each `value`. The latest values
+    live in Spark's state store, so a batch touches only the ids that it brings.
     """
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from alike.aggregate([]).to_batches()
+    def thinned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (frame.sort_values("version").drop_duplicates("id", keep="last") for frame in frames)
 
-    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(list(key))
+    def follow(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = {key: tuple(rest) for key, *rest in zip(*state.get)} if state.exists else {}
+        changes = Counter()
+        for frame in frames:
+            for key, version, value in zip(frame["id"], frame["version"], frame["value"]):
+                if key in held:
+                    if version <= held[key][0]:
+                        continue
+                    changes[held[key][1]] -= 1
+                changes[value] += 1
+                held[key] = version, value
+        if changes:
+            state.update((list(held), *map(list, zip(*held.values()))))
+            yield pd.DataFrame(changes.items(), columns=["value", "change"])
+
+    reduced = rows.mapInPandas(thinned, rows.schema)
+    blocks = reduced.withColumn("block", F.shiftright("id", _STATE_BLOCK_BITS)).groupBy("block")
+    state_schema = "ids array<long>, versions array<long>, texts array<string>"
+    return blocks.applyInPandasWithState(
+        follow, "value string, change long", state_schema, "append", "NoTimeout"
+    )

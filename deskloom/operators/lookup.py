@@ -1,12 +1,16 @@
 """Joins of many rows to few: by keys that may be hot, and to short lists of keys."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # So many ids are some tens of megabytes at most, and may be sent to every executor.
 FEW_KEYS = 500_000
+# Parquet tries each alternative of a condition on each page, so there should not be more.
+_MOST_ALTERNATIVES = 48
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,3 +34,31 @@ def shortlisted(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     if count > FEW_KEYS:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def near_keys(keys: DataFrame) -> Column:
+    """A condition that holds at least for the keys of one column, and lets a scan skip pages.
+
+    The lowest keys, which are the stragglers where keys rise with time, are named one by one.
+    """
+    [name] = keys.columns
+    lowest = [key for (key,) in keys.distinct().orderBy(name).take(_MOST_ALTERNATIVES)]
+    tests = [F.col(name) == key for key in lowest]
+    if len(lowest) == _MOST_ALTERNATIVES:
+        tests[-1] = F.col(name) >= lowest[-1]
+    return reduce(operator.or_, tests, F.lit(False))
+
+
+def near_ranges(name: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """Like `near_keys`, for closed ranges of whole numbers; only the widest gaps stay open."""
+    ordered = sorted((low, max(low, high)) for low, high in ranges)
+    if not ordered:
+        return F.lit(False)
+    gaps, reached = [], ordered[0][1]
+    for low, high in ordered:
+        if low > reached + 1:
+            gaps.append((reached, low))
+        reached = max(reached, high)
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_ALTERNATIVES - 1]
+    edges = [ordered[0][0], *(edge for gap in sorted(widest) for edge in gap), reached]
+    return reduce(operator.or_, map(F.col(name).between, edges[::2], edges[1::2]))

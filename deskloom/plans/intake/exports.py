@@ -9,9 +9,9 @@ from deskloom.functions import csv_text
 from deskloom.operators.latest import latest_rows
 from deskloom.plans.current import current_tickets
 from deskloom.session import run_together
-from deskloom.sources.batch_table import BatchTable
+from deskloom.sources.batch_table import BatchTable, has_batches
 from deskloom.sources.csv_files import records_of_lines, records_of_texts
-from deskloom.sources.folders import as_export_files, read_folder, read_lines
+from deskloom.sources.folders import as_export_files, read_folder, read_lines, read_sizes
 from deskloom.sources.tables import TICKET_EXTRAS, TICKET_TEXTS, text_columns
 from deskloom.sources.workspace import materialize, scratch_scope
 
@@ -35,6 +35,7 @@ HEADERS = {
 # Files up to this size are read whole by one task, and larger ones in blocks by many.
 WHOLE_FILE_BYTES = 64 << 20
 
+_EXPORTED_ID = "[0-9]{1,18}"
 _ORIGIN = "file_id bigint, file_name string, received_at timestamp_ntz, row_index bigint"
 
 
@@ -53,12 +54,20 @@ def parse_exports(files: DataFrame, headers: Mapping[str, str] | None = None) ->
     Ticket columns are filled for `ok` rows, columns under other headers going to `other_columns`.
     The other rows keep their `raw_record` and a `reason`.
     """
-    return _as_tickets(records_of_texts(files), export_headers(headers))
+    return _as_tickets(records_of_texts(files), export_headers(headers), _EXPORTED_ID)
 
 
-def parse_export_lines(lines: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Like `parse_exports`, for the lines of files that are too large for one task."""
-    return _as_tickets(as_export_files(records_of_lines(lines)), export_headers(headers))
+def read_large_exports(
+    spark: SparkSession,
+    paths: str | list[str],
+    headers: Mapping[str, str] | None,
+    above_bytes: int,
+    id_pattern: str = _EXPORTED_ID,
+) -> DataFrame:
+    """Like `parse_exports`, for those of the files that are compressed or too large for a task."""
+    parts = (read(spark, paths, above_bytes) for read in (read_lines, read_sizes))
+    records = as_export_files(records_of_lines(*parts))
+    return _as_tickets(records, export_headers(headers), id_pattern)
 
 
 def read_exports(
@@ -66,11 +75,24 @@ def read_exports(
     path: str,
     headers: Mapping[str, str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    id_pattern: str = _EXPORTED_ID,
 ) -> DataFrame:
     """Like `parse_exports`, for a CSV file of any size or a folder of such files."""
-    records = parse_exports(as_export_files(read_folder(spark, path, whole_file_bytes)), headers)
-    lines = read_lines(spark, path, above_bytes=whole_file_bytes)
-    return records if lines.isEmpty() else records.unionByName(parse_export_lines(lines, headers))
+    files = as_export_files(read_folder(spark, path, whole_file_bytes))
+    small = _as_tickets(records_of_texts(files), export_headers(headers), id_pattern)
+    if read_lines(spark, path, whole_file_bytes).isEmpty():
+        return small
+    return small.unionByName(read_large_exports(spark, path, headers, whole_file_bytes, id_pattern))
+
+
+def read_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """The tickets of a Parquet table, or of the output of a job that loads or merges exports."""
+    for folder in (f"{path}/tickets", path):
+        if has_batches(spark, folder):
+            rows = BatchTable(spark, folder, "ticket_id bigint", open_schema=True).read()
+            merged = "exported_at" in rows.columns
+            return rows if merged else latest_records(rows.withColumn("status", F.lit("ok")))
+    return spark.read.parquet(path)
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -155,10 +177,17 @@ class ExportStore:
             lambda: self.ledger.append(counts, label),
         )
 
+    def has_begun(self, label: str) -> bool:
+        """Whether any part of the load with this label is committed."""
+        return any(table.find(label) for table in (self.tickets, self.quarantine, self.ledger))
+
+    def accepted(self) -> DataFrame:
+        """Every loaded record, as `merge_exports` takes them."""
+        return self.tickets.read().withColumn("status", F.lit("ok"))
+
     def records(self) -> DataFrame:
         """Every loaded record and rejected file, with its status."""
-        accepted = self.tickets.read().withColumn("status", F.lit("ok"))
-        everything = accepted.unionByName(self.quarantine.read(), allowMissingColumns=True)
+        everything = self.accepted().unionByName(self.quarantine.read(), allowMissingColumns=True)
         return everything.select("file_id", "row_index", "status", *REQUIRED_HEADERS)
 
     def daily_ledger(self) -> DataFrame:
@@ -168,7 +197,7 @@ class ExportStore:
         return counts.groupBy("received_date").agg(*totals)
 
 
-def _as_tickets(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def _as_tickets(records: DataFrame, headers: Mapping[str, str], id_pattern: str) -> DataFrame:
     origin = [name for name in ("file_id", "file_name", "received_at") if name in records.columns]
     required = F.lit([headers[name] for name in REQUIRED_HEADERS])
     fault = (
@@ -188,16 +217,17 @@ def _as_tickets(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     def cell(name: str) -> Column:
         return F.get("fields", F.array_position("header", headers[name]).cast("int") - 1)
 
+    given_id = cell("ticket_id")
     status = (
         F.when(F.isnotnull("fault"), "bad_file")
         .when(F.isnull("record"), "no_records")
         .when(F.size("fields") != F.size("header"), "bad_width")
-        .when(cell("ticket_id").rlike(r"\A[0-9]{1,18}\z"), "ok")
+        .when(given_id.rlike(rf"\A{id_pattern}\z") & given_id.try_cast("long").isNotNull(), "ok")
         .otherwise("bad_id")
     )
     ok = F.col("status") == "ok"
     ticket = {name: csv_text.without_missing_marks(cell(name)) for name in headers}
-    ticket["ticket_id"] = cell("ticket_id").try_cast("long")
+    ticket["ticket_id"] = given_id.try_cast("long")
     ticket["other_columns"] = _other_columns(list(headers.values()))
     return records.withColumn("status", status).select(
         *origin,

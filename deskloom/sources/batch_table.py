@@ -3,6 +3,9 @@
 Each batch is written by Spark to a folder of its own and counts only once a marker file stands
 beside its data. A write that is stopped halfway is therefore invisible, nothing is overwritten,
 and an upsert costs the size of the batch and not of the table. A table has one writer at a time.
+
+Runs of batches are merged as a table grows, like the digits of a counter. A row is thus rewritten
+only logarithmically often, and a reader opens only logarithmically many batches.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,27 +13,30 @@ from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.operators.latest import latest_rows
 from deskloom.sources import filesystem
 from deskloom.sources.tables import empty_table
 
-# Jobs fold a keyed table into one snapshot when reading it would merge more batches than this.
-MOST_LIVE_BATCHES = 32
+# So many batches that have been merged equally often are merged into one.
+MERGE_WIDTH = 8
 
 _MARKER = "_COMMITTED"
 _BATCH_NUMBER = r"/([0-9]+)\.[^/]+/[^/]+\z"
-_WRITE_OPTIONS = {
-    "ignoreNullFields": "false",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# A read for few keys of a sorted table costs one page for each.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One committed folder. A snapshot holds the whole table and hides all earlier batches."""
+    """One committed folder.
+
+    A `delta` adds to the batches before it, and a `snapshot` hides them all. A `merge<level>`
+    hides those from the number in its label on.
+    """
 
     number: int
     kind: str
@@ -41,6 +47,16 @@ class Batch:
     def folder(self) -> str:
         return f"{self.number:09d}.{self.kind}.{self.label}.{self.token}"
 
+    @property
+    def level(self) -> int:
+        return int(self.kind.removeprefix("merge")) if self.kind.startswith("merge") else 0
+
+    @property
+    def hides_from(self) -> int:
+        if self.level:
+            return int(self.label.removeprefix("merged-from-"))
+        return 0 if self.kind == "snapshot" else self.number
+
 
 @dataclass
 class BatchTable:
@@ -48,7 +64,8 @@ class BatchTable:
 
     With a `key`, which is never null and occurs at most once in a batch, a key's row is the one in
     the latest batch; with `version` as well, the one with the greatest value of that column. With
-    `open_schema`, batches may bring columns beyond `schema`, which are aligned by name.
+    `open_schema`, batches may bring columns beyond `schema`, which are aligned by name. With
+    `sorted_by`, a read under a condition on that column skips the pages that cannot meet it.
     """
 
     spark: SparkSession
@@ -57,7 +74,7 @@ class BatchTable:
     key: Sequence[str] = ()
     version: str | None = None
     open_schema: bool = False
-    file_format: str = "parquet"
+    sorted_by: str | None = None
 
     @cached_property
     def batches(self) -> list[Batch]:
@@ -67,51 +84,64 @@ class BatchTable:
 
     @property
     def live_batches(self) -> list[Batch]:
-        """The latest snapshot and the batches after it."""
-        snapshots = [i for i, batch in enumerate(self.batches) if batch.kind == "snapshot"]
-        return self.batches[max(snapshots, default=0) :]
+        """The batches that no later one hides."""
+        live: list[Batch] = []
+        for batch in self.batches:
+            while live and live[-1].number >= batch.hides_from:
+                live.pop()
+            live.append(batch)
+        return live
 
     def find(self, label: str) -> Batch | None:
         """The batch committed under the label, if there is one."""
         return next((batch for batch in reversed(self.batches) if batch.label == label), None)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands now, or only its rows for the given keys."""
-        batches = self.live_batches
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it stands now, or those of its rows whose key meets a condition."""
+        batches, where = self.live_batches, F.lit(True) if where is None else where
         if self.key and not self.version and len(batches) > 1:
             # The oldest batch is usually by far the largest, and need not be shuffled for the rest.
             oldest, later = batches[:1], batches[1:]
-            replaced = self.read_batches(later).select(*self.key)
-            kept = self._merged(oldest, keys).join(replaced, list(self.key), "left_anti")
-            rows = self._merged(later, keys).unionByName(kept, allowMissingColumns=True)
+            replaced = self.read_batches(later).where(where).select(*self.key)
+            kept = self._merged(oldest, where).join(replaced, list(self.key), "left_anti")
+            rows = self._merged(later, where).unionByName(kept, allowMissingColumns=True)
         else:
-            rows = self._merged(batches, keys)
+            rows = self._merged(batches, where)
         return self._with_declared_columns(rows) if self.open_schema else rows
 
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches, as they were written."""
         if not batches:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).option("mergeSchema", self.open_schema)
+        reader = self.spark.read.option("mergeSchema", self.open_schema)
         if not self.open_schema:
             reader = reader.schema(self.schema)
-        return reader.load([f"{self.path}/{batch.folder}" for batch in batches])
+        return reader.parquet(*[f"{self.path}/{batch.folder}" for batch in batches])
+
+    def added_since(self, batch_count: int) -> DataFrame:
+        """The rows that were appended after the table had so many batches."""
+        return self.read_batches([b for b in self.batches[batch_count:] if b.kind == "delta"])
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add or upsert the rows, and return them as written.
 
         A label is committed at most once, so repeating a step after a restart writes nothing.
         """
+        self.compact()
         return self._write(rows, "delta", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
         return self._write(rows, "snapshot", label)
 
-    def compact(self, beyond: int = 1) -> None:
-        """Fold the live batches into one snapshot if there are more than `beyond` of them."""
-        if len(self.live_batches) > beyond:
-            self.replace(self.read())
+    def compact(self) -> None:
+        """Merge the newest batches for as long as `MERGE_WIDTH` of them are of one kind."""
+        while len(run := self.live_batches[-MERGE_WIDTH:]) == MERGE_WIDTH:
+            if any(batch.kind != run[0].kind for batch in run):
+                return
+            rows = self._merged(run, F.lit(True))
+            rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
+            self._write(rows, f"merge{run[0].level + 1}", f"merged-from-{run[0].number}")
 
     def commit(self, fill: Callable[[str], object], kind: str, label: str | None = None) -> Batch:
         """Have `fill` create the next batch's folder, then make that batch count."""
@@ -126,22 +156,22 @@ class BatchTable:
         self.batches.append(batch)
         return batch
 
-    def _merged(self, batches: Sequence[Batch], keys: DataFrame | None) -> DataFrame:
-        rows = self.read_batches(batches)
+    def _merged(self, batches: Sequence[Batch], where: Column) -> DataFrame:
+        rows = self.read_batches(batches).where(where)
         has_rivals = self.key and len(batches) > 1
         if has_rivals:
             number = F.regexp_extract("_metadata.file_path", _BATCH_NUMBER, 1).cast("long")
             rows = rows.withColumn("_batch", number)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
         versions = [self.version, "_batch"] if self.version else ["_batch"]
         return latest_rows(rows, self.key, *versions).drop("_batch") if has_rivals else rows
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS)
-        folder = f"{self.path}/{self.commit(writer.save, kind, label).folder}"
+        writer = rows.write
+        if self.sorted_by:
+            writer = rows.sortWithinPartitions(self.sorted_by).write.options(**_SMALL_PAGES)
+        batch = self.commit(writer.options(**_WRITE_OPTIONS).parquet, kind, label)
         schema = rows.schema if self.open_schema else self.schema
-        return self.spark.read.load(folder, self.file_format, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{batch.folder}")
 
     def _with_declared_columns(self, rows: DataFrame) -> DataFrame:
         return empty_table(self.spark, self.schema).unionByName(rows, allowMissingColumns=True)
@@ -157,6 +187,11 @@ def publish_folder(spark: SparkSession, fill: Callable[[str], object], path: str
     return f"{path}/{BatchTable(spark, path, schema='').commit(fill, 'snapshot').folder}"
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been committed or published at the path."""
+    return bool(filesystem.folders_holding(spark, path, _MARKER))
+
+
 def published_folder(spark: SparkSession, path: str) -> str:
     """The folder of the snapshot that was last published at the path."""
     folders = filesystem.folders_holding(spark, path, _MARKER)

@@ -29,15 +29,16 @@ def records_of_texts(files: DataFrame) -> DataFrame:
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files of any size, from their lines as `folders.read_lines` gives them.
+def records_of_lines(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The records of files of any size, from what `folders.read_lines` and `read_sizes` give.
 
     A line break ends a record unless it is inside quotes, which depends on all that came before.
     So each block is worked out for both cases, and one summary per block then decides.
     """
     file = [name for name in lines.columns if name not in _LINE_COLUMNS]
-    filled = _with_record_ends(lines, file).where(r"ends = 0 OR line NOT IN ('', '\r')")
-    counted = running_total(materialize(filled), "ends", "line_order", F.col("block"), file)
+    closed = _with_last_line_closed(materialize(_with_record_ends(lines, file)), sizes, file)
+    filled = closed.where(r"ends = 0 OR line NOT IN ('', '\r')")
+    counted = running_total(filled, "ends", "line_order", F.col("block"), file)
 
     number = F.col("running") - F.col("ends")
     # Lines after the last record end are a quote that never closes; they are not gathered.
@@ -58,6 +59,22 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_last_line_closed(lines: DataFrame, sizes: DataFrame, file: list[str]) -> DataFrame:
+    """Treat a last line that no LF follows as if CR and LF did, so that a CR of its own is kept.
+
+    Lines do not show whether one does, but then they add up to the size of the file, but for the
+    three bytes of a byte order mark.
+    """
+    place = F.struct("block", "line_order")
+    totals = lines.groupBy(*file).agg(
+        F.sum(F.octet_length("line") + 1).alias("line_bytes"), F.max(place).alias("last")
+    )
+    unclosed = totals.join(sizes, file).where("(file_bytes - line_bytes) % 3 <> 0")
+    marked = lines.join(materialize(unclosed.select(*file, "last").distinct()), file, "left")
+    line = F.when(place == F.col("last"), F.concat("line", F.lit("\r"))).otherwise(F.col("line"))
+    return marked.withColumn("line", line).drop("last")
+
+
 def _with_record_ends(lines: DataFrame, file: list[str]) -> DataFrame:
     """Add `ends`: 1 for a line that ends outside quotes, else 0."""
     line, block = F.col("line"), [*file, "block"]

@@ -26,10 +26,26 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
-def listed_files(source: DataFrame) -> list[str]:
-    """The URIs that Spark listed for a file source, fetched in one call and not one by one."""
-    uris = source.sparkSession._jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles())
-    return uris.mkString(" ").split()
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether some file or folder matches the pattern."""
+    store, location = _locate(spark, pattern)
+    return bool(store.globStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working directory."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def listed_files(source: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark listed for a source, dealt out without leaving the JVM."""
+    spark, jvm = source.sparkSession, source.sparkSession._jvm
+    encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).toSeq()
+    tasks = spark.sparkContext.defaultParallelism
+    uris = spark._jsc.sc().parallelize(listed, tasks, encoder.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder), spark).toDF("uri")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -4,7 +4,6 @@ Every row has the `file_name` and the time at which the file was `modified`. Who
 through the `binaryFile` source, which opens small files several times faster than `wholetext`.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from deskloom.sources.filesystem import listed_files
 # Export files may be named `<file id>_<time received>.csv`, and notes files
 # `<file id>_<URL-encoded owner>.json`.
 _RECEIVED_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
-_EXPORT_NAME = r"\A(-?[0-9]+)_([0-9]{8}T[0-9.]+)\.csv\z"
+_EXPORT_NAME = r"\A(-?[0-9]+)_([0-9]{8}T[0-9.]+)\.csv(?:\.gz|\.bz2)?\z"
 _NOTES_NAME = r"\A(?:(-?[0-9]+)_)?(.*?)(?:\.json)?\z"
 _COMPRESSED_NAME = r"\.(?:gz|bz2)\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -44,6 +43,18 @@ def read_lines(spark: SparkSession, paths: str | list[str], above_bytes: int) ->
     )
 
 
+def read_sizes(spark: SparkSession, paths: str | list[str], above_bytes: int) -> DataFrame:
+    """The `file_bytes` of text in each file that `read_lines` reads.
+
+    A compressed file has to be unpacked for that. It comes out one short if it ends with a comma.
+    """
+    packed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    plain = spark.read.load(paths, "binaryFile").where(_is_large(above_bytes) & ~packed)
+    pieces = spark.read.text(paths, lineSep=",").where(packed)
+    unpacked = pieces.groupBy(*_file_columns()).agg(F.sum(F.octet_length("value") + 1) - 1)
+    return plain.select(*_file_columns(), F.col("length").alias("file_bytes")).union(unpacked)
+
+
 def stream_folder(
     spark: SparkSession, folder: str, up_to_bytes: int, files_per_batch: int = 100_000
 ) -> DataFrame:
@@ -91,8 +102,8 @@ def _texts(files: DataFrame) -> DataFrame:
 
 def _unscanned(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(listed_files(files), pa.string())}))
-    listed = uris.select(_decoded(F.substring_index("uri", "/", -1)).alias("file_name"))
+    name = _decoded(F.substring_index("uri", "/", -1))
+    listed = listed_files(files).select(name.alias("file_name"))
     # Only names are read and no file is opened, so a task per core is plenty.
     scanned = files.select(*_file_columns()).coalesce(spark.sparkContext.defaultParallelism)
     return listed.join(scanned, "file_name", "left_anti").select(

@@ -4,6 +4,7 @@ Intermediate results are written as Parquet under `spark.checkpoint.dir`. That c
 survives the loss of any executor, and gives the optimizer true sizes to plan the next joins with.
 """
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from deskloom.sources.filesystem import OwnFolder
 
 OUTPUT_SETTING = "spark.deskloom.outputDir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A table is cut into at most so many folders at a time; more parts are cut from those in turn.
+_PARTS_AT_ONCE = 64
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -31,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deskloom-"))
+    own = OwnFolder(spark, f"file://{tempfile.gettempdir()}/deskloom-{uuid4().hex}")
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -84,14 +88,25 @@ def _written(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def in_parts(rows: DataFrame, count: int, *key: str) -> list[DataFrame]:
-    """The rows as `count` tables that are cheap to read one by one; equal keys stay together."""
-    if count <= 1:
-        return [rows]
-    part = "scratch_part"
-    spread = rows.withColumn(part, F.pmod(F.xxhash64(*key), count)).hint("rebalance", part)
-    parts = materialize(spread, part)
-    return [parts.where(F.col(part) == number).drop(part) for number in range(count)]
+def in_parts(rows: DataFrame, count: int, *key: str) -> Iterator[DataFrame]:
+    """The rows as `count` tables that are cheap to read one by one; equal keys stay together.
+
+    Parts are laid out only as they are reached, so there may be any number of them.
+    """
+    number, shelf = F.pmod(F.xxhash64(*key), count), "scratch_shelf"
+
+    def split(some: DataFrame, first: int, stop: int) -> Iterator[DataFrame]:
+        if stop - first <= 1:
+            yield some
+            return
+        width = math.ceil((stop - first) / _PARTS_AT_ONCE)
+        shelved = some.withColumn(shelf, number - (number - first) % width)
+        shelves = materialize(shelved.hint("rebalance", shelf), shelf)
+        for start in range(first, stop, width):
+            own = shelves.where(F.col(shelf) == start).drop(shelf)
+            yield from split(own, start, min(start + width, stop))
+
+    return split(rows, 0, count)
 
 
 def materialize_measured(

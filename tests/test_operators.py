@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskloom.operators.components import connected_components
-from deskloom.operators.effects import crossed_effects
 from deskloom.operators.intervals import count_covering, first_covering
 from deskloom.operators.latest import latest_rows
-from deskloom.operators.lookup import FEW_KEYS, lookup, shortlisted
+from deskloom.operators.lookup import FEW_KEYS, lookup, near_keys, near_ranges, shortlisted
 from deskloom.operators.naive_bayes import classify, count_terms
 from deskloom.operators.ordering import number_rows, running_total
 from deskloom.operators.percentiles import estimated_scale, exact_scale
 from deskloom.operators.ranking import top_and_bottom
+from deskloom.operators.ridge import crossed_effects, term_effects
 from deskloom.operators.substrings import scan_for_needles, substring_join
 from tests.support import NOON, dicts, frame
 
@@ -180,3 +180,22 @@ def test_crossed_effects_solve_the_normal_equations(spark):
     of_a, of_b = crossed_effects(frame(spark, "a int, b int, n long, total double", cells), 5.0)
     assert dict(of_a.collect()) == pytest.approx({a: exact[a] for a, *_ in cells}, abs=1e-8)
     assert dict(of_b.collect()) == pytest.approx({c[1]: exact[61 + c[1]] for c in cells}, abs=1e-8)
+
+
+def test_term_effects_solve_the_normal_equations(spark):
+    random = Random(9)
+    rows = [(n, random.sample(range(6), 3), random.random()) for n in range(40)]
+    examples = frame(spark, "row int, terms array<int>, value double", rows)
+    found = dict(term_effects(examples, penalty=2, tolerance=1e-9).collect())
+    design = np.array([[term in terms for term in range(6)] for _, terms, _ in rows], float)
+    expected = np.linalg.solve(design.T @ design + 2 * np.eye(6), design.T @ [r[2] for r in rows])
+    assert [found[term] for term in range(6)] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("count", [0, 5, 200])
+def test_page_conditions_hold_for_every_key_and_for_few_keys_only_those(spark, count):
+    keys = set(Random(1).sample(range(5000), count))
+    given = frame(spark, "id long", [(key,) for key in keys])
+    for condition in (near_keys(given), near_ranges("id", zip(keys, keys))):
+        passing = {row.id for row in spark.range(5000).where(condition).collect()}
+        assert passing == keys if count < 200 else passing > keys

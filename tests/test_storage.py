@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from deskloom.sources import batch_table, workspace
 from deskloom.sources.batch_table import BatchTable, publish, published_folder
 from deskloom.sources.folders import as_export_files, as_note_files, read_folder
 from deskloom.sources.workspace import in_parts, materialize, scratch_scope, shared_folder
@@ -24,7 +25,8 @@ def test_a_missing_table_is_empty(open_table):
     assert open_table().read().collect() == []
 
 
-def test_the_latest_batch_wins_also_after_compaction(spark, open_table):
+def test_the_latest_batch_wins_also_after_compaction(spark, open_table, monkeypatch):
+    monkeypatch.setattr(batch_table, "MERGE_WIDTH", 2)
     open_table().append(frame(spark, SCHEMA, [(1, "old"), (2, "kept")]))
     open_table().append(frame(spark, SCHEMA, [(1, None), (3, "new")]))
     expected = {1: None, 2: "kept", 3: "new"}
@@ -34,6 +36,18 @@ def test_the_latest_batch_wins_also_after_compaction(spark, open_table):
     assert dict(open_table().read().collect()) == expected
 
 
+def test_merging_leaves_older_and_larger_batches_alone(spark, open_table, monkeypatch):
+    monkeypatch.setattr(batch_table, "MERGE_WIDTH", 2)
+    table = open_table(sorted_by="id")
+    table.replace(frame(spark, SCHEMA, [(0, "base"), (9, "base")]))
+    for n in range(7):
+        table.append(frame(spark, SCHEMA, [(n % 5, str(n))]))
+    kinds = [batch.kind for batch in open_table().live_batches]
+    assert kinds == ["snapshot", "merge2", "merge1", "delta"]
+    expected = {0: "5", 1: "6", 2: "2", 3: "3", 4: "4", 9: "base"}
+    assert dict(open_table().read().collect()) == expected
+
+
 def test_a_version_column_outranks_the_order_of_batches(spark, open_table):
     for value in "ba":
         open_table().append(frame(spark, SCHEMA, [(1, value)]))
@@ -81,13 +95,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert outside.count() == 3
 
 
-def test_parts_keep_equal_keys_together(spark):
-    parts = in_parts(spark.range(60).withColumn("key", F.col("id") % 10), 4, "key")
+def test_parts_keep_equal_keys_together(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_PARTS_AT_ONCE", 2)
+    parts = list(in_parts(spark.range(60).withColumn("key", F.col("id") % 10), 5, "key"))
     keys = [{row["key"] for row in part.collect()} for part in parts]
     assert sum(map(len, keys)) == 10
     assert sum(part.count() for part in parts) == 60
 
 
+def test_the_first_of_very_many_parts_comes_without_building_the_others(spark):
+    assert next(in_parts(spark.range(20), 10**6, "id")).count() <= 1
+
+
 def test_file_names_give_ids_times_and_owners(spark, tmp_path):
     (tmp_path / "7_20250309T023000.25.csv").write_text("a")
     (tmp_path / "plain name+1%.csv").write_text("")
