@@ -40,10 +40,10 @@ def catalogue_row(products: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_text(products: DataFrame) -> str:
+def catalogue_text(products: DataFrame, max_products: int = MAX_PROMPT_PRODUCTS) -> str:
     """The catalogue as a constant for prompts."""
-    row = catalogue_row(products.dropna(subset="product_name").limit(MAX_PROMPT_PRODUCTS + 1))
-    count, text = row.first()
-    if count > MAX_PROMPT_PRODUCTS:
-        raise ValueError(f"a prompt cannot carry more than {MAX_PROMPT_PRODUCTS} products")
+    named = products.dropna(subset="product_name")
+    count, text = catalogue_row(named.limit(max_products + 1)).first()
+    if count > max_products:
+        raise ValueError(f"a prompt cannot carry more than {max_products} products")
     return text

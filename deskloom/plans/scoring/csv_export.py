@@ -1,6 +1,6 @@
 """The enriched table as CSV files, and back."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from deskloom.functions.csv_text import without_missing_marks
 from deskloom.functions.scores import PERCENTILE, RESULT_FIELDS
 from deskloom.plans.current import current_results, current_tickets, speed_scale
-from deskloom.plans.intake.exports import HEADERS, REQUIRED_HEADERS, latest_records, read_exports
+from deskloom.plans.intake.exports import (
+    REQUIRED_HEADERS,
+    export_headers,
+    latest_records,
+    read_exports,
+)
 from deskloom.sources.tables import text_columns
+from deskloom.sources.workspace import materialize_measured
 
 COLUMNS = (*REQUIRED_HEADERS, PERCENTILE, *RESULT_FIELDS)
 
-_FIXED_HEADERS = [HEADERS.get(name, name) for name in COLUMNS]
 # Quotes are doubled and nothing is trimmed. Naming the line separator stops the reader from
 # guessing one and rewriting the line breaks inside quoted fields.
 _DIALECT = {
@@ -25,7 +30,10 @@ _DIALECT = {
 }
 # Spark's reader cannot split a file with quoted line breaks, so each must be one task's worth.
 _ROWS_PER_FILE = 100_000
-_MAX_OTHER_COLUMNS = 2000
+
+
+class DamagedResults(ValueError):
+    """Stored results cannot be read in full. Going on would pay again for what they hold."""
 
 
 def enriched_rows(results: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -36,22 +44,33 @@ def enriched_rows(results: DataFrame, tickets: DataFrame) -> DataFrame:
     return current_results(results, *own).join(details, "ticket_id", "left").select(*COLUMNS)
 
 
-def write_enriched_csv(enriched: DataFrame, folder: str) -> list[str]:
-    """Write a new folder of CSV files, with the ticket columns under their export headers.
+def write_enriched_csv(
+    enriched: DataFrame,
+    folder: str,
+    headers: Mapping[str, str] | None = None,
+    max_other_columns: int = 2000,
+) -> list[str]:
+    """Write a new folder of CSV files, with the ticket columns under their export `headers`.
 
     Columns beyond `COLUMNS` follow those, and their headers are returned.
     """
-    further = _further_columns(enriched)
-    rows = enriched.select(*COLUMNS, *further.values()).toDF(*_FIXED_HEADERS, *further)
+    further = _further_columns(enriched, export_headers(headers), max_other_columns)
+    rows = enriched.select(*COLUMNS, *further.values()).toDF(*_fixed_headers(headers), *further)
     rows.write.options(quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
     return list(further)
 
 
-def read_enriched_csv(spark: SparkSession, folder: str, further: Sequence[str] = ()) -> DataFrame:
+def read_enriched_csv(
+    spark: SparkSession,
+    folder: str,
+    further: Sequence[str] = (),
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read such a folder. Every text comes back as written, but missing-value marks as null."""
     # Left at its default, the character that escapes the escape is NUL, which then gets dropped.
     options = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
-    reader = spark.read.schema(text_columns([*_FIXED_HEADERS, *further])).options(**options)
+    schema = text_columns([*_fixed_headers(headers), *further])
+    reader = spark.read.schema(schema).options(**options)
     texts = reader.csv(folder, multiLine=True, mode="FAILFAST").toDF(*COLUMNS, *further)
     values = {name: without_missing_marks(F.col(f"`{name}`")) for name in texts.columns}
     values["ticket_id"] = values["ticket_id"].try_cast("long")
@@ -59,25 +78,43 @@ def read_enriched_csv(spark: SparkSession, folder: str, further: Sequence[str] =
     return texts.withColumns(values)
 
 
-def import_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Results from enriched CSV files of any origin, whose columns are found by their headers."""
+def import_enriched_csv(
+    spark: SparkSession, path: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Results from enriched CSV files of any origin, whose columns are found by their headers.
+
+    Raises `DamagedResults` if any file or record is broken.
+    """
+    bad = F.col("status").startswith("bad")
+    place = F.format_string("%s in %s, record %d", "reason", "file_name", F.col("row_index") + 1)
+    records, damage = materialize_measured(
+        read_exports(spark, path, headers, id_pattern="-?[0-9]+"),
+        count=F.count_if(bad),
+        example=F.min(F.when(bad, place)),
+    )
+    if damage["count"]:
+        raise DamagedResults("{count} broken files or records, such as {example}".format(**damage))
     fields = {name: F.try_element_at("other_columns", F.lit(name)) for name in RESULT_FIELDS}
     fields[PERCENTILE] = F.try_element_at("other_columns", F.lit(PERCENTILE)).try_cast("double")
     rest = F.map_filter("other_columns", lambda header, _: ~header.isin(*fields))
-    rows = latest_records(read_exports(spark, path)).withColumnRenamed("exported_at", "saved_at")
+    rows = latest_records(records).withColumnRenamed("exported_at", "saved_at")
     return rows.withColumns({**fields, "other_columns": rest})
 
 
-def _further_columns(enriched: DataFrame) -> dict[str, Column]:
+def _fixed_headers(renamed: Mapping[str, str] | None) -> list[str]:
+    return [export_headers(renamed).get(name, name) for name in COLUMNS]
+
+
+def _further_columns(enriched: DataFrame, known: Mapping[str, str], most: int) -> dict[str, Column]:
     """The further columns by header, with one for each header that `other_columns` holds."""
     names = [name for name in enriched.columns if name not in (*COLUMNS, "other_columns")]
-    further = {HEADERS.get(name, name): F.col(f"`{name}`").cast("string") for name in names}
+    further = {known.get(name, name): F.col(f"`{name}`").cast("string") for name in names}
     if "other_columns" in enriched.columns:
         headers = enriched.select(F.explode(F.map_keys("other_columns"))).distinct()
-        headers = sorted(row[0] for row in headers.limit(_MAX_OTHER_COLUMNS + 1).collect())
-        if len(headers) > _MAX_OTHER_COLUMNS:
-            raise ValueError(f"the exports have more than {_MAX_OTHER_COLUMNS} different headers")
-        taken = {header.lower() for header in ("", *_FIXED_HEADERS, *further)}
+        headers = sorted(row[0] for row in headers.limit(most + 1).collect())
+        if len(headers) > most:
+            raise ValueError(f"the exports have more than {most} different headers")
+        taken = {header.lower() for header in ("", *_fixed_headers(known), *further)}
         for header in headers:
             free = f"ticket_{header}" if header.lower() in taken else header
             further[free] = F.try_element_at("other_columns", F.lit(header))

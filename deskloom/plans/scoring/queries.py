@@ -54,11 +54,14 @@ def enrichment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_run_forecast(
-    spark: SparkSession, data_dir: str, per_minute: float = HostedService.requests_per_minute
+    spark: SparkSession,
+    data_dir: str,
+    per_minute: float = HostedService.requests_per_minute,
+    in_flight: int = HostedService.tasks * HostedService.threads,
 ) -> DataFrame:
     """Estimate the requests and minutes that a resumed run would take with each model."""
     tables = read_tables(spark, data_dir, "tickets", "ticket_results", "ticket_replies")
-    return usage.run_forecast(*tables, per_minute)
+    return usage.run_forecast(*tables, per_minute, in_flight)
 
 
 def classification_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,25 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.scores import EXPERIENCE, PERCENTILE
 from deskloom.functions.text import has_text
-from deskloom.plans.current import scorable_tickets, speed_scale
+from deskloom.operators.percentiles import exact_scale
+from deskloom.plans.current import current_tickets, scorable_tickets
 from deskloom.plans.scoring.catalogue import catalogue_text
 from deskloom.plans.scoring.replies import SCORE_COLUMNS, score
 from deskloom.services.base import ModelSettings, TextService
 from deskloom.session import run_together
 from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.tables import text_columns
+from deskloom.sources.workspace import (
+    materialize_counted,
+    materialize_measured,
+    measured,
+    scratch_scope,
+)
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +29,10 @@ _SCHEMA = (
     f"query_transcript string, {text_columns(SCORE_COLUMNS)}"
 )
 _CARRIED = ("ticket_id", "query_transcript", PERCENTILE)
+_RESUMED = (*_CARRIED, "runs", "requests AS spent")
 
 
+@scratch_scope()
 def rerun_until_classified(
     tickets: DataFrame,
     products: DataFrame,
@@ -34,31 +43,52 @@ def rerun_until_classified(
 ) -> DataFrame:
     """Each ticket's last result, with the `runs` and `requests` that were spent on it.
 
-    An unclassified row keeps what its prompt is made of, so the next run needs only the batch
-    that the one before committed. Started again, the job skips the runs that it has committed.
+    An unclassified row keeps what its prompt is made of, so the next run needs only the batches
+    that the one before committed. Started again, the job goes on from each ticket's saved row.
     """
     spark = tickets.sparkSession
-    table = BatchTable(spark, f"{folder}/results", _SCHEMA, key=["ticket_id"])
-    scale, catalogue = run_together(
-        spark, lambda: speed_scale(tickets), lambda: catalogue_text(products)
+    table = BatchTable(spark, f"{service.folder_for(folder)}/results", _SCHEMA, key=["ticket_id"])
+    unfinished = ~F.col("classified") & (F.col("runs") < max_runs)
+    catalogue, (pending, count) = run_together(
+        spark, lambda: catalogue_text(products), lambda: _pending(tickets, table, unfinished)
     )
-    scorable = scorable_tickets(tickets, "query_transcript", "seconds")
-    pending = scale.rank(scorable, F.col("seconds"), PERCENTILE).selectExpr(*_CARRIED, "0 AS spent")
-    asked = service
     classified = has_text(EXPERIENCE)
+    progress = {
+        "runs": F.col("runs") + 1,
+        "requests": F.expr("spent + requests"),
+        "classified": classified,
+        "query_transcript": F.when(~classified, F.col("query_transcript")),
+    }
     for run in range(1, max_runs + 1):
-        progress = {
-            "runs": F.lit(run),
-            "requests": F.expr("spent + requests"),
-            "classified": classified,
-            "query_transcript": F.when(~classified, F.col("query_transcript")),
-        }
-        scored = score(pending, catalogue, asked, settings).withColumns(progress).drop("spent")
-        left = table.append(scored, f"run-{run}").where("NOT classified")
-        tickets_left = left.count()
-        log.info("run %d leaves %d tickets unclassified", run, tickets_left)
-        if not tickets_left:
+        if not count:
             break
-        pending = left.selectExpr(*_CARRIED, "requests AS spent")
-        asked = service.continued(pending.select("ticket_id", "spent"))
+        if run == 2:
+            service = service.narrowed(pending.select("ticket_id"), count).settled()
+        spent = pending.select("ticket_id", "spent")
+        asked = service.continued(spent) if table.batches else service
+        before, tallies = len(table.batches), []
+        for batch in asked.in_batches(pending, count, "ticket_id", settings):
+            scored = score(batch, catalogue, asked, settings).withColumns(progress).drop("spent")
+            scored, seen = measured(
+                scored, left=F.expr("count_if(NOT classified)"), next=F.count_if(unfinished)
+            )
+            table.append(scored)
+            tallies.append(seen.get)
+        log.info("run %d leaves %d tickets unclassified", run, sum(t["left"] for t in tallies))
+        pending = table.added_since(before).where(unfinished).selectExpr(*_RESUMED)
+        count = sum(tally["next"] for tally in tallies)
     return table.read()
+
+
+def _pending(tickets: DataFrame, table: BatchTable, unfinished: Column) -> tuple[DataFrame, int]:
+    """The tickets that have no saved row or an unfinished one, and their number."""
+    timed, counts = materialize_measured(
+        current_tickets(tickets, "seconds", "has_transcript"), scorable=F.count_if("has_transcript")
+    )
+    scorable = scorable_tickets(tickets, "query_transcript", "seconds")
+    ranked = exact_scale(timed, "seconds").rank(scorable, F.col("seconds"), PERCENTILE)
+    fresh = ranked.selectExpr(*_CARRIED, "0 AS runs", "0 AS spent")
+    if not table.batches:
+        return fresh, counts["scorable"]
+    resumed = table.read().where(unfinished).selectExpr(*_RESUMED)
+    return materialize_counted(fresh.join(table.read(), "ticket_id", "left_anti").union(resumed))

@@ -1,8 +1,7 @@
 """The scoring job: from a ticket export to the enriched table, in batches that survive a stop."""
 
 import logging
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +10,19 @@ from pyspark.sql import functions as F
 from deskloom.functions.scores import PERCENTILE
 from deskloom.functions.times import in_utc
 from deskloom.operators.percentiles import exact_scale
-from deskloom.plans.current import current_results, derived
-from deskloom.plans.intake.exports import latest_records, read_exports
+from deskloom.plans.current import derived
+from deskloom.plans.intake.exports import latest_records, read_exports, read_tickets
 from deskloom.plans.scoring import worklist
 from deskloom.plans.scoring.audits import run_summary
 from deskloom.plans.scoring.catalogue import catalogue_text, read_products
-from deskloom.plans.scoring.csv_export import import_enriched_csv
+from deskloom.plans.scoring.enriched import enriched_table, read_results, take_over
 from deskloom.plans.scoring.replies import ADDED_COLUMNS, score
 from deskloom.plans.scoring.settings import ScoringSettings
 from deskloom.services.base import TextService
 from deskloom.session import run_together
 from deskloom.sources import filesystem
-from deskloom.sources.batch_table import MOST_LIVE_BATCHES, BatchTable, publish
-from deskloom.sources.tables import SCHEMAS
+from deskloom.sources.batch_table import BatchTable, publish
 from deskloom.sources.workspace import (
-    in_parts,
     materialize,
     materialize_counted,
     materialize_measured,
@@ -34,10 +31,6 @@ from deskloom.sources.workspace import (
 
 log = logging.getLogger(__name__)
 
-ENRICHED_SCHEMA = (
-    f"{SCHEMAS['ticket_results']}, query_transcript string, {PERCENTILE} double, status string, "
-    "requests int, origin string, run_id string, run_order int"
-)
 _OWN_COLUMNS = (
     *ADDED_COLUMNS,
     *("prompt", "answered", "reply_text", "origin", "run_id", "run_order", "saved_at", PERCENTILE),
@@ -57,19 +50,6 @@ class ScoringRun:
     processed: int
 
 
-def enriched_table(spark: SparkSession, output: str) -> BatchTable:
-    """The keyed table of scored tickets under a run's output folder."""
-    path = f"{output}/enriched"
-    return BatchTable(spark, path, ENRICHED_SCHEMA, key=["ticket_id"], open_schema=True)
-
-
-def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """Results kept elsewhere, in a Parquet table or an enriched `.csv` file."""
-    if path.lower().endswith(".csv"):
-        return import_enriched_csv(spark, path)
-    return spark.read.parquet(path)
-
-
 def score_tickets(spark: SparkSession, service: TextService, **settings: Any) -> ScoringRun:
     """Score the unfinished tickets and upsert them into the enriched table.
 
@@ -78,10 +58,10 @@ def score_tickets(spark: SparkSession, service: TextService, **settings: Any) ->
     ticket; one that has the name of a result column, such as `status`, gets the prefix `ticket_`.
     """
     chosen = ScoringSettings.of(**settings)
+    chosen = replace(chosen, output=service.folder_for(chosen.output))
     table = enriched_table(spark, chosen.output)
     with scratch_scope():
         counts, processed = _score_pending(spark, service, chosen, table)
-        table.compact(beyond=MOST_LIVE_BATCHES)
         results = table.read()
         summary = publish(run_summary(results), f"{chosen.output}/summary")
     figures = sum(counts.values()), counts["done"], counts["skipped"], processed
@@ -97,18 +77,17 @@ def _score_pending(
         spark, settings.products, settings.product_name_column, settings.product_category_column
     )
     catalogue, (states, counts) = run_together(
-        spark, lambda: catalogue_text(products), lambda: _ticket_states(tickets, table, settings)
+        spark,
+        lambda: catalogue_text(products, settings.max_products),
+        lambda: _ticket_states(tickets, table, settings),
     )
     scale = exact_scale(states, "seconds")
-    queue, size = _queue(states, counts, settings.limit)
+    queue, size = _queue(states, counts, settings)
     service = service.narrowed(queue.select("ticket_id"), size)
-    batches = service.batch_count(size)
-    if settings.batch_size:
-        batches = math.ceil(size / settings.batch_size)
 
     stamp = {"run_id": F.lit(settings.run_id), "saved_at": in_utc(F.current_timestamp())}
     pending = worklist.queued_tickets(tickets, queue, size, scale)
-    for batch in in_parts(pending, batches, "ticket_id"):
+    for batch in service.in_batches(pending, size, "ticket_id", settings):
         scored = score(batch, catalogue, service, settings).withColumns(stamp)
         if not settings.resume and not table.find(settings.run_id):
             table.replace(scored, settings.run_id)
@@ -126,7 +105,7 @@ def _read_tickets(spark: SparkSession, settings: ScoringSettings) -> DataFrame:
         if counts["rejected"]:
             log.warning("%d broken files or records are left out", counts["rejected"])
         return materialize(latest_records(records))
-    tickets = spark.read.parquet(settings.tickets)
+    tickets = read_tickets(spark, settings.tickets)
     return tickets.withColumnsRenamed({name: f"ticket_{name}" for name in _OWN_COLUMNS})
 
 
@@ -134,20 +113,26 @@ def _ticket_states(
     tickets: DataFrame, table: BatchTable, settings: ScoringSettings
 ) -> tuple[DataFrame, dict[str, int]]:
     """The worklist against those stored rows that count for this run, and its counts."""
-    earlier = settings.stored_results if settings.resume and not table.batches else None
+    earlier = settings.stored_results if settings.resume else None
     if earlier and filesystem.exists(table.spark, earlier):
-        table.append(current_results(read_results(table.spark, earlier)))
+        take_over(table, read_results(table.spark, earlier, settings.headers))
     this_run = F.col("run_id").eqNullSafe(settings.run_id)
     stored = table.read() if settings.resume else table.read().where(this_run)
     states = worklist.worklist(tickets, stored, this_run | derived("classified")[0])
     return materialize_measured(states, **worklist.state_counts())
 
 
-def _queue(states: DataFrame, counts: dict[str, int], limit: int | None) -> tuple[DataFrame, int]:
+def _queue(
+    states: DataFrame, counts: dict[str, int], settings: ScoringSettings
+) -> tuple[DataFrame, int]:
     """The tickets to request, each with the `origin` that its row will have, and their number."""
     pending = "state IN ('retry', 'fresh')"
     origin = F.expr("if(state = 'retry', 'replaced', 'inserted') AS origin")
-    if limit is None:
+    if settings.limit is None:
         return states.where(pending).select("ticket_id", origin), counts["retry"] + counts["fresh"]
-    first = worklist.next_unfinished(states, limit).where(pending)
-    return materialize_counted(first.select("ticket_id", origin, "run_order"))
+    # The choice is committed under the run's id, so that a restart takes no fresh limit.
+    path = f"{settings.output}/chosen"
+    choices = BatchTable(states.sparkSession, path, "ticket_id bigint, run_order int")
+    first = worklist.next_unfinished(states, settings.limit).select("ticket_id", "run_order")
+    left = states.where(pending).join(choices.replace(first, settings.run_id), "ticket_id")
+    return materialize_counted(left.select("ticket_id", origin, "run_order"))

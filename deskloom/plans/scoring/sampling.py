@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from deskloom.functions.scores import SENTIMENT, VALID_SCORES
 from deskloom.plans.current import scorable_tickets, speed_scale
 from deskloom.plans.scoring.catalogue import catalogue_text
+from deskloom.plans.scoring.enriched import ENRICHED_SCHEMA
 from deskloom.plans.scoring.replies import score
 from deskloom.plans.scoring.worklist import queued_tickets
 from deskloom.services.base import ModelSettings, TextService
 from deskloom.session import run_together
-from deskloom.sources.batch_table import publish
+from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.workspace import materialize, materialize_counted, scratch_scope
 
 
-@scratch_scope()
 def estimate_sentiment(
     tickets: DataFrame,
     products: DataFrame,
@@ -24,16 +24,26 @@ def estimate_sentiment(
     sample_size: int = 3000,
     seed: int = 0,
 ) -> DataFrame:
-    """Score a simple random sample into the table `sample`, and give each sentiment's share."""
+    """Score a simple random sample into the table `sample`, and give each sentiment's share.
+
+    A ticket that the table holds is not requested again, also if the sample is enlarged.
+    """
+    spark, path = tickets.sparkSession, f"{service.folder_for(folder)}/sample"
+    table = BatchTable(spark, path, ENRICHED_SCHEMA, open_schema=True)
     scale, catalogue, (drawn, population) = run_together(
-        tickets.sparkSession,
+        spark,
         lambda: speed_scale(tickets),
         lambda: catalogue_text(products),
         lambda: _draw(tickets, sample_size, seed),
     )
-    sampled = min(sample_size, population)
-    sample = queued_tickets(tickets, drawn, sampled, scale)
-    scored = score(sample, catalogue, service.narrowed(drawn, sampled), settings)
+    with scratch_scope():
+        queue, size = materialize_counted(drawn.join(table.read(), "ticket_id", "left_anti"))
+        if size:
+            service = service.narrowed(queue, size)
+            sample = queued_tickets(tickets, queue, size, scale)
+            for batch in service.in_batches(sample, size, "ticket_id", settings):
+                table.append(score(batch, catalogue, service, settings))
+
     sentiment = F.col(SENTIMENT)
     usable = F.count_if(sentiment.isin(*VALID_SCORES[SENTIMENT]))
 
@@ -46,7 +56,8 @@ def estimate_sentiment(
         )
 
     estimates = F.array(*map(estimate, VALID_SCORES[SENTIMENT])).alias("estimates")
-    return publish(scored, f"{folder}/sample").agg(estimates).select(F.inline("estimates"))
+    scored = table.read().join(drawn, "ticket_id", "left_semi")
+    return scored.agg(estimates).select(F.inline("estimates"))
 
 
 def _draw(tickets: DataFrame, size: int, seed: int) -> tuple[DataFrame, int]:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, fields
 from typing import Any
 from uuid import uuid4
 
+from deskloom.plans.scoring.catalogue import MAX_PROMPT_PRODUCTS
 from deskloom.services.base import ModelSettings
 
 TICKET_FORMATS = ("parquet", "csv")
@@ -14,15 +15,18 @@ TICKET_FORMATS = ("parquet", "csv")
 class ScoringSettings(ModelSettings):
     """What to score and where to keep the results.
 
-    tickets: a Parquet table, or with `tickets_format="csv"` a CSV file or a folder of them.
-    headers: the CSV headers of those ticket columns that do not have the usual ones.
+    tickets: a Parquet table or the output of loading exports; with `tickets_format="csv"`, a CSV
+        file or a folder of them.
+    headers: the CSV headers of those ticket columns that do not have the usual ones, in the
+        tickets and in the stored results.
     products: a Parquet table or a `.csv` file; without one, prompts carry no catalogue.
+    max_products: a longer product list is refused.
     output: the folder of the tables `enriched` and `summary`.
-    stored_results: a Parquet table or `.csv` file of results with which a new output starts.
+    stored_results: results kept elsewhere, as Parquet or CSV, that the table takes over.
     resume: skip classified tickets; if off, the run's rows become the whole table.
     limit: take only so many unfinished tickets, oldest export first, counting blank ones.
-    batch_size: tickets per saved batch; left open, the service decides.
-    run_id: a run that is started again under its id repeats no request that it has saved.
+    run_id: a run that is started again under its id repeats no request that it has saved, and
+        keeps to the tickets that its limit first chose.
     """
 
     tickets: str
@@ -32,10 +36,10 @@ class ScoringSettings(ModelSettings):
     products: str | None = None
     product_name_column: str = "product_name"
     product_category_column: str = "category"
+    max_products: int = MAX_PROMPT_PRODUCTS
     stored_results: str | None = None
     resume: bool = True
     limit: int | None = None
-    batch_size: int | None = None
     run_id: str = field(default_factory=lambda: uuid4().hex)
 
     def __post_init__(self):
@@ -44,8 +48,8 @@ class ScoringSettings(ModelSettings):
             raise ValueError(f"tickets_format must be one of {TICKET_FORMATS}")
         if self.limit is not None and self.limit < 0:
             raise ValueError("limit must not be negative")
-        if self.batch_size is not None and self.batch_size < 1:
-            raise ValueError("batch_size must be positive")
+        if not self.run_id.replace("-", "").isalnum():
+            raise ValueError("run_id holds only letters, digits and hyphens")
 
     @classmethod
     def of(cls, **given: Any) -> "ScoringSettings":

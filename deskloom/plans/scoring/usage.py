@@ -11,7 +11,7 @@ from deskloom.services.base import ModelSettings
 from deskloom.services.recorded import RecordedService
 
 
-def retry_account(answers: DataFrame, settings: ModelSettings) -> DataFrame:
+def retry_account(answers: DataFrame, settings: ModelSettings, *columns: str) -> DataFrame:
     """Each ticket's requests by outcome, and the seconds of waiting that its failures are due."""
     failures = F.col("requests") - F.col("answered").cast("int")
     waited = F.ceil(settings.backoff_seconds * failures * (failures + 1) / 2)
@@ -22,31 +22,48 @@ def retry_account(answers: DataFrame, settings: ModelSettings) -> DataFrame:
         (failures - F.col("rate_limited")).alias("other_failures"),
         "answered",
         waited.cast("int").alias("wait_seconds"),
+        *columns,
     )
 
 
 def run_forecast(
-    tickets: DataFrame, results: DataFrame, replies: DataFrame, requests_per_minute: float
+    tickets: DataFrame,
+    results: DataFrame,
+    replies: DataFrame,
+    requests_per_minute: float,
+    in_flight: int,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """What a resumed run would take with each model, going by the tickets it was first asked for.
 
     Failures come in runs, so the past is replayed ticket by ticket rather than turned into a rate.
+    A ticket belongs to the model of its lowest recorded attempt, and an attempt without a row has
+    failed. The run lasts as long as the slower of two limits allows: the rate, or the `in_flight`
+    tickets that are being answered or waiting for a retry.
     """
     sized = current_tickets(tickets, F.length(trimmed("query_transcript")).alias("chars"))
     done = current_results(results, "classified").where("classified")
     pending = sized.where("chars > 0").join(done, "ticket_id", "left_anti")
     count, chars = pending.agg(F.count("*"), F.zeroifnull(F.sum("chars"))).first()
 
-    begun = replies.where("attempt = 1").select("ticket_id", "model_name").distinct()
-    past = RecordedService(replies).ask(begun, "ticket_id", "", ModelSettings())
+    begun = replies.groupBy("ticket_id").agg(F.min_by("model_name", "attempt").alias("model_name"))
+    answers = RecordedService(replies).ask(begun, "ticket_id", "", settings)
+    attempts = replies.where(F.col("attempt").between(1, settings.max_attempts))
+    timed = attempts.groupBy("ticket_id").agg(
+        F.collect_set(F.struct("attempt", F.zeroifnull("latency_ms").alias("ms"))).alias("timings")
+    )
+    past = retry_account(answers, settings, "model_name").join(timed, "ticket_id", "left")
+    latency = F.expr("aggregate(timings, 0L, (ms, t) -> ms + if(t.attempt <= requests, t.ms, 0))")
+    busy_minutes = F.avg(F.zeroifnull(latency) / 1000 + F.col("wait_seconds")) / 60 * count
     expected = F.avg("requests") * count
+    minutes = F.greatest(expected / requests_per_minute, busy_minutes / in_flight)
     return past.groupBy("model_name").agg(
         F.count("*").alias("past_tickets"),
         F.avg(F.col("answered").cast("int")).alias("answered_share"),
         F.lit(count).cast("long").alias("pending_tickets"),
         F.lit(chars).cast("long").alias("transcript_chars"),
         expected.alias("expected_requests"),
-        (expected / requests_per_minute).alias("expected_minutes"),
+        minutes.alias("expected_minutes"),
     )
 
 

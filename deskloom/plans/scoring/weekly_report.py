@@ -31,4 +31,4 @@ def score_and_report(
         F.avg("sentiment_value").alias("avg_sentiment"),
         F.avg(PERCENTILE).alias("avg_percentile"),
     )
-    return publish(weekly, f"{output}/weekly")
+    return publish(weekly, f"{service.folder_for(output)}/weekly")

@@ -1,31 +1,42 @@
 """What the jobs expect of a text service."""
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskloom.sources.workspace import in_parts
+
 OK = "OK"
 PARSE_ERROR = "PARSE_ERROR"
 API_ERROR = "API_ERROR"
 NOT_SENT = "NOT_SENT"
 
-MAX_ATTEMPTS = 60
+# Jobs save their answers after about so many prompts, unless their settings say otherwise.
+BATCH_SIZE = 25_000
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Which model to ask, and how to retry: the n-th failure is followed by n backoffs."""
+    """Which model to ask, and how to retry: the n-th failure is followed by n backoffs.
+
+    `batch_size` is the number of prompts per saved batch; left open, the service decides.
+    """
 
     model: str | None = None
     max_tokens: int = 1024
     max_attempts: int = 3
     backoff_seconds: float = 5.0
+    batch_size: int | None = None
 
     def __post_init__(self):
-        if not 1 <= self.max_attempts <= MAX_ATTEMPTS:
-            raise ValueError(f"max_attempts must be from 1 to {MAX_ATTEMPTS}")
+        if self.max_attempts < 1:
+            raise ValueError("max_attempts must be positive")
+        if self.batch_size is not None and self.batch_size < 1:
+            raise ValueError("batch_size must be positive")
         if self.backoff_seconds < 0:
             raise ValueError("backoff_seconds must not be negative")
 
@@ -44,14 +55,38 @@ class TextService(ABC):
         Each evaluation of the result makes the requests anew, so write it before reading it twice.
         """
 
-    def batch_count(self, prompts: int) -> int:
-        """In how many batches a job should save its progress through so many prompts."""
-        return 1
+    @property
+    def batch_size(self) -> float:
+        """After how many prompts a job should save its answers."""
+        return BATCH_SIZE
+
+    def in_batches(
+        self,
+        rows: DataFrame,
+        count: int,
+        key: str,
+        settings: ModelSettings,
+        together: Sequence[str] = (),
+    ) -> Iterator[DataFrame]:
+        """The `count` rows in batches to ask for and save one by one; always at least one batch.
+
+        Rows that agree in the columns `together` share a batch.
+        """
+        batches = math.ceil(count / (settings.batch_size or self.batch_size))
+        return in_parts(rows, batches, *(together or [key]))
+
+    def folder_for(self, output: str) -> str:
+        """Where a job with this output folder keeps what the service answers."""
+        return output
 
     def narrowed(self, keys: DataFrame, count: int) -> "TextService":
         """The service, told that only these `count` keys will be asked for."""
         return self
 
+    def settled(self) -> "TextService":
+        """The service, made ready to be asked several times over."""
+        return self
+
     def continued(self, keys: DataFrame) -> "TextService":
         """The service for a further run over keys that have already `spent` some requests."""
         return self

@@ -1,6 +1,5 @@
 """A text service that calls a hosted model from the executors, within its rate limit."""
 
-import math
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -13,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.services.base import ModelSettings, TextService
+from deskloom.services.base import BATCH_SIZE, ModelSettings, TextService
 
 # Takes the instructions, the prompt and the settings, and returns the reply's text.
 Client = Callable[[str, str, ModelSettings], str]
@@ -46,6 +45,10 @@ class DryRunService(TextService):
     ) -> DataFrame:
         return _unanswered(prompts)
 
+    def folder_for(self, output: str) -> str:
+        """A folder of its own, so that unsent rows never replace or stand for paid answers."""
+        return f"{output}/dry-run"
+
 
 @dataclass(frozen=True)
 class HostedService(TextService):
@@ -68,8 +71,9 @@ class HostedService(TextService):
         answer = partial(self._answer_batches, instructions, settings)
         return prompts.repartition(self.tasks, key).mapInArrow(answer, _unanswered(prompts).schema)
 
-    def batch_count(self, prompts: int) -> int:
-        return math.ceil(prompts / (self.requests_per_minute * self.minutes_per_batch))
+    @property
+    def batch_size(self) -> float:
+        return min(BATCH_SIZE, self.requests_per_minute * self.minutes_per_batch)
 
     def _answer_batches(
         self, instructions: str, settings: ModelSettings, batches: Iterator[pa.RecordBatch]

@@ -1,24 +1,22 @@
 """A text service that replays a table of recorded replies."""
 
-import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.operators.lookup import shortlisted
 from deskloom.services.base import ModelSettings, TextService
-
-_PROMPTS_PER_BATCH = 2_000_000
-# Every batch reads the recording again, so a replay of any size is cut into only a few.
-_MOST_BATCHES = 8
+from deskloom.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class RecordedService(TextService):
     """The n-th request for a key gets the row with `attempt` n, and fails unless it is `ok`.
 
-    Nobody is waited for, so a replay is one aggregation of the recording and one join.
+    Nobody is waited for, so a replay is one aggregation of the recording and one join, however
+    many batches the answers are saved in.
     """
 
     replies: DataFrame
@@ -26,38 +24,48 @@ class RecordedService(TextService):
     def ask(
         self, prompts: DataFrame, key: str, instructions: str, settings: ModelSettings
     ) -> DataFrame:
-        attempt, outcome = F.col("attempt"), F.col("outcome")
-        success = F.when(outcome == "ok", attempt)
-        summaries = (
-            self.replies.where(attempt.between(1, settings.max_attempts))
-            .groupBy(key)
-            .agg(
-                F.min(success).alias("_success"),
-                F.min_by("reply_text", success).alias("reply_text"),
-                F.bit_or(F.when(outcome == "rate_limited", _bit(attempt))).alias("_limited"),
-            )
-        )
+        if "_success" not in prompts.columns:
+            prompts = self._with_recording(prompts, key, settings)
         requests = F.coalesce("_success", F.lit(settings.max_attempts))
-        limited_so_far = F.col("_limited").bitwiseAND(_bit(requests + 1) - 1)
+        limited_so_far = F.filter("_limited", lambda attempt: attempt <= requests)
         answers = {
             "answered": F.isnotnull("_success"),
             "requests": requests,
-            "rate_limited": F.zeroifnull(F.bit_count(limited_so_far)),
+            "rate_limited": F.zeroifnull(F.array_size(limited_so_far)),
         }
-        joined = prompts.drop("prompt").join(summaries, key, "left")
-        return joined.withColumns(answers).drop("_success", "_limited")
+        return prompts.withColumns(answers).drop("prompt", "_success", "_limited")
 
-    def batch_count(self, prompts: int) -> int:
-        return min(math.ceil(prompts / _PROMPTS_PER_BATCH), _MOST_BATCHES)
+    def in_batches(
+        self,
+        rows: DataFrame,
+        count: int,
+        key: str,
+        settings: ModelSettings,
+        together: Sequence[str] = (),
+    ) -> Iterator[DataFrame]:
+        recorded = self._with_recording(rows, key, settings)
+        return super().in_batches(recorded, count, key, settings, together)
 
     def narrowed(self, keys: DataFrame, count: int) -> "RecordedService":
         return RecordedService(shortlisted(self.replies, keys, count))
 
+    def settled(self) -> "RecordedService":
+        return RecordedService(materialize(self.replies))
+
     def continued(self, keys: DataFrame) -> "RecordedService":
         own = self.replies.join(keys, [name for name in keys.columns if name != "spent"])
         return RecordedService(own.withColumn("attempt", F.expr("attempt - spent")).drop("spent"))
 
-
-def _bit(position: Column) -> Column:
-    """Attempts are gathered as bits, so that copies of a recorded row count once."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    def _with_recording(self, rows: DataFrame, key: str, settings: ModelSettings) -> DataFrame:
+        attempt, outcome = F.col("attempt"), F.col("outcome")
+        success = F.when(outcome == "ok", attempt)
+        summaries = (
+            self.replies.where(attempt.between(1, settings.max_attempts))
+            .groupBy(key)
+            .agg(
+                F.min(success).alias("_success"),
+                F.min_by("reply_text", success).alias("reply_text"),
+                F.collect_set(F.when(outcome == "rate_limited", attempt)).alias("_limited"),
+            )
+        )
+        return rows.join(summaries, key, "left")

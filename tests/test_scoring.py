@@ -16,12 +16,14 @@ from deskloom.functions import scores
 from deskloom.operators import lookup
 from deskloom.plans.current import current_results
 from deskloom.plans.intake.exports import REQUIRED_HEADERS
-from deskloom.plans.scoring import audits, catalogue, csv_export, queries, runs, upserts, worklist
+from deskloom.plans.scoring import audits, catalogue, csv_export, queries, upserts, worklist
+from deskloom.plans.scoring.enriched import enriched_table
 from deskloom.plans.scoring.reruns import rerun_until_classified
-from deskloom.plans.scoring.runs import enriched_table, score_tickets
+from deskloom.plans.scoring.runs import score_tickets
 from deskloom.plans.scoring.sampling import estimate_sentiment
 from deskloom.plans.scoring.weekly_report import score_and_report
-from deskloom.services import DryRunService, ModelSettings, RecordedService
+from deskloom.services import DryRunService, ModelSettings, RecordedService, base
+from deskloom.sources import batch_table
 from deskloom.sources.tables import read_table, read_tables, table_path, text_columns
 from deskloom.sql_text import sql_text
 from tests.support import (
@@ -99,13 +101,48 @@ def test_a_restart_requests_no_saved_ticket(spark, tmp_path, settings, stop_befo
     assert sorted(row["ticket_id"] for row in dicts(run.results.where("status = 'OK'"))) == pending
 
 
-def test_many_batches_are_folded_into_one(spark, client, settings, monkeypatch):
-    monkeypatch.setattr(runs, "MOST_LIVE_BATCHES", 2)
+def test_batches_are_merged_as_a_run_goes_on(spark, client, settings, monkeypatch):
+    monkeypatch.setattr(batch_table, "MERGE_WIDTH", 2)
     run = score_tickets(spark, client.service(), **settings, batch_size=4)
-    assert len(enriched_table(spark, settings["output"]).live_batches) == 1
+    live = enriched_table(spark, settings["output"]).live_batches
+    assert [batch.kind for batch in live] == ["snapshot", "merge1", "delta"]
     assert (run.results.count(), run.scored.count()) == (12, 10)
 
 
+def test_a_replay_has_as_many_batches_as_its_size_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(base, "BATCH_SIZE", 3)
+    service = RecordedService(frame(spark, "ticket_replies", [reply(n) for n in range(30)]))
+    rows = spark.range(30).toDF("ticket_id")
+    batches = list(service.in_batches(rows, 30, "ticket_id", ModelSettings()))
+    answers = [service.ask(batch, "ticket_id", "", ModelSettings()) for batch in batches]
+    assert (len(batches), sum(part.where("answered").count() for part in answers)) == (10, 30)
+
+
+def test_a_dry_run_leaves_paid_results_alone(spark, client, settings):
+    paid = dicts(score_tickets(spark, client.service(), **settings).results)
+    tried = score_tickets(spark, DryRunService(), **settings, resume=False)
+    assert {row["status"] for row in dicts(tried.results)} == {"NOT_SENT"}
+    assert_same_rows(dicts(enriched_table(spark, settings["output"]).read()), paid)
+
+
+def test_a_restarted_trial_takes_no_fresh_limit(spark, tmp_path, settings):
+    client = LoggingClient(tmp_path / "healthy", SCORED)
+    for _ in range(2):
+        run = score_tickets(spark, client.service(), **settings, limit=4, run_id="trial")
+    assert requested(client) == [3, 4, 5]
+    assert dict(run.scored.select("ticket_id", "run_order").collect()) == {3: 2, 4: 3, 5: 4}
+
+
+@pytest.mark.parametrize("cut", ['High,4,"cut', "High,4,cut"])
+def test_damaged_stored_results_stop_the_run_before_a_request(spark, tmp_path, client, settings, cut):
+    header = ",".join([scores.EXPERIENCE, *REQUIRED_HEADERS.values()])
+    (tmp_path / "old.csv").write_text(f"{header}\nHigh,3,,,,,,\n{cut}")
+    settings["stored_results"] = f"{tmp_path}/old.csv"
+    with pytest.raises(csv_export.DamagedResults, match="old.csv"):
+        score_tickets(spark, client.service(), **settings)
+    assert client.prompts() == []
+
+
 def test_without_resume_the_run_replaces_the_table(spark, client, settings):
     score_tickets(spark, client.service(), **settings)
     run = score_tickets(spark, client.service(), **settings, resume=False, limit=4)
@@ -234,15 +271,27 @@ def test_reruns_spend_requests_only_on_what_is_left(spark, tmp_path, client):
     assert requested(client) == [1] + [3] * 12
 
 
+def test_a_stopped_rerun_keeps_the_batches_that_it_saved(spark, tmp_path, stop_before_commit):
+    inputs = frame(spark, "tickets", [ticket(n) for n in range(1, 13)]), frame(spark, "products", [])
+    before, after = (LoggingClient(tmp_path / name, SCORED) for name in ("before", "after"))
+    rest = f"{tmp_path}/out", ModelSettings(batch_size=4)
+    stop_before_commit("results", after=2)
+    with pytest.raises(Stopped):
+        rerun_until_classified(*inputs, before.service(), *rest)
+    results = rerun_until_classified(*inputs, after.service(), *rest)
+    assert results.where("runs = 1 AND requests = 1").count() == 12
+    assert 0 < len(after.prompts()) < 12
+
+
 def test_only_the_sample_is_requested_whatever_the_layout(spark, tmp_path):
     tickets = frame(spark, "tickets", [ticket(n) for n in range(1, 200)])
     clients = [LoggingClient(tmp_path / name, SCORED) for name in "ab"]
-    for rows, asked in zip([tickets, tickets.repartition(5)], clients):
-        shares = estimate_sentiment(
-            rows, frame(spark, "products", []), asked.service(), f"{tmp_path}/out", sample_size=20
-        )
+    products = frame(spark, "products", [])
+    for rows, asked in zip([tickets, tickets.repartition(5), tickets], [*clients, clients[0]]):
+        folder = f"{asked.folder}-out"
+        shares = estimate_sentiment(rows, products, asked.service(), folder, sample_size=20)
         assert ("neutral", 199, 20, 1.0) in shares.collect()
-    assert len(set(requested(clients[0]))) == 20
+    assert len(set(requested(clients[0]))) == len(requested(clients[0])) == 20
     assert requested(clients[0]) == requested(clients[1])
 
 
