@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from deskloom.functions.json_text import strict_object_list
 from deskloom.operators.latest import top_rows
 from deskloom.operators.lookup import lookup
-from deskloom.plans.meetings.notes import NOTE_COLUMNS, numbered_after
+from deskloom.plans.meetings.notes import NOTE_COLUMNS, NotesTable
 from deskloom.session import run_together
-from deskloom.sources.batch_table import BatchTable, publish
-from deskloom.sources.tables import SCHEMAS
+from deskloom.sources.batch_table import publish, publish_folder
 from deskloom.sources.workspace import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -72,40 +71,49 @@ def load_note_files(
     notes, quarantined = run_together(
         files.sparkSession,
         lambda: publish(good, f"{folder}/notes"),
-        lambda: _quarantine(parsed, folder),
+        lambda: _quarantine(parsed, f"{folder}/quarantine"),
     )
     everything = notes.unionByName(quarantined, allowMissingColumns=True)
     return everything.select("file_id", "note_index", "status", "owner_email", *NOTE_COLUMNS)
 
 
-def append_note_files(files: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
-    """Append the files' notes on documents not yet noted to the JSON table `notes`.
+def append_note_files(files: DataFrame, notes: NotesTable, folder: str) -> DataFrame:
+    """Append the files' notes on documents not yet noted, in the order of the files.
 
-    One bad file refuses all files of its owner. The table starts as a copy of `stored`, and keeps
-    the order of notes in `note_seq`. Returns what happened to each owner.
+    One bad file refuses all files of its owner, and goes to the table `bad_note_files` under
+    `folder`. Returns what happened to each owner.
     """
-    spark = files.sparkSession
-    schema = SCHEMAS["meeting_notes"].replace("note_date", NOTE_KEYS["note_date"])
-    table = BatchTable(spark, f"{folder}/notes", schema, file_format="json")
-    parsed, _ = run_together(
-        spark, lambda: _parsed_once(files), lambda: table.append(_keyed(stored), "stored")
-    )
-    before = table.read()
-
+    parsed, before = _parsed_once(files), notes.read()
     refused = parsed.where("status = 'bad_file'").select("owner_email").distinct()
     document = ["owner_email", "source_doc"]
     file_order = ["file_id", "note_index"]
     offered = lookup(parsed.where("names_document"), refused, ["owner_email"], "left_anti")
     first_offers = top_rows(offered, document, file_order, 1, "offer")
     unnoted = first_offers.join(before.select(*document).distinct(), document, "left_anti")
+    placed = unnoted.select(
+        "owner_email",
+        *NOTE_COLUMNS,
+        F.lit("import").alias("origin"),
+        F.lit(notes.run_number()).cast("long").alias("run"),
+        F.col("file_id").alias("rank"),
+        F.col("note_index").alias("position"),
+    )
     appended, _ = run_together(
-        spark,
-        lambda: table.append(_keyed(numbered_after(before, unnoted, file_order))),
-        lambda: _quarantine(parsed, folder),
+        notes.spark,
+        lambda: notes.added.append(placed),
+        lambda: _quarantine(parsed, f"{folder}/bad_note_files"),
     )
     return _append_report(files, parsed, before, appended)
 
 
+@scratch_scope()
+def export_notes(notes: NotesTable, path: str) -> str:
+    """Publish all notes as JSON lines, with the keys of notes files; returns the folder."""
+    keyed = [F.col(name).alias(key) for name, key in NOTE_KEYS.items()]
+    writer = notes.numbered().select("note_seq", "owner_email", *keyed).write
+    return publish_folder(notes.spark, writer.option("ignoreNullFields", False).json, path)
+
+
 def _append_report(
     files: DataFrame, parsed: DataFrame, before: DataFrame, appended: DataFrame
 ) -> DataFrame:
@@ -116,7 +124,7 @@ def _append_report(
         facts(files, "file")
         .unionByName(facts(parsed.where("status = 'bad_file'"), "bad_file"))
         .unionByName(facts(before, "stored"))
-        .unionByName(facts(appended, "appended", "source_doc", "note_seq"), True)
+        .unionByName(facts(appended, "appended", "source_doc", "rank", "position"), True)
     )
     return everything.groupBy("owner_email").agg(
         F.expr("if(bool_or(kind = 'bad_file'), 'refused', 'ok') AS status"),
@@ -124,7 +132,7 @@ def _append_report(
         F.expr("count_if(kind = 'bad_file') AS bad_files"),
         F.expr("count_if(kind = 'appended') AS appended"),
         F.expr("count_if(kind IN ('stored', 'appended')) AS notes_after"),
-        F.max_by("source_doc", "note_seq").alias("last_source_doc"),
+        F.max_by("source_doc", F.struct("rank", "position")).alias("last_source_doc"),
     )
 
 
@@ -135,14 +143,9 @@ def _parsed_once(files: DataFrame, keys: Mapping[str, str] | None = None) -> Dat
     return parsed
 
 
-def _quarantine(parsed: DataFrame, folder: str) -> DataFrame:
+def _quarantine(parsed: DataFrame, path: str) -> DataFrame:
     bad = parsed.where("status = 'bad_file'").drop("names_document", *NOTE_COLUMNS)
-    return publish(bad, f"{folder}/quarantine")
-
-
-def _keyed(notes: DataFrame) -> DataFrame:
-    keyed = [F.col(name).alias(key) for name, key in NOTE_KEYS.items()]
-    return notes.select("note_seq", "owner_email", *keyed)
+    return publish(bad, path)
 
 
 def _string_list(value: Column) -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.plans.intake.exports import merge_exports, parse_exports
-from deskloom.plans.intake.note_files import append_note_files
+from deskloom.plans.intake.note_files import append_note_files, export_notes
 from deskloom.plans.intake.validation import validate_tickets
+from deskloom.plans.meetings.notes import NotesTable
 from deskloom.sources.batch_table import publish
 from deskloom.sources.tables import TICKET_TEXTS, read_table, read_tables, table_path
 from deskloom.sources.workspace import output_folder
@@ -33,4 +34,8 @@ def notes_json_strict_append(
 ) -> DataFrame:
     """Add collected notes files to the stored notes, refusing owners who have a broken file."""
     files, stored = read_tables(spark, data_dir, "note_files", "meeting_notes")
-    return append_note_files(files, stored, output_folder(spark, "notes-append", output))
+    folder = output_folder(spark, "notes-append", output)
+    notes = NotesTable(spark, folder, stored)
+    report = append_note_files(files, notes, folder)
+    export_notes(notes, f"{folder}/notes_json")
+    return report

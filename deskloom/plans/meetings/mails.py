@@ -1,5 +1,6 @@
 """From chosen documents to their follow-up mails, in batches that can be saved one by one."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from deskloom.plans.meetings.matching import event_spans, spans_near, with_event
 from deskloom.plans.meetings.records import DRAFT_SCHEMA, draft_rows
 from deskloom.services.base import OK, TextService
 from deskloom.sources.batch_table import BatchTable
-from deskloom.sources.workspace import in_parts, materialize, materialize_counted, scratch_scope
+from deskloom.sources.workspace import materialize, materialize_counted, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class MailWriter:
     service: TextService
     settings: MeetingSettings = field(default_factory=MeetingSettings)
 
-    def batches(self, docs: DataFrame, files: DataFrame) -> tuple[list[DataFrame], int]:
+    def batches(self, docs: DataFrame, files: DataFrame) -> tuple[Iterable[DataFrame], int]:
         """The documents with their texts, guests and mails, in batches, and how many they are.
 
         A batch makes its requests when it is written.
@@ -42,8 +43,9 @@ class MailWriter:
         meetings = documents.with_text(attended, shortlisted(files, ids, count))
         service = self.service.narrowed(ids, count)
         # Documents of one name share a batch: once one has a note, the others are not new.
-        parts = in_parts(meetings, service.batch_count(count), "owner_email", "doc_name")
-        return [with_follow_up(part, service, self.settings) for part in parts], count
+        name = ["owner_email", "doc_name"]
+        parts = service.in_batches(meetings, count, "doc_id", self.settings, together=name)
+        return (with_follow_up(part, service, self.settings) for part in parts), count
 
     def write_drafts(self, files: DataFrame, folder: str) -> DataFrame:
         """Bring the table `drafts` up to date, and return it.
@@ -52,7 +54,8 @@ class MailWriter:
         A later run asks only for the others.
         """
         schema = f"{DRAFT_SCHEMA}, status string, requests int"
-        drafts = BatchTable(files.sparkSession, f"{folder}/drafts", schema, ["doc_id"])
+        path = f"{self.service.folder_for(folder)}/drafts"
+        drafts = BatchTable(files.sparkSession, path, schema, ["doc_id"])
         fetched = documents.documents(files.where(F.isnotnull("doc_text")))
         unwritten = fetched.join(drafts.read().where(F.col("status") == OK), "doc_id", "left_anti")
         with scratch_scope():

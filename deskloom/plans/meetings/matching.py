@@ -5,7 +5,7 @@ the event, it is a candidate for every meeting time in one interval, which is wh
 operators work on. They read the documents several times, so pass those as a written table.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ CONSIDERED = 10
 
 _OWNER = ["owner_email"]
 _MEETING = [*_OWNER, "meeting_time"]
-# Stands for every day; should it also be a real one, only a few needless events are kept.
-_ANY_DAY = date(1970, 1, 1)
+# The lengths of periods, in days. The longest is more than the whole calendar.
+_PERIOD_DAYS = [8**level for level in range(9)]
 
 
 def event_spans(events: DataFrame, reach: timedelta = REACH) -> DataFrame:
@@ -38,18 +38,30 @@ def event_spans(events: DataFrame, reach: timedelta = REACH) -> DataFrame:
     )
 
 
-def spans_near(docs: DataFrame, count: int, spans: DataFrame) -> DataFrame:
-    """At least the spans that can match one of the `count` documents; few if those are few.
+def day_number(time: str) -> Column:
+    """The day of a time, counted from 1970."""
+    return F.unix_date(F.to_date(time))
 
-    A span that crosses at most one midnight must open on a meeting's day or the day before.
-    Longer ones are kept for every owner who has a document.
-    """
-    any_day, day, opening_day = F.lit(_ANY_DAY), F.to_date("meeting_time"), F.to_date("opens")
-    days = [any_day, day, F.date_sub(day, 1)]
-    wanted = docs.select(*_OWNER, F.explode(F.array(*days)).alias("_day"))
-    span_day = F.when(F.datediff(F.to_date("closes"), opening_day) <= 1, opening_day)
-    dated = spans.withColumn("_day", span_day.otherwise(any_day))
-    return shortlisted(dated, wanted, count * len(days)).drop("_day")
+
+def span_period() -> Column:
+    """The `period` that a span opens in, of the least length such that it closes by the next."""
+    days = day_number("closes") - day_number("opens")
+    level = sum((days > length).cast("int") for length in _PERIOD_DAYS[:-1])
+    return _period(day_number("opens"), level, F.pow(F.lit(8), level)).alias("period")
+
+
+def meeting_periods() -> Column:
+    """One row for each `period` whose spans can hold the meeting time."""
+    day = day_number("meeting_time")
+    own = [_period(day, F.lit(level), length) for level, length in enumerate(_PERIOD_DAYS)]
+    return F.explode(F.array(*own, *[period - 1 for period in own])).alias("period")
+
+
+def spans_near(docs: DataFrame, count: int, spans: DataFrame) -> DataFrame:
+    """At least the spans that can match one of the `count` documents; few if those are few."""
+    wanted = docs.select(*_OWNER, meeting_periods()).distinct()
+    dated = spans.select("*", span_period())
+    return shortlisted(dated, wanted, count * 2 * len(_PERIOD_DAYS)).drop("period")
 
 
 def with_event(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -107,3 +119,7 @@ def with_nearest_event(docs: DataFrame, spans: DataFrame, time: str) -> DataFram
 
 def _times(docs: DataFrame, time: str) -> DataFrame:
     return docs.select(*_OWNER, F.col(time).alias("at"))
+
+
+def _period(day: Column, level: Column, length: Column | int) -> Column:
+    return level.cast("long") * 2**32 + F.floor(day / length)

@@ -1,13 +1,14 @@
 """The table of meeting notes."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions.text import trimmed
 from deskloom.functions.times import iso_day
 from deskloom.operators.ordering import number_rows
+from deskloom.sources import filesystem
+from deskloom.sources.batch_table import BatchTable
+from deskloom.sources.tables import SCHEMAS, empty_table, read_optional_table
 
 NOTE_COLUMNS = (
     "note_date",
@@ -45,7 +46,71 @@ def with_note_facts(notes: DataFrame) -> DataFrame:
     )
 
 
-def numbered_after(stored: DataFrame, added: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The added notes with the values of `note_seq` that follow those of the stored ones."""
-    last = stored.agg(F.coalesce(F.max("note_seq"), F.lit(0))).scalar()
-    return number_rows(added, order, "note_seq").withColumn("note_seq", F.col("note_seq") + last)
+class NotesTable:
+    """The one table of notes that meeting jobs, imports, staff and the dashboard share.
+
+    The `stored` notes are kept elsewhere and are never copied, so each read shows them as they
+    are now. Added notes and edits lie under `folder`. Every note has an `origin` and a lasting
+    `note_id`. Added notes follow the stored ones by their `run`, and within it by `rank`,
+    `position` and `doc_id`, so adding some never needs a look at the others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame | None = None):
+        def table(name: str, schema: str, *key: str) -> BatchTable:
+            return BatchTable(spark, f"{folder}/{name}", schema, key)
+
+        self.spark = spark
+        self.stored = empty_table(spark, SCHEMAS["meeting_notes"]) if stored is None else stored
+        self.added = table(
+            "notes",
+            f"{SCHEMAS['meeting_notes']}, doc_id string, origin string, "
+            "run bigint, rank bigint, position int",
+        )
+        self._edits = table("note_edits", "note_id string, done boolean", "note_id")
+        self._runs = table("note_runs", "")
+        self._source = table("note_source", "data_dir string")
+
+    @classmethod
+    def linked(cls, spark: SparkSession, folder: str, data_dir: str | None = None) -> "NotesTable":
+        """The table over a data folder's stored notes; by default that which was last given."""
+        notes = cls(spark, folder)
+        [(last,)] = notes._source.read().collect() or [(None,)]
+        current = filesystem.qualified(spark, data_dir) if data_dir else last
+        if current != last:
+            notes._source.replace(spark.range(1).select(F.lit(current).alias("data_dir")))
+        if current:
+            notes.stored = read_optional_table(spark, current, "meeting_notes")
+        return notes
+
+    def run_number(self, run_id: str | None = None) -> int:
+        """The `run` for notes that are about to be added; the same again for the same id."""
+        return self._runs.commit(lambda _: None, "delta", run_id).number
+
+    def read(self) -> DataFrame:
+        """All notes. Only the stored ones have a `note_seq`."""
+        stored = self.stored.withColumn("origin", F.lit("stored"))
+        notes = stored.unionByName(self.added.read(), allowMissingColumns=True).withColumn(
+            "note_id", F.concat_ws("/", "origin", "note_seq", "run", "rank", "position", "doc_id")
+        )
+        edited = notes.join(self._edits.read(), "note_id", "left")
+        done = F.coalesce("done", "follow_up_done")
+        return edited.withColumn("follow_up_done", done).drop("done")
+
+    def numbered(self) -> DataFrame:
+        """All notes, the added ones with the values of `note_seq` after the last stored one."""
+        notes = self.read()
+        if not self.added.batches:
+            return notes
+        last = self.stored.agg(F.coalesce(F.max("note_seq"), F.lit(0))).scalar()
+        order = ["run", "rank", "position", "doc_id"]
+        added = number_rows(notes.where("origin <> 'stored'"), order, "number")
+        added = added.withColumn("note_seq", F.col("number") + last).drop("number")
+        return notes.where("origin = 'stored'").unionByName(added)
+
+    def mark_follow_ups(self, chosen: Column, done: bool = True) -> DataFrame:
+        """Set `follow_up_done` on the chosen notes, and return the ids of those that change.
+
+        The condition may use the columns of `with_note_facts`.
+        """
+        changing = with_note_facts(self.read()).where(chosen & (F.col("pending") == done))
+        return self._edits.append(changing.select("note_id", F.lit(done).alias("done")))

@@ -3,7 +3,7 @@
 All but `live_model_follow_up_writing` replay the folder's `followup_replies` as their text service.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from deskloom.functions.guests import has_video, participant_text
 from deskloom.functions.prompts import NOTES_EXCERPT_CHARS, notes_excerpt
 from deskloom.functions.text import has_text, trimmed
 from deskloom.functions.times import day_text, stamp_time, stamp_time_utc
-from deskloom.plans.meetings import attendance, documents, follow_ups, matching, records
+from deskloom.plans.dashboard.lists import meeting_table
+from deskloom.plans.intake.note_files import append_note_files
+from deskloom.plans.meetings import actions, attendance, documents, follow_ups, matching, records
 from deskloom.plans.meetings.follow_ups import MeetingSettings
 from deskloom.plans.meetings.mails import MailWriter
 from deskloom.plans.meetings.notes import NOTE_CONTENT
@@ -21,8 +23,9 @@ from deskloom.services.base import OK
 from deskloom.services.configured import configured_model, configured_service
 from deskloom.services.recorded import RecordedService
 from deskloom.session import run_together
+from deskloom.sources.batch_table import publish
 from deskloom.sources.tables import read_table, read_tables
-from deskloom.sources.workspace import materialize, output_folder
+from deskloom.sources.workspace import materialize, output_folder, scratch_scope
 
 # The run time that `call_records` stamps on calls unless it is given another.
 DEFAULT_RUN_TIME = datetime(2026, 8, 1, tzinfo=timezone.utc)
@@ -154,9 +157,8 @@ def live_model_follow_up_writing(
 def meeting_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the new documents that have no text or get no readable follow-up."""
     files, notes = read_tables(spark, data_dir, "meeting_docs", "meeting_notes")
-    new = documents.with_text(documents.only_new(documents.documents(files), notes), files)
-    guestless = new.withColumns({"participant": F.lit(""), "company": F.lit("")})
-    outcomes = follow_ups.with_follow_up(guestless, _recorded(spark, data_dir), MeetingSettings())
+    new = documents.only_new(documents.documents(files), notes)
+    outcomes = _mails_without_guests(spark, data_dir, new, files)
     tables = records.MeetingTables(spark, output_folder(spark, "failures", output))
     return tables.quarantine.replace(records.failure_rows(outcomes))
 
@@ -177,8 +179,8 @@ def meeting_notes_refresh(
     job = _replayed_job(spark, data_dir, output_folder(spark, "refresh", output))
     job.refresh(read_table(spark, data_dir, "meeting_docs"))
     return job.notes().select(
-        F.when(F.isnull("doc_id"), "stored").otherwise("added").alias("origin"),
-        F.coalesce("doc_id", F.col("note_seq").cast("string")).alias("note_ref"),
+        F.expr("if(origin = 'stored', origin, 'added') AS origin"),
+        F.coalesce("doc_id", F.col("note_seq").cast("string"), "note_id").alias("note_ref"),
         *NOTE_CONTENT,
     )
 
@@ -199,6 +201,53 @@ def meeting_single_doc_run(
     return DataFrame.unionByName(*reports)
 
 
+@scratch_scope()
+def shared_notes_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    portal_id: str = "9100001",
+    done_before: date | str = date(2026, 1, 1),
+) -> DataFrame:
+    """Take one notes table through refresh, import, staff edits and backfill to the dashboard."""
+    files, note_files = read_tables(spark, data_dir, "meeting_docs", "note_files")
+    folder = output_folder(spark, "shared-notes", output)
+    settings = MeetingSettings(portal_id=portal_id)
+
+    def job() -> MeetingJob:
+        return MeetingJob.on_tables(spark, data_dir, folder, _recorded(spark, data_dir), settings)
+
+    job().refresh(files, run_id="refresh")
+    append_note_files(note_files, job().tables.notes, folder)
+    followed_up = F.col("origin").isin("stored", "refresh") & (F.col("day") < F.lit(done_before))
+    job().tables.notes.mark_follow_ups(followed_up)
+    job().backfill(files, run_id="backfill")
+    shown = meeting_table(job().tables.notes.numbered()).drop("note_seq")
+    return publish(shown, f"{folder}/meeting_table")
+
+
+def meeting_action_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the actions under each document's `Next steps`, and who owes them."""
+    return actions.action_items(*read_tables(spark, data_dir, "meeting_docs", "calendar_events"))
+
+
+def follow_up_action_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the agreed actions that each drafted mail leaves out, and the items that it adds."""
+    files = read_table(spark, data_dir, "meeting_docs")
+    mails = _mails_without_guests(spark, data_dir, documents.documents(files), files)
+    drafts = materialize(mails.select("doc_id", "status", "body")).where(F.col("status") == OK)
+    return actions.check_drafts(drafts, files)
+
+
+def _mails_without_guests(
+    spark: SparkSession, data_dir: str, docs: DataFrame, files: DataFrame
+) -> DataFrame:
+    """The replayed follow-ups, whose status and body do not depend on who attended."""
+    nobody = {"participant": F.lit(""), "company": F.lit("")}
+    meetings = documents.with_text(docs, files).withColumns(nobody)
+    return follow_ups.with_follow_up(meetings, _recorded(spark, data_dir), MeetingSettings())
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.documents(read_table(spark, data_dir, "meeting_docs"))
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.guests import known_contacts, recipient_text
 from deskloom.functions.text import trimmed
-from deskloom.functions.times import day_text
+from deskloom.functions.times import day_text, epoch_micros
+from deskloom.plans.meetings.notes import NotesTable
 from deskloom.services.base import OK
 from deskloom.sources.batch_table import BatchTable
-from deskloom.sources.tables import SCHEMAS
 
 # The CRM's number for a link from a call to a contact.
 CALL_TO_CONTACT = 194
@@ -21,7 +21,7 @@ DRAFT_SCHEMA = "doc_id string, recipients string, subject string, body string, d
 class MeetingTables:
     """The tables under `folder`. A note's `doc_id` is null if it was stored by other means."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, stored_notes: DataFrame | None = None):
         def table(name: str, schema: str, *key: str) -> BatchTable:
             return BatchTable(spark, f"{folder}/{name}", schema, key)
 
@@ -38,13 +38,18 @@ class MeetingTables:
             *("doc_id", "guest_place"),
         )
         self.drafts = table("drafts", DRAFT_SCHEMA, "doc_id")
-        self.notes = table("notes", f"{SCHEMAS['meeting_notes']}, doc_id string")
+        self.notes = NotesTable(spark, folder, stored_notes)
         self.quarantine = table(
             "quarantine",
             "doc_id string, owner_email string, doc_name string, reason string, requests int",
             "doc_id",
         )
 
+    def all_hold(self, label: str) -> bool:
+        """Whether every table has committed the batch with this label."""
+        tables = (self.calls, self.links, self.drafts, self.notes.added, self.quarantine)
+        return all(table.find(label) for table in tables)
+
     def added_notes(self) -> DataFrame:
         """The notes that were made from documents here."""
         return self.notes.read().where("doc_id IS NOT NULL")
@@ -82,7 +87,7 @@ def draft_rows(meetings: DataFrame, *columns: str) -> DataFrame:
 
 
 def note_rows(meetings: DataFrame, portal_id: str | None) -> DataFrame:
-    """The note of each meeting, not yet numbered."""
+    """The note of each meeting; within a run, that of the newest document comes first."""
     opening = F.substring(trimmed("doc_text"), 1, SUMMARY_CHARS)
     return meetings.select(
         "doc_id",
@@ -97,6 +102,9 @@ def note_rows(meetings: DataFrame, portal_id: str | None) -> DataFrame:
         F.lit(portal_id).cast("string").alias("portal_id"),
         _record_id("draft"),
         F.col("doc_name").alias("source_doc"),
+        "origin",
+        "run",
+        (-epoch_micros(F.col("modified_time"))).alias("rank"),
     )
 
 

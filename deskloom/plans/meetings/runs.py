@@ -7,6 +7,7 @@ what an earlier one left open. So a stop at any point loses nothing and doubles
 
 import logging
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from deskloom.plans.meetings import documents, records
 from deskloom.plans.meetings.follow_ups import MeetingSettings
 from deskloom.plans.meetings.mails import MailWriter
-from deskloom.plans.meetings.notes import numbered_after
 from deskloom.services.base import OK, TextService
 from deskloom.session import run_together
 from deskloom.sources.batch_table import BatchTable
@@ -28,7 +28,8 @@ _OUTCOME_SCHEMA = """
     doc_text string, participant string, company string,
     guests array<struct<guest_place: int, email: string, name: string,
         contact: struct<contact_id: bigint, firstname: string, lastname: string, company: string>>>,
-    status string, requests int, subject string, body string
+    status string, requests int, subject string, body string,
+    modified_time timestamp_ntz, origin string, run bigint
 """
 
 
@@ -44,7 +45,8 @@ class MeetingRun:
 class MeetingJob:
     """Processes documents into the tables under `folder`.
 
-    The notes table starts as a copy of `stored_notes`, or empty without them.
+    Each run reads `stored_notes` afresh, along with the notes added here. The notes of a run that
+    is started again under its `run_id` stand where they would have without the stop.
     """
 
     def __init__(
@@ -57,12 +59,11 @@ class MeetingJob:
         settings: MeetingSettings | None = None,
     ):
         self.spark = events.sparkSession
-        self.folder = folder
-        self.stored_notes = stored_notes
+        self.folder = service.folder_for(folder)
         self.settings = settings or MeetingSettings()
         self.writer = MailWriter(events, contacts, service, self.settings)
-        self.tables = records.MeetingTables(self.spark, folder)
-        self.outcomes = BatchTable(self.spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
+        self.tables = records.MeetingTables(self.spark, self.folder, stored_notes)
+        self.outcomes = BatchTable(self.spark, f"{self.folder}/outcomes", _OUTCOME_SCHEMA)
 
     @classmethod
     def on_tables(
@@ -78,14 +79,15 @@ class MeetingJob:
         notes = read_optional_table(spark, data_dir, "meeting_notes")
         return cls(folder, events, contacts, service, notes, settings)
 
-    def backfill(self, files: DataFrame) -> MeetingRun:
+    def backfill(self, files: DataFrame, run_id: str | None = None) -> MeetingRun:
         """Process every document that has no note."""
-        return self.process(documents.only_new(documents.documents(files), self.notes()), files)
+        new = documents.only_new(documents.documents(files), self.notes())
+        return self.process(new, files, "backfill", run_id)
 
-    def refresh(self, files: DataFrame, newest: int = 20) -> MeetingRun:
+    def refresh(self, files: DataFrame, newest: int = 20, run_id: str | None = None) -> MeetingRun:
         """Process those of each owner's newest documents that have no note."""
         recent = documents.newest(documents.documents(files), newest).drop("place")
-        return self.process(documents.only_new(recent, self.notes()), files)
+        return self.process(documents.only_new(recent, self.notes()), files, "refresh", run_id)
 
     def process_one_each(self, files: DataFrame, name_text: str | None = None) -> DataFrame:
         """Process each owner's newest document, or the newest whose name holds the text.
@@ -96,7 +98,7 @@ class MeetingJob:
         named = files.where(F.col("doc_name").contains(name_text or ""))
         picks = documents.newest(documents.documents(named), 1).drop("place")
         notes_before = self.notes()
-        outcomes = self.process(picks, files).outcomes
+        outcomes = self.process(picks, files, "single").outcomes
         notes = records.note_rows(outcomes.where(F.col("status") == OK), self.settings.portal_id)
         described = ["note_date", "participant", "participant_emails", "company", "summary"]
         status = F.when(F.col("status") == OK, "saved").otherwise("failed").alias("status")
@@ -110,48 +112,48 @@ class MeetingJob:
 
     def notes(self) -> DataFrame:
         """The notes table, after completing whatever a stopped run left open."""
-        if self.stored_notes is not None and not self.tables.notes.batches:
-            self.tables.notes.append(self.stored_notes)
         self._derive_records()
         return self.tables.notes.read()
 
-    def process(self, docs: DataFrame, files: DataFrame) -> MeetingRun:
-        """Process the given documents, whose texts are in `files`."""
+    def process(
+        self, docs: DataFrame, files: DataFrame, origin: str, run_id: str | None = None
+    ) -> MeetingRun:
+        """Process the given documents, whose texts are in `files`, into notes of that `origin`."""
         self._derive_records()
-        committed_before = len(self.outcomes.batches)
+        run_id, committed_before = run_id or uuid4().hex, len(self.outcomes.batches)
+        run = F.lit(self.tables.notes.run_number(run_id)).cast("long")
+        stamp = {"origin": F.lit(origin), "run": run}
         with scratch_scope():
             batches, taken = self.writer.batches(docs, files)
-            saved = sum(map(self._save, batches))
+            saved = sum(self._save(batch.withColumns(stamp), run_id) for batch in batches)
         log.info("documents: %d taken up, %d processed", taken, saved)
-        outcomes = self.outcomes.read_batches(self.outcomes.batches[committed_before:])
-        return MeetingRun(outcomes, taken, saved)
+        return MeetingRun(self.outcomes.added_since(committed_before), taken, saved)
 
-    def _save(self, outcomes: DataFrame) -> int:
+    def outcomes_of(self, run_id: str) -> DataFrame:
+        """The outcomes that have been saved under a run's id."""
+        own = [batch for batch in self.outcomes.batches if batch.label.rpartition("-")[0] == run_id]
+        return self.outcomes.read_batches(own)
+
+    def _save(self, outcomes: DataFrame, run_id: str) -> int:
         outcomes, seen = measured(outcomes, saved=F.count_if(F.col("status") == OK))
-        self.outcomes.append(outcomes)
+        self.outcomes.append(outcomes, f"{run_id}-{len(self.outcomes.batches)}")
         self._derive_records()
         return seen.get["saved"]
 
-    @scratch_scope()
     def _derive_records(self) -> None:
         """Complete the records of the latest outcomes; those of earlier ones are complete."""
-        if not self.outcomes.batches:
+        batch = next((b for b in reversed(self.outcomes.batches) if b.kind == "delta"), None)
+        if batch is None:
             return
-        batch = self.outcomes.batches[-1]
         tables, label = self.tables, f"outcomes-{batch.number}"
-        if all(table.find(label) for table in vars(tables).values()):
+        if tables.all_hold(label):
             return
         outcomes = self.outcomes.read_batches([batch])
         saved = outcomes.where(F.col("status") == OK)
-
-        def append_notes() -> None:
-            notes = records.note_rows(saved, self.settings.portal_id)
-            numbered = numbered_after(tables.notes.read(), notes, ["note_date", "doc_id"])
-            tables.notes.append(numbered, label)
-
+        notes = records.note_rows(saved, self.settings.portal_id)
         run_together(
             self.spark,
-            append_notes,
+            lambda: tables.notes.added.append(notes, label),
             lambda: tables.calls.append(records.call_rows(saved, self.settings.run_time), label),
             lambda: tables.links.append(records.link_rows(saved), label),
             lambda: tables.drafts.append(records.draft_rows(saved), label),

@@ -3,6 +3,7 @@
 import gzip
 import json
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -18,10 +19,12 @@ from deskloom.plans.intake.exports import (
 from deskloom.plans.intake.note_files import (
     NOTE_KEYS,
     append_note_files,
+    export_notes,
     load_note_files,
     parse_note_files,
 )
 from deskloom.plans.intake.validation import validate_tickets
+from deskloom.plans.meetings.notes import NotesTable
 from deskloom.sources.batch_table import published_folder
 from deskloom.sources.folders import as_note_files, read_folder
 from deskloom.sources.tables import read_table, read_tables
@@ -92,6 +95,22 @@ def test_files_read_in_blocks_equal_files_read_whole(spark, tmp_path):
     assert_same_rows(dicts(in_blocks), dicts(read_exports(spark, inbox)))
 
 
+def test_a_file_cut_at_any_byte_gives_the_same_rows_however_it_is_read(spark, tmp_path):
+    body = f'{HEADER}\r\n1,,,,,,"x"\r\n\r\n2,"é\r\n",,,,,x\r\n\r\r\n'.encode()
+    cuts = [mark + body[:end] for mark in (b"", b"\xef\xbb\xbf") for end in range(-42, 0)]
+    for ending, pack in {"csv": bytes, "csv.gz": gzip.compress}.items():
+        (tmp_path / ending).mkdir()
+        for number, cut in enumerate([*cuts, b"\r", b"\r\n", b"\xef\xbb"]):
+            (tmp_path / ending / f"{number}_20250303T120000.{ending}").write_bytes(pack(cut))
+
+    def rows(folder, **options):
+        return dicts(read_exports(spark, f"{tmp_path}/{folder}", **options).drop("file_name"))
+
+    whole = rows("csv")
+    assert_same_rows(rows("csv", whole_file_bytes=0), whole)
+    assert_same_rows(rows("csv.gz"), whole)
+
+
 def test_a_compressed_export_is_read_like_a_plain_one(spark, tmp_path):
     text = f'{HEADER}\n1,"two\nlines",,,,,\n'
     inbox = folder_of(tmp_path, {"plain.csv": text})
@@ -168,13 +187,16 @@ def test_the_strict_append_keeps_order_and_appends_once(spark, tmp_path):
     note = {"note_seq": 5, "owner_email": "kim", "source_doc": "a"}
     rows = [file(2, "kim", "b", "z"), file(1, "kim", "z", "a"), file(3, "ash", "c"), (4, "ash", "")]
     files, stored = frame(spark, "note_files", rows), frame(spark, "meeting_notes", [note])
-    reports = [sorted(append_note_files(files, stored, str(tmp_path)).collect()) for _ in range(2)]
+    since = stored.union(frame(spark, "meeting_notes", [note | {"note_seq": 6, "source_doc": "s"}]))
+    tables = (NotesTable(spark, str(tmp_path), notes) for notes in (stored, since))
+    reports = [sorted(append_note_files(files, table, str(tmp_path)).collect()) for table in tables]
     refused = ("ash", "refused", 2, 1, 0, 0, None)
     assert reports[0] == [refused, ("kim", "ok", 2, 0, 2, 3, "b")]
-    assert reports[1] == [refused, ("kim", "ok", 2, 0, 0, 3, None)]
+    assert reports[1] == [refused, ("kim", "ok", 2, 0, 0, 4, None)]
 
-    lines = [line for f in tmp_path.glob("notes/*/*.json") for line in f.read_text().splitlines()]
+    folder = Path(export_notes(NotesTable(spark, str(tmp_path), since), f"{tmp_path}/json"))
+    lines = [line for f in folder.glob("*.json") for line in f.read_text().splitlines()]
     written = sorted(map(json.loads, lines), key=lambda note: note["note_seq"])
-    assert {note["note_seq"]: note["source_doc"] for note in written} == {5: "a", 6: "z", 7: "b"}
-    assert len(written) == 3
+    numbered = [(note["note_seq"], note["source_doc"]) for note in written]
+    assert numbered == [(5, "a"), (6, "s"), (7, "z"), (8, "b")]
     assert all(list(note) == ["note_seq", "owner_email", *NOTE_KEYS.values()] for note in written)

@@ -10,8 +10,9 @@ from deskloom.plans.meetings.follow_ups import MeetingSettings
 from deskloom.plans.meetings.mails import MailWriter
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.services import RecordedService
-from deskloom.sources.tables import read_table
+from deskloom.sources.tables import read_table, stream_table
 from deskloom.sql_text import sql_text
+from deskloom.streaming.meetings import MeetingNotes
 from tests.support import (
     NOON,
     LoggingClient,
@@ -21,6 +22,7 @@ from tests.support import (
     document,
     frame,
     run_sql,
+    write_tables,
 )
 
 MAIL = {"subject": "Thanks", "body": "See you soon"}
@@ -31,9 +33,10 @@ def stated(name, data_dir):
     return run_sql(sql_text(queries, name), data_dir)
 
 
-def job_without_calendar(spark, folder, service):
+def job_without_calendar(spark, folder, service, notes=()):
     events, contacts = (frame(spark, name, []) for name in ("calendar_events", "contacts"))
-    return MeetingJob(str(folder), events, contacts, service, settings=SETTINGS)
+    stored = frame(spark, "meeting_notes", notes)
+    return MeetingJob(str(folder), events, contacts, service, stored, SETTINGS)
 
 
 def chosen_event(spark, *events):
@@ -83,7 +86,7 @@ def test_tables_are_whole_after_a_stop(spark, tmp_path, awkward_dir, stop_before
         job.backfill(read_table(spark, awkward_dir, "meeting_docs"))
         return job.tables
 
-    stop_before_commit(stop_at, after=int(stop_at == "notes"))
+    stop_before_commit(stop_at)
     with pytest.raises(Stopped):
         backfill()
     tables = backfill()
@@ -96,7 +99,7 @@ def test_tables_are_whole_after_a_stop(spark, tmp_path, awkward_dir, stop_before
     for name, table in {**derived, "follow_up_drafts": tables.drafts}.items():
         expected = [row for row in stated(name, awkward_dir) if row["doc_id"] in saved]
         assert_same_rows(dicts(table.read_batches(table.batches).select(*expected[0])), expected)
-    added = dicts(tables.added_notes())
+    added = dicts(tables.notes.numbered().where("doc_id IS NOT NULL"))
     assert sorted(note["note_seq"] for note in added) == list(range(1001, 1001 + len(saved)))
     assert {note["portal_id"] for note in added} == {"42"}
 
@@ -114,7 +117,8 @@ def test_a_second_refresh_asks_only_for_what_failed(spark, tmp_path):
     job = job_without_calendar(spark, tmp_path / "out", healthy.service())
     assert [job.refresh(files, newest=3).saved for _ in range(2)] == [1, 0]
     assert len(healthy.prompts()) == 1
-    assert dict(job.notes().select("note_seq", "doc_id").collect()) == {1: "d3", 2: "d5", 3: "d4"}
+    numbered = job.tables.notes.numbered().select("note_seq", "doc_id")
+    assert dict(numbered.collect()) == {1: "d5", 2: "d3", 3: "d4"}
     assert job.tables.open_failures().isEmpty()
 
 
@@ -124,10 +128,39 @@ def test_a_stop_between_batches_loses_no_namesake(spark, tmp_path, stop_before_c
     service = LoggingClient(tmp_path / "requests", MAIL).service(minutes_per_batch=4e-6)
     stop_before_commit("outcomes", after=2)
     with pytest.raises(Stopped):
-        job_without_calendar(spark, tmp_path / "out", service).backfill(files)
+        job_without_calendar(spark, tmp_path / "out", service).backfill(files, run_id="nightly")
     job = job_without_calendar(spark, tmp_path / "out", service)
-    assert 0 < job.backfill(files).taken < 12
-    assert sorted(int(note["doc_id"][1:]) for note in dicts(job.notes())) == list(range(12))
+    assert 0 < job.backfill(files, run_id="nightly").taken < 12
+    notes = job.tables.notes.numbered().orderBy("note_seq").collect()
+    assert [note.doc_id for note in notes] == sorted(f"d{n}" for n in range(12))
+
+
+@pytest.mark.parametrize("way", ["refresh", "backfill", "stream"])
+def test_every_run_sees_the_stored_notes_as_they_are_then(spark, tmp_path, way):
+    client, data_dir = LoggingClient(tmp_path / "requests", MAIL), str(tmp_path / "data")
+    old = {"note_seq": 1, "owner_email": "owner@desk.example", "source_doc": "Old"}
+    edited = [old | {"follow_up_done": True}, old | {"note_seq": 2, "source_doc": "Meeting d2"}]
+    for doc_id, stored in {"d1": [old], "d2": edited}.items():
+        write_tables(data_dir, meeting_docs=[document(doc_id)])
+        job = job_without_calendar(spark, tmp_path / "out", client.service(), stored)
+        if way == "stream":
+            MeetingNotes(job).catch_up(stream_table(spark, data_dir, "meeting_docs"))
+        else:
+            getattr(job, way)(read_table(spark, data_dir, "meeting_docs"))
+
+    assert len(client.prompts()) == job.tables.calls.read().count() == 1
+    notes = job.tables.notes.numbered().select("note_seq", "source_doc", "follow_up_done")
+    expected = [(1, "Old", True), (2, "Meeting d2", None), (3, "Meeting d1", False)]
+    assert sorted(notes.collect()) == expected
+
+
+def test_a_single_run_sees_a_note_that_was_stored_since_the_last(spark, tmp_path):
+    service = LoggingClient(tmp_path / "requests", MAIL).service()
+    files = frame(spark, "meeting_docs", [document("d1"), document("d2")])
+    job_without_calendar(spark, tmp_path / "out", service).process_one_each(files, "d1")
+    note = {"note_seq": 1, "owner_email": "owner@desk.example", "source_doc": "Meeting d2"}
+    job = job_without_calendar(spark, tmp_path / "out", service, [note])
+    assert job.process_one_each(files, "d2").first()["is_new"] is False
 
 
 def test_one_document_is_processed_again_without_a_second_call(spark, tmp_path):
