@@ -47,13 +47,14 @@ def search_requests(frame: DataFrame, texts: Sequence[str]) -> DataFrame:
 
 
 def meeting_table(notes: DataFrame, links: Links = Links()) -> DataFrame:
-    """Each owner's notes for display, newest first."""
+    """Each owner's notes for display, newest first; with their source if they have an `origin`."""
     dash = F.lit(_PLACEHOLDER)
     calls = F.replace(F.lit(links.calls), F.lit("%s"), "portal_id")
     summary = F.when(is_filled("summary"), F.substring("summary", 1, _SHOWN_SUMMARY_CHARS))
     shown = notes.select(
         "note_seq",
         "owner_email",
+        *(["origin", "source_doc"] if "origin" in notes.columns else []),
         *[F.coalesce(name, dash).alias(name) for name in ("note_date", "participant", "company")],
         summary.otherwise(dash).alias("summary"),
         F.when(F.col("follow_up_done"), "Done").otherwise("Pending").alias("follow_up"),

@@ -16,12 +16,12 @@ def sentiment_points() -> Column:
     return sum(F.col(name) * value for name, value in SENTIMENT_VALUES.items())
 
 
-def sentiment_counts(frame: DataFrame) -> DataFrame:
+def sentiment_counts(frame: DataFrame, *also_by: str) -> DataFrame:
     """Each customer's rated `tickets`, and how many are `positive`, `neutral` and `negative`."""
     value = F.col("sentiment_value")
     split = [F.count_if(value == points).alias(name) for name, points in SENTIMENT_VALUES.items()]
     rated = frame.dropna(subset=["customer", "sentiment_value"])
-    return rated.groupBy("customer").agg(F.count("*").alias("tickets"), *split)
+    return rated.groupBy("customer", *also_by).agg(F.count("*").alias("tickets"), *split)
 
 
 def sentiment_tiers(counts: DataFrame, size: int = TIER_SIZE) -> DataFrame:

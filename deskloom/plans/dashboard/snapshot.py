@@ -1,15 +1,18 @@
 """Building every panel of the dashboard from one state of its inputs."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskloom.functions.scores import EXPERIENCE, PERCENTILE, QUALITY, SENTIMENT, VALID_SCORES
 from deskloom.plans.current import current_results
 from deskloom.plans.dashboard import figures, lists, rankings
+from deskloom.plans.intake.exports import read_tickets
 from deskloom.session import run_together
-from deskloom.sources.batch_table import publish_folder, published_folder
+from deskloom.sources.batch_table import has_batches, publish_folder, published_folder
+from deskloom.sources.tables import SCHEMAS, empty_table
 from deskloom.sources.workspace import materialize, scratch_scope
 
 _FRAME_COLUMNS = dict.fromkeys(
@@ -19,7 +22,7 @@ _FRAME_COLUMNS = dict.fromkeys(
 
 def build_dashboard(
     results: DataFrame,
-    notes: DataFrame,
+    notes: DataFrame | None,
     path: str,
     tickets: DataFrame | None = None,
     links: lists.Links = lists.Links(),
@@ -30,6 +33,7 @@ def build_dashboard(
     percentiles are taken afresh from `tickets`; without those, the results must hold them.
     """
     spark = results.sparkSession
+    notes = empty_table(spark, SCHEMAS["meeting_notes"]) if notes is None else notes
     columns = [*_FRAME_COLUMNS, PERCENTILE] if tickets is None else _FRAME_COLUMNS
 
     def write(build: Callable[[], DataFrame], folder: str) -> None:
@@ -43,11 +47,40 @@ def build_dashboard(
         publish_folder(spark, write_panels, path)
 
 
+def tickets_beside(spark: SparkSession, scored: str) -> DataFrame | None:
+    """The tickets that a scoring stream keeps in its output folder, if it is one."""
+    return read_tickets(spark, scored) if has_batches(spark, f"{scored}/tickets") else None
+
+
 def read_panel(spark: SparkSession, path: str, panel: str) -> DataFrame:
     """One panel of the latest snapshot."""
     return spark.read.parquet(f"{published_folder(spark, path)}/{panel}")
 
 
+def ticket_figures(spark: SparkSession, path: str) -> DataFrame:
+    """The latest snapshot's ticket panels as one list: `panel`, `item`, `measure` and `figure`."""
+
+    def listed(title: str, panel: str, item: Column, *measures: str) -> DataFrame:
+        rows = read_panel(spark, path, panel)
+        measures = measures or [name for name, kind in rows.dtypes if kind == "bigint"]
+        numbers = [F.col(name).cast("double") for name in measures]
+        wide = rows.select(F.lit(title).alias("panel"), item.alias("item"), *numbers)
+        return wide.unpivot(["panel", "item"], None, "measure", "figure")
+
+    week, ranked = F.col("week").cast("string"), F.concat_ws(":", "tier", "place", "customer")
+    cards = ("total_tickets", *figures.COUNTED.values(), "avg_sentiment", "avg_close_hours")
+    panels = [
+        ("dashboard_snapshot", "headline", F.lit("all"), *cards),
+        ("weekly_sparklines", "weekly_counts", week),
+        ("weekly_product_quality", "weekly_quality", week),
+        ("weekly_client_experience", "weekly_experience", week),
+        ("weekly_sentiment", "weekly_sentiment", week),
+        ("customer_sentiment_ranking", "sentiment_ranking", ranked, "tickets", "avg_sentiment"),
+        ("customer_speed_ranking", "speed_ranking", ranked, "tickets", "avg_percentile"),
+    ]
+    return reduce(DataFrame.union, run_together(spark, *[partial(listed, *p) for p in panels]))
+
+
 def _panels(
     frame: DataFrame, tickets: DataFrame | None, notes: DataFrame, links: lists.Links
 ) -> dict[str, Callable[[], DataFrame]]:

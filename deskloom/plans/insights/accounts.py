@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.customers import contact_address, known_name
+from deskloom.functions.scores import SENTIMENT_VALUES
 from deskloom.functions.text import trimmed
 from deskloom.operators.components import connected_components
-from deskloom.operators.effects import crossed_effects
 from deskloom.operators.lookup import lookup
+from deskloom.operators.ridge import crossed_effects
 from deskloom.plans.current import current_results, current_tickets
 from deskloom.plans.dashboard.rankings import sentiment_counts, sentiment_tiers
 from deskloom.sources.workspace import materialize, materialize_measured
@@ -17,42 +18,38 @@ SHRINKAGE = 5.0
 
 
 def identity_groups(tickets: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Each company name with the group of names that case or shared addresses tie it to.
+    """Each company name with the group of names that case or shared addresses tie it to."""
+    return _grouped_names(materialize(_sightings(tickets, contacts))).drop("node")
 
-    The names seen with one address are linked to the least of them and not to each other, so a
-    busy address adds a link per name.
-    """
-    sightings = materialize(_sightings(tickets, contacts))
-    addressed = sightings.dropna(subset="address")
-    hubs = addressed.groupBy("address").agg(F.min("node").alias("b"))
-    links = lookup(addressed, hubs, ["address"]).selectExpr("node AS a", "b")
-    names = materialize(
-        sightings.groupBy("company_name", "node")
-        .agg(F.sum("tickets").alias("tickets"))
-        .join(connected_components(links), "node", "left")
-        .select("company_name", "tickets", F.coalesce("component", "node").alias("component"))
-    )
-    groups = names.groupBy("component").agg(
-        F.min("company_name").alias("group_name"),
-        F.count("*").alias("group_size"),
-        F.sum("tickets").alias("group_tickets"),
-    )
-    return lookup(names, groups, ["component"]).drop("component", "tickets")
 
-
-def account_ranking(results: DataFrame, groups: DataFrame) -> DataFrame:
+def account_ranking(
+    results: DataFrame, tickets: DataFrame, contacts: DataFrame, min_tickets: int
+) -> DataFrame:
     """The sentiment ranking with each identity group as one `account`, and its `spellings`.
 
-    A rare spelling with a single ticket then no longer takes a place in a tier by itself.
+    A result without a company goes to the account that its contact's address is known under.
+    Accounts with fewer than `min_tickets` rated tickets are not ranked. So neither a rare spelling
+    nor a lone contact takes a place in a tier by itself.
     """
-    counts = sentiment_counts(current_results(results, "customer", "sentiment_value"))
-    sums = [F.sum(name).alias(name) for name in counts.columns if name != "customer"]
-    accounts = (
-        counts.join(groups, F.col("customer") == F.col("company_name"), "left")
-        .groupBy(F.coalesce("group_name", "customer").alias("customer"))
-        .agg(F.count("*").alias("spellings"), *sums)
+    sightings = materialize(_sightings(tickets, contacts))
+    accounts = _grouped_names(sightings).select("node", "group_name").distinct()
+
+    company = F.lower(known_name("associated_company"))
+    address = F.when(company.isNull(), _usable(contact_address("associated_contact")))
+    clues = company.alias("company"), address.alias("address")
+    rated = current_results(results, "customer", "sentiment_value", *clues)
+    counts = sentiment_counts(rated, "company", "address")
+    placed = lookup(counts, _hubs(sightings), ["address"])
+    placed = placed.withColumn("node", F.coalesce("company", "hub"))
+    sums = [F.sum(name).alias(name) for name in ("tickets", *SENTIMENT_VALUES)]
+    totals = (
+        lookup(placed, accounts, ["node"])
+        .groupBy(F.coalesce("group_name", "customer").alias("account"))
+        .agg(F.count_distinct("customer").alias("spellings"), *sums)
+        .where(F.col("tickets") >= min_tickets)
     )
-    return sentiment_tiers(accounts).withColumnRenamed("customer", "account")
+    ranked = sentiment_tiers(totals.withColumnRenamed("account", "customer"))
+    return ranked.withColumnRenamed("customer", "account")
 
 
 def adjusted_sentiment(results: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
@@ -82,13 +79,42 @@ def adjusted_sentiment(results: DataFrame, shrinkage: float = SHRINKAGE) -> Data
     return rated_as("customer", "a", of_customers).unionByName(rated_as("owner", "b", of_owners))
 
 
+def _grouped_names(sightings: DataFrame) -> DataFrame:
+    """Each company name and its `node`, with the name, size and tickets of its group.
+
+    The names seen with one address are linked to the least of them and not to each other, so a
+    busy address adds a link per name.
+    """
+    links = lookup(sightings, _hubs(sightings), ["address"], "inner")
+    components = connected_components(links.selectExpr("node AS a", "hub AS b"))
+    names = (
+        sightings.groupBy("company_name", "node")
+        .agg(F.sum("tickets").alias("tickets"))
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    groups = names.groupBy("component").agg(
+        F.min("company_name").alias("group_name"),
+        F.count("*").alias("group_size"),
+        F.sum("tickets").alias("group_tickets"),
+    )
+    return lookup(names, groups, ["component"]).drop("component", "tickets")
+
+
+def _hubs(sightings: DataFrame) -> DataFrame:
+    return sightings.dropna(subset="address").groupBy("address").agg(F.min("node").alias("hub"))
+
+
+def _usable(address: Column | str) -> Column:
+    address = F.lower(trimmed(address))
+    return F.when(address.contains("@"), address)
+
+
 def _sightings(tickets: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each pair of a company name and a usable address or null, with its current tickets."""
 
     def sighting(company: str, address: Column | str) -> list[Column]:
-        address = F.lower(trimmed(address))
-        usable = F.when(address.contains("@"), address)
-        return [known_name(company).alias("company_name"), usable.alias("address")]
+        return [known_name(company).alias("company_name"), _usable(address).alias("address")]
 
     on_tickets = sighting("associated_company", contact_address("associated_contact"))
     return (

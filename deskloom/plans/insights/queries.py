@@ -38,10 +38,12 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.identity_groups(*read_tables(spark, data_dir, "tickets", "contacts"))
 
 
-def account_sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_sentiment_ranking(
+    spark: SparkSession, data_dir: str, min_tickets: int = 3
+) -> DataFrame:
     """Name the happiest and unhappiest accounts, with all their spellings counted together."""
-    results = read_table(spark, data_dir, "ticket_results")
-    return accounts.account_ranking(results, customer_identity_groups(spark, data_dir))
+    tables = read_tables(spark, data_dir, "ticket_results", "tickets", "contacts")
+    return accounts.account_ranking(*tables, min_tickets)
 
 
 def adjusted_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,12 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.product_figures(*tables)
 
 
+def product_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of days on which tickets about one product surged, and whom they hit."""
+    tables = read_tables(spark, data_dir, "tickets", "ticket_results", "products")
+    return transcripts.incidents(*tables)
+
+
 def speed_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each ticket's speed percentile from a quantile sketch."""
     return estimates.speed_estimates(read_table(spark, data_dir, "tickets"))

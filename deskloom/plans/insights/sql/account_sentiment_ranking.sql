@@ -1,11 +1,37 @@
--- uses: customer_sentiments, customer_identity_groups
-WITH accounts AS (
-    SELECT coalesce(group_name, customer) AS account, count(*) AS spellings,
-        sum(tickets)::BIGINT AS tickets, sum(positive)::BIGINT AS positive,
-        sum(neutral)::BIGINT AS neutral, sum(negative)::BIGINT AS negative
-    FROM customer_sentiments LEFT JOIN customer_identity_groups ON company_name = customer
+-- uses: current_results, customer_identity_groups
+WITH known_addresses AS (
+    SELECT lower(trim(email, E' \t\r\n')) AS address, any_value(group_name) AS by_address
+    FROM (
+        SELECT company, email FROM contacts
+        UNION ALL
+        SELECT associated_company, regexp_extract_all(associated_contact, '\(([^()]*)\)', 1)[-1]
+        FROM current_tickets
+    ) JOIN customer_identity_groups ON company_name = trim(company, E' \t\r\n')
+    WHERE contains(email, '@')
     GROUP BY ALL
 ),
+known_names AS (
+    SELECT DISTINCT lower(company_name) AS name, group_name AS by_name FROM customer_identity_groups
+),
+rated AS (
+    SELECT customer, sentiment_value,
+        coalesce(lower(trim(associated_company, E' \t\r\n')), '') AS name,
+        CASE WHEN name IN ('', 'nan') THEN lower(trim(
+            regexp_extract_all(associated_contact, '\(([^()]*)\)', 1)[-1], E' \t\r\n'
+        )) END AS address
+    FROM current_results
+    WHERE customer IS NOT NULL AND sentiment_value IS NOT NULL
+),
+accounts AS (
+    SELECT coalesce(by_name, by_address, customer) AS account,
+        count(DISTINCT customer) AS spellings, count(*) AS tickets,
+        count(*) FILTER (sentiment_value = 2) AS positive,
+        count(*) FILTER (sentiment_value = 1) AS neutral,
+        count(*) FILTER (sentiment_value = 0) AS negative
+    FROM rated LEFT JOIN known_names USING (name) LEFT JOIN known_addresses USING (address)
+    GROUP BY account
+    HAVING count(*) >= 3
+),
 ranked AS (
     SELECT *, (2 * positive + neutral) / tickets AS avg_sentiment,
         row_number() OVER (ORDER BY avg_sentiment DESC, account) AS from_top,

@@ -1,6 +1,6 @@
 """What can be read from transcripts without a model: who wrote what, and about which products."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskloom.functions.scores import QUALITY
@@ -13,11 +13,10 @@ from deskloom.functions.transcripts import (
     last_speaker,
     turns,
 )
-from deskloom.operators.substrings import scan_for_needles, substring_join
+from deskloom.operators.lookup import lookup
+from deskloom.operators.substrings import scan_for_needles
 from deskloom.plans.current import current_results, current_tickets, scorable_tickets
-
-# Up to this many names are looked for during the scan; a longer list is joined instead.
-SCANNED_NAMES = 20_000
+from deskloom.sources.workspace import materialize_measured
 
 
 def customer_side(tickets: DataFrame) -> DataFrame:
@@ -37,28 +36,22 @@ def customer_side(tickets: DataFrame) -> DataFrame:
     )
 
 
-def mentions(tickets: DataFrame, names: DataFrame, scanned_names: int = SCANNED_NAMES) -> DataFrame:
-    """Each current ticket with each lower-case `name` that its transcript holds in any case."""
-    few = [name for (name,) in names.select("name").limit(scanned_names + 1).collect()]
-    text = F.lower("query_transcript")
-    if len(few) <= scanned_names:
-        current = current_tickets(tickets, scan_for_needles(text, few).alias("names"))
-        return current.select("ticket_id", F.explode("names").alias("name"))
-    found = substring_join(current_tickets(tickets, text.alias("text")), "text", names, "name")
-    return found.select("ticket_id", "name")
+def mentioned_names(listed: DataFrame) -> Column:
+    """The lower-case product `names` that a transcript holds in any case, found in one pass.
+
+    The product list does not grow with the tickets, and goes to the tasks as one automaton.
+    """
+    names = [name for (name,) in listed.select("name").distinct().collect()]
+    return scan_for_needles(F.lower("query_transcript"), names).alias("names")
 
 
 def product_figures(tickets: DataFrame, results: DataFrame, products: DataFrame) -> DataFrame:
     """For each product, the tickets that mention it, by quality score and feature request."""
-    listed = (
-        products.where(has_text("product_name"))
-        .groupBy("product_name")
-        .agg(F.min_by("category", "line_no").alias("category"))
-        .withColumn("name", F.lower("product_name"))
-    )
+    listed = _listed(products)
     grades = [F.count_if(F.col(QUALITY) == g).alias(g.lower()) for g in ("High", "Medium", "Low")]
     counts = (
-        mentions(tickets, listed)
+        current_tickets(tickets, mentioned_names(listed))
+        .select("ticket_id", F.explode("names").alias("name"))
         .join(current_results(results, QUALITY, "flagged"), "ticket_id", "left")
         .groupBy("name")
         .agg(
@@ -67,3 +60,61 @@ def product_figures(tickets: DataFrame, results: DataFrame, products: DataFrame)
     )
     figures = listed.join(counts, "name", "left").drop("name").fillna(0)
     return figures.withColumn("low_share", F.expr("try_divide(low, high + medium + low)"))
+
+
+def incidents(
+    tickets: DataFrame,
+    results: DataFrame,
+    products: DataFrame,
+    baseline_days: int = 28,
+    least_tickets: int = 5,
+    least_ratio: int = 4,
+) -> DataFrame:
+    """Each run of consecutive days on which the tickets that mention a product surged.
+
+    A day surges with `least_tickets` tickets and `least_ratio` times the daily mean of the
+    `baseline_days` before it, all of which must lie within the time that the tickets cover. Only
+    daily counts pass through windows, so the calendar bounds the work for any product.
+    """
+    listed = _listed(products)
+    current = current_tickets(tickets, "created", "customer", mentioned_names(listed))
+    dated, bounds = materialize_measured(
+        current.withColumn("day", F.unix_date(F.to_date("created"))), first=F.min("day")
+    )
+    mentions = dated.select("ticket_id", "day", "customer", F.explode("names").alias("name"))
+
+    day, count, earlier = F.col("day"), F.col("count"), F.col("earlier")
+    by_day = Window.partitionBy("name").orderBy("day")
+    before = F.zeroifnull(F.sum("count").over(by_day.rangeBetween(-baseline_days, -1)))
+    surges = (
+        mentions.groupBy("name", "day")
+        .count()
+        .withColumn("earlier", before)
+        .where((count >= least_tickets) & (count * baseline_days >= least_ratio * earlier))
+        .where(day >= F.lit(bounds["first"]) + baseline_days)
+        .select("name", "day", "earlier", (day - F.row_number().over(by_day)).alias("run"))
+    )
+    runs = (
+        lookup(mentions, surges, ["name", "day"], "inner")
+        .join(current_results(results, "is_low_quality"), "ticket_id", "left")
+        .groupBy("name", "run")
+        .agg(
+            F.date_from_unix_date(F.min(day)).alias("first_date"),
+            F.date_from_unix_date(F.max(day)).alias("last_date"),
+            (F.min_by(earlier, day) / baseline_days).alias("baseline"),
+            F.count("*").alias("tickets"),
+            F.count_distinct("customer").alias("customers"),
+            F.count_if("is_low_quality").alias("low_quality"),
+        )
+    )
+    return listed.join(runs, "name").drop("name", "category", "run")
+
+
+def _listed(products: DataFrame) -> DataFrame:
+    """Each product name once, with its first category and its lower-case `name`."""
+    return (
+        products.where(has_text("product_name"))
+        .groupBy("product_name")
+        .agg(F.min_by("category", "line_no").alias("category"))
+        .withColumn("name", F.lower("product_name"))
+    )

@@ -25,6 +25,8 @@ BAD_DATES = [None, " ", "31/02/2025", "03/13/2025", "2025-3-9", "2025-03-09T02:3
 BAD_DATES += ["9/3/2025 24:00", "9/3/2025 2:30", "9/3/2025  02:30", "9/3/2025 23:59:60", "9/3/25"]
 LINES = ["Customer: hi", "Customer:", "Agent: a: b", "> Agent: quoted", " Customer: indented", ""]
 LINES += ["customer: lower", 'uses WIDGET (PRO) and "Zephrä"', "c++ kit\r", "ends with \\", "#,😀"]
+ACTIONS = "x\nnext Steps\r\n* KIM will call\r\n\n*\n\t*p will É\n* P WILL é\nend\n* not listed"
+MAIL = 'Dear all,\n"hi"\n- Kim will call\r\n* other'
 SUBJECTS = [None, "", " ", "NA", "Export all", "sign-on at 80%", "ZEPHRÄ", "zephra", 'a "b", c']
 NON_OBJECTS = ["", "null", "42", "[{}]", '"{}"', "{} {}", "{},{}", "{}]", "{'a': 1}", '{"a": 1,}']
 NON_OBJECTS += ['{"a": NaN}', '{"a": 01}', '{"body": "cut\n}', '{"sentiment_score": "a\\x}', "{"]
@@ -37,7 +39,7 @@ def awkward_tables(seed):
     names = [doc["doc_name"] for doc in docs[:40]] + [None, "gone", "7"]
     products = [None, "", " ", "Widget", "Widget (Pro)", "widget", "C++ Kit", "Zephrä", "Widget"]
     with_copies = {
-        "tickets": _versions(random, range(160), "exported_at", _ticket),
+        "tickets": _versions(random, range(160), "exported_at", _ticket) + _surge(),
         "ticket_results": _versions(random, range(50, 190), "saved_at", _result),
         "ticket_replies": _replies(random, "ticket_id", range(5, 170), _scoring_reply),
         "meeting_docs": docs,
@@ -122,6 +124,13 @@ def _ticket(random):
     return {**snapshot, "query_transcript": random.choice(choices)}
 
 
+def _surge():
+    """Enough tickets about one product on two days in a row to make an incident."""
+    own = {"query_transcript": LINES[8], "exported_at": START}
+    days = [f"{START + timedelta(days=80 + n % 2):%F}" for n in range(12)]
+    return [{"ticket_id": 200 + n, "create_date": day, **own} for n, day in enumerate(days)]
+
+
 def _fields(random):
     fields = {
         name: random.choice([*valid] * 4 + [None, "", " ", valid[0].upper(), f"{valid[-1]} "])
@@ -141,7 +150,7 @@ def _scoring_reply(random):
 
 
 def _mail_reply(random):
-    values = {"subject": random.choice([None, "", "Thanks 😀", 7]), "body": "Dear all,\n\"hi\""}
+    values = {"subject": random.choice([None, "", "Thanks 😀", 7]), "body": MAIL}
     return {key: value for key, value in values.items() if random.random() < 0.7}
 
 
@@ -180,7 +189,7 @@ def _document(random, number):
         "doc_name": random.choice(names),
         "mime_type": DOCUMENT_TYPE if number % 12 else "text/csv",
         "modified_time": _time(random, 60) + timedelta(microseconds=random.choice([-1, 0, 0, 1])),
-        "doc_text": random.choice([None, "", " \r\none\r\ntwo\n", "﻿" + "😀\n" * 3000, "x"]),
+        "doc_text": random.choice([None, "", " \r\none\r\ntwo\n", "﻿" + "😀\n" * 3000, ACTIONS]),
     }
 
 

@@ -7,9 +7,8 @@ import numpy as np
 import pytest
 
 from deskloom.plans.insights import estimates, queries, transcripts
-from deskloom.sources.tables import read_tables
 from deskloom.sql_text import sql_text
-from tests.support import assert_same_rows, dicts, run_sql
+from tests.support import dicts, frame, run_sql, ticket
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -84,9 +83,8 @@ def test_adjusted_sentiment(spark, data_dir):
     assert [row["adjusted_avg"] for row in rows] == pytest.approx(values.mean() + effects, abs=1e-8)
 
 
-def test_a_long_product_list_finds_the_same_mentions(spark, awkward_dir):
-    tickets, products = read_tables(spark, awkward_dir, "tickets", "products")
-    names = products.selectExpr("lower(product_name) AS name").where("trim(name) <> ''")
-    scanned = dicts(transcripts.mentions(tickets, names))
-    assert scanned
-    assert_same_rows(dicts(transcripts.mentions(tickets, names, scanned_names=1)), scanned)
+def test_a_long_product_list_is_found_in_a_long_transcript(spark):
+    products = frame(spark, "products", [(n, f"Part {n}x", None) for n in range(25_000)])
+    tickets = frame(spark, "tickets", [ticket(1, query_transcript="part " * 10**5 + "24999X")])
+    figures = transcripts.product_figures(tickets, frame(spark, "ticket_results", []), products)
+    assert [row.product_name for row in figures.where("mentions > 0").collect()] == ["Part 24999x"]
