@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deskloom.session import unless_set
-from deskloom.sources.batch_table import MOST_LIVE_BATCHES, BatchTable
+from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.workspace import scratch_scope
 
 # Left open, Spark starts a task for every single file of a batch just to learn its size.
@@ -25,7 +25,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._keyed_tables: list[BatchTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -55,13 +54,9 @@ class StreamJob(ABC):
     def keyed_table(
         self, name: str, schema: str, *key: str, version: str | None = None
     ) -> BatchTable:
-        """A table of this job, which it compacts from time to time."""
-        table = BatchTable(self.spark, f"{self.folder}/{name}", schema, key, version)
-        self._keyed_tables.append(table)
-        return table
+        """A keyed table of this job."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, version)
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():
             self.apply(batch, f"batch-{number}")
-        for table in self._keyed_tables:
-            table.compact(beyond=MOST_LIVE_BATCHES)

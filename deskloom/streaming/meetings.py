@@ -3,35 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskloom.operators.lookup import lookup
+from deskloom.operators.lookup import lookup, near_keys, near_ranges
 from deskloom.plans.meetings import documents, matching
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.workspace import materialize
 from deskloom.streaming.job import StreamJob
 
-_OWNER = ["owner_email"]
+_PERIOD = ["owner_email", "period"]
 _DOC_COLUMNS = ("doc_id", "owner_email", "meeting_time")
 
 
 class MeetingNotes(StreamJob):
     """Runs a meeting job on documents as they appear, once for each.
 
-    Only the notes that the job started with decide whether a document is new, so documents of one
-    name are all processed, whichever batches they come in.
+    Only notes from elsewhere, as they stand at each start, decide whether a document is new. So
+    documents of one name are all processed, whichever batches they come in. The ids seen so far
+    are kept in Spark's state store.
     """
 
     def __init__(self, job: MeetingJob):
         super().__init__(job.spark, job.folder)
         self.job = job
+        names = job.notes().where("origin <> 'stream'").select("owner_email", "source_doc")
+        self._noted = materialize(names.distinct().sortWithinPartitions("source_doc"))
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return files
+        return documents.document_files(files).dropDuplicates(["doc_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        given_notes = self.job.notes().where("doc_id IS NULL")
-        new = documents.only_new(documents.documents(batch), given_notes)
-        self.job.process(new.join(self.job.outcomes.read(), "doc_id", "left_anti"), batch)
+        files = materialize(batch)
+        noted = self._noted.where(near_keys(files.selectExpr("doc_name AS source_doc")))
+        new = documents.only_new(documents.documents(files), noted)
+        unsaved = new.join(self.job.outcomes_of(label), "doc_id", "left_anti")
+        self.job.process(unsaved, files, "stream", run_id=label)
 
     def result(self) -> DataFrame:
         return self.job.tables.added_notes()
@@ -41,7 +46,8 @@ class EventMatches(StreamJob):
     """Each document's calendar event, revised whenever a later event is the better match.
 
     A batch matches only its own documents and the stored ones that its events can reach, against
-    the stored events that can reach those.
+    the stored events that can reach those. Both tables are sorted by time, so it reads only the
+    pages of the days concerned.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,10 +56,17 @@ class EventMatches(StreamJob):
             spark,
             f"{folder}/events",
             "owner_email string, event_id string, start_time timestamp_ntz, has_video boolean, "
-            "opens timestamp_ntz, closes timestamp_ntz",
+            "opens timestamp_ntz, closes timestamp_ntz, period bigint",
+            sorted_by="period",
+        )
+        self.matches = BatchTable(
+            spark,
+            f"{folder}/matches",
+            "doc_id string, owner_email string, meeting_time timestamp_ntz, event_id string, "
+            "day int",
+            key=["doc_id"],
+            sorted_by="day",
         )
-        schema = "doc_id string, owner_email string, meeting_time timestamp_ntz, event_id string"
-        self.matches = self.keyed_table("matches", schema, "doc_id")
 
     def prepare(self, files: DataFrame, events: DataFrame) -> DataFrame:
         docs = documents.with_meeting_time(documents.document_files(files)).select(*_DOC_COLUMNS)
@@ -61,21 +74,29 @@ class EventMatches(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         events = batch.where("event_id IS NOT NULL").drop("doc_id", "meeting_time")
-        reach = _extent(self.spans.append(events, label), "opens", "closes")
-        reached = lookup(self.matches.read_batches(self.matches.live_batches), reach, _OWNER)
-        reached = reached.where("meeting_time BETWEEN earliest AND latest").select(*_DOC_COLUMNS)
-        arrived = batch.where("doc_id IS NOT NULL").select(*_DOC_COLUMNS)
-        docs = materialize(reached.unionByName(arrived).distinct())
-
-        needed = _extent(docs, "meeting_time", "meeting_time")
-        spans = lookup(self.spans.read(), needed, _OWNER)
-        spans = spans.where("opens <= latest AND closes > earliest")
-        self.matches.append(matching.with_event(docs, spans).drop("has_video"), label)
+        events = self.spans.append(events.select("*", matching.span_period()), label)
+        docs = batch.where("doc_id IS NOT NULL").select(*_DOC_COLUMNS)
+        if self.matches.batches:
+            docs = docs.union(self._reached_by(events))
+        docs = materialize(docs.distinct())
+
+        wanted = docs.select("owner_email", matching.meeting_periods())
+        periods = wanted.select("period", "period").distinct().collect()
+        spans = self.spans.read(near_ranges("period", periods))
+        matched = matching.with_event(docs, lookup(spans, wanted.distinct(), _PERIOD, "left_semi"))
+        day = matching.day_number("meeting_time")
+        self.matches.append(matched.drop("has_video").withColumn("day", day), label)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
-
-
-def _extent(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """The `earliest` start and `latest` end of each owner's rows."""
-    return rows.groupBy(*_OWNER).agg(F.min(start).alias("earliest"), F.max(end).alias("latest"))
+        return self.matches.read().drop("day")
+
+    def _reached_by(self, events: DataFrame) -> DataFrame:
+        """The stored documents within the time that the events of an owner and period cover."""
+        opening_day, closing_day = map(matching.day_number, ("opens", "closes"))
+        days = events.groupBy(opening_day).agg(F.max(closing_day)).collect()
+        stored = self.matches.read(near_ranges("day", days)).select("*", matching.meeting_periods())
+        reach = events.groupBy(*_PERIOD).agg(
+            F.min("opens").alias("opens"), F.max("closes").alias("closes")
+        )
+        reached = lookup(stored, reach, _PERIOD, "inner")
+        return reached.where("meeting_time BETWEEN opens AND closes").select(*_DOC_COLUMNS)

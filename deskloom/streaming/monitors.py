@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from deskloom.functions.scores import EXPERIENCE
 from deskloom.functions.text import has_text
 from deskloom.functions.times import interval
-from deskloom.operators.latest import stream_without_copies
 from deskloom.streaming.job import StreamJob
 
 
@@ -34,7 +33,7 @@ class ErrorWindows(StreamJob):
         failed = F.expr("outcome <> 'ok' AS failed")
         requests = replies.select("ticket_id", "attempt", "requested_at", "model_name", failed)
         return (
-            stream_without_copies(requests, "ticket_id", "attempt")
+            requests.dropDuplicates(["ticket_id", "attempt"])
             .groupBy(F.window("requested_at", "1 hour", "15 minutes"), "model_name")
             .agg(F.count("*").alias("requests"), F.count_if("failed").alias("failed"))
             .selectExpr("window.start AS window_start", "model_name", "requests", "failed")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskloom.functions.scores import RESULT_FIELDS
+from deskloom.plans.dashboard.snapshot import build_dashboard, ticket_figures
 from deskloom.plans.meetings.notes import NOTE_CONTENT
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.plans.scoring.replies import SCORE_COLUMNS
@@ -61,13 +62,20 @@ def stream_ticket_enrichment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Score arriving tickets that are not classified yet, replaying `ticket_replies`."""
-    names = ("ticket_results", "products", "ticket_replies")
-    results, products, replies = read_tables(spark, data_dir, *names)
-    folder = output_folder(spark, "stream-scoring", output)
-    job = TicketScoring(folder, results, products, RecordedService(replies))
+    job = _replayed_scoring(spark, data_dir, output)
     return _caught_up(job, data_dir, "tickets").select("ticket_id", *SCORE_COLUMNS)
 
 
+def stream_scores_to_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Score arriving tickets, and list the dashboard's figures over stored and streamed scores."""
+    job = _replayed_scoring(spark, data_dir, output)
+    _caught_up(job, data_dir, "tickets")
+    build_dashboard(job.enriched.read(), None, f"{job.folder}/dashboard", job.tickets.read())
+    return ticket_figures(spark, f"{job.folder}/dashboard")
+
+
 def stream_meeting_notes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -86,5 +94,12 @@ def stream_meeting_event_match(
     return _caught_up(job, data_dir, "meeting_docs", "calendar_events")
 
 
+def _replayed_scoring(spark: SparkSession, data_dir: str, output: str | None) -> TicketScoring:
+    names = ("ticket_results", "products", "ticket_replies")
+    results, products, replies = read_tables(spark, data_dir, *names)
+    folder = output_folder(spark, "stream-scoring", output)
+    return TicketScoring(folder, results, products, RecordedService(replies))
+
+
 def _caught_up(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
     return job.catch_up(*[stream_table(job.spark, data_dir, name) for name in tables])

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions.scores import SENTIMENT, SENTIMENT_VALUES, sentiment_label
-from deskloom.operators.latest import latest_rows
+from deskloom.functions.times import epoch_micros
+from deskloom.operators.latest import stream_value_changes
+from deskloom.operators.lookup import near_keys
 from deskloom.plans.current import current_results, derived
 from deskloom.plans.dashboard.figures import COUNTED
 from deskloom.plans.dashboard.rankings import sentiment_points
+from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.tables import SCHEMAS
+from deskloom.sources.workspace import materialize
 from deskloom.streaming.job import StreamJob
 
 
@@ -39,23 +43,17 @@ class LatestResults(StreamJob):
 class CurrentResultCounts(StreamJob):
     """Counts per group in which a ticket's newer result takes back what its older one added.
 
-    The table `shares` remembers what each ticket adds. A batch first commits its tickets' new
-    shares together with the ones they replace, and the counts are then moved by that commit alone,
-    so only the groups that it touches are written.
+    Spark's state store remembers what each ticket adds. A batch yields by how much the counts move,
+    and only the groups that it touches are read and written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, group_schema: str, counted: list[str]):
         super().__init__(spark, folder)
         self.group = group_schema.split()[0]
         self.counts = ["tickets", *counted]
-        fields = ", ".join([group_schema, *[f"{name} bigint" for name in self.counts]])
-        self.totals = self.keyed_table("totals", fields, self.group)
-        self.shares = self.keyed_table(
-            "shares",
-            "ticket_id bigint, saved_at timestamp_ntz, "
-            f"added struct<{fields}>, taken_back struct<{fields}>",
-            "ticket_id",
-        )
+        schema = ", ".join([group_schema, *[f"{name} bigint" for name in self.counts]])
+        path = f"{folder}/totals"
+        self.totals = BatchTable(spark, path, schema, [self.group], sorted_by=self.group)
 
     @abstractmethod
     def share(self) -> tuple[Column, list[Column]]:
@@ -65,23 +63,18 @@ class CurrentResultCounts(StreamJob):
         group, conditions = self.share()
         ones = [c.cast("long").alias(n) for n, c in zip(self.counts, [F.lit(True), *conditions])]
         added = F.struct(group.alias(self.group), *ones)
-        return saves.select("ticket_id", "saved_at", added.alias("added"))
+        shares = saves.select("ticket_id", epoch_micros(F.col("saved_at")), F.to_json(added))
+        return stream_value_changes(shares.toDF("id", "version", "value"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        newest = latest_rows(batch, ["ticket_id"], "saved_at")
-        stored = self.shares.read(keys=newest).selectExpr(
-            "ticket_id", "saved_at AS stored_at", "added AS taken_back"
-        )
-        newer = newest.join(stored, "ticket_id", "left").where(
-            "stored_at IS NULL OR saved_at > stored_at"
-        )
-        changes = self.shares.append(newer.drop("stored_at"), label)
-
-        negated = [(-F.col(f"taken_back.{name}")).alias(name) for name in self.counts]
-        taken_back = F.struct(f"taken_back.{self.group}", *negated)
-        moves = changes.select(F.inline(F.array("added", taken_back))).dropna(subset=self.group)
-        moves = self._summed(moves)
-        self.totals.append(self._summed(moves.unionByName(self.totals.read(keys=moves))), label)
+        shares = batch.withColumn("share", F.from_json("value", self.totals.schema))
+        scaled = [f"share.{name} * change AS {name}" for name in self.counts]
+        moves = shares.selectExpr(f"share.{self.group}", *scaled).dropna(subset=self.group)
+        # Running the batch is what commits the state, so it runs even if the totals have it.
+        moves = materialize(self._summed(moves))
+        groups = moves.select(self.group)
+        stored = self.totals.read(near_keys(groups)).join(groups, self.group, "left_semi")
+        self.totals.append(self._summed(moves.unionByName(stored)), label)
 
     def result(self) -> DataFrame:
         return self.totals.read().where("tickets > 0")

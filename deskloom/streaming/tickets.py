@@ -1,6 +1,8 @@
 """Streams of tickets: loading exports as they land, and scoring tickets as they arrive."""
 
+import time
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,26 +10,34 @@ from pyspark.sql import functions as F
 from deskloom.functions.text import has_text
 from deskloom.functions.times import in_utc
 from deskloom.operators.latest import without_copies
-from deskloom.operators.lookup import shortlisted
-from deskloom.plans.current import current_results, current_tickets
+from deskloom.operators.lookup import near_keys, shortlisted
+from deskloom.plans.current import current_tickets, derived
 from deskloom.plans.intake.exports import (
     WHOLE_FILE_BYTES,
     ExportStore,
-    parse_export_lines,
     parse_exports,
+    read_large_exports,
 )
 from deskloom.plans.scoring.catalogue import catalogue_text
+from deskloom.plans.scoring.enriched import enriched_table, take_over
 from deskloom.plans.scoring.replies import score
 from deskloom.services.base import ModelSettings, TextService
+from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.filesystem import literal
-from deskloom.sources.folders import as_export_files, empty_files, read_lines, stream_folder
-from deskloom.sources.tables import SCHEMAS
-from deskloom.sources.workspace import in_parts, materialize_counted
+from deskloom.sources.folders import as_export_files, empty_files, stream_folder
+from deskloom.sources.tables import TICKET_SNAPSHOT, text_columns
+from deskloom.sources.workspace import materialize_measured
 from deskloom.streaming.job import StreamJob
 
+_TICKET_COLUMNS = (*TICKET_SNAPSHOT, "exported_at")
+
 
 class ExportIngest(StreamJob):
-    """Loads the CSV files that land in `inbox`, and keeps a daily ledger of good and bad input."""
+    """Loads the CSV files that land in `inbox`, and keeps a daily ledger of good and bad input.
+
+    Spark hands over no row for an empty file. Those are found by going through the whole inbox,
+    which is done with the first batch of each start and then only at the interval `sweep_every`.
+    """
 
     def __init__(
         self,
@@ -36,12 +46,17 @@ class ExportIngest(StreamJob):
         inbox: str,
         headers: Mapping[str, str] | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
+        sweep_every: timedelta = timedelta(hours=1),
     ):
         super().__init__(spark, folder)
         self.inbox = inbox
         self.headers = headers
         self.whole_file_bytes = whole_file_bytes
         self.store = ExportStore(spark, folder)
+        self.sweep_every = sweep_every
+        schema = "file_name string, modified timestamp_ntz, file_text string"
+        self._empty_files = BatchTable(spark, f"{folder}/empty_files", schema)
+        self._next_sweep = time.monotonic()
 
     def prepare(self) -> DataFrame:
         return stream_folder(self.spark, self.inbox, self.whole_file_bytes)
@@ -56,26 +71,33 @@ class ExportIngest(StreamJob):
         files = as_export_files(whole.unionByName(self._new_empty_files(label)))
         records = parse_exports(files, self.headers)
         if large:
-            lines = read_lines(self.spark, list(map(literal, large)), self.whole_file_bytes)
-            records = records.unionByName(parse_export_lines(lines, self.headers))
+            paths = list(map(literal, large))
+            in_blocks = read_large_exports(self.spark, paths, self.headers, self.whole_file_bytes)
+            records = records.unionByName(in_blocks)
         self.store.load(records, label)
 
     def result(self) -> DataFrame:
         return self.store.daily_ledger()
 
     def _new_empty_files(self, label: str) -> DataFrame:
-        """An empty file starts a batch but yields no row, so those not yet rejected are new."""
-        quarantine = self.store.quarantine
-        earlier = [committed for committed in quarantine.batches if committed.label != label]
-        rejected = quarantine.read_batches(earlier).where("status = 'bad_file'")
-        return empty_files(self.spark, self.inbox).join(rejected, "file_name", "left_anti")
+        """The empty files that go with a batch; the same ones if it is offered again."""
+        known = self._empty_files
+        if time.monotonic() >= self._next_sweep and not self.store.has_begun(label):
+            self._next_sweep = time.monotonic() + self.sweep_every.total_seconds()
+            found = empty_files(self.spark, self.inbox)
+            known.append(found.join(known.read(), "file_name", "left_anti"), label)
+        return known.read_batches([batch for batch in known.batches if batch.label == label])
 
 
 class TicketScoring(StreamJob):
     """Scores each ticket once, as soon as it has a transcript, unless it is classified already.
 
+    The table `enriched` holds the stored and the streamed results. A streamed one follows its
+    ticket's later exports without another request. The table `tickets` holds every ticket's
+    current row without the transcript, from which the dashboard takes speed percentiles; prompts
+    carry none. Both are sorted by id, so a batch reads only the pages around its own tickets.
+
     A large batch is saved in parts, and one that is offered again skips the tickets it has saved.
-    Prompts carry no speed percentile, which would need all tickets at once.
     """
 
     def __init__(
@@ -86,33 +108,64 @@ class TicketScoring(StreamJob):
         service: TextService,
         settings: ModelSettings = ModelSettings(),
     ):
-        super().__init__(stored_results.sparkSession, folder)
-        self.classified = current_results(stored_results, "classified").where("classified")
+        super().__init__(stored_results.sparkSession, service.folder_for(folder))
+        self.stored_results = stored_results
         self.catalogue = catalogue_text(products)
         self.service = service
         self.settings = settings
-        schema = f"{SCHEMAS['ticket_results']}, status string, requests int"
-        self.results = self.keyed_table("results", schema, "ticket_id")
+        self.enriched = enriched_table(self.spark, self.folder)
+        self.tickets = BatchTable(
+            self.spark,
+            f"{self.folder}/tickets",
+            f"ticket_id bigint, {text_columns(TICKET_SNAPSHOT)}, exported_at timestamp_ntz",
+            key=["ticket_id"],
+            version="exported_at",
+            sorted_by="ticket_id",
+        )
 
     def prepare(self, tickets: DataFrame) -> DataFrame:
-        return tickets.where(has_text("query_transcript"))
+        take_over(self.enriched, self.stored_results)
+        return tickets
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        saved = self.results.read_batches(self.results.live_batches)
-        queue, size = materialize_counted(
-            batch.select("ticket_id")
-            .distinct()
-            .join(self.classified, "ticket_id", "left_anti")
-            .join(saved, "ticket_id", "left_anti")
+        arrived = self.tickets.append(current_tickets(batch, *TICKET_SNAPSHOT), label)
+        near = near_keys(arrived.select("ticket_id"))
+        saved = self.enriched.read(near)
+        readable = batch.where(has_text("query_transcript"))
+        work, counts = materialize_measured(
+            _work(self.tickets.read(near), readable, saved),
+            to_score=F.count_if("to_score"),
+            to_move=F.expr("count_if(NOT to_score)"),
         )
-        if not size:
-            return
-        pending = current_tickets(shortlisted(batch, queue, size)).join(queue, "ticket_id")
-        service = self.service.narrowed(queue, size)
-        for part in in_parts(pending, service.batch_count(size), "ticket_id"):
-            scored = score(part, self.catalogue, service, self.settings)
-            stamped = scored.withColumn("saved_at", in_utc(F.current_timestamp()))
-            self.results.append(stamped.select(*saved.columns))
+        if counts["to_move"]:
+            moved = work.where("NOT to_score").drop("to_score")
+            self.enriched.append(saved.drop(*_TICKET_COLUMNS).join(moved, "ticket_id"))
+        if counts["to_score"]:
+            self._score(work.where("to_score").drop("to_score"), counts["to_score"], readable)
 
     def result(self) -> DataFrame:
-        return self.results.read()
+        return self.enriched.read().where("run_id = 'stream'")
+
+    def _score(self, queue: DataFrame, size: int, readable: DataFrame) -> None:
+        ids = queue.select("ticket_id")
+        texts = current_tickets(shortlisted(readable, ids, size), "query_transcript")
+        pending = queue.join(texts.drop("exported_at"), "ticket_id")
+        service = self.service.narrowed(ids, size)
+        stamp = {"run_id": F.lit("stream"), "saved_at": in_utc(F.current_timestamp())}
+        for part in service.in_batches(pending, size, "ticket_id", self.settings):
+            scored = score(part, self.catalogue, service, self.settings)
+            self.enriched.append(scored.withColumns(stamp))
+
+
+def _work(tickets: DataFrame, readable: DataFrame, saved: DataFrame) -> DataFrame:
+    """The tickets that are `to_score`, and those whose streamed result shows an older export."""
+    shown_at = F.when(F.col("run_id") == "stream", F.col("exported_at")).alias("shown_at")
+    states = saved.select("ticket_id", shown_at, *derived("classified"))
+    ready = readable.select("ticket_id", F.lit(True).alias("ready")).distinct()
+    to_score = F.expr("ready IS TRUE AND shown_at IS NULL AND classified IS NOT TRUE")
+    return (
+        tickets.join(states, "ticket_id", "left")
+        .join(ready, "ticket_id", "left")
+        .where(to_score | (F.col("shown_at") < F.col("exported_at")))
+        .select("ticket_id", *_TICKET_COLUMNS, to_score.alias("to_score"))
+    )

@@ -1,5 +1,7 @@
 """Streams fed in shuffled instalments and stopped halfway end where the batch statements do."""
 
+from datetime import timedelta
+from itertools import takewhile
 from random import Random
 
 import pytest
@@ -8,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from deskloom.plans.intake import queries as intake
 from deskloom.plans.intake.exports import REQUIRED_HEADERS
 from deskloom.plans.meetings.runs import MeetingJob
-from deskloom.services import RecordedService
+from deskloom.services import DryRunService, RecordedService
+from deskloom.sources import batch_table
 from deskloom.sources.tables import read_table, read_tables, stream_table
 from deskloom.sql_text import sql_text
-from deskloom.streaming import job as stream_job
 from deskloom.streaming import queries
 from deskloom.streaming.meetings import EventMatches, MeetingNotes
 from deskloom.streaming.monitors import ErrorWindows, UnscoredTickets
@@ -19,9 +21,12 @@ from deskloom.streaming.results import CustomerSentiment, LatestResults, WeeklyC
 from deskloom.streaming.tickets import ExportIngest, TicketScoring
 from tests.awkward import awkward_tables
 from tests.support import (
+    NOON,
     LoggingClient,
+    Stopped,
     assert_same_rows,
     dicts,
+    document,
     result,
     run_sql,
     ticket,
@@ -33,14 +38,14 @@ def plain(kind):
     return lambda spark, data_dir, folder: kind(spark, folder)
 
 
-def scoring(spark, data_dir, folder):
-    service = RecordedService(read_table(spark, data_dir, "ticket_replies"))
+def scoring(spark, data_dir, folder, service=None):
+    service = service or RecordedService(read_table(spark, data_dir, "ticket_replies"))
     known = read_tables(spark, data_dir, "ticket_results", "products")
     return TicketScoring(folder, *known, service)
 
 
-def meeting_notes(spark, data_dir, folder):
-    service = RecordedService(read_table(spark, data_dir, "followup_replies"))
+def meeting_notes(spark, data_dir, folder, service=None):
+    service = service or RecordedService(read_table(spark, data_dir, "followup_replies"))
     return MeetingNotes(MeetingJob.on_tables(spark, data_dir, folder, service))
 
 
@@ -48,10 +53,10 @@ def meeting_notes(spark, data_dir, folder):
 STREAMS = {
     "stream_results_upsert": (plain(LatestResults), "results", ["ticket_results"]),
     "stream_weekly_counts": (plain(WeeklyCounts), "totals", ["ticket_results"]),
-    "stream_customer_sentiment": (plain(CustomerSentiment), "shares", ["ticket_results"]),
+    "stream_customer_sentiment": (plain(CustomerSentiment), "totals", ["ticket_results"]),
     "stream_model_error_windows": (plain(ErrorWindows), "windows", ["ticket_replies"]),
     "stream_unscored_tickets": (plain(UnscoredTickets), "times", ["tickets", "ticket_results"]),
-    "stream_ticket_enrichment": (scoring, "results", ["tickets"]),
+    "stream_ticket_enrichment": (scoring, "enriched", ["tickets"]),
     "stream_meeting_notes": (meeting_notes, "notes", ["meeting_docs"]),
     "stream_meeting_event_match": (
         plain(EventMatches),
@@ -66,7 +71,7 @@ def test_order_batches_and_restarts_do_not_matter(
     spark, tmp_path, monkeypatch, stop_before_commit, name
 ):
     build, stop_at, streamed = STREAMS[name]
-    monkeypatch.setattr(stream_job, "MOST_LIVE_BATCHES", 2)
+    monkeypatch.setattr(batch_table, "MERGE_WIDTH", 2)
     tables = awkward_tables(seed=2)
     arriving = {table: Random(3).sample(tables[table], len(tables[table])) for table in streamed}
     static = {table: rows for table, rows in tables.items() if table not in streamed}
@@ -87,11 +92,84 @@ def test_order_batches_and_restarts_do_not_matter(
 
 
 def test_a_batch_that_is_offered_again_changes_nothing(spark, tmp_path, awkward_dir):
-    saves = read_table(spark, awkward_dir, "ticket_results")
-    for _ in range(2):
-        job = WeeklyCounts(spark, str(tmp_path))
-        job.apply(job.prepare(saves), "batch-0")
-    assert_same_rows(dicts(job.result()), run_sql(sql_text(queries, "weekly_cards"), awkward_dir))
+    class StoppedAfterWriting(WeeklyCounts):
+        def apply(self, batch, label):
+            super().apply(batch, label)
+            raise Stopped
+
+    saves = stream_table(spark, awkward_dir, "ticket_results")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        StoppedAfterWriting(spark, str(tmp_path)).catch_up(saves)
+    counts = WeeklyCounts(spark, str(tmp_path)).catch_up(saves)
+    assert_same_rows(dicts(counts), run_sql(sql_text(queries, "weekly_cards"), awkward_dir))
+
+
+def daily_rows(days):
+    """One row of each streamed table for every given day."""
+    times = {day: NOON + timedelta(days=day) for day in days}
+    return {
+        "tickets": [ticket(day) for day in times],
+        "ticket_results": [
+            result(day, sentiment_score="neutral", associated_company=f"{day:06}") for day in times
+        ],
+        "meeting_docs": [document(str(day), modified_time=at) for day, at in times.items()],
+        "calendar_events": [(str(d), "owner@desk.example", None, at, at) for d, at in times.items()],
+    }
+
+
+def rows_read(spark, step):
+    """The rows that all tasks read from files during the step."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (stages.apply(i) for i in range(stages.size()))
+
+    last = next(by_stage()).stageId()
+    step()
+    return sum(s.inputRecords() for s in takewhile(lambda s: s.stageId() > last, by_stage()))
+
+
+@pytest.mark.parametrize(
+    "name", ["customer_sentiment", "ticket_enrichment", "meeting_notes", "meeting_event_match"]
+)
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, name):
+    build, _, streamed = STREAMS[f"stream_{name}"]
+    history = 60_000
+
+    def catch_up(days):
+        rows = daily_rows(days)
+        data_dir = write_tables(tmp_path / "data", **{table: rows[table] for table in streamed})
+        job = build(spark, data_dir, f"{tmp_path}/out")
+        job.catch_up(*[stream_table(spark, data_dir, table) for table in streamed])
+
+    catch_up(range(history))
+    assert 0 < rows_read(spark, lambda: catch_up([history // 2, history + 9])) < history / 2
+
+
+def test_a_late_and_a_fresh_event_rematch_only_their_own_documents(spark, tmp_path):
+    rows = daily_rows(range(500))
+    tables = [{"meeting_docs": rows["meeting_docs"]}]
+    tables.append({"calendar_events": rows["calendar_events"][::499]})
+    job = EventMatches(spark, f"{tmp_path}/out")
+    for arriving in tables:
+        data_dir = write_tables(tmp_path / "data", **arriving)
+        job.catch_up(*[stream_table(spark, data_dir, *table) for table in tables])
+    rewritten = job.matches.read_batches(job.matches.batches[-1:]).select("doc_id", "event_id")
+    assert dict(rewritten.collect()) == {"0": "0", "499": "499"}
+
+
+@pytest.mark.parametrize("name", ["stream_ticket_enrichment", "stream_meeting_notes"])
+def test_a_real_run_after_a_dry_one_requests_everything(spark, tmp_path, name):
+    build, _, [table] = STREAMS[name]
+    data_dir = write_tables(tmp_path / "data", **{table: daily_rows([1, 2])[table]})
+    client = LoggingClient(tmp_path / "requests", {})
+    for service in (DryRunService(), client.service()):
+        job = build(spark, data_dir, f"{tmp_path}/out", service)
+        saved = job.catch_up(stream_table(spark, data_dir, table))
+    assert saved.count() == len(client.prompts()) == 2
 
 
 def test_a_ticket_that_comes_again_is_not_requested_again(spark, tmp_path):
@@ -112,7 +190,7 @@ def test_a_stop_within_a_large_batch_keeps_its_saved_parts(spark, tmp_path, stop
     known = read_tables(spark, data_dir, "ticket_results", "products")
     before, after = (LoggingClient(tmp_path / name, {}) for name in ("before", "after"))
     stopped = TicketScoring(f"{tmp_path}/out", *known, before.service(minutes_per_batch=4e-6))
-    stop_before_commit("results", after=2)
+    stop_before_commit("enriched", after=3)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         stopped.catch_up(stream_table(spark, data_dir, "tickets"))
     saved = stopped.result().count()
