@@ -8,31 +8,27 @@ from dataclasses import fields
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskloom.catalog import QUERIES
 from deskloom.plans.dashboard.lists import Links
-from deskloom.plans.dashboard.snapshot import build_dashboard, read_panel
-from deskloom.plans.intake.exports import ExportStore, read_exports
-from deskloom.plans.intake.note_files import load_note_files
+from deskloom.plans.dashboard.snapshot import build_dashboard, read_panel, tickets_beside
+from deskloom.plans.intake.exports import ExportStore, read_exports, read_tickets
+from deskloom.plans.intake.note_files import append_note_files, load_note_files
 from deskloom.plans.learning.classifiers import TARGETS, predict
 from deskloom.plans.meetings.follow_ups import MeetingSettings
-from deskloom.plans.meetings.records import MeetingTables
+from deskloom.plans.meetings.notes import NotesTable
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.plans.scoring.csv_export import write_enriched_csv
-from deskloom.plans.scoring.runs import enriched_table, read_results, score_tickets
+from deskloom.plans.scoring.enriched import read_results
+from deskloom.plans.scoring.runs import score_tickets
 from deskloom.plans.scoring.settings import TICKET_FORMATS, ScoringSettings
 from deskloom.services import DryRunService, ModelSettings, RecordedService, TextService
 from deskloom.services.configured import PREFIX, configured_model, configured_service
 from deskloom.session import build_session
 from deskloom.sources.batch_table import publish
 from deskloom.sources.folders import as_note_files, read_folder
-from deskloom.sources.tables import (
-    SCHEMAS,
-    empty_table,
-    read_optional_table,
-    read_table,
-    stream_table,
-)
+from deskloom.sources.tables import read_optional_table, read_table, stream_table
 from deskloom.streaming.job import StreamJob
 from deskloom.streaming.meetings import EventMatches, MeetingNotes
 from deskloom.streaming.monitors import ErrorWindows, UnscoredTickets
@@ -56,9 +52,10 @@ _OPTIONS = {
     "--every": {"help": "keep running and look for new data this often, such as '1 minute'"},
     "--model": {"help": "name of the hosted model"},
     "--replies": {"help": "Parquet table of recorded replies to use in place of a hosted model"},
-    "--dry-run": {"action": "store_true", "help": "send no request; rows get status NOT_SENT"},
+    "--dry-run": {"action": "store_true", "help": "send no request, and write to OUTPUT/dry-run"},
+    "--batch-size": {"type": int, "help": "prompts per saved batch"},
 }
-_SERVICE_OPTIONS = ("--model", "--replies", "--dry-run")
+_SERVICE_OPTIONS = ("--model", "--replies", "--dry-run", "--batch-size")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -109,6 +106,19 @@ def _load_notes(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return load_note_files(files, arguments.output, dict(arguments.key))
 
 
+def _import_notes(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Append a folder of JSON notes files to the notes table of `meetings`."""
+    files = as_note_files(read_folder(spark, arguments.inbox))
+    notes = NotesTable.linked(spark, arguments.output, arguments.data)
+    return append_note_files(files, notes, arguments.output)
+
+
+def _follow_up(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Mark follow-ups in the notes table of `meetings` as done, or as pending again."""
+    notes = NotesTable.linked(spark, arguments.output, arguments.data)
+    return notes.mark_follow_ups(F.expr(arguments.where), done=not arguments.pending)
+
+
 def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Score tickets into the enriched table, continuing where an earlier run stopped."""
     given = dict(vars(arguments), headers=dict(arguments.header), model=_model(spark, arguments))
@@ -116,7 +126,7 @@ def _score(spark: SparkSession, arguments: Namespace) -> DataFrame:
     settings = {name: given[name] for name in names if given.get(name) is not None}
     run = score_tickets(spark, _service(spark, arguments), **settings)
     if arguments.csv:
-        write_enriched_csv(run.results, arguments.csv)
+        write_enriched_csv(run.results, arguments.csv, given["headers"])
     return run.summary.orderBy("measure", "place")
 
 
@@ -138,13 +148,13 @@ def _meetings(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Build the dashboard's panels from the outputs of `score` and `meetings`."""
-    notes = empty_table(spark, SCHEMAS["meeting_notes"])
-    if arguments.meetings:
-        notes = MeetingTables(spark, arguments.meetings).notes.read()
-    scored = enriched_table(spark, arguments.scored)
-    results = scored.read() if scored.batches else read_results(spark, arguments.scored)
-    tickets = spark.read.parquet(arguments.tickets) if arguments.tickets else None
+    """Build the dashboard's panels from the outputs of scoring and of `meetings`."""
+    notes = NotesTable.linked(spark, arguments.meetings).numbered() if arguments.meetings else None
+    results = read_results(spark, arguments.scored, dict(arguments.header))
+    if arguments.tickets:
+        tickets = read_tickets(spark, arguments.tickets)
+    else:
+        tickets = tickets_beside(spark, arguments.scored)
     links = Links(arguments.calls_url, arguments.drafts_url)
     build_dashboard(results, notes, arguments.output, tickets, links)
     return read_panel(spark, arguments.output, "headline")
@@ -158,7 +168,7 @@ def _stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.job == "scoring":
         names = ("ticket_results", "products")
         known = [read_optional_table(spark, arguments.data, name) for name in names]
-        settings = ModelSettings(_model(spark, arguments))
+        settings = ModelSettings(_model(spark, arguments), batch_size=arguments.batch_size)
         job = TicketScoring(arguments.output, *known, _service(spark, arguments), settings)
         return _run_stream(job, ["tickets"], arguments)
     kind, tables = _STREAMS[arguments.job]
@@ -171,9 +181,13 @@ def _run_stream(job: StreamJob, tables: list[str], arguments: Namespace) -> Data
 
 
 def _meeting_job(spark: SparkSession, arguments: Namespace) -> MeetingJob:
-    settings = MeetingSettings(model=_model(spark, arguments), portal_id=arguments.portal_id)
+    settings = MeetingSettings(
+        _model(spark, arguments), batch_size=arguments.batch_size, portal_id=arguments.portal_id
+    )
     service = _service(spark, arguments)
-    return MeetingJob.on_tables(spark, arguments.data, arguments.output, service, settings)
+    job = MeetingJob.on_tables(spark, arguments.data, arguments.output, service, settings)
+    job.tables.notes = NotesTable.linked(spark, job.folder, arguments.data)
+    return job
 
 
 def _model(spark: SparkSession, arguments: Namespace) -> str | None:
@@ -221,19 +235,25 @@ def _parser() -> ArgumentParser:
     watch = command("watch-exports", _watch_exports, "--inbox", "--output", "--every")
     notes = command("load-notes", _load_notes, "--inbox", "--output")
     notes.add_argument("--key", help="the JSON key of a note column", **assignments)
+    imports = command("import-notes", _import_notes, "--inbox", "--output")
+    follow_up = command("follow-up", _follow_up, "--output")
+    follow_up.add_argument("--where", required=True, help="SQL condition that chooses the notes")
+    follow_up.add_argument("--pending", action="store_true", help="mark them as not done")
+    for on_notes in (imports, follow_up):
+        on_notes.add_argument("--data", help="folder of the stored notes; by default the last used")
 
     score = command("score", _score, "--output", *_SERVICE_OPTIONS)
-    score.add_argument("--tickets", required=True, help="Parquet table, or CSV file or folder")
+    score.add_argument(
+        "--tickets", required=True, help="Parquet table, output of a load, or CSV file or folder"
+    )
     score.add_argument("--tickets-format", choices=TICKET_FORMATS)
-    for with_csv in (exports, watch, score):
-        with_csv.add_argument("--header", help="the CSV header of a ticket column", **assignments)
     score.add_argument("--products", help="Parquet table or CSV file of the product list")
     score.add_argument("--product-name-column")
     score.add_argument("--product-category-column")
-    score.add_argument("--stored-results", help="Parquet table or CSV file of earlier results")
+    score.add_argument("--max-products", type=int, help="refuse a longer product list")
+    score.add_argument("--stored-results", help="earlier results, as Parquet or CSV")
     score.add_argument("--resume", action=BooleanOptionalAction, help="skip classified tickets")
     score.add_argument("--limit", type=int, help="take only so many unfinished tickets")
-    score.add_argument("--batch-size", type=int, help="tickets per saved batch")
     score.add_argument("--max-tokens", type=int)
     score.add_argument("--max-attempts", type=int)
     score.add_argument("--backoff-seconds", type=float)
@@ -255,8 +275,10 @@ def _parser() -> ArgumentParser:
 
     dashboard = command("dashboard", _dashboard, "--output")
     dashboard.add_argument(
-        "--scored", required=True, help="output folder of `score`, Parquet table or CSV file"
+        "--scored", required=True, help="output of `score` or its stream, or Parquet or CSV results"
     )
+    for with_csv in (exports, watch, score, dashboard):
+        with_csv.add_argument("--header", help="the CSV header of a ticket column", **assignments)
     dashboard.add_argument("--tickets", help="Parquet table to take fresh percentiles from")
     dashboard.add_argument("--meetings", help="output folder of `meetings`")
     dashboard.add_argument("--calls-url", default=Links.calls, help="with %%s for the portal id")

@@ -1,13 +1,17 @@
 """The command line, from an export to the dashboard."""
 
+import json
+
 import pytest
 
 from deskloom.catalog import QUERIES
 from deskloom.cli import main
 from deskloom.plans.dashboard.snapshot import read_panel
+from deskloom.plans.intake.exports import REQUIRED_HEADERS
 from deskloom.plans.scoring.csv_export import import_enriched_csv
 from deskloom.sources.batch_table import published_folder
 from deskloom.sources.tables import read_table
+from tests.support import reply, result, ticket, write_tables
 
 
 @pytest.fixture
@@ -68,3 +72,44 @@ def test_scores_and_meetings_reach_the_dashboard(spark, tmp_path, small_dir, run
 def test_a_stream_catches_up_and_shows_its_table(run, capsys):
     run("stream weekly-counts --data {data} --output {out}/weekly")
     assert "low_experience" in capsys.readouterr().out
+
+
+def test_loaded_exports_are_scored_and_their_csv_reaches_the_dashboard(spark, tmp_path, run):
+    write_tables(tmp_path / "data", ticket_replies=[reply(1), reply(2)])
+    (tmp_path / "inbox").mkdir()
+    # The tickets are made up for the test.
+    lines = [",".join(REQUIRED_HEADERS.values()), "1,a,Hi,1:00,Fast,,", "2,b,Ho,2:00,Slow,,"]
+    (tmp_path / "inbox" / "export.csv").write_text("\n".join(lines))
+    run("load-exports --inbox {out}/inbox --output {out}/loaded --label first")
+    score = "score --tickets {out}/loaded --replies {out}/data/ticket_replies.parquet"
+    run(score + " --output {out}/scored --csv {out}/csv --header ticket_id=Case")
+    run("dashboard --scored {out}/csv --header ticket_id=Case --output {out}/dashboard")
+    ranking = read_panel(spark, f"{tmp_path}/dashboard", "speed_ranking")
+    assert dict(ranking.select("customer", "avg_percentile").collect()) == {"Fast": 50, "Slow": 100}
+
+
+def test_streamed_and_stored_scores_reach_the_dashboard(spark, tmp_path, run):
+    tickets = [ticket(1), ticket(2, associated_company="Streamed")]
+    stored = [result(1, associated_company="Stored")]
+    write_tables(tmp_path / "data", tickets=tickets, ticket_results=stored, ticket_replies=[reply(2)])
+    replies = "--replies {out}/data/ticket_replies.parquet"
+    run("stream scoring --data {out}/data --output {out}/scored " + replies)
+    run("dashboard --scored {out}/scored --output {out}/dashboard")
+    ranking = read_panel(spark, f"{tmp_path}/dashboard", "speed_ranking")
+    speeds = dict(ranking.select("customer", "avg_percentile").collect())
+    assert speeds == {"Stored": 50, "Streamed": 100}
+
+
+def test_imports_edits_and_later_stored_notes_reach_the_dashboard(spark, tmp_path, run):
+    note = {"note_seq": 1, "owner_email": "kim", "source_doc": "first"}
+    write_tables(tmp_path / "data", meeting_notes=[note])
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "kim.json").write_text(json.dumps([{"source_doc": "filed"}]))
+    run("import-notes --inbox {out}/inbox --data {out}/data --output {out}/met")
+    run("follow-up --where origin='import' --output {out}/met")
+    write_tables(tmp_path / "data", meeting_notes=[note | {"note_seq": 2, "source_doc": "later"}])
+    run("dashboard --scored {out}/data/ticket_results.parquet --tickets {out}/data/tickets.parquet "
+        "--meetings {out}/met --output {out}/dashboard")
+    shown = read_panel(spark, f"{tmp_path}/dashboard", "meetings").orderBy("place")
+    expected = [("filed", "Done"), ("later", "Pending"), ("first", "Pending")]
+    assert shown.select("source_doc", "follow_up").collect() == expected
