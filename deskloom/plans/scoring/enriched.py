@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from deskloom.functions.scores import PERCENTILE
+from deskloom.operators.lookup import near_keys
 from deskloom.plans.current import current_results
 from deskloom.plans.scoring.csv_export import import_enriched_csv
 from deskloom.sources import filesystem
@@ -45,7 +46,8 @@ def take_over(table: BatchTable, stored: DataFrame) -> None:
     if not table.batches:
         table.replace(current)
         return
-    held = table.read().selectExpr("ticket_id", "saved_at AS held_at", "run_id")
+    near = near_keys(stored.select("ticket_id"))
+    held = table.read(near).selectExpr("ticket_id", "saved_at AS held_at", "run_id")
     news = current.join(held, "ticket_id", "left").where(
         "run_id IS NULL AND (held_at IS NULL OR saved_at > held_at)"
     )

@@ -219,10 +219,9 @@ def test_an_absent_product_list_gives_an_empty_catalogue(spark, tmp_path):
         assert catalogue.catalogue_row(catalogue.read_products(spark, path)).collect() == [(0, "")]
 
 
-def test_an_oversized_catalogue_is_refused_and_not_cut(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(catalogue, "MAX_PROMPT_PRODUCTS", 5)
+def test_an_oversized_catalogue_is_refused_and_not_cut(spark, small_dir):
     with pytest.raises(ValueError, match="products"):
-        catalogue.catalogue_text(read_table(spark, small_dir, "products"))
+        catalogue.catalogue_text(read_table(spark, small_dir, "products"), max_products=5)
 
 
 def test_prompts_hold_their_parts_in_order(spark, awkward_dir):
