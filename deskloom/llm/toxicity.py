@@ -78,7 +78,7 @@ def fit_toxicity(
     examples: DataFrame,
     label: Column,
     hash_bits: int = 22,
-    caution: float = 2.0,
+    caution: float = 2.5,
     least_ratio: float = 0.25,
     penalty: float = 1.0,
 ) -> ToxicityModel:
@@ -86,8 +86,9 @@ def fit_toxicity(
 
     N-grams are hashed into 2 ** `hash_bits` buckets. A log-count ratio is moved towards zero by
     `caution` standard errors, and counts only if it still exceeds `least_ratio`, which keeps chance
-    n-grams from voting. `penalty` is that of the regression. If nothing tells the classes apart,
-    or one is missing, every text gets the smoothed share of toxic examples: 0.5 without any.
+    n-grams from voting. `penalty` is that of the regression, in which both classes weigh the same.
+    If nothing tells them apart, or one is missing, every text gets the smoothed share of toxic
+    examples: 0.5 without any.
     """
     buckets = 1 << hash_bits
     rows = examples.select(whole_text().alias("text"), label.cast("int").alias("label"))
@@ -107,10 +108,12 @@ def fit_toxicity(
     if not len(telling):
         return ToxicityModel(weights, prior)
 
-    regression = LogisticRegression(
-        regParam=penalty / counts["all"], standardization=False, maxIter=50, tol=1e-5
-    )
-    fitted = regression.fit(_vectors(rows, buckets, telling, ratios[telling]))
+    clean = counts["all"] - counts["toxic"]
+    balance = F.when(F.col("label") == 1, clean / counts["toxic"]).otherwise(1.0)
+    vectors = _vectors(rows, buckets, telling, ratios[telling]).withColumn("weight", balance)
+    fitted = LogisticRegression(
+        regParam=penalty / (2 * clean), weightCol="weight", standardization=False, maxIter=50
+    ).fit(vectors)
     weights[telling] = fitted.coefficients.toArray() * ratios[telling]
     return ToxicityModel(weights, fitted.intercept)
 
@@ -148,14 +151,17 @@ def _by_text(grams: np.ndarray, bounds: np.ndarray) -> Ragged:
 
 
 def _document_counts(examples: DataFrame, buckets: int) -> np.ndarray:
-    """How many texts of each class have each bucket, indexed by block, class and bucket."""
+    """How many texts of each class have each bucket, indexed by block, class and bucket.
+
+    A text counts twice if it has the bucket again, but no more however often it repeats itself.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, buckets), np.int32)
         for batch in small_batches(batches, "text"):
-            held, _ = _by_text(*hashed_grams(batch["text"], buckets)).tally()
+            held, uses = _by_text(*hashed_grams(batch["text"], buckets)).tally()
             cells = held.values + buckets * batch["label"].to_numpy().repeat(held.counts())
-            np.add.at(counts.reshape(-1), cells, np.int32(1))
+            np.add.at(counts.reshape(-1), cells, np.minimum(uses, 2).astype(np.int32))
         for number, block in enumerate(np.split(counts, _COUNT_BLOCKS, axis=1)):
             yield pa.record_batch({"block": [number], "counts": [block.tobytes()]})
 
