@@ -88,7 +88,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of lines that came earlier are cut out."""
-    cleaned = remove_repeated_units(_documents(spark, data_dir), min_words=PASSAGE_WORDS)
+    cleaned = remove_repeated_units(_documents(spark, data_dir), "wrapped line", PASSAGE_WORDS)
     return cleaned.select(*_losses("kept_text"), "removed")
 
 

@@ -15,8 +15,14 @@ from deskloom.llm.spans import cut_out, no_spans
 from deskloom.operators.lookup import lookup
 from deskloom.sources.workspace import materialize, materialize_only
 
-# What ends a unit. It belongs to the unit, with any blank lines after it.
-UNIT_ENDS = {"line": rb"\n(?:\s*\n)?", "paragraph": rb"\n\s*\n"}
+# What ends a unit, and belongs to it. Prose often has a whole paragraph on one line, where a
+# passage pasted into the middle would hide; a wrapped line also ends after every sentence that is
+# not very short.
+UNIT_ENDS = {
+    "paragraph": rb"\n\s*\n",
+    "line": rb"\n(?:\s*\n)?",
+    "wrapped line": rb"[\n.!?](?:(?<=\n)(?:\s*\n)?|(?<=[^\n.!?]{24}.) ++(?=\S))",
+}
 
 _UNITS = f"{IDENTITY_SCHEMA}, rank double, start long, end long, words long, digest binary"
 
@@ -26,6 +32,8 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep the first occurrence of each line or paragraph, and cut out the others.
 
+    `unit` is one of `UNIT_ENDS`.
+
     Adds `removed`, the spans that go, in UTF-8 bytes of the original text, and `kept_text`. Units
     are equal if they agree after NFKC normalisation, case folding and squeezing white space. The
     first is that with the lowest numeric `rank`, null last, then id, then offset; repeats within
@@ -51,9 +59,11 @@ def remove_repeated_units(
     def removals() -> DataFrame:
         texts = docs.select(*identity(), rank, whole_text().cast("binary").alias("data"))
         units = materialize(texts.mapInArrow(split, _UNITS))
+        shared = units.groupBy("digest").count().where("count > 1").select("digest")
+        shared_units = materialize(lookup(units, shared, ["digest"], "inner"))
         place = F.struct("rank", *IDENTITY, "start")
-        seen = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
-        repeats = lookup(units, seen.where("uses > 1"), ["digest"], "inner")
+        firsts = shared_units.groupBy("digest").agg(F.min(place).alias("first"))
+        repeats = lookup(shared_units, firsts, ["digest"], "inner")
         later = repeats.where(place > F.col("first")).select(*IDENTITY, "start", "end", "words")
         passages = _runs(later.distinct()).where(F.col("words") >= min_words).groupBy(*IDENTITY)
         return passages.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))

@@ -1,6 +1,7 @@
 """Line and paragraph deduplication against one pass with a set of the lines seen."""
 
 import hashlib
+import re
 from itertools import groupby
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from deskloom.llm import queries
 from deskloom.llm.recipe import PASSAGE_WORDS
 from deskloom.llm.repeated_lines import remove_repeated_units
-from tests.llm.corpora import applied, numbered, odd_rows, read_rows, text_of
+from tests.llm.corpora import applied, numbered, odd_rows, prose, read_rows, text_of
 from tests.support import dicts
 
 
@@ -42,6 +43,25 @@ def test_short_lines_go_only_as_part_of_a_long_enough_passage(spark):
     assert kept_texts(result) == ["a b\nc\nd", "x\ny\nd", "a b\nz"]
 
 
+def test_wrapped_lines_find_a_passage_in_the_middle_of_a_line(spark):
+    opening, *inner = (f"{prose(i, 12)}. " for i in range(4))
+    passage = opening + "So. ".join(inner)
+    rows = numbered([f"One {passage}end", f"Another {passage}close"])
+    whole, wrapped = (applied(spark, remove_repeated_units, rows, u) for u in ("line", "wrapped line"))
+    assert kept_texts(whole) == [row["text"] for row in rows]
+    assert kept_texts(wrapped) == [rows[0]["text"], f"Another {opening}close"]
+
+
+def wrapped_lines(text):
+    for line in text.splitlines(keepends=True):
+        start = 0
+        for sentence in re.finditer(r"([^.!?]*)[.!?](?=( *)(\S?))", line):
+            if len(sentence[1].encode()) >= 24 and sentence[2] and sentence[3]:
+                yield line[start : sentence.end(2)]
+                start = sentence.end(2)
+        yield line[start:]
+
+
 def test_the_query_on_sample_documents(spark, medium_dir):
     found = {row["doc_id"]: row for row in dicts(queries.repeated_line_removal(spark, medium_dir))}
     seen = set()
@@ -51,7 +71,7 @@ def test_the_query_on_sample_documents(spark, medium_dir):
         return form in seen or bool(seen.add(form))
 
     for row in sorted(read_rows(medium_dir, "documents"), key=lambda row: row["doc_id"]):
-        lines = text_of(row).splitlines(keepends=True)
+        lines = wrapped_lines(text_of(row))
         runs = [(repeat, "".join(run)) for repeat, run in groupby(lines, is_repeat)]
         kept = "".join(run for repeat, run in runs if not repeat or len(run.split()) < PASSAGE_WORDS)
         assert found[row["doc_id"]]["kept_sha256"] == hashlib.sha256(kept.encode()).hexdigest()
