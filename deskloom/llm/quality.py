@@ -147,7 +147,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     words, lengths = hashed_words(pc.ascii_lower(texts), WHITE_SPACE)
     owners, total = words.owners(), np.maximum(words.counts(), 1)
     length, square, short = (
-        np.bincount(owners, weights, count) / total for weights in (lengths, lengths**2, lengths < 4)
+        np.bincount(owners, each, count) / total for each in (lengths, lengths**2, lengths < 4)
     )
     vocabulary, uses = words.tally()
     most_uses = np.zeros(count, np.int64)

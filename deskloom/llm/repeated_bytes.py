@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.llm.arrays import bounds_of, bytes_of, odd_constants, ranges, runs, small_batches
+from deskloom.llm.arrays import bytes_of, odd_constants, ranges, runs, small_batches
 from deskloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, attach, identity, whole_text
 from deskloom.llm.spans import cut_out, merged, no_spans
 from deskloom.llm.suffix_sort import END, sort_suffixes

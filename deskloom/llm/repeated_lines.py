@@ -89,8 +89,6 @@ def _runs(units: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(*IDENTITY).orderBy("start")
     passed_over = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order)
-    return (
-        units.withColumn("run", passed_over)
-        .groupBy(*IDENTITY, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+    return units.withColumn("run", passed_over).groupBy(*IDENTITY, "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")
     )

@@ -85,7 +85,7 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     positions = np.arange(len(symbols))
     keys = np.sort((np.arange(len(ends)).repeat(lengths) * 257 + symbols) << 32 | positions)
     groups = _Groups(keys & 0xFFFFFFFF, keys >> 32)
-    steps = list(_group_by_lyndon_prefix(groups, ends - lengths + 1, ends))
+    steps = list(_finish_groups(groups, ends - lengths + 1, ends))
 
     rank = groups.of
     for members, repeats, follower in reversed(steps):
@@ -98,7 +98,7 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _group_by_lyndon_prefix(groups: _Groups, lowest: np.ndarray, top: np.ndarray) -> Iterator[_Step]:
+def _finish_groups(groups: _Groups, lowest: np.ndarray, top: np.ndarray) -> Iterator[_Step]:
     """Finish the groups of each text, whose places are `lowest` to `top`, from the top down.
 
     Finished suffixes are unlinked from a list in text order. A member's left neighbour in it is

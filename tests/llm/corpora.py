@@ -15,8 +15,8 @@ _SCHEMA = ", ".join([SCHEMAS["documents"], *[f"`{name}` string" for name in CLAS
 
 def words(seed, count):
     """Invented words, the same for the same seed."""
-    chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnoé", k=chance.randint(2, 8))) for _ in range(count)]
+    chance, letters = random.Random(seed), "abcdefghijklmnoé"
+    return ["".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(count)]
 
 
 def prose(seed, count=80):
@@ -26,7 +26,8 @@ def prose(seed, count=80):
 def edited(text, seed, edits):
     """The text with some of its words replaced."""
     parts = text.split()
-    for place, word in zip(random.Random(seed).sample(range(len(parts)), edits), words(seed, edits)):
+    places = random.Random(seed).sample(range(len(parts)), edits)
+    for place, word in zip(places, words(seed, edits)):
         parts[place] = word
     return " ".join(parts)
 

@@ -34,7 +34,7 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, medium_dir, na
 
     tested = [row for row in read_rows(medium_dir, "labels") if is_held_out(row)]
     recalls = [
-        np.mean([scored[row["doc_id"]]["predicted"] == label for row in tested if row[name] == label])
+        np.mean([scored[r["doc_id"]]["predicted"] == label for r in tested if r[name] == label])
         for label in (0, 1)
     ]
     assert np.mean(recalls) >= least
@@ -42,10 +42,10 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, medium_dir, na
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path, name):
-    labels = read_rows(small_dir, "labels")
+    docs, labels = read_rows(small_dir, "documents"), read_rows(small_dir, "labels")
     changed_dir = write_corpus(
         tmp_path,
-        documents=[row | {"lang": None, "source": "x"} for row in read_rows(small_dir, "documents")],
+        documents=[row | {"lang": None, "source": "x"} for row in docs],
         labels=[row | {name: 1 - row[name]} if is_held_out(row) else row for row in labels],
     )
     before, after = (
@@ -79,7 +79,8 @@ def test_toxicity_is_learned_from_parts_of_words_and_read_from_whole_texts(spark
     # The insult is made up for the test.
     texts = [prose(i) + f" Zuzzwort{'syx'[i % 3]}" * (i % 4 == 0) for i in range(200)]
     model = fit_toxicity(corpus(spark, numbered(texts) + odd_rows()[:3]), every_fourth())
-    unseen = [f"ZUZZWORTING {prose('a')}", prose("b", 9000) + " zuzzwort" * 20, prose("b", 9000), ""]
+    long = prose("b", 9000)
+    unseen = [f"ZUZZWORTING {prose('a')}", long + " zuzzwort" * 20, long, ""]
     chances = model.probabilities(pa.array(unseen))
     assert (chances >= 0.7).tolist() == [True, True, False, False]
     assert [model.probabilities(pa.array([text]))[0] for text in unseen] == pytest.approx(chances)
@@ -91,7 +92,8 @@ def test_without_both_classes_every_score_is_the_smoothed_share(spark, label, ex
     docs, label = corpus(spark, numbered(map(prose, range(8)))), F.lit(label).cast("int")
     texts = pa.array(["", prose("new")])
     quality = fit_quality(describe(docs), label).probabilities(text_statistics(texts))
-    assert [*quality, *fit_toxicity(docs, label).probabilities(texts)] == pytest.approx([expected] * 4)
+    toxicity = fit_toxicity(docs, label).probabilities(texts)
+    assert [*quality, *toxicity] == pytest.approx([expected] * 4)
 
 
 def test_the_sample_is_bounded_and_passes_over_unusable_labels(spark):

@@ -8,7 +8,16 @@ import pytest
 from deskloom.llm import queries
 from deskloom.llm.contamination import mark_contaminated
 from deskloom.llm.corpus import SCHEMAS
-from tests.llm.corpora import applied, numbered, odd_rows, prose, read_rows, shingles, text_of, words
+from tests.llm.corpora import (
+    applied,
+    numbered,
+    odd_rows,
+    prose,
+    read_rows,
+    shingles,
+    text_of,
+    words,
+)
 from tests.support import dicts, frame
 
 
@@ -50,7 +59,7 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 
 def test_the_query_on_sample_documents(spark, medium_dir):
     rows = read_rows(medium_dir, "documents")
-    found = {row["doc_id"]: row for row in dicts(queries.benchmark_contamination(spark, medium_dir))}
+    found = {r["doc_id"]: r for r in dicts(queries.benchmark_contamination(spark, medium_dir))}
     for row, expected in zip(rows, brute_force(rows, read_rows(medium_dir, "benchmark"))):
         figures = [found[row["doc_id"]][name] for name in ("n_items", "containment")]
         assert figures == [len(expected), max(expected.values(), default=0)]

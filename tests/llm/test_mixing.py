@@ -45,9 +45,11 @@ def test_targets_with_odd_rows_and_sources(spark):
 
 
 def test_turns_are_served_by_finish_time_until_the_budget_is_spent(spark, spread_out):
-    rows = [{"doc_id": i, "text": prose(i, 1 + i % 9), "source": "aaabbc"[i % 6]} for i in range(300)]
-    weights = frame(spark, "source string, weight double", [("a", 1.0), ("b", 3.0), ("unused", 9.0)])
-    result = {r["doc_id"]: r for r in applied(spark, mix_sources, rows, weights, 0.8, max_repeats=2)}
+    sources = enumerate("aaabbc" * 50)
+    rows = [{"doc_id": i, "text": prose(i, 1 + i % 9), "source": source} for i, source in sources]
+    weights = frame(spark, "source string, weight int", [("a", 1), ("b", 3), ("unused", 9)])
+    mixed = applied(spark, mix_sources, rows, weights, 0.8, max_repeats=2)
+    result = {row["doc_id"]: row for row in mixed}
 
     turns = corpus(spark, rows).select(*identity(), F.explode(F.lit([1, 2])).alias("epoch"))
     shuffled = turns.orderBy("epoch", F.xxhash64(F.lit(0), "epoch", "doc_key", "text_key"))
@@ -61,7 +63,7 @@ def test_turns_are_served_by_finish_time_until_the_budget_is_spent(spark, spread
         left -= size
         repeats[doc_id] += left >= 0
     assert all(row["repeats"] == repeats[doc_id] for doc_id, row in result.items())
-    budget, drained = 0.8 * sum(row["size"] for row in result.values()), 2 * result[3]["source_size"]
+    budget, drained = 0.8 * sum(row["size"] for row in mixed), 2 * result[3]["source_size"]
     assert [result[i]["target"] for i in (0, 3, 5)] == pytest.approx([budget - drained, drained, 0])
 
 

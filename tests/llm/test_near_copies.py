@@ -41,7 +41,8 @@ def brute_force(rows, width):
 
 
 def assert_right_groups(marked, width):
-    assert [(row["n_shingles"], row["component_id"]) for row in marked] == brute_force(marked, width)
+    found = [(row["n_shingles"], row["component_id"]) for row in marked]
+    assert found == brute_force(marked, width)
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in marked)
 
 
@@ -50,7 +51,8 @@ def test_edges_chains_and_odd_rows(spark):
     at_the_threshold = [" ".join(base), " ".join(base[:84]), " ".join(base[21:])]
     links = [" ".join(chain[start : start + 104]) for start in range(0, 300, 10)]
     cased = ["a b c", "A  b\nC", "a b c d", "É b", "é b"]
-    marked = applied(spark, mark_near_copies, numbered(at_the_threshold + links + cased) + odd_rows())
+    rows = numbered(at_the_threshold + links + cased) + odd_rows()
+    marked = applied(spark, mark_near_copies, rows)
     assert_right_groups(marked, 5)
     leaders = {row["doc_id"]: row["component_id"] for row in marked}
     assert [leaders[i] for i in (1, 2, 32, 34, 35, 37)] == [0, 2, 3, 33, 35, 37]

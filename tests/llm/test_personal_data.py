@@ -29,8 +29,8 @@ PLAIN = {
 
 
 def test_the_query_agrees_with_plain_patterns(spark, small_dir, tmp_path):
-    pieces = [*"@.-_+ ()é😀\n10", "a@b.c", "1.2", ".255", ".256", ".00000000000007", "9" * 12, "4111"]
-    pieces += ["4111 1111 1111 1111", "+49 30 1234", "10.0.0.1"]
+    pieces = [*"@.-_+ ()é😀\n10", "a@b.c", "1.2", ".255", ".256", ".00000000000007"]
+    pieces += ["9" * 12, "4111", "4111 1111 1111 1111", "+49 30 1234", "10.0.0.1"]
     jumbles = ["".join(random.Random(i).choices(pieces, k=60)) for i in range(400)]
     rows = read_rows(small_dir, "documents") + numbered([None, "a@b.c_d@e.f", *jumbles], first=1000)
     result = queries.personal_data_spans(spark, write_corpus(tmp_path, documents=rows))

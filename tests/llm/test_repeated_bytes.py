@@ -83,7 +83,7 @@ def test_crowded_buckets_are_dealt_again_without_loss(spark, spread_out, width):
 
 def test_the_query_on_sample_documents(spark, small_dir):
     rows = read_rows(small_dir, "documents")
-    found = {row.pop("doc_id"): row for row in dicts(queries.repeated_byte_removal(spark, small_dir))}
+    found = {r.pop("doc_id"): r for r in dicts(queries.repeated_byte_removal(spark, small_dir))}
     for row, (spans, kept) in zip(rows, brute_force(rows, 200)):
         size = len(text_of(row).encode())
         assert found[row["doc_id"]] == {

@@ -18,7 +18,8 @@ def kept_texts(result):
 
 
 def test_the_first_occurrence_stays_and_offsets_are_those_of_the_original(spark, spread_out):
-    texts = ["Héad\nfirst\n\nStraße ﬁn", "é\r\n HÉAD \r\nsecond\nsecond\nSTRASSE  fin\n\nend", "\n\nhéad"]
+    texts = ["Héad\nfirst\n\nStraße ﬁn", "é\r\n HÉAD \r\nsecond\nsecond\nSTRASSE  fin\n\nend"]
+    texts.append("\n\nhéad")
     result = applied(spark, remove_repeated_units, numbered(texts) + odd_rows())
     changed = {row["doc_id"]: row for row in result if row["kept_text"] != text_of(row)}
     assert {doc_id: row["kept_text"] for doc_id, row in changed.items()} == {
@@ -47,7 +48,8 @@ def test_wrapped_lines_find_a_passage_in_the_middle_of_a_line(spark):
     opening, *inner = (f"{prose(i, 12)}. " for i in range(4))
     passage = opening + "So. ".join(inner)
     rows = numbered([f"One {passage}end", f"Another {passage}close"])
-    whole, wrapped = (applied(spark, remove_repeated_units, rows, u) for u in ("line", "wrapped line"))
+    whole = applied(spark, remove_repeated_units, rows, "line")
+    wrapped = applied(spark, remove_repeated_units, rows, "wrapped line")
     assert kept_texts(whole) == [row["text"] for row in rows]
     assert kept_texts(wrapped) == [rows[0]["text"], f"Another {opening}close"]
 
@@ -73,5 +75,5 @@ def test_the_query_on_sample_documents(spark, medium_dir):
     for row in sorted(read_rows(medium_dir, "documents"), key=lambda row: row["doc_id"]):
         lines = wrapped_lines(text_of(row))
         runs = [(repeat, "".join(run)) for repeat, run in groupby(lines, is_repeat)]
-        kept = "".join(run for repeat, run in runs if not repeat or len(run.split()) < PASSAGE_WORDS)
+        kept = "".join(run for old, run in runs if not old or len(run.split()) < PASSAGE_WORDS)
         assert found[row["doc_id"]]["kept_sha256"] == hashlib.sha256(kept.encode()).hexdigest()
