@@ -91,7 +91,8 @@ def test_loaded_exports_are_scored_and_their_csv_reaches_the_dashboard(spark, tm
 def test_streamed_and_stored_scores_reach_the_dashboard(spark, tmp_path, run):
     tickets = [ticket(1), ticket(2, associated_company="Streamed")]
     stored = [result(1, associated_company="Stored")]
-    write_tables(tmp_path / "data", tickets=tickets, ticket_results=stored, ticket_replies=[reply(2)])
+    tables = {"tickets": tickets, "ticket_results": stored, "ticket_replies": [reply(2)]}
+    write_tables(tmp_path / "data", **tables)
     replies = "--replies {out}/data/ticket_replies.parquet"
     run("stream scoring --data {out}/data --output {out}/scored " + replies)
     run("dashboard --scored {out}/scored --output {out}/dashboard")

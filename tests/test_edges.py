@@ -99,7 +99,7 @@ def test_day_28_counts_around_a_meeting_but_neither_day_29_nor_the_day_itself(an
 
 def test_the_last_meeting_may_be_on_the_same_day_and_ties_go_to_the_later_note(answer):
     days = ("2025-03-02 23:59", "2025-03-03", "2025-03-09")
-    notes = [note(1, "2025-03-10"), note(2, "2025-03-03"), note(3, "2025-03-03", follow_up_done=True)]
+    notes = [note(1, "2025-03-10"), note(2, days[1]), note(3, days[1], follow_up_done=True)]
     assert answer(
         "unhappy_tickets_last_meeting",
         "ticket_id note_seq days_since follow_up_pending",
@@ -145,7 +145,8 @@ def test_two_invalid_scores_do_not_agree(answer):
 
 def test_a_lone_contact_and_a_rare_spelling_count_for_their_account(answer):
     contact = {"associated_contact": "Kim (Kim@a.example)"}
-    results = rated(("Acme", None, "negative"), ("Acme Ltd", None, "neutral"), ("Z", None, "neutral"))
+    moods = {"Acme": "negative", "Acme Ltd": "neutral", "Other": "neutral"}
+    results = rated(*[(customer, None, mood) for customer, mood in moods.items()])
     assert answer(
         "account_sentiment_ranking",
         "account spellings tickets avg_sentiment",
@@ -173,7 +174,7 @@ def test_an_incident_needs_five_tickets_four_times_the_baseline_and_four_weeks_o
     per_day = {0: 1, 27: 34, 28: 5, 29: 6, 30: 6, 60: 4, 61: 5}
     days = [date(2025, 1, 1) + timedelta(day) for day, n in per_day.items() for _ in range(n)]
     tickets = [
-        ticket(n, create_date=str(day), query_transcript="my WIDGET", associated_company="AB"[n % 2])
+        ticket(n, create_date=str(day), query_transcript="WIDGETS", associated_company="AB"[n % 2])
         for n, day in enumerate(days)
     ]
     assert answer(
@@ -189,8 +190,9 @@ def test_an_incident_needs_five_tickets_four_times_the_baseline_and_four_weeks_o
 
 
 def test_actions_are_the_bullets_under_next_steps_with_one_owner_each(answer):
-    lines = ["* before", " NEXT steps\r", "* Kim will call", "", "*", "*Zoë  will write. Ash will not"]
-    lines += ["Next steps:", "* outside", "Next steps", "* Both sides will meet", "* Ash will go", "* x"]
+    lines = ["* before", " NEXT steps\r", "* Kim will call", "", "*"]
+    lines += ["*Zoë  will write. Ash will not", "Next steps:", "* outside"]
+    lines += ["Next steps", "* Both sides will meet", "* Ash will go", "* x"]
     attendees = [("Kim@a", "kim Lee", True), ("kim@a", None, None), ("z@a", "Zoe", None), None]
     attendees += [("ash.1@a", None, None), ("ash.2@a", None, None)]
     assert answer(
@@ -198,7 +200,13 @@ def test_actions_are_the_bullets_under_next_steps_with_one_owner_each(answer):
         "action_no owed_by owed_by_email",
         meeting_docs=[document("d", doc_text="\n".join(lines))] * 2,
         calendar_events=[event("e", 0, attendees=attendees)],
-    ) == [(1, "Kim", "kim@a"), (2, "Zoë", None), (3, "Both sides", None), (4, "Ash", None), (5, None, None)]
+    ) == [
+        (1, "Kim", "kim@a"),
+        (2, "Zoë", None),
+        (3, "Both sides", None),
+        (4, "Ash", None),
+        (5, None, None),
+    ]
 
 
 def test_a_mail_is_checked_for_missing_and_for_unagreed_items(answer):

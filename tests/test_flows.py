@@ -41,7 +41,8 @@ def by_ticket(module, name, data_dir):
 
 def expected_figures(folder, results):
     """The dashboard of result rows that carry their own percentile."""
-    data_dir = write_tables(folder, ticket_results=[r | {"saved_at": NOON} for r in results.values()])
+    saved = [row | {"saved_at": NOON} for row in results.values()]
+    data_dir = write_tables(folder, ticket_results=saved)
 
     def stated(name):
         return run_sql(sql_text(dashboard, name), data_dir)
@@ -114,12 +115,12 @@ def test_exports_reach_the_dashboard_through_the_stored_csv(spark, tmp_path):
     for ticket_id, row in by_ticket(scoring, "ticket_enrichment_resume", merged_dir).items():
         if row["origin"] != "kept":
             written = (current[ticket_id] | row).items()
-            results[ticket_id] = {name: value for name, value in written if value not in MISSING_MARKS}
+            results[ticket_id] = {name: v for name, v in written if v not in MISSING_MARKS}
     figures = ticket_figures(spark, f"{tmp_path}/out/dashboard")
     assert_same_rows(dicts(figures), expected_figures(tmp_path / "expected", results))
 
 
-def test_neither_a_stop_nor_a_damaged_csv_has_a_ticket_paid_twice(spark, tmp_path, stop_before_commit):
+def test_no_stop_and_no_damaged_csv_has_a_ticket_paid_twice(spark, tmp_path, stop_before_commit):
     (tmp_path / "inbox").mkdir()
     client = LoggingClient(tmp_path / "requests", result(0, saved_at=None))
     attempt = partial(run, spark, tmp_path, client.service())
@@ -136,5 +137,6 @@ def test_neither_a_stop_nor_a_damaged_csv_has_a_ticket_paid_twice(spark, tmp_pat
 
 
 def run(spark, folder, service, **settings):
-    paths = {"inbox": f"{folder}/inbox", "stored_csv": f"{folder}/stored", "output": f"{folder}/out"}
+    paths = {"inbox": "inbox", "stored_csv": "stored", "output": "out"}
+    paths = {name: f"{folder}/{child}" for name, child in paths.items()}
     return exports_to_panels(spark, service, label="first", **paths, **settings)

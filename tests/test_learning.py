@@ -143,7 +143,7 @@ def test_without_train_rows_every_ticket_still_gets_a_prediction(spark, tmp_path
 
 
 def wordy_requests(spark):
-    """Made-up wishes on 30 topics with 6,000 words, of which the topics' own are not the commonest."""
+    """Made-up wishes on 30 topics with 6,000 words, the topics' own being the rarer half."""
 
     def word(kind, number):
         return kind + "".join(chr(ord("a") + int(digit)) for digit in str(number))

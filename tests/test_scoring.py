@@ -134,7 +134,7 @@ def test_a_restarted_trial_takes_no_fresh_limit(spark, tmp_path, settings):
 
 
 @pytest.mark.parametrize("cut", ['High,4,"cut', "High,4,cut"])
-def test_damaged_stored_results_stop_the_run_before_a_request(spark, tmp_path, client, settings, cut):
+def test_damaged_stored_results_prevent_every_request(spark, tmp_path, client, settings, cut):
     header = ",".join([scores.EXPERIENCE, *REQUIRED_HEADERS.values()])
     (tmp_path / "old.csv").write_text(f"{header}\nHigh,3,,,,,,\n{cut}")
     settings["stored_results"] = f"{tmp_path}/old.csv"
@@ -271,7 +271,7 @@ def test_reruns_spend_requests_only_on_what_is_left(spark, tmp_path, client):
 
 
 def test_a_stopped_rerun_keeps_the_batches_that_it_saved(spark, tmp_path, stop_before_commit):
-    inputs = frame(spark, "tickets", [ticket(n) for n in range(1, 13)]), frame(spark, "products", [])
+    inputs = frame(spark, "tickets", map(ticket, range(1, 13))), frame(spark, "products", [])
     before, after = (LoggingClient(tmp_path / name, SCORED) for name in ("before", "after"))
     rest = f"{tmp_path}/out", ModelSettings(batch_size=4)
     stop_before_commit("results", after=2)

@@ -113,7 +113,7 @@ def daily_rows(days):
             result(day, sentiment_score="neutral", associated_company=f"{day:06}") for day in times
         ],
         "meeting_docs": [document(str(day), modified_time=at) for day, at in times.items()],
-        "calendar_events": [(str(d), "owner@desk.example", None, at, at) for d, at in times.items()],
+        "calendar_events": [(str(d), "owner@desk.example", None, t, t) for d, t in times.items()],
     }
 
 
