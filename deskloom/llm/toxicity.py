@@ -28,7 +28,7 @@ from deskloom.llm.arrays import (
 )
 from deskloom.llm.corpus import whole_text
 from deskloom.llm.shingles import Ragged
-from deskloom.sources.workspace import materialize_measured, scratch_scope
+from deskloom.sources.workspace import materialize, materialize_measured, scratch_scope
 
 GRAM_SIZES = (4, 5, 6, 7)
 _EXAMPLES_PER_TASK = 4000
@@ -37,26 +37,30 @@ _COUNT_BLOCKS = 64
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each hash bucket of n-grams, its log-count ratio included, and an intercept."""
+    """The `weights`, log-count ratios included, of the `telling` ones of all hash `buckets`."""
 
+    buckets: int
+    telling: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the chance that it is toxic."""
-        grams, bounds = hashed_grams(texts, len(self.weights))
-        votes = self.weights.take(grams).sum(axis=0, dtype=np.float64)
-        return logistic(np.add.reduceat(votes, bounds[:-1]) / _norms(bounds) + self.intercept)
+        table = np.zeros(self.buckets, np.float32)
+        table[self.telling] = self.weights
+        evidence = np.empty(len(texts))
+        for part in text_slices(texts):
+            grams, bounds = hashed_grams(texts[part], self.buckets)
+            votes = table.take(grams).sum(axis=0, dtype=np.float64)
+            evidence[part] = np.add.reduceat(votes, bounds[:-1]) / _norms(bounds)
+        return logistic(evidence + self.intercept)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the chance of each whole text being toxic, in one pass without a shuffle."""
-        weights, intercept = docs.sparkSession.sparkContext.broadcast(self.weights), self.intercept
 
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
-            model = ToxicityModel(weights.value, intercept)
-            parts = [model.probabilities(texts[part]) for part in text_slices(texts)]
-            return pa.array(np.concatenate(parts))
+            return pa.array(self.probabilities(texts))
 
         return docs.withColumn(name, chance(whole_text()))
 
@@ -95,27 +99,23 @@ def fit_toxicity(
     rows, counts = materialize_measured(
         rows.where("label IN (0, 1)"), all=F.count("*"), toxic=F.count_if(F.col("label") == 1)
     )
-    weights = np.zeros(buckets, np.float32)
-    prior = math.log((counts["toxic"] + 1) / (counts["all"] - counts["toxic"] + 1))
-    if counts["toxic"] in (0, counts["all"]):
-        return ToxicityModel(weights, prior)
+    toxic, clean = counts["toxic"], counts["all"] - counts["toxic"]
+    prior = math.log((toxic + 1) / (clean + 1))
+    uninformed = ToxicityModel(buckets, np.empty(0, int), np.empty(0), prior)
+    if not (toxic and clean):
+        return uninformed
 
     tasks = math.ceil(counts["all"] / _EXAMPLES_PER_TASK)
-    blocks = _document_counts(rows.coalesce(tasks), buckets)
-    toxic_share = blocks[:, 1].sum() / blocks.sum()
-    ratios = np.concatenate([_log_count_ratios(*block, toxic_share, caution) for block in blocks])
-    telling = np.flatnonzero(np.abs(ratios[1:]) > least_ratio) + 1
+    telling, ratios = _telling_buckets(rows.coalesce(tasks), buckets, caution, least_ratio)
     if not len(telling):
-        return ToxicityModel(weights, prior)
+        return uninformed
 
-    clean = counts["all"] - counts["toxic"]
-    balance = F.when(F.col("label") == 1, clean / counts["toxic"]).otherwise(1.0)
-    vectors = _vectors(rows, buckets, telling, ratios[telling]).withColumn("weight", balance)
+    balance = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
+    vectors = materialize(_vectors(rows, buckets, telling, ratios)).withColumn("weight", balance)
     fitted = LogisticRegression(
         regParam=penalty / (2 * clean), weightCol="weight", standardization=False, maxIter=50
     ).fit(vectors)
-    weights[telling] = fitted.coefficients.toArray() * ratios[telling]
-    return ToxicityModel(weights, fitted.intercept)
+    return ToxicityModel(buckets, telling, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def hashed_grams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,10 +150,13 @@ def _by_text(grams: np.ndarray, bounds: np.ndarray) -> Ragged:
     return Ragged(grams.T.astype(np.int32, order="C").ravel(), bounds * len(grams))
 
 
-def _document_counts(examples: DataFrame, buckets: int) -> np.ndarray:
-    """How many texts of each class have each bucket, indexed by block, class and bucket.
+def _telling_buckets(
+    examples: DataFrame, buckets: int, caution: float, least_ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that texts of one class have notably more often, and their log-count ratios.
 
     A text counts twice if it has the bucket again, but no more however often it repeats itself.
+    Each task counts its own texts; the counts are then added up and judged in blocks of buckets.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,17 +165,23 @@ def _document_counts(examples: DataFrame, buckets: int) -> np.ndarray:
             held, uses = _by_text(*hashed_grams(batch["text"], buckets)).tally()
             cells = held.values + buckets * batch["label"].to_numpy().repeat(held.counts())
             np.add.at(counts.reshape(-1), cells, np.minimum(uses, 2).astype(np.int32))
+        counts[:, 0] = 0
+        totals = {"toxic": [counts[1].sum()], "all": [counts.sum()]}
         for number, block in enumerate(np.split(counts, _COUNT_BLOCKS, axis=1)):
-            yield pa.record_batch({"block": [number], "counts": [block.tobytes()]})
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
-        return pa.table({"block": parts["block"][:1], "counts": [total.tobytes()]})
-
-    schema = "block long, counts binary"
-    totals = examples.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema)
-    blocks = [np.frombuffer(row.counts, np.int32) for row in sorted(totals.collect())]
-    return np.stack(blocks).reshape(_COUNT_BLOCKS, 2, -1)
+            yield pa.record_batch({"block": [number], "counts": [block.tobytes()]} | totals)
+
+    def judge(parts: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
+        toxic_share = parts["toxic"].to_numpy().sum() / parts["all"].to_numpy().sum()
+        ratios = _log_count_ratios(*counts.reshape(2, -1), toxic_share, caution)
+        telling = np.flatnonzero(np.abs(ratios) > least_ratio)
+        first = parts["block"][0].as_py() * len(ratios)
+        return pa.table({"bucket": first + telling, "ratio": ratios[telling]})
+
+    counted = examples.mapInArrow(count, "block long, counts binary, toxic long, all long")
+    judged = counted.groupBy("block").applyInArrow(judge, "bucket long, ratio double")
+    found = judged.toArrow().sort_by("bucket")
+    return found["bucket"].to_numpy(), found["ratio"].to_numpy()
 
 
 def _log_count_ratios(
