@@ -3,8 +3,8 @@
 MinHash finds sets of high Jaccard similarity, which a short item and a long document never are.
 As in LSH Ensemble (Zhu, Nargesian, Pu and Miller, VLDB 2016), items are therefore partitioned by
 size, and each partition turns the containment threshold into a Jaccard bound of its own. For each
-partition, documents are cut into overlapping windows of twice its size, which keeps that bound
-high for documents of any length.
+partition, documents are cut into windows of its size, which keeps that bound high for documents
+of any length.
 """
 
 import math
@@ -35,8 +35,8 @@ _FILTER_BITS = 22
 class Containment:
     """A document contains an item if it has `threshold` of the item's `width`-word shingles.
 
-    An item whose shared shingles stand together, as in a quotation, is overlooked with a chance
-    of at most `miss_rate`. The further they are scattered, the likelier that becomes.
+    Such an item is overlooked with a chance of at most `miss_rate`, whether it is quoted in one
+    piece or scattered over the document.
     """
 
     width: int = 5
@@ -44,10 +44,15 @@ class Containment:
     miss_rate: float = 1e-6
 
     def samples(self, size: int) -> int:
-        """The MinHash samples, one to a band, for items of over half of `size` shingles."""
+        """The MinHash samples, one to a band, for items of over half of `size` shingles.
+
+        A sample agrees if a shared shingle is the least of both the item and its own window. For an
+        item of `n` shingles, each does so with a chance of over `1 / (n + size)` and no two do at
+        once, so their chances add up wherever they stand.
+        """
         smallest = size // 2 + 1
-        jaccard = self.threshold * smallest / (2 * size + (1 - self.threshold) * smallest)
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-jaccard))
+        agreement = self.threshold * smallest / (smallest + size)
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement))
 
     def hashed(self, lowered: pa.Array) -> Ragged:
         """The hashed shingles of lower-cased texts."""
@@ -180,12 +185,10 @@ def _candidates(shingles: Ragged, index: _Index, containment: Containment) -> np
     """The texts and items that agree in a band of some window, as `text << 32 | item`."""
     pairs = [np.empty(0, np.int64)]
     for size in index.sizes:
-        halves = -(-shingles.counts() // size)
-        owners = np.arange(len(halves)).repeat(halves)
-        starts = shingles.bounds[owners] + size * ranges(np.zeros_like(halves), halves)
-        partners = np.arange(len(starts)) + (starts + size < shingles.bounds[owners + 1])
+        cuts = -(-shingles.counts() // size)
+        owners = np.arange(len(cuts)).repeat(cuts)
+        starts = shingles.bounds[owners] + size * ranges(np.zeros_like(cuts), cuts)
         least = np.stack(list(min_hashes(shingles.values, starts, containment.samples(size))))
-        least = np.minimum(least, least.take(partners, axis=1))
         bands, windows = np.nonzero(index.present.take(_filter_slots(least)))
         keys = _band_keys(size, bands, least[bands, windows])
         first = index.keys.searchsorted(keys)

@@ -6,7 +6,7 @@ import string
 import pytest
 
 from deskloom.llm import queries
-from deskloom.llm.contamination import mark_contaminated
+from deskloom.llm.contamination import Containment, mark_contaminated
 from deskloom.llm.corpus import SCHEMAS
 from tests.llm.corpora import (
     applied,
@@ -51,6 +51,23 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, block_byt
     assert flagged == {0, 1, 2, 3, 4, 5, 6, 8, 9, 11, 9020, None}
 
 
+@pytest.mark.parametrize(("miss_rate", "most_missed"), [(1e-6, 0), (0.05, 30)])
+def test_the_miss_rate_holds_for_items_scattered_shingle_by_shingle(spark, miss_rate, most_missed):
+    # Each item is the smallest of its partition, and just 14 of its 17 shingles are there.
+    def scattered(item):
+        own = words(item, 21)
+        return " ".join(f"{' '.join(own[i : i + 5])} {prose(f'{item} {i}', 30)}" for i in range(14))
+
+    items = [{"item_id": item, "text": prose(item, 21)} for item in range(600)]
+    benchmark = frame(spark, SCHEMAS["benchmark"], items)
+    rows = numbered(map(scattered, range(600)))
+    result = applied(spark, mark_contaminated, rows, benchmark, Containment(miss_rate=miss_rate))
+    found = [row for row in result if row["contaminated"]]
+    assert len(result) - len(found) <= most_missed
+    for row in found:
+        assert row["matches"] == [{"containment": 14 / 17, "item_id": row["doc_id"]}]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [])
     result = applied(spark, mark_contaminated, odd_rows(), benchmark)
