@@ -1,28 +1,35 @@
 """A Spark session with the settings the jobs run best under, and running jobs side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Split a hot join key even where that costs another shuffle.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Streams drop no late row, so their state outgrows the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Tuning only: results are the same in any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
+    **STATE_SETTINGS,
     # Texts compress well and are slow to parse, so even small shuffles should use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streams drop no late row, so their state outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs run many short queries, which should not be compiled and described over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -30,6 +37,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session, how many open `unless_set` blocks rely on each setting.
+_borrowers: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_lending = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one, with the defaults and the given settings."""
@@ -38,16 +49,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Within the block, give a setting the value, if the session leaves it open."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves open.
+
+    Blocks may overlap in several threads; a setting stays until the last of them ends.
+    """
+    with _lending:
+        users = _borrowers.setdefault(spark, Counter())
+        lent = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, settings[name])
+        users.update(lent)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        with _lending:
+            users.subtract(lent)
+            for name in lent:
+                if not users[name]:
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.operators.latest import latest_rows
+from deskloom.session import SKEW_SETTINGS, unless_set
 from deskloom.sources import filesystem
 from deskloom.sources.tables import empty_table
 
@@ -151,7 +152,8 @@ class BatchTable:
             return committed
         number = self.batches[-1].number + 1 if self.batches else 1
         batch = Batch(number, kind, label or "", uuid4().hex[:12])
-        fill(f"{self.path}/{batch.folder}")
+        with unless_set(self.spark, SKEW_SETTINGS):
+            fill(f"{self.path}/{batch.folder}")
         filesystem.touch(self.spark, f"{self.path}/{batch.folder}/{_MARKER}")
         self.batches.append(batch)
         return batch

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deskloom.session import unless_set
+from deskloom.session import SKEW_SETTINGS, unless_set
 from deskloom.sources.filesystem import OwnFolder
 
 OUTPUT_SETTING = "spark.deskloom.outputDir"
@@ -83,7 +83,7 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
 def _written(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder.path}/rows"
     # Nothing reads the shuffles behind a written table again, so they need not wait on disk.
-    with unless_set(spark, _FREE_SHUFFLE_FILES, "true"):
+    with unless_set(spark, {_FREE_SHUFFLE_FILES: "true", **SKEW_SETTINGS}):
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 

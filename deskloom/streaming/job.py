@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deskloom.session import unless_set
+from deskloom.session import SKEW_SETTINGS, STATE_SETTINGS, unless_set
 from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.workspace import scratch_scope
 
@@ -39,15 +39,21 @@ class StreamJob(ABC):
         """The maintained table as it stands."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new data at an interval such as `1 minute`; without one, stop when caught up."""
+        """Look for new data at an interval such as `1 minute`; without one, stop when caught up.
+
+        State is kept in RocksDB, unless the session names another store.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self._handle).start(checkpointLocation=f"{self.folder}/progress")
+        progress = f"{self.folder}/progress"
+        # A stream takes a copy of the session's settings as it starts.
+        with unless_set(self.spark, STATE_SETTINGS | SKEW_SETTINGS):
+            return writer.foreachBatch(self._handle).start(checkpointLocation=progress)
 
     def catch_up(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """Like `start`, but wait until the stream stops, and return the result."""
         cores = self.spark.sparkContext.defaultParallelism
-        with unless_set(self.spark, _LISTING_TASKS, str(cores)):
+        with unless_set(self.spark, {_LISTING_TASKS: str(cores)}):
             self.start(*streams, every=every).awaitTermination()
         return self.result()
 
