@@ -3,14 +3,18 @@
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # So many ids are some tens of megabytes at most, and may be sent to every executor.
 FEW_KEYS = 500_000
 # Parquet tries each alternative of a condition on each page, so there should not be more.
 _MOST_ALTERNATIVES = 48
+# Gaps are looked for among so many of the lowest keys; one range holds all keys beyond them.
+_INSPECTED_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,14 +43,18 @@ def shortlisted(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
 def near_keys(keys: DataFrame) -> Column:
     """A condition that holds at least for the keys of one column, and lets a scan skip pages.
 
-    The lowest keys, which are the stragglers where keys rise with time, are named one by one.
+    It leaves out all beyond the highest key, and gaps among the lowest, which are the stragglers
+    where keys rise with time: the widest gaps between whole numbers, and otherwise the first.
     """
     [name] = keys.columns
-    lowest = [key for (key,) in keys.distinct().orderBy(name).take(_MOST_ALTERNATIVES)]
-    tests = [F.col(name) == key for key in lowest]
-    if len(lowest) == _MOST_ALTERNATIVES:
-        tests[-1] = F.col(name) >= lowest[-1]
-    return reduce(operator.or_, tests, F.lit(False))
+    whole = isinstance(keys.schema[name].dataType, IntegralType)
+    most = _INSPECTED_KEYS if whole else _MOST_ALTERNATIVES
+    ranges = [(key, key) for (key,) in keys.dropna().distinct().orderBy(name).take(most)]
+    if len(ranges) == most:
+        ranges[-1] = (ranges[-1][0], keys.agg(F.max(name)).first()[0])
+    if whole:
+        return near_ranges(name, ranges)
+    return reduce(operator.or_, starmap(F.col(name).between, ranges), F.lit(False))
 
 
 def near_ranges(name: str, ranges: Iterable[tuple[int, int]]) -> Column:

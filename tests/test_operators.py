@@ -20,7 +20,7 @@ from deskloom.operators.percentiles import estimated_scale, exact_scale
 from deskloom.operators.ranking import top_and_bottom
 from deskloom.operators.ridge import crossed_effects, term_effects
 from deskloom.operators.substrings import scan_for_needles, substring_join
-from tests.support import NOON, dicts, frame
+from tests.support import NOON, assert_same_rows, dicts, frame
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -199,3 +199,16 @@ def test_page_conditions_hold_for_every_key_and_for_few_keys_only_those(spark, c
     for condition in (near_keys(given), near_ranges("id", zip(keys, keys))):
         passing = {row.id for row in spark.range(5000).where(condition).collect()}
         assert passing == keys if count < 200 else passing > keys
+
+
+@pytest.mark.parametrize("run", [100, 4000], ids=["short runs", "more keys than are inspected"])
+def test_page_conditions_leave_out_all_between_and_beyond_runs_of_keys(spark, run):
+    keys = {start + step for start in (100, 20_000, 45_000) for step in range(run)}
+    given = frame(spark, "id long", [(key,) for key in [*keys, None]])
+    assert {row.id for row in spark.range(60_000).where(near_keys(given)).collect()} == keys
+
+
+def test_page_conditions_on_texts_end_at_the_highest_key(spark):
+    names = spark.range(1000).select(F.format_string("name %03d", "id").alias("name"))
+    keys = names.where("name = 'name 007' OR name BETWEEN 'name 200' AND 'name 299'")
+    assert_same_rows(dicts(names.where(near_keys(keys))), dicts(keys))
