@@ -1,4 +1,6 @@
-"""The actions that a meeting agreed on, and whether its follow-up mail keeps to them."""
+"""The actions that a meeting agreed on: which are overdue, and whether its mail keeps to them."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +9,14 @@ from deskloom.functions.evaluation import computed_once
 from deskloom.functions.guests import guest_list
 from deskloom.functions.prompts import notes_excerpt
 from deskloom.functions.text import or_empty, trimmed
-from deskloom.operators.latest import without_copies
+from deskloom.operators.latest import latest_rows, without_copies
 from deskloom.operators.lookup import lookup
 from deskloom.plans.meetings.attendance import events_of, matched_meetings
 from deskloom.plans.meetings.documents import document_files
+from deskloom.plans.meetings.notes import with_note_facts
 
 BOTH_SIDES = "Both sides"
+_NOTED_AS = ["owner_email", "source_doc"]
 
 # A heading line, and the bullets and empty lines that follow it. Only LF ends a line.
 _LIST = r"(?dim)^[ \t\r]*+next steps[ \t\r]*+$((?:\n[ \t\r]*+(?:\*.*+)?+$)*+)"
@@ -45,6 +49,25 @@ def action_items(files: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def overdue_actions(
+    files: DataFrame, events: DataFrame, notes: DataFrame, as_of: date | None, grace_days: int
+) -> DataFrame:
+    """The `action_items` of meetings that still wait for their follow-up, with `days_overdue`.
+
+    A meeting waits if the latest note of its owner that bears its document's name is pending; one
+    without a note has not been processed yet and is left out. Its actions are overdue if it lies
+    more than `grace_days` before `as_of`, by default the day on which a document was last changed.
+    """
+    docs = document_files(files)
+    as_of = as_of or docs.agg(F.max(F.to_date("modified_time"))).first()[0]
+    latest = latest_rows(notes.dropna(subset="source_doc"), _NOTED_AS, "note_seq")
+    waiting = with_note_facts(latest).where("pending").select(*_NOTED_AS)
+    named = ["owner_email", "doc_name"]
+    items = action_items(lookup(docs, waiting.toDF(*named), named, "left_semi"), events)
+    age = F.datediff(F.lit(as_of).cast("date"), F.to_date("meeting_time"))
+    return items.withColumn("days_overdue", age - grace_days).where("days_overdue > 0")
+
+
 def check_drafts(drafts: DataFrame, files: DataFrame) -> DataFrame:
     """For each draft, the agreed actions that its `body` lacks and the items that nobody agreed.
 

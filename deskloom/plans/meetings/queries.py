@@ -231,6 +231,15 @@ def meeting_action_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.action_items(*read_tables(spark, data_dir, "meeting_docs", "calendar_events"))
 
 
+def overdue_action_items(
+    spark: SparkSession, data_dir: str, as_of: str | None = None, grace_days: int = 14
+) -> DataFrame:
+    """List who owes which action from meetings whose follow-up is still pending after two weeks."""
+    tables = read_tables(spark, data_dir, "meeting_docs", "calendar_events", "meeting_notes")
+    day = date.fromisoformat(as_of) if as_of else None
+    return actions.overdue_actions(*tables, day, grace_days)
+
+
 def follow_up_action_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the agreed actions that each drafted mail leaves out, and the items that it adds."""
     files = read_table(spark, data_dir, "meeting_docs")

@@ -46,7 +46,7 @@ def awkward_tables(seed):
         "calendar_events": [_event(random, n) for n in range(260)],
         "followup_replies": _replies(random, "doc_id", [d["doc_id"] for d in docs], _mail_reply),
     }
-    return {
+    tables = {
         **{name: rows + random.choices(rows, k=40) for name, rows in with_copies.items()},
         "products": [(-n, name, random.choice([None, "Tools"])) for n, name in enumerate(products)],
         "export_files": [(n, _time(random, 24 * 20), export_text(random)) for n in range(60)],
@@ -57,6 +57,19 @@ def awkward_tables(seed):
         "meeting_notes": [_note(random, n, names) for n in range(70)],
         "note_files": [_note_file(random, n, names) for n in range(40)],
     }
+    for name, row in _neglected_meeting().items():
+        tables[name].append(row)
+    return tables
+
+
+def _neglected_meeting():
+    """A meeting of weeks ago with agreed actions, whose note is still pending."""
+    owner, name = {"owner_email": OWNERS[0]}, "Kick-off"
+    doc = {"doc_id": "old", "doc_name": name, "mime_type": DOCUMENT_TYPE, "doc_text": ACTIONS}
+    return {
+        "meeting_docs": {**owner, **doc, "modified_time": START - timedelta(days=20)},
+        "meeting_notes": {**owner, "note_seq": 1, "source_doc": name},
+    }
 
 
 def export_text(random):

@@ -218,3 +218,23 @@ def test_a_mail_is_checked_for_missing_and_for_unagreed_items(answer):
         meeting_docs=[document("a", doc_text=text), document("b"), document("unanswered")],
         followup_replies=[("a", 1, "ok", body), ("b", 1, "ok", '{"body": null}')],
     ) == [("a", 3, ["Write", "Pay"], 1, ["Dance"], False), ("b", 0, [], 0, [], True)]
+
+
+def test_actions_are_overdue_from_the_fifteenth_day_while_the_latest_note_is_pending(answer):
+    ages = {"late": 15, "due": 14, "done": 30, "reopened": 20, "unnoted": 30, "foreign": 30}
+    docs = [
+        document(name, doc_text="Next steps\n* Kim will call", modified_time=NOON - timedelta(days))
+        for name, days in ages.items()
+    ]
+    states = [("late", None), ("due", False), ("done", False), ("done", True)]
+    states += [("reopened", True), ("reopened", False)]
+    owner = docs[0]["owner_email"]
+    notes = [
+        note(number, None, owner_email=owner, source_doc=f"Meeting {name}", follow_up_done=done)
+        for number, (name, done) in enumerate(states)
+    ]
+    notes.append(note(9, None, source_doc="Meeting foreign"))
+    tables = {"meeting_docs": [*docs, docs[0], document("newest")], "meeting_notes": notes}
+    name, columns = "overdue_action_items", "doc_id owed_by days_overdue"
+    assert answer(name, columns, **tables) == [("late", "Kim", 1), ("reopened", "Kim", 6)]
+    assert answer(name, columns, {"as_of": "2025-03-02"}) == [("reopened", "Kim", 5)]
