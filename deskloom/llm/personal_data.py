@@ -19,6 +19,15 @@ _BEFORE, _AFTER = 40, 20
 _HINT_POINTS, _DOUBT_POINTS = 30, 20
 # Words that mark a number as something other than personal data.
 _DOUBTS = "order|invoice|serial|version|build|isbn|sku|tracking"
+# The countries whose account numbers end in a full group of four, by the length of the number.
+# Only that length tells where they end if a word such as BIC or EUR follows.
+_FULL_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -76,6 +85,16 @@ def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
 
+def _iban_pattern() -> str:
+    group = "(?: ?[A-Z0-9]{4})"
+    forms = [
+        f"(?:{countries})..{group}{{{length // 4 - 1}}}"
+        for length, countries in _FULL_GROUP_COUNTRIES.items()
+    ]
+    forms.append(f"....{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})\b"
+
+
 def _is_iban(match: Column) -> Column:
     account = F.replace(match, F.lit(" "))
     return F.length(account).between(15, 34) & passes_mod_97(account)
@@ -119,7 +138,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         _is_iban,
         points=80,
         hints="iban|account|bank|transfer|konto|compte|cuenta",

@@ -69,6 +69,22 @@ def test_checksums_and_context_decide_what_is_masked(spark):
     assert scores[10] == [("card", 1.0)]
 
 
+def test_an_account_number_ends_before_the_capitals_or_digits_that_follow_it(spark):
+    def account(country, length):
+        body = ("1234567890" * 3)[: length - 4]
+        rest = int("".join(str(int(sign, 36)) for sign in f"{body}{country}00")) % 97
+        return f"{country}{98 - rest:02}{body}"
+
+    lengths = {"NO": 15, "BE": 16, "NL": 18, "AT": 20, "DE": 22, "ES": 24, "PL": 28, "LC": 32}
+    numbers = [account(*country) for country in lengths.items()]
+    numbers += [" ".join(re.findall(".{1,4}", number)) for number in numbers]
+    tails = ("", " BIC ABCDEFGH", " EUR", " 2025", ".")
+    cases = {f"IBAN {number}{tail}": number for number in numbers for tail in tails}
+    for row in applied(spark, find_personal_data, numbered(cases)):
+        found = [row["text"][f["start"] : f["end"]] for f in row["findings"] if f["kind"] == "iban"]
+        assert found == [cases[row["text"]]]
+
+
 def test_a_text_with_very_many_findings(spark):
     [row] = applied(spark, find_personal_data, numbered(["é a@b.example " * 20_000]), mask="#")
     assert [finding["start"] for finding in row["findings"]] == list(range(2, 280_000, 14))
