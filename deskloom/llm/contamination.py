@@ -20,15 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.llm.arrays import odd_constants, ranges, runs, small_batches
+from deskloom.llm.arrays import bounds_of, odd_constants, ranges, runs, small_batches
 from deskloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, WHITE_SPACE, attach, identity, whole_text
 from deskloom.llm.shingles import Ragged, exact_shingles, hashed_shingles, hashed_words, min_hashes
+from deskloom.operators.lookup import lookup
 from deskloom.sources.workspace import materialize, materialize_measured, materialize_only
 
 _SEPARATORS = WHITE_SPACE + string.punctuation
 _TO_SPACES = bytes.maketrans(_SEPARATORS.encode(), b" " * len(_SEPARATORS))
 _MATCHES = f"{IDENTITY_SCHEMA}, item_id long, containment double"
 _FILTER_BITS = 22
+# A shingle that so many items have is a stock phrase, such as the instruction before each question.
+_STOCK_FROM = 8
+# Stock phrases are left out of a signature up to this share of the shingles that a match needs.
+_STOCK_SHARE = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -43,15 +48,14 @@ class Containment:
     threshold: float = 0.8
     miss_rate: float = 1e-6
 
-    def samples(self, size: int) -> int:
-        """The MinHash samples, one to a band, for items of over half of `size` shingles.
+    def samples(self, shingles: int, signed: int, window: int) -> int:
+        """The MinHash samples, one to a band, for an item with `signed` of its `shingles` hashed.
 
-        A sample agrees if a shared shingle is the least of both the item and its own window. For an
-        item of `n` shingles, each does so with a chance of over `1 / (n + size)` and no two do at
-        once, so their chances add up wherever they stand.
+        A sample agrees if a shared shingle is the least of both the signed ones and its own window.
+        Each does so with a chance of over `1 / (signed + window)` and no two do at once, so their
+        chances add up wherever they stand. At worst, all unsigned shingles are among the shared.
         """
-        smallest = size // 2 + 1
-        agreement = self.threshold * smallest / (smallest + size)
+        agreement = (self.threshold * shingles - (shingles - signed)) / (signed + window)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement))
 
     def hashed(self, lowered: pa.Array) -> Ragged:
@@ -65,10 +69,13 @@ class Containment:
 
 
 class _Index(NamedTuple):
-    """A block of items: their sorted band `keys`, the row of each key, and a filter over them."""
+    """A block of items: their sorted band `keys`, the row of each key, and a filter over them.
+
+    `samples` tells for each partition's size how many bands its items have at most.
+    """
 
     items: pa.Table
-    sizes: list[int]
+    samples: dict[int, int]
     keys: np.ndarray
     rows: np.ndarray
     present: np.ndarray
@@ -89,17 +96,14 @@ def mark_contaminated(
     smallest id is reported.
 
     Documents are scanned and never shuffled. Items are sent to the tasks in blocks of about
-    `block_bytes`, with one scan for each block.
+    `block_bytes`, with one scan for each block. Phrases that many items share count towards the
+    containment, but are not searched for, so a document with one is not compared with them all.
     """
     texts = docs.select(*identity(), whole_text().alias("text"))
 
     def findings() -> DataFrame:
-        items = benchmark.groupBy(whole_text().alias("text")).agg(
-            F.min("item_id").cast("long").alias("item_id")
-        )
-        schema = "text string, item_id long, size long, keys array<long>"
         items, sums = materialize_measured(
-            items.mapInArrow(lambda batches: _signed(batches, containment), schema),
+            _signed_items(benchmark, containment),
             bytes=F.sum(F.octet_length("text") + 16 * F.size("keys")),
         )
         count = math.ceil((sums["bytes"] or 1) / block_bytes)
@@ -112,23 +116,59 @@ def mark_contaminated(
     return marked.withColumn("contaminated", F.size("matches") > 0)
 
 
-def _signed(
+def _signed_items(benchmark: DataFrame, containment: Containment) -> DataFrame:
+    """Each item that has words, with the `size` of its partition and its band `keys`."""
+    items = benchmark.groupBy(whole_text().alias("text")).agg(
+        F.min("item_id").cast("long").alias("item_id")
+    )
+    schema = "text string, item_id long, shingles array<long>"
+    shingled = items.mapInArrow(lambda batches: _shingled(batches, containment), schema)
+    shingled = materialize(shingled.withColumn("item", F.xxhash64("text")))
+
+    held = shingled.select("item", F.explode("shingles").alias("shingle"))
+    stock = held.groupBy("shingle").count().where(F.col("count") >= _STOCK_FROM)
+    commonest = F.sort_array(F.collect_set(F.struct("count", "shingle")), asc=False)["shingle"]
+    shared = lookup(held, stock, ["shingle"], "inner")
+    phrases = shared.groupBy("item").agg(commonest.alias("stock"))
+
+    count = F.size("shingles")
+    most = (count * containment.threshold * _STOCK_SHARE).cast("int")
+    signed = F.array_except("shingles", F.coalesce(F.slice("stock", 1, most), F.array()))
+    thinned = shingled.join(phrases, "item", "left").select(
+        "text", "item_id", count.alias("count"), signed.alias("signed")
+    )
+    schema = "text string, item_id long, size long, keys array<long>"
+    return thinned.mapInArrow(lambda batches: _signed(batches, containment), schema)
+
+
+def _shingled(
     batches: Iterator[pa.RecordBatch], containment: Containment
 ) -> Iterator[pa.RecordBatch]:
-    """Give each item that has words its partition, a power of two, and its band keys."""
+    """Lower-case each item that has words, and give it its distinct hashed shingles."""
     for batch in small_batches(batches, "text"):
         lowered = pc.utf8_lower(batch["text"])
         sets, _ = containment.hashed(lowered).tally()
-        if not len(rows := np.flatnonzero(sets.counts())):
-            continue
-        sizes = [1 << (count - 1).bit_length() for count in sets.counts()[rows].tolist()]
-        needed = [containment.samples(size) for size in sizes]
-        least = np.stack(list(min_hashes(sets.values, sets.bounds[rows], max(needed))), axis=1)
+        shingles = pa.ListArray.from_arrays(sets.bounds, sets.values.view(np.int64))
+        columns = {"text": lowered, "item_id": batch["item_id"], "shingles": shingles}
+        yield pa.record_batch(columns).filter(sets.counts() > 0)
+
+
+def _signed(
+    batches: Iterator[pa.RecordBatch], containment: Containment
+) -> Iterator[pa.RecordBatch]:
+    """Give each item its partition, a power of two, and the band keys of its `signed` shingles."""
+    for batch in small_batches(batches, "text"):
+        counts = batch["count"].to_pylist()
+        signed = pc.list_value_length(batch["signed"]).to_pylist()
+        sizes = [1 << (count - 1).bit_length() for count in counts]
+        needed = list(map(containment.samples, counts, signed, sizes))
+        hashes = pc.list_flatten(batch["signed"]).to_numpy().view(np.uint64)
+        least = np.stack(list(min_hashes(hashes, bounds_of(signed)[:-1], max(needed))), axis=1)
         keys = [
             _band_keys(size, np.arange(count), samples[:count])
             for size, count, samples in zip(sizes, needed, least)
         ]
-        columns = [lowered.take(rows), batch["item_id"].take(rows), sizes, keys]
+        columns = [batch["text"], batch["item_id"], sizes, keys]
         yield pa.record_batch(columns, ["text", "item_id", "size", "keys"])
 
 
@@ -148,8 +188,9 @@ def _search(texts: DataFrame, block: DataFrame, containment: Containment) -> Dat
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[_filter_slots(keys.astype(np.uint32))] = True
     rows = pc.list_parent_indices(items["keys"]).to_numpy()[order]
-    sizes = pc.unique(items["size"]).to_pylist()
-    parts = (items.select(["text", "item_id"]), sizes, keys[order], rows, present)
+    sizes, bands = items["size"].to_numpy(), pc.list_value_length(items["keys"]).to_numpy()
+    samples = {size: int(bands[sizes == size].max()) for size in np.unique(sizes).tolist()}
+    parts = (items.select(["text", "item_id"]), samples, keys[order], rows, present)
     shipped = texts.sparkSession.sparkContext.broadcast(parts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +225,11 @@ def _verified(
 def _candidates(shingles: Ragged, index: _Index, containment: Containment) -> np.ndarray:
     """The texts and items that agree in a band of some window, as `text << 32 | item`."""
     pairs = [np.empty(0, np.int64)]
-    for size in index.sizes:
+    for size, samples in index.samples.items():
         cuts = -(-shingles.counts() // size)
         owners = np.arange(len(cuts)).repeat(cuts)
         starts = shingles.bounds[owners] + size * ranges(np.zeros_like(cuts), cuts)
-        least = np.stack(list(min_hashes(shingles.values, starts, containment.samples(size))))
+        least = np.stack(list(min_hashes(shingles.values, starts, samples)))
         bands, windows = np.nonzero(index.present.take(_filter_slots(least)))
         keys = _band_keys(size, bands, least[bands, windows])
         first = index.keys.searchsorted(keys)

@@ -68,6 +68,37 @@ def test_the_miss_rate_holds_for_items_scattered_shingle_by_shingle(spark, miss_
         assert row["matches"] == [{"containment": 14 / 17, "item_id": row["doc_id"]}]
 
 
+def test_a_phrase_that_all_items_share_does_not_make_each_a_candidate(spark):
+    readings = spark.sparkContext.accumulator(0)
+
+    class Counting(Containment):
+        def exact(self, lowered):
+            readings.add(1)
+            return super().exact(lowered)
+
+    preamble = prose("preamble", 16)
+    items = [{"item_id": item, "text": f"{preamble} {prose(item, 18)}"} for item in range(1000)]
+    texts = [f"{prose(-n)} {preamble} {prose(str(n))}" for n in range(1001, 1301)]
+    rows = numbered([items[0]["text"], " ".join(items[1]["text"].split()[:28]), *texts])
+    benchmark = frame(spark, SCHEMAS["benchmark"], items)
+    result = applied(spark, mark_contaminated, rows, benchmark, Counting())
+    assert {row["doc_id"]: row["matches"] for row in result if row["contaminated"]} == {
+        0: [{"containment": 1.0, "item_id": 0}],
+        1: [{"containment": 0.8, "item_id": 1}],
+    }
+    assert readings.value < 100
+
+
+def test_items_that_are_mostly_a_shared_phrase_are_all_found(spark):
+    preamble = prose("preamble", 40)
+    texts = [f"{preamble} {prose(item, item % 30)}" for item in range(1, 31)]
+    items = [{"item_id": item, "text": text} for item, text in enumerate(texts)]
+    rows = numbered([f"{prose('a')} {preamble} {prose('b')}", prose("preamble", 30), *texts[::5]])
+    result = applied(spark, mark_contaminated, rows, frame(spark, SCHEMAS["benchmark"], items))
+    for row, expected in zip(result, brute_force(result, items)):
+        assert {match["item_id"]: match["containment"] for match in row["matches"]} == expected
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [])
     result = applied(spark, mark_contaminated, odd_rows(), benchmark)
