@@ -27,27 +27,32 @@ _PERIOD_DAYS = [8**level for level in range(9)]
 
 def event_spans(events: DataFrame, reach: timedelta = REACH) -> DataFrame:
     """Each event with the meeting times, from `opens` until `closes`, that it can match."""
-    just_in_reach = interval(reach - timedelta.resolution)
+    opens, closes = _span(reach)
     return events.select(
         "owner_email",
         "event_id",
         "start_time",
         has_video(F.col("entry_points")).alias("has_video"),
-        (F.col("start_time") - just_in_reach).alias("opens"),
-        (F.col("end_time") + interval(reach)).alias("closes"),
+        opens.alias("opens"),
+        closes.alias("closes"),
     )
 
 
-def day_number(time: str) -> Column:
+def day_number(time: Column | str) -> Column:
     """The day of a time, counted from 1970."""
     return F.unix_date(F.to_date(time))
 
 
-def span_period() -> Column:
+def span_period(opens: Column | str = "opens", closes: Column | str = "closes") -> Column:
     """The `period` that a span opens in, of the least length such that it closes by the next."""
-    days = day_number("closes") - day_number("opens")
+    days = day_number(closes) - day_number(opens)
     level = sum((days > length).cast("int") for length in _PERIOD_DAYS[:-1])
-    return _period(day_number("opens"), level, F.pow(F.lit(8), level)).alias("period")
+    return _period(day_number(opens), level, F.pow(F.lit(8), level)).alias("period")
+
+
+def event_period(reach: timedelta = REACH) -> Column:
+    """The `span_period` of an event."""
+    return span_period(*_span(reach))
 
 
 def meeting_periods() -> Column:
@@ -117,6 +122,11 @@ def with_nearest_event(docs: DataFrame, spans: DataFrame, time: str) -> DataFram
     return lookup(docs, chosen, [*_OWNER, time])
 
 
+def _span(reach: timedelta) -> tuple[Column, Column]:
+    just_in_reach = interval(reach - timedelta.resolution)
+    return F.col("start_time") - just_in_reach, F.col("end_time") + interval(reach)
+
+
 def _times(docs: DataFrame, time: str) -> DataFrame:
     return docs.select(*_OWNER, F.col(time).alias("at"))
 

@@ -116,15 +116,23 @@ class MeetingJob:
         return self.tables.notes.read()
 
     def process(
-        self, docs: DataFrame, files: DataFrame, origin: str, run_id: str | None = None
+        self,
+        docs: DataFrame,
+        files: DataFrame,
+        origin: str,
+        run_id: str | None = None,
+        writer: MailWriter | None = None,
     ) -> MeetingRun:
-        """Process the given documents, whose texts are in `files`, into notes of that `origin`."""
+        """Process the given documents, whose texts are in `files`, into notes of that `origin`.
+
+        A `writer` that knows just their events and contacts may stand in for the job's own.
+        """
         self._derive_records()
         run_id, committed_before = run_id or uuid4().hex, len(self.outcomes.batches)
         run = F.lit(self.tables.notes.run_number(run_id)).cast("long")
         stamp = {"origin": F.lit(origin), "run": run}
         with scratch_scope():
-            batches, taken = self.writer.batches(docs, files)
+            batches, taken = (writer or self.writer).batches(docs, files)
             saved = sum(self._save(batch.withColumns(stamp), run_id) for batch in batches)
         log.info("documents: %d taken up, %d processed", taken, saved)
         return MeetingRun(self.outcomes.added_since(committed_before), taken, saved)

@@ -1,13 +1,18 @@
 """Streams of meeting documents and calendar events."""
 
+from dataclasses import replace
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskloom.functions.guests import guest_list
 from deskloom.operators.lookup import lookup, near_keys, near_ranges
 from deskloom.plans.meetings import documents, matching
+from deskloom.plans.meetings.mails import MailWriter
 from deskloom.plans.meetings.runs import MeetingJob
 from deskloom.sources.batch_table import BatchTable
-from deskloom.sources.workspace import materialize
+from deskloom.sources.workspace import materialize, new_scratch_folder
 from deskloom.streaming.job import StreamJob
 
 _PERIOD = ["owner_email", "period"]
@@ -20,6 +25,9 @@ class MeetingNotes(StreamJob):
     Only notes from elsewhere, as they stand at each start, decide whether a document is new. So
     documents of one name are all processed, whichever batches they come in. The ids seen so far
     are kept in Spark's state store.
+
+    The first batch, often the only one, scans the calendar and the contacts. The second makes
+    sorted copies of both, of which each batch then reads only the pages of its days and guests.
     """
 
     def __init__(self, job: MeetingJob):
@@ -27,6 +35,8 @@ class MeetingNotes(StreamJob):
         self.job = job
         names = job.notes().where("origin <> 'stream'").select("owner_email", "source_doc")
         self._noted = materialize(names.distinct().sortWithinPartitions("source_doc"))
+        self._copies = new_scratch_folder(self.spark)
+        self._has_scanned = False
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return documents.document_files(files).dropDuplicates(["doc_id"])
@@ -36,11 +46,37 @@ class MeetingNotes(StreamJob):
         noted = self._noted.where(near_keys(files.selectExpr("doc_name AS source_doc")))
         new = documents.only_new(documents.documents(files), noted)
         unsaved = new.join(self.job.outcomes_of(label), "doc_id", "left_anti")
-        self.job.process(unsaved, files, "stream", run_id=label)
+        writer = self._writer_for(files) if self._has_scanned else None
+        self.job.process(unsaved, files, "stream", label, writer)
+        self._has_scanned = True
 
     def result(self) -> DataFrame:
         return self.job.tables.added_notes()
 
+    def _writer_for(self, files: DataFrame) -> MailWriter:
+        """The job's writer, with little more than the events and contacts that the files need."""
+        docs = documents.with_meeting_time(files)
+        events = materialize(_in_periods_of(docs, self._calendar))
+        emails = events.select(F.explode(guest_list("attendees")["email"]).alias("email"))
+        near = near_keys(emails.select(F.lower("email").alias("address")))
+        return replace(self.job.writer, events=events, contacts=self._contacts.read(near))
+
+    @cached_property
+    def _calendar(self) -> BatchTable:
+        period = matching.event_period(self.job.settings.reach)
+        return self._sorted_copy(self.job.writer.events.withColumn("period", period), "period")
+
+    @cached_property
+    def _contacts(self) -> BatchTable:
+        addressed = self.job.writer.contacts.withColumn("address", F.lower("email"))
+        return self._sorted_copy(addressed, "address")
+
+    def _sorted_copy(self, rows: DataFrame, by: str) -> BatchTable:
+        schema = rows.schema.toNullable().toDDL()
+        table = BatchTable(self.spark, f"{self._copies.path}/by-{by}", schema, sorted_by=by)
+        table.replace(rows.repartitionByRange(by))
+        return table
+
 
 class EventMatches(StreamJob):
     """Each document's calendar event, revised whenever a later event is the better match.
@@ -80,10 +116,7 @@ class EventMatches(StreamJob):
             docs = docs.union(self._reached_by(events))
         docs = materialize(docs.distinct())
 
-        wanted = docs.select("owner_email", matching.meeting_periods())
-        periods = wanted.select("period", "period").distinct().collect()
-        spans = self.spans.read(near_ranges("period", periods))
-        matched = matching.with_event(docs, lookup(spans, wanted.distinct(), _PERIOD, "left_semi"))
+        matched = matching.with_event(docs, _in_periods_of(docs, self.spans))
         day = matching.day_number("meeting_time")
         self.matches.append(matched.drop("has_video").withColumn("day", day), label)
 
@@ -100,3 +133,11 @@ class EventMatches(StreamJob):
         )
         reached = lookup(stored, reach, _PERIOD, "inner")
         return reached.where("meeting_time BETWEEN opens AND closes").select(*_DOC_COLUMNS)
+
+
+def _in_periods_of(docs: DataFrame, events: BatchTable) -> DataFrame:
+    """The events, stored by `period`, whose owner and period can hold one of the meetings."""
+    wanted = docs.select("owner_email", matching.meeting_periods())
+    periods = wanted.select("period", "period").distinct().collect()
+    near = events.read(near_ranges("period", periods))
+    return lookup(near, wanted.distinct(), _PERIOD, "left_semi")

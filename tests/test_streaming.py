@@ -149,6 +149,30 @@ def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, name):
     assert 0 < rows_read(spark, lambda: catch_up([history // 2, history + 9])) < history
 
 
+def test_later_batches_read_little_of_the_calendar_and_the_contacts(spark, tmp_path):
+    days = range(40_000)
+    events = [
+        (*event, None, [{"email": f"Guest{day:06}@client.example"}])
+        for day, event in zip(days, daily_rows(days)["calendar_events"])
+    ]
+    contacts = [(day, f"guest{day:06}@CLIENT.example", None, None, f"Firm {day}") for day in days]
+    data_dir = write_tables(tmp_path / "data", calendar_events=events, contacts=contacts)
+    service = LoggingClient(tmp_path / "requests", {"subject": "Hello", "body": "Thanks"}).service()
+    job = MeetingNotes(MeetingJob.on_tables(spark, data_dir, f"{tmp_path}/out", service))
+
+    def catch_up(*arriving):
+        write_tables(data_dir, meeting_docs=daily_rows(arriving)["meeting_docs"])
+        job.catch_up(stream_table(spark, data_dir, "meeting_docs"))
+
+    catch_up(7)
+    catch_up(-5, 20_000)
+    read = rows_read(spark, lambda: catch_up(0, 39_999))
+    companies = dict(job.result().select("source_doc", "company").collect())
+    expected = {f"Meeting {day}": f"Firm {day}" for day in (0, 7, 20_000, 39_999)}
+    assert companies == expected | {"Meeting -5": ""}
+    assert read < len(days) / 2
+
+
 def test_a_late_and_a_fresh_event_rematch_only_their_own_documents(spark, tmp_path):
     rows = daily_rows(range(500))
     tables = [{"meeting_docs": rows["meeting_docs"]}]
