@@ -11,7 +11,6 @@ from deskloom.llm.personal_data import find_personal_data
 from deskloom.llm.quality import describe, fit_quality
 from deskloom.llm.recipe import (
     GOOD_FROM,
-    PASSAGE_WORDS,
     SHARDS,
     TOXIC_FROM,
     held_out,
@@ -87,8 +86,8 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when passages of lines that came earlier are cut out."""
-    cleaned = remove_repeated_units(_documents(spark, data_dir), "wrapped line", PASSAGE_WORDS)
+    """What each document loses when every line or sentence that came earlier is cut out."""
+    cleaned = remove_repeated_units(_documents(spark, data_dir), "wrapped line")
     return cleaned.select(*_losses("kept_text"), "removed")
 
 

@@ -9,8 +9,6 @@ from deskloom.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample
 
 GOOD_FROM = 0.5
 TOXIC_FROM = 0.7
-# Fewer repeated words in a row are a stock phrase and not a copied passage.
-PASSAGE_WORDS = 20
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2

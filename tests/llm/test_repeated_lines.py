@@ -2,14 +2,12 @@
 
 import hashlib
 import re
-from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from deskloom.llm import queries
-from deskloom.llm.recipe import PASSAGE_WORDS
 from deskloom.llm.repeated_lines import remove_repeated_units
-from tests.llm.corpora import applied, numbered, odd_rows, prose, read_rows, text_of
+from tests.llm.corpora import applied, numbered, odd_rows, prose, read_rows, text_of, write_corpus
 from tests.support import dicts
 
 
@@ -54,6 +52,19 @@ def test_wrapped_lines_find_a_passage_in_the_middle_of_a_line(spark):
     assert kept_texts(wrapped) == [rows[0]["text"], f"Another {opening}close"]
 
 
+def test_the_query_removes_every_later_copy_however_short(spark, tmp_path):
+    # The licence line and the greeting are made up for the test.
+    licence, greeting = "Shared under the Example Open Licence, some rights reserved.\n", "Cheers\n"
+    own = [f"{prose(i, 10)}\n" for i in range(3)]
+    texts = [licence + own[0] + greeting, own[1] + licence, greeting + own[2]]
+    folder = write_corpus(tmp_path, documents=numbered(texts))
+    result = dicts(queries.repeated_line_removal(spark, folder))
+    assert {row["doc_id"]: row["kept_sha256"] for row in result} == {
+        doc_id: hashlib.sha256(kept.encode()).hexdigest()
+        for doc_id, kept in enumerate([texts[0], *own[1:]])
+    }
+
+
 def wrapped_lines(text):
     for line in text.splitlines(keepends=True):
         start = 0
@@ -73,7 +84,5 @@ def test_the_query_on_sample_documents(spark, medium_dir):
         return form in seen or bool(seen.add(form))
 
     for row in sorted(read_rows(medium_dir, "documents"), key=lambda row: row["doc_id"]):
-        lines = wrapped_lines(text_of(row))
-        runs = [(repeat, "".join(run)) for repeat, run in groupby(lines, is_repeat)]
-        kept = "".join(run for old, run in runs if not old or len(run.split()) < PASSAGE_WORDS)
+        kept = "".join(line for line in wrapped_lines(text_of(row)) if not is_repeat(line))
         assert found[row["doc_id"]]["kept_sha256"] == hashlib.sha256(kept.encode()).hexdigest()
