@@ -4,13 +4,14 @@ MinHash finds sets of high Jaccard similarity, which a short item and a long doc
 As in LSH Ensemble (Zhu, Nargesian, Pu and Miller, VLDB 2016), items are therefore partitioned by
 size, and each partition turns the containment threshold into a Jaccard bound of its own. For each
 partition, documents are cut into windows of its size, which keeps that bound high for documents
-of any length.
+of any length. Items shorter than a shingle have a partition for each number of words, for which
+documents are cut into shingles of that many words.
 """
 
 import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -41,7 +42,8 @@ class Containment:
     """A document contains an item if it has `threshold` of the item's `width`-word shingles.
 
     Such an item is overlooked with a chance of at most `miss_rate`, whether it is quoted in one
-    piece or scattered over the document.
+    piece or scattered over the document. An item of fewer than `width` words is contained if all
+    its words stand in a row, and is never overlooked.
     """
 
     width: int = 5
@@ -54,13 +56,16 @@ class Containment:
         A sample agrees if a shared shingle is the least of both the signed ones and its own window.
         Each does so with a chance of over `1 / (signed + window)` and no two do at once, so their
         chances add up wherever they stand. At worst, all unsigned shingles are among the shared.
+        An item of one shingle agrees with its window of one in every sample, so one is enough.
         """
+        if shingles == window == 1:
+            return 1
         agreement = (self.threshold * shingles - (shingles - signed)) / (signed + window)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement))
 
-    def hashed(self, lowered: pa.Array) -> Ragged:
-        """The hashed shingles of lower-cased texts."""
-        return hashed_shingles(hashed_words(lowered, _SEPARATORS)[0], self.width)
+    def words(self, lowered: pa.Array) -> Ragged:
+        """The hashed words of lower-cased texts."""
+        return hashed_words(lowered, _SEPARATORS)[0]
 
     def exact(self, lowered: pa.Scalar) -> set[tuple[bytes, ...]]:
         """The shingles of one lower-cased text."""
@@ -71,11 +76,11 @@ class Containment:
 class _Index(NamedTuple):
     """A block of items: their sorted band `keys`, the row of each key, and a filter over them.
 
-    `samples` tells for each partition's size how many bands its items have at most.
+    `samples` tells for each partition's width and size how many bands its items have at most.
     """
 
     items: pa.Table
-    samples: dict[int, int]
+    samples: dict[tuple[int, int], int]
     keys: np.ndarray
     rows: np.ndarray
     present: np.ndarray
@@ -91,9 +96,8 @@ def mark_contaminated(
 
     Adds `matches`, with the exact `containment` and the `item_id` of each, best first, and whether
     the document is `contaminated` by any. Words are compared in lower case, without ASCII
-    punctuation. A text shorter than a shingle is one shingle, so such an item matches only a
-    document of just its words; one without words matches nothing. Of items with the same text, the
-    smallest id is reported.
+    punctuation. An item shorter than a shingle matches every document that has its words in a row;
+    one without words matches nothing. Of items with the same text, the smallest id is reported.
 
     Documents are scanned and never shuffled. Items are sent to the tasks in blocks of about
     `block_bytes`, with one scan for each block. Phrases that many items share count towards the
@@ -117,11 +121,11 @@ def mark_contaminated(
 
 
 def _signed_items(benchmark: DataFrame, containment: Containment) -> DataFrame:
-    """Each item that has words, with the `size` of its partition and its band `keys`."""
+    """Each item that has words, with its partition's `width` and `size`, and its band `keys`."""
     items = benchmark.groupBy(whole_text().alias("text")).agg(
         F.min("item_id").cast("long").alias("item_id")
     )
-    schema = "text string, item_id long, shingles array<long>"
+    schema = "text string, item_id long, width long, shingles array<long>"
     shingled = items.mapInArrow(lambda batches: _shingled(batches, containment), schema)
     shingled = materialize(shingled.withColumn("item", F.xxhash64("text")))
 
@@ -135,22 +139,25 @@ def _signed_items(benchmark: DataFrame, containment: Containment) -> DataFrame:
     most = (count * containment.threshold * _STOCK_SHARE).cast("int")
     signed = F.array_except("shingles", F.coalesce(F.slice("stock", 1, most), F.array()))
     thinned = shingled.join(phrases, "item", "left").select(
-        "text", "item_id", count.alias("count"), signed.alias("signed")
+        "text", "item_id", "width", count.alias("count"), signed.alias("signed")
     )
-    schema = "text string, item_id long, size long, keys array<long>"
+    schema = "text string, item_id long, width long, size long, keys array<long>"
     return thinned.mapInArrow(lambda batches: _signed(batches, containment), schema)
 
 
 def _shingled(
     batches: Iterator[pa.RecordBatch], containment: Containment
 ) -> Iterator[pa.RecordBatch]:
-    """Lower-case each item that has words, and give it its distinct hashed shingles."""
+    """Lower-case each item with words, and give it its width and distinct shingle hashes."""
     for batch in small_batches(batches, "text"):
         lowered = pc.utf8_lower(batch["text"])
-        sets, _ = containment.hashed(lowered).tally()
+        words = containment.words(lowered)
+        widths = np.minimum(words.counts(), containment.width)
+        sets, _ = hashed_shingles(words, containment.width).tally()
         shingles = pa.ListArray.from_arrays(sets.bounds, sets.values.view(np.int64))
-        columns = {"text": lowered, "item_id": batch["item_id"], "shingles": shingles}
-        yield pa.record_batch(columns).filter(sets.counts() > 0)
+        columns = [lowered, batch["item_id"], widths, shingles]
+        names = ["text", "item_id", "width", "shingles"]
+        yield pa.record_batch(columns, names).filter(sets.counts() > 0)
 
 
 def _signed(
@@ -168,8 +175,8 @@ def _signed(
             _band_keys(size, np.arange(count), samples[:count])
             for size, count, samples in zip(sizes, needed, least)
         ]
-        columns = [batch["text"], batch["item_id"], sizes, keys]
-        yield pa.record_batch(columns, ["text", "item_id", "size", "keys"])
+        columns = [batch["text"], batch["item_id"], batch["width"], sizes, keys]
+        yield pa.record_batch(columns, ["text", "item_id", "width", "size", "keys"])
 
 
 def _band_keys(size: int, bands: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -188,9 +195,13 @@ def _search(texts: DataFrame, block: DataFrame, containment: Containment) -> Dat
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[_filter_slots(keys.astype(np.uint32))] = True
     rows = pc.list_parent_indices(items["keys"]).to_numpy()[order]
-    sizes, bands = items["size"].to_numpy(), pc.list_value_length(items["keys"]).to_numpy()
-    samples = {size: int(bands[sizes == size].max()) for size in np.unique(sizes).tolist()}
-    parts = (items.select(["text", "item_id"]), samples, keys[order], rows, present)
+    widths, sizes = items["width"].to_numpy(), items["size"].to_numpy()
+    bands = pc.list_value_length(items["keys"]).to_numpy()
+    samples = {
+        (width, size): int(bands[(widths == width) & (sizes == size)].max())
+        for width, size in set(zip(widths.tolist(), sizes.tolist()))
+    }
+    parts = (items.select(["text", "item_id", "width"]), samples, keys[order], rows, present)
     shipped = texts.sparkSession.sparkContext.broadcast(parts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,20 +223,24 @@ def _verified(
     lowered: pa.Array, index: _Index, containment: Containment
 ) -> Iterator[tuple[int, int, float]]:
     """The text, the item and the exact containment of each candidate that reaches the threshold."""
-    pairs = _candidates(containment.hashed(lowered), index, containment)
+    pairs = _candidates(containment.words(lowered), index)
     for start, count in zip(*runs(pairs >> 32)):
         text = int(pairs[start] >> 32)
-        held = containment.exact(lowered[text])
+        held = {}
         for item in (pairs[start : start + count] & 0xFFFFFFFF).tolist():
+            if (width := index.items["width"][item].as_py()) not in held:
+                held[width] = replace(containment, width=width).exact(lowered[text])
             wanted = containment.exact(index.items["text"][item])
-            if (share := len(wanted & held) / len(wanted)) >= containment.threshold:
+            if (share := len(wanted & held[width]) / len(wanted)) >= containment.threshold:
                 yield text, item, share
 
 
-def _candidates(shingles: Ragged, index: _Index, containment: Containment) -> np.ndarray:
+def _candidates(words: Ragged, index: _Index) -> np.ndarray:
     """The texts and items that agree in a band of some window, as `text << 32 | item`."""
     pairs = [np.empty(0, np.int64)]
-    for size, samples in index.samples.items():
+    by_width = {width: hashed_shingles(words, width) for width in {w for w, _ in index.samples}}
+    for (width, size), samples in index.samples.items():
+        shingles = by_width[width]
         cuts = -(-shingles.counts() // size)
         owners = np.arange(len(cuts)).repeat(cuts)
         starts = shingles.bounds[owners] + size * ranges(np.zeros_like(cuts), cuts)

@@ -61,7 +61,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds 80% of the five-word shingles of some benchmark item."""
+    """Whether each document holds 80% of an item's five-word shingles, or all of a shorter item."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     best = F.get("matches", 0)
     return mark_contaminated(_documents(spark, data_dir), benchmark).select(

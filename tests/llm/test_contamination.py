@@ -22,12 +22,14 @@ from tests.support import dicts, frame
 
 
 def brute_force(rows, items):
-    def of(row):
-        return shingles(re.sub(f"[{re.escape(string.punctuation)}]", " ", text_of(row).lower()), 5)
-
-    wanted = [(item["item_id"], of(item)) for item in items if of(item)]
-    for held in map(of, rows):
-        shares = {item_id: len(own & held) / len(own) for item_id, own in wanted}
+    def of(row, width=5):
+        plain = re.sub(f"[{re.escape(string.punctuation)}]", " ", text_of(row).lower())
+        return shingles(plain, width)
+
+    wanted = [(item["item_id"], own, len(min(own))) for item in items if (own := of(item))]
+    for row in rows:
+        held = {width: of(row, width) for width in {width for *_, width in wanted}}
+        shares = {item_id: len(own & held[width]) / len(own) for item_id, own, width in wanted}
         yield {item_id: share for item_id, share in shares.items() if share >= 0.8}
 
 
@@ -48,7 +50,24 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, block_byt
     for row, expected in zip(result, brute_force(result, items)):
         assert {match["item_id"]: match["containment"] for match in row["matches"]} == expected
     flagged = {row["doc_id"] for row in result if row["contaminated"]}
-    assert flagged == {0, 1, 2, 3, 4, 5, 6, 8, 9, 11, 9020, None}
+    assert flagged == {0, 1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 9020, None}
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    # The items and the documents are made up for the test.
+    texts = ["zyx", "Two words", "just three words", "now we use four", "and here are five words"]
+    items = [{"item_id": i, "text": text} for i, text in enumerate(texts)]
+    expected = {f"{prose(i)} {text} {prose(-i)}": [i] for i, text in enumerate(texts)} | {
+        "TWO, words! Zyx": [1, 0],
+        f"{texts[3]} {prose('between')} {texts[4]} {texts[2]}": [4, 3, 2],
+        "zyxw words two just three more words now we use": [],
+        "just three": [],
+    }
+    benchmark = frame(spark, SCHEMAS["benchmark"], items)
+    result = applied(spark, mark_contaminated, numbered(expected), benchmark)
+    assert {row["text"]: row["matches"] for row in result} == {
+        text: [{"containment": 1.0, "item_id": i} for i in ids] for text, ids in expected.items()
+    }
 
 
 @pytest.mark.parametrize(("miss_rate", "most_missed"), [(1e-6, 0), (0.05, 30)])
