@@ -60,6 +60,6 @@ class MailWriter:
         unwritten = fetched.join(drafts.read().where(F.col("status") == OK), "doc_id", "left_anti")
         with scratch_scope():
             batches, _ = self.batches(unwritten, files)
-            for mails in batches:
-                drafts.append(draft_rows(mails, "status", "requests"))
+            written = (draft_rows(mails, "status", "requests") for mails in batches)
+            drafts.append_all(written, self.service.batches_at_once(files.sparkSession))
         return drafts.read()

@@ -1,5 +1,7 @@
 """From tickets to prompts, and from replies to result fields."""
 
+from collections.abc import Callable, Iterable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +38,26 @@ def score(
     tickets: DataFrame, catalogue: str, service: TextService, settings: ModelSettings
 ) -> DataFrame:
     """The tickets with a `status` and the result fields that the service gave them."""
-    return _with_result_fields(ask_for_scores(tickets, catalogue, service, settings))
+    return next(score_batches([tickets], catalogue, service, settings))
+
+
+def score_batches(
+    batches: Iterable[DataFrame], catalogue: str, service: TextService, settings: ModelSettings
+) -> Iterator[DataFrame]:
+    """`score` for each batch; the long expressions that read a reply are built only once."""
+    with_result_fields = _reply_reader()
+    for batch in batches:
+        yield with_result_fields(ask_for_scores(batch, catalogue, service, settings))
 
 
 def parse_recorded_replies(replies: DataFrame) -> DataFrame:
     """The `status` and result fields of every successful request in a recording."""
     answered = without_copies(replies.where("outcome = 'ok'"), "ticket_id", "attempt")
     answers = answered.withColumns({"answered": F.lit(True), "requests": F.col("attempt")})
-    return _with_result_fields(answers).select("ticket_id", "attempt", *SCORE_COLUMNS)
+    return answers.transform(_reply_reader()).select("ticket_id", "attempt", *SCORE_COLUMNS)
 
 
-def _with_result_fields(answers: DataFrame) -> DataFrame:
+def _reply_reader() -> Callable[[DataFrame], DataFrame]:
     """A failed row has no scores; its reasons say what went wrong, quoting an unreadable reply."""
     parsed, status = F.col("_parsed"), F.col("status")
     quoted = F.when(status == PARSE_ERROR, F.substring("_cleaned", 1, _QUOTED_REPLY_CHARS))
@@ -54,10 +65,12 @@ def _with_result_fields(answers: DataFrame) -> DataFrame:
     fields = {name: parsed[name] for name in scores.RESULT_FIELDS}
     for reason in (scores.QUALITY_REASON, scores.EXPERIENCE_REASON):
         fields[reason] = F.coalesce(marker, fields[reason])
-    return (
-        answers.withColumn("_cleaned", without_fences("reply_text"))
-        .withColumn("_parsed", reply_object(F.col("_cleaned"), scores.RESULT_FIELDS))
-        .withColumn("status", reply_status(parsed))
+    cleaned, outcome = without_fences("reply_text"), reply_status(parsed)
+    read = reply_object(F.col("_cleaned"), scores.RESULT_FIELDS)
+    return lambda answers: (
+        answers.withColumn("_cleaned", cleaned)
+        .withColumn("_parsed", read)
+        .withColumn("status", outcome)
         .withColumns(fields)
         .drop("answered", "reply_text", "_cleaned", "_parsed")
     )

@@ -16,7 +16,7 @@ from deskloom.plans.scoring import worklist
 from deskloom.plans.scoring.audits import run_summary
 from deskloom.plans.scoring.catalogue import catalogue_text, read_products
 from deskloom.plans.scoring.enriched import enriched_table, read_results, take_over
-from deskloom.plans.scoring.replies import ADDED_COLUMNS, score
+from deskloom.plans.scoring.replies import ADDED_COLUMNS, score_batches
 from deskloom.plans.scoring.settings import ScoringSettings
 from deskloom.services.base import TextService
 from deskloom.session import run_together
@@ -54,7 +54,7 @@ def score_tickets(spark: SparkSession, service: TextService, **settings: Any) ->
     """Score the unfinished tickets and upsert them into the enriched table.
 
     The keyword arguments are those of `ScoringSettings`. Each batch is committed as soon as it
-    is answered, so a stop costs at most one batch of requests. A row holds all columns of its
+    is answered, so a stop costs at most one batch of paid requests. A row holds all columns of its
     ticket; one that has the name of a result column, such as `status`, gets the prefix `ticket_`.
     """
     chosen = ScoringSettings.of(**settings)
@@ -87,12 +87,13 @@ def _score_pending(
 
     stamp = {"run_id": F.lit(settings.run_id), "saved_at": in_utc(F.current_timestamp())}
     pending = worklist.queued_tickets(tickets, queue, size, scale)
-    for batch in service.in_batches(pending, size, "ticket_id", settings):
-        scored = score(batch, catalogue, service, settings).withColumns(stamp)
-        if not settings.resume and not table.find(settings.run_id):
-            table.replace(scored, settings.run_id)
-        elif size:
-            table.append(scored)
+    batches = service.in_batches(pending, size, "ticket_id", settings)
+    scored = score_batches(batches, catalogue, service, settings)
+    stamped = (batch.withColumns(stamp) for batch in scored)
+    if not settings.resume and not table.find(settings.run_id):
+        table.replace(next(stamped), settings.run_id)
+    if size:
+        table.append_all(stamped, service.batches_at_once(spark))
     return counts, size
 
 

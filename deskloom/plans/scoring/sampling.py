@@ -7,7 +7,7 @@ from deskloom.functions.scores import SENTIMENT, VALID_SCORES
 from deskloom.plans.current import scorable_tickets, speed_scale
 from deskloom.plans.scoring.catalogue import catalogue_text
 from deskloom.plans.scoring.enriched import ENRICHED_SCHEMA
-from deskloom.plans.scoring.replies import score
+from deskloom.plans.scoring.replies import score_batches
 from deskloom.plans.scoring.worklist import queued_tickets
 from deskloom.services.base import ModelSettings, TextService
 from deskloom.session import run_together
@@ -41,8 +41,9 @@ def estimate_sentiment(
         if size:
             service = service.narrowed(queue, size)
             sample = queued_tickets(tickets, queue, size, scale)
-            for batch in service.in_batches(sample, size, "ticket_id", settings):
-                table.append(score(batch, catalogue, service, settings))
+            batches = service.in_batches(sample, size, "ticket_id", settings)
+            scored = score_batches(batches, catalogue, service, settings)
+            table.append_all(scored, service.batches_at_once(spark))
 
     sentiment = F.col(SENTIMENT)
     usable = F.count_if(sentiment.isin(*VALID_SCORES[SENTIMENT]))

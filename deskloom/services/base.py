@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.sources.workspace import in_parts
@@ -60,6 +60,10 @@ class TextService(ABC):
         """After how many prompts a job should save its answers."""
         return BATCH_SIZE
 
+    def batches_at_once(self, spark: SparkSession) -> int:
+        """How many batches may be under way together. A stop loses the answers of all of them."""
+        return 1
+
     def in_batches(
         self,
         rows: DataFrame,

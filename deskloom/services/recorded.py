@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.operators.lookup import shortlisted
@@ -35,6 +35,10 @@ class RecordedService(TextService):
         }
         return prompts.withColumns(answers).drop("prompt", "_success", "_limited")
 
+    def batches_at_once(self, spark: SparkSession) -> int:
+        """A batch is about one task's work, and a replay has neither a price nor a rate limit."""
+        return spark.sparkContext.defaultParallelism
+
     def in_batches(
         self,
         rows: DataFrame,

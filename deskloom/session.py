@@ -1,8 +1,8 @@
 """A Spark session with the settings the jobs run best under, and running jobs side by side."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import copy_context
 from threading import Lock
@@ -81,3 +81,16 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             for step in steps
         ]
         return [job.result() for job in running]
+
+
+def run_each(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int) -> None:
+    """Like `run_together`, for any number of steps, which are taken up only as others end."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = set()
+        for step in steps:
+            running.add(pool.submit(copy_context().run, inheritable_thread_target(spark)(step)))
+            ended, running = wait(running, 0 if len(running) < at_once else None, FIRST_COMPLETED)
+            for job in ended:
+                job.result()
+        for job in running:
+            job.result()

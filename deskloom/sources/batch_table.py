@@ -5,19 +5,21 @@ beside its data. A write that is stopped halfway is therefore invisible, nothing
 and an upsert costs the size of the batch and not of the table. A table has one writer at a time.
 
 Runs of batches are merged as a table grows, like the digits of a counter. A row is thus rewritten
-only logarithmically often, and a reader opens only logarithmically many batches.
+only logarithmically often, and a reader opens only logarithmically many batches. Batches that were
+written side by side share a number and no key, and count as one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain, groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.operators.latest import latest_rows
-from deskloom.session import SKEW_SETTINGS, unless_set
+from deskloom.session import SKEW_SETTINGS, run_each, unless_set
 from deskloom.sources import filesystem
 from deskloom.sources.tables import empty_table
 
@@ -56,7 +58,7 @@ class Batch:
     def hides_from(self) -> int:
         if self.level:
             return int(self.label.removeprefix("merged-from-"))
-        return 0 if self.kind == "snapshot" else self.number
+        return 0 if self.kind == "snapshot" else self.number + 1
 
 
 @dataclass
@@ -100,9 +102,10 @@ class BatchTable:
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it stands now, or those of its rows whose key meets a condition."""
         batches, where = self.live_batches, F.lit(True) if where is None else where
-        if self.key and not self.version and len(batches) > 1:
+        groups = _by_number(batches)
+        if self.key and not self.version and len(groups) > 1:
             # The oldest batch is usually by far the largest, and need not be shuffled for the rest.
-            oldest, later = batches[:1], batches[1:]
+            oldest, later = groups[0], list(chain(*groups[1:]))
             replaced = self.read_batches(later).where(where).select(*self.key)
             kept = self._merged(oldest, where).join(replaced, list(self.key), "left_anti")
             rows = self._merged(later, where).unionByName(kept, allowMissingColumns=True)
@@ -131,47 +134,71 @@ class BatchTable:
         self.compact()
         return self._write(rows, "delta", label)
 
+    def append_all(self, parts: Iterable[DataFrame], at_once: int = 1) -> None:
+        """Append parts that share no key, so many at once; each counts as soon as it is written."""
+        if at_once == 1:
+            for part in parts:
+                self.append(part)
+            return
+        self.compact()
+        save = partial(self._save, kind="delta", number=self._next_number())
+        run_each(self.spark, (partial(save, part) for part in parts), at_once)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
         return self._write(rows, "snapshot", label)
 
     def compact(self) -> None:
         """Merge the newest batches for as long as `MERGE_WIDTH` of them are of one kind."""
-        while len(run := self.live_batches[-MERGE_WIDTH:]) == MERGE_WIDTH:
+        while len(newest := _by_number(self.live_batches)[-MERGE_WIDTH:]) == MERGE_WIDTH:
+            run = list(chain(*newest))
             if any(batch.kind != run[0].kind for batch in run):
                 return
             rows = self._merged(run, F.lit(True))
             rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
             self._write(rows, f"merge{run[0].level + 1}", f"merged-from-{run[0].number}")
 
-    def commit(self, fill: Callable[[str], object], kind: str, label: str | None = None) -> Batch:
+    def commit(
+        self,
+        fill: Callable[[str], object],
+        kind: str,
+        label: str | None = None,
+        number: int | None = None,
+    ) -> Batch:
         """Have `fill` create the next batch's folder, then make that batch count."""
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"a label holds only letters, digits and hyphens: {label!r}")
         if label and (committed := self.find(label)):
             return committed
-        number = self.batches[-1].number + 1 if self.batches else 1
-        batch = Batch(number, kind, label or "", uuid4().hex[:12])
+        batch = Batch(number or self._next_number(), kind, label or "", uuid4().hex[:12])
         with unless_set(self.spark, SKEW_SETTINGS):
             fill(f"{self.path}/{batch.folder}")
         filesystem.touch(self.spark, f"{self.path}/{batch.folder}/{_MARKER}")
         self.batches.append(batch)
         return batch
 
+    def _next_number(self) -> int:
+        return self.batches[-1].number + 1 if self.batches else 1
+
     def _merged(self, batches: Sequence[Batch], where: Column) -> DataFrame:
         rows = self.read_batches(batches).where(where)
-        has_rivals = self.key and len(batches) > 1
+        has_rivals = self.key and len(_by_number(batches)) > 1
         if has_rivals:
             number = F.regexp_extract("_metadata.file_path", _BATCH_NUMBER, 1).cast("long")
             rows = rows.withColumn("_batch", number)
         versions = [self.version, "_batch"] if self.version else ["_batch"]
         return latest_rows(rows, self.key, *versions).drop("_batch") if has_rivals else rows
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _save(
+        self, rows: DataFrame, kind: str, label: str | None = None, number: int | None = None
+    ) -> Batch:
         writer = rows.write
         if self.sorted_by:
             writer = rows.sortWithinPartitions(self.sorted_by).write.options(**_SMALL_PAGES)
-        batch = self.commit(writer.options(**_WRITE_OPTIONS).parquet, kind, label)
+        return self.commit(writer.options(**_WRITE_OPTIONS).parquet, kind, label, number)
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        batch = self._save(rows, kind, label)
         schema = rows.schema if self.open_schema else self.schema
         return self.spark.read.schema(schema).parquet(f"{self.path}/{batch.folder}")
 
@@ -179,6 +206,10 @@ class BatchTable:
         return empty_table(self.spark, self.schema).unionByName(rows, allowMissingColumns=True)
 
 
+def _by_number(batches: Sequence[Batch]) -> list[list[Batch]]:
+    return [list(group) for _, group in groupby(batches, lambda batch: batch.number)]
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as the new content of the table at the path, and return them as written."""
     return BatchTable(rows.sparkSession, path, rows.schema.toNullable().toDDL()).replace(rows)

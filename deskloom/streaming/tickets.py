@@ -20,7 +20,7 @@ from deskloom.plans.intake.exports import (
 )
 from deskloom.plans.scoring.catalogue import catalogue_text
 from deskloom.plans.scoring.enriched import enriched_table, take_over
-from deskloom.plans.scoring.replies import score
+from deskloom.plans.scoring.replies import score_batches
 from deskloom.services.base import ModelSettings, TextService
 from deskloom.sources.batch_table import BatchTable
 from deskloom.sources.filesystem import literal
@@ -153,9 +153,10 @@ class TicketScoring(StreamJob):
         pending = queue.join(texts.drop("exported_at"), "ticket_id")
         service = self.service.narrowed(ids, size)
         stamp = {"run_id": F.lit("stream"), "saved_at": in_utc(F.current_timestamp())}
-        for part in service.in_batches(pending, size, "ticket_id", self.settings):
-            scored = score(part, self.catalogue, service, self.settings)
-            self.enriched.append(scored.withColumns(stamp))
+        parts = service.in_batches(pending, size, "ticket_id", self.settings)
+        scored = score_batches(parts, self.catalogue, service, self.settings)
+        stamped = (part.withColumns(stamp) for part in scored)
+        self.enriched.append_all(stamped, service.batches_at_once(self.spark))
 
 
 def _work(tickets: DataFrame, readable: DataFrame, saved: DataFrame) -> DataFrame:
