@@ -41,6 +41,11 @@ def without_copies(rows: DataFrame, *key: str) -> DataFrame:
     return top_rows(rows, key, key, 1, "_place").drop("_place")
 
 
+def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """The keys that have more than one row."""
+    return rows.groupBy(*key).count().where("count > 1").select(*key)
+
+
 def stream_value_changes(rows: DataFrame) -> DataFrame:
     """Follow each `id`'s text `value` of the greatest `version`, both of which are longs.
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import IntegralType
 
 # So many ids are some tens of megabytes at most, and may be sent to every executor.
 FEW_KEYS = 500_000
+# The 64-bit words of a Bloom filter, whatever the number of keys; it goes to every executor too.
+_FILTER_WORDS = 500_000
 # Parquet tries each alternative of a condition on each page, so there should not be more.
 _MOST_ALTERNATIVES = 48
 # Gaps are looked for among so many of the lowest keys; one range holds all keys beyond them.
@@ -40,6 +42,25 @@ def shortlisted(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that surely have none; neither is shuffled.
+
+    The more keys there are, the more rows without one land in the first part.
+    """
+    if rows.select(*keys.columns).dtypes != keys.dtypes:
+        # Equal values of different types have different hashes.
+        return rows, rows.limit(0)
+    digest = F.xxhash64(*keys.columns)
+    word, one = F.pmod(digest, _FILTER_WORDS), F.lit(1).cast("long")
+    places = [F.pmod(F.shiftright(digest, shift), 64).cast("int") for shift in (40, 46, 52)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    hit = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+    return marked.where(hit).drop(*words.columns), marked.where(~hit).drop(*words.columns)
+
+
 def near_keys(keys: DataFrame) -> Column:
     """A condition that holds at least for the keys of one column, and lets a scan skip pages.
 

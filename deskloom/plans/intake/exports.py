@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions import csv_text
-from deskloom.operators.latest import latest_rows
+from deskloom.operators.latest import latest_rows, repeated_keys
+from deskloom.operators.lookup import sifted
 from deskloom.plans.current import current_tickets
 from deskloom.session import run_together
 from deskloom.sources.batch_table import BatchTable, has_batches
@@ -76,10 +77,14 @@ def read_exports(
     headers: Mapping[str, str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     id_pattern: str = _EXPORTED_ID,
+    spread: bool = True,
 ) -> DataFrame:
-    """Like `parse_exports`, for a CSV file of any size or a folder of such files."""
+    """Like `parse_exports`, for a CSV file of any size or a folder of such files.
+
+    Without `spread`, the task that reads a file whole also takes its records apart.
+    """
     files = as_export_files(read_folder(spark, path, whole_file_bytes))
-    small = _as_tickets(records_of_texts(files), export_headers(headers), id_pattern)
+    small = _as_tickets(records_of_texts(files), export_headers(headers), id_pattern, spread)
     if read_lines(spark, path, whole_file_bytes).isEmpty():
         return small
     return small.unionByName(read_large_exports(spark, path, headers, whole_file_bytes, id_pattern))
@@ -98,8 +103,12 @@ def read_tickets(spark: SparkSession, path: str) -> DataFrame:
 def latest_records(records: DataFrame) -> DataFrame:
     """Each ticket's last `ok` record as a row of the ticket table, dated by its file's arrival."""
     accepted = records.where("status = 'ok'")
-    latest = latest_rows(accepted, ["ticket_id"], "received_at", "file_id", "row_index")
-    return latest.select(*HEADERS, "other_columns", F.col("received_at").alias("exported_at"))
+    return ticket_rows(latest_rows(accepted, ["ticket_id"], "received_at", "file_id", "row_index"))
+
+
+def ticket_rows(accepted: DataFrame) -> DataFrame:
+    """`ok` records as rows of the ticket table."""
+    return accepted.select(*HEADERS, "other_columns", F.col("received_at").alias("exported_at"))
 
 
 def merge_exports(tickets: DataFrame, records: DataFrame) -> DataFrame:
@@ -109,7 +118,10 @@ def merge_exports(tickets: DataFrame, records: DataFrame) -> DataFrame:
     merging the same files again changes nothing. Further columns keep their stored value where
     the record has none.
     """
-    stored, incoming = current_tickets(tickets.drop("action")), latest_records(records)
+    # Most tickets have one stored row and no record, and their texts need not be shuffled.
+    rivals = repeated_keys(tickets, "ticket_id").union(records.select("ticket_id"))
+    contested, untouched = sifted(tickets.drop("action"), rivals)
+    stored, incoming = current_tickets(contested), latest_records(records)
     names = list(dict.fromkeys([*stored.columns, *incoming.columns]))
 
     def side(rows: DataFrame, other: DataFrame, alias: str) -> DataFrame:
@@ -132,7 +144,8 @@ def merge_exports(tickets: DataFrame, records: DataFrame) -> DataFrame:
 
     pairs = side(stored, incoming, "old").join(side(incoming, stored, "new"), "ticket_id", "full")
     columns = [merged(name) for name in names if name != "ticket_id"]
-    return pairs.withColumn("action", action).select("ticket_id", "action", *columns)
+    decided = pairs.withColumn("action", action).select("ticket_id", "action", *columns)
+    return decided.unionByName(untouched.withColumn("action", F.lit("kept")), True)
 
 
 class ExportStore:
@@ -197,7 +210,9 @@ class ExportStore:
         return counts.groupBy("received_date").agg(*totals)
 
 
-def _as_tickets(records: DataFrame, headers: Mapping[str, str], id_pattern: str) -> DataFrame:
+def _as_tickets(
+    records: DataFrame, headers: Mapping[str, str], id_pattern: str, spread: bool = True
+) -> DataFrame:
     origin = [name for name in ("file_id", "file_name", "received_at") if name in records.columns]
     required = F.lit([headers[name] for name in REQUIRED_HEADERS])
     fault = (
@@ -207,7 +222,7 @@ def _as_tickets(records: DataFrame, headers: Mapping[str, str], id_pattern: str)
     )
     # Files come in all sizes, so their records are spread evenly before they are taken apart.
     records = (
-        records.hint("rebalance")
+        (records.hint("rebalance") if spread else records)
         .withColumn("fault", fault)
         .where("fault IS NULL OR coalesce(position, 0) = 0")
         .withColumns({n: F.when(F.isnull("fault"), F.col(n)) for n in ("position", "record")})

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.csv_text import without_missing_marks
 from deskloom.functions.scores import PERCENTILE, RESULT_FIELDS
+from deskloom.operators.latest import repeated_keys
 from deskloom.plans.current import current_results, current_tickets, speed_scale
 from deskloom.plans.intake.exports import (
     REQUIRED_HEADERS,
+    WHOLE_FILE_BYTES,
     export_headers,
     latest_records,
     read_exports,
+    ticket_rows,
 )
 from deskloom.sources.tables import text_columns
 from deskloom.sources.workspace import materialize_measured
@@ -30,6 +33,10 @@ _DIALECT = {
 }
 # Spark's reader cannot split a file with quoted line breaks, so each must be one task's worth.
 _ROWS_PER_FILE = 100_000
+# A file that is too large to be read whole has its lines shuffled several times on import.
+_BYTES_PER_FILE = WHOLE_FILE_BYTES // 4
+# One ticket in so many is weighed to tell how many rows make such a file.
+_WEIGHED_ONE_IN = 100
 
 
 class DamagedResults(ValueError):
@@ -56,7 +63,8 @@ def write_enriched_csv(
     """
     further = _further_columns(enriched, export_headers(headers), max_other_columns)
     rows = enriched.select(*COLUMNS, *further.values()).toDF(*_fixed_headers(headers), *further)
-    rows.write.options(quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
+    per_file = _rows_per_file(enriched, [*COLUMNS, *further.values()])
+    rows.write.options(quoteAll=True, maxRecordsPerFile=per_file, **_DIALECT).csv(folder)
     return list(further)
 
 
@@ -88,7 +96,7 @@ def import_enriched_csv(
     bad = F.col("status").startswith("bad")
     place = F.format_string("%s in %s, record %d", "reason", "file_name", F.col("row_index") + 1)
     records, damage = materialize_measured(
-        read_exports(spark, path, headers, id_pattern="-?[0-9]+"),
+        read_exports(spark, path, headers, id_pattern="-?[0-9]+", spread=False),
         count=F.count_if(bad),
         example=F.min(F.when(bad, place)),
     )
@@ -97,10 +105,20 @@ def import_enriched_csv(
     fields = {name: F.try_element_at("other_columns", F.lit(name)) for name in RESULT_FIELDS}
     fields[PERCENTILE] = F.try_element_at("other_columns", F.lit(PERCENTILE)).try_cast("double")
     rest = F.map_filter("other_columns", lambda header, _: ~header.isin(*fields))
-    rows = latest_records(records).withColumnRenamed("exported_at", "saved_at")
+    accepted = records.where("status = 'ok'")
+    unique = repeated_keys(accepted, "ticket_id").isEmpty()
+    latest = ticket_rows(accepted) if unique else latest_records(records)
+    rows = latest.withColumnRenamed("exported_at", "saved_at")
     return rows.withColumns({**fields, "other_columns": rest})
 
 
+def _rows_per_file(enriched: DataFrame, fields: Sequence[Column | str]) -> int:
+    # A condition on the id reaches the scans, so that the other tickets are not joined for this.
+    weighed = enriched.where(F.xxhash64("ticket_id") % _WEIGHED_ONE_IN == 0)
+    mean = weighed.agg(F.avg(F.octet_length(F.concat_ws('","', *fields)))).first()[0]
+    return max(1, min(_ROWS_PER_FILE, int(_BYTES_PER_FILE / (mean or 1))))
+
+
 def _fixed_headers(renamed: Mapping[str, str] | None) -> list[str]:
     return [export_headers(renamed).get(name, name) for name in COLUMNS]
 

@@ -10,11 +10,16 @@ from deskloom.functions.times import in_utc
 from deskloom.plans.dashboard.snapshot import build_dashboard
 from deskloom.plans.intake.exports import ExportStore, merge_exports, read_exports
 from deskloom.plans.scoring.csv_export import COLUMNS, read_enriched_csv, write_enriched_csv
+from deskloom.plans.scoring.enriched import enriched_table
 from deskloom.plans.scoring.runs import ScoringRun, score_tickets
 from deskloom.services.base import TextService
+from deskloom.session import unless_set
 from deskloom.sources.batch_table import BatchTable, publish, publish_folder
 from deskloom.sources.tables import TICKET_EXTRAS
 
+# Several of the job's tables hold every transcript.
+_DENSE_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def exports_to_panels(
     spark: SparkSession,
@@ -36,28 +41,29 @@ def exports_to_panels(
     stopped run goes on from them, and a finished one leaves only the new CSV to resume from.
     Further `settings` are those of `score_tickets`.
     """
-    store = ExportStore(spark, f"{output}/exports")
-    store.load(read_exports(spark, inbox), label)
-    publish(merge_exports(tickets, store.accepted()), f"{output}/tickets")
-
     versions = BatchTable(spark, stored_csv, schema="").batches
     version = versions[-1].folder if versions else "none"
-    run = score_tickets(
-        spark,
-        service,
-        tickets=f"{output}/tickets",
-        stored_results=f"{stored_csv}/{version}",
-        headers=stored_headers or {},
-        output=f"{output}/scoring/{version}",
-        **settings,
-    )
+    scoring = f"{output}/scoring/{version}"
+    with unless_set(spark, _DENSE_TABLES):
+        store = ExportStore(spark, f"{output}/exports")
+        store.load(read_exports(spark, inbox), label)
+        publish(merge_exports(tickets, store.accepted()), f"{output}/tickets")
+        run = score_tickets(
+            spark,
+            service,
+            tickets=f"{output}/tickets",
+            stored_results=f"{stored_csv}/{version}",
+            headers=stored_headers or {},
+            output=scoring,
+            **settings,
+        )
 
     extras = [name for name in (*TICKET_EXTRAS, "other_columns") if name in run.results.columns]
     further: list[str] = []
 
     def rewrite(folder: str) -> None:
-        rows = run.results.select(*COLUMNS, *extras)
-        further.extend(write_enriched_csv(rows, folder, stored_headers))
+        rows = enriched_table(spark, service.folder_for(scoring)).read(long_rows=True)
+        further.extend(write_enriched_csv(rows.select(*COLUMNS, *extras), folder, stored_headers))
 
     rewritten = publish_folder(spark, rewrite, service.folder_for(stored_csv))
     results = read_enriched_csv(spark, rewritten, further, stored_headers)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from deskloom.functions.scores import PERCENTILE
+from deskloom.operators.latest import repeated_keys
 from deskloom.operators.lookup import near_keys
 from deskloom.plans.current import current_results
 from deskloom.plans.scoring.csv_export import import_enriched_csv
@@ -42,7 +43,8 @@ def read_results(
 @scratch_scope()
 def take_over(table: BatchTable, stored: DataFrame) -> None:
     """Upsert the current ones of results kept elsewhere, unless the ticket was scored here."""
-    current = current_results(stored).drop("run_id", "run_order", "origin")
+    unique = repeated_keys(stored, "ticket_id").isEmpty()
+    current = (stored if unique else current_results(stored)).drop("run_id", "run_order", "origin")
     if not table.batches:
         table.replace(current)
         return

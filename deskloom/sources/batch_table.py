@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.operators.latest import latest_rows
+from deskloom.operators.lookup import sifted
 from deskloom.session import SKEW_SETTINGS, run_each, unless_set
 from deskloom.sources import filesystem
 from deskloom.sources.tables import empty_table
@@ -99,15 +100,20 @@ class BatchTable:
         """The batch committed under the label, if there is one."""
         return next((batch for batch in reversed(self.batches) if batch.label == label), None)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table as it stands now, or those of its rows whose key meets a condition."""
+    def read(self, where: Column | None = None, long_rows: bool = False) -> DataFrame:
+        """The table as it stands now, or those of its rows whose key meets a condition.
+
+        With `long_rows`, the oldest batch is scanned twice so that less of it is shuffled.
+        """
         batches, where = self.live_batches, F.lit(True) if where is None else where
         groups = _by_number(batches)
         if self.key and not self.version and len(groups) > 1:
             # The oldest batch is usually by far the largest, and need not be shuffled for the rest.
             oldest, later = groups[0], list(chain(*groups[1:]))
             replaced = self.read_batches(later).where(where).select(*self.key)
-            kept = self._merged(oldest, where).join(replaced, list(self.key), "left_anti")
+            old = self._merged(oldest, where)
+            doubtful, safe = sifted(old, replaced) if long_rows else (old, old.limit(0))
+            kept = doubtful.join(replaced, list(self.key), "left_anti").unionByName(safe)
             rows = self._merged(later, where).unionByName(kept, allowMissingColumns=True)
         else:
             rows = self._merged(batches, where)

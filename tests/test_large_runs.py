@@ -6,7 +6,10 @@ All conversations and replies are made up for the tests.
 from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
+from deskloom.operators import lookup
+from deskloom.plans.scoring import csv_export
 from deskloom.plans.scoring.enriched import enriched_table
 from deskloom.plans.scoring.runs import score_tickets
 from deskloom.plans.scoring.weekly_report import score_and_report
@@ -77,3 +80,36 @@ def test_later_parts_replace_earlier_ones(spark, tmp_path, monkeypatch):
         batch_table.BatchTable(*opened).append_all(parts, at_once=2)
         rows = batch_table.BatchTable(*opened).read().collect()
         assert sorted(rows) == [(key, min(key, value)) for key in range(value + 2)]
+
+
+def enriched_rows(spark, ticket_id):
+    texts = dict.fromkeys(csv_export.COLUMNS, F.col("id").cast("string"))
+    texts |= {"ticket_id": F.expr(ticket_id), "query_transcript": F.lit("Customer: Hi.\n" * 100)}
+    return spark.range(1000, numPartitions=1).withColumns(texts).drop("id")
+
+
+def test_csv_files_are_cut_by_size_and_imported_in_place(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(csv_export, "_BYTES_PER_FILE", 200_000)
+    csv_export.write_enriched_csv(enriched_rows(spark, "id"), f"{tmp_path}/csv")
+    assert max(file.stat().st_size for file in tmp_path.glob("csv/*.csv")) < 220_000
+    imported = csv_export.import_enriched_csv(spark, f"{tmp_path}/csv")
+    imported.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert imported.count() == 1000
+
+
+def test_the_last_record_of_a_repeated_ticket_is_imported(spark, tmp_path):
+    csv_export.write_enriched_csv(enriched_rows(spark, "id % 2"), f"{tmp_path}/csv")
+    imported = csv_export.import_enriched_csv(spark, f"{tmp_path}/csv")
+    assert sorted(imported.select("ticket_id", "ticket_name").collect()) == [(0, "998"), (1, "999")]
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_crowded_filter_loses_no_row(spark, monkeypatch, key_type):
+    monkeypatch.setattr(lookup, "_FILTER_WORDS", 2)
+    wanted, others = [None, *range(-20, 20)], range(20, 300)
+    rows = frame(spark, "id bigint", [(n,) for n in [*wanted, *others] * 2])
+    parts = lookup.sifted(rows, frame(spark, f"id {key_type}", [(n,) for n in wanted * 2]))
+    maybe, rest = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(maybe + rest, key=str) == sorted([*wanted, *others] * 2, key=str)
+    assert not set(rest) & set(wanted)
