@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskloom.sources.workspace import in_parts
+from deskloom.sources.workspace import in_parts, in_slices
 
 OK = "OK"
 PARSE_ERROR = "PARSE_ERROR"
@@ -76,8 +76,10 @@ class TextService(ABC):
 
         Rows that agree in the columns `together` share a batch.
         """
-        batches = math.ceil(count / (settings.batch_size or self.batch_size))
-        return in_parts(rows, batches, *(together or [key]))
+        size = math.ceil(settings.batch_size or self.batch_size)
+        if together:
+            return in_parts(rows, math.ceil(count / size), *together)
+        return in_slices(rows, size) if count > size else iter([rows])
 
     def folder_for(self, output: str) -> str:
         """Where a job with this output folder keeps what the service answers."""

@@ -4,7 +4,6 @@ Intermediate results are written as Parquet under `spark.checkpoint.dir`. That c
 survives the loss of any executor, and gives the optimizer true sizes to plan the next joins with.
 """
 
-import math
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.session import SKEW_SETTINGS, unless_set
-from deskloom.sources.filesystem import OwnFolder
+from deskloom.sources.filesystem import OwnFolder, exists
 
 OUTPUT_SETTING = "spark.deskloom.outputDir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# A table is cut into at most so many folders at a time; more parts are cut from those in turn.
+# So many parts of a table share a parent folder.
 _PARTS_AT_ONCE = 64
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -81,32 +80,61 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
 
 
 def _written(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> DataFrame:
-    spark, path = rows.sparkSession, f"{folder.path}/rows"
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows, folder, *partition_by))
+
+
+def _write(rows: DataFrame, folder: OwnFolder, *partition_by: str, **options: Any) -> str:
+    path = f"{folder.path}/rows"
     # Nothing reads the shuffles behind a written table again, so they need not wait on disk.
-    with unless_set(spark, {_FREE_SHUFFLE_FILES: "true", **SKEW_SETTINGS}):
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    with unless_set(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true", **SKEW_SETTINGS}):
+        rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+    return path
 
 
 def in_parts(rows: DataFrame, count: int, *key: str) -> Iterator[DataFrame]:
     """The rows as `count` tables that are cheap to read one by one; equal keys stay together.
 
-    Parts are laid out only as they are reached, so there may be any number of them.
+    The rows are written once and a part is opened as it is reached, so there may be any number.
     """
-    number, shelf = F.pmod(F.xxhash64(*key), count), "scratch_shelf"
-
-    def split(some: DataFrame, first: int, stop: int) -> Iterator[DataFrame]:
-        if stop - first <= 1:
-            yield some
-            return
-        width = math.ceil((stop - first) / _PARTS_AT_ONCE)
-        shelved = some.withColumn(shelf, number - (number - first) % width)
-        shelves = materialize(shelved.hint("rebalance", shelf), shelf)
-        for start in range(first, stop, width):
-            own = shelves.where(F.col(shelf) == start).drop(shelf)
-            yield from split(own, start, min(start + width, stop))
-
-    return split(rows, 0, count)
+    if count <= 1:
+        yield rows
+        return
+    spark, number = rows.sparkSession, F.pmod(F.xxhash64(*key), count)
+    place = {"scratch_shelf": number - number % _PARTS_AT_ONCE, "scratch_part": number}
+    placed = rows.withColumns(place).hint("rebalance", "scratch_part")
+    path = _write(placed, new_scratch_folder(spark), *place)
+    for part in range(count):
+        own = f"{path}/scratch_shelf={part - part % _PARTS_AT_ONCE}/scratch_part={part}"
+        if exists(spark, own):
+            yield spark.read.schema(rows.schema).parquet(own)
+        else:
+            yield spark.createDataFrame([], rows.schema)
+
+
+def in_slices(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The rows as tables of `size` rows and one with the rest, written once and not shuffled."""
+    spark = rows.sparkSession
+    path = _write(rows, new_scratch_folder(spark), maxRecordsPerFile=size)
+    reader = spark.read.schema(rows.schema)
+    file, index = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+
+    def read(pieces: list[tuple[str, int, int]]) -> DataFrame:
+        (first, start, _), (last, _, stop) = pieces[0], pieces[-1]
+        inside = ((file != first) | (index >= start)) & ((file != last) | (index < stop))
+        return reader.parquet(*[f"{path}/{name}" for name, _, _ in pieces]).where(inside)
+
+    pieces, room = [], size
+    for name, length in sorted(reader.parquet(path).groupBy(file).count().collect()):
+        start = 0
+        while start < length:
+            taken = min(room, length - start)
+            pieces.append((name, start, start + taken))
+            start, room = start + taken, room - taken
+            if not room:
+                yield read(pieces)
+                pieces, room = [], size
+    if pieces:
+        yield read(pieces)
 
 
 def materialize_measured(

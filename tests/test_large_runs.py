@@ -4,6 +4,7 @@ All conversations and replies are made up for the tests.
 """
 
 from threading import Barrier
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from deskloom.plans.scoring import csv_export
 from deskloom.plans.scoring.enriched import enriched_table
 from deskloom.plans.scoring.runs import score_tickets
 from deskloom.plans.scoring.weekly_report import score_and_report
-from deskloom.services import RecordedService
-from deskloom.sources import batch_table, filesystem
+from deskloom.services import DryRunService, ModelSettings, RecordedService
+from deskloom.sources import batch_table, filesystem, workspace
 from deskloom.sources.tables import table_path
 from tests.support import Stopped, frame, reply, ticket, write_tables
 
@@ -113,3 +114,16 @@ def test_a_crowded_filter_loses_no_row(spark, monkeypatch, key_type):
     maybe, rest = ([row.id for row in part.collect()] for part in parts)
     assert sorted(maybe + rest, key=str) == sorted([*wanted, *others] * 2, key=str)
     assert not set(rest) & set(wanted)
+
+
+@pytest.mark.parametrize("together", [(), ("id",)])
+def test_rows_are_laid_out_once_for_any_number_of_batches(spark, monkeypatch, together):
+    folders = Mock(wraps=workspace.new_scratch_folder)
+    monkeypatch.setattr(workspace, "new_scratch_folder", folders)
+    monkeypatch.setattr(workspace, "_PARTS_AT_ONCE", 2)
+    rows, settings = spark.range(23, numPartitions=3), ModelSettings(batch_size=5)
+    batches = DryRunService().in_batches(rows, 23, "id", settings, together)
+    ids = [[row.id for row in batch.collect()] for batch in batches]
+    assert sorted(n for batch in ids for n in batch) == list(range(23))
+    assert folders.call_count == 1
+    assert together or list(map(len, ids)) == [5, 5, 5, 5, 3]
