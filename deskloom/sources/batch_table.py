@@ -12,7 +12,7 @@ written side by side share a number and no key, and count as one.
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain, groupby
+from itertools import chain, groupby, takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,11 +142,13 @@ class BatchTable:
 
     def append_all(self, parts: Iterable[DataFrame], at_once: int = 1) -> None:
         """Append parts that share no key, so many at once; each counts as soon as it is written."""
+        self.compact()
         if at_once == 1:
-            for part in parts:
-                self.append(part)
+            for index, part in enumerate(parts):
+                # No part outdates a row of another, so a long run merges each of them only once.
+                self.compact(deltas_only=index >= MERGE_WIDTH)
+                self._save(part, "delta")
             return
-        self.compact()
         save = partial(self._save, kind="delta", number=self._next_number())
         run_each(self.spark, (partial(save, part) for part in parts), at_once)
 
@@ -154,11 +156,11 @@ class BatchTable:
         """Make the rows the whole table, and return them as written."""
         return self._write(rows, "snapshot", label)
 
-    def compact(self) -> None:
-        """Merge the newest batches for as long as `MERGE_WIDTH` of them are of one kind."""
-        while len(newest := _by_number(self.live_batches)[-MERGE_WIDTH:]) == MERGE_WIDTH:
-            run = list(chain(*newest))
-            if any(batch.kind != run[0].kind for batch in run):
+    def compact(self, deltas_only: bool = False) -> None:
+        """Merge the newest batches for as long as at least `MERGE_WIDTH` are of one kind."""
+        while live := self.live_batches:
+            run = list(takewhile(lambda batch: batch.kind == live[-1].kind, reversed(live)))[::-1]
+            if len(_by_number(run)) < MERGE_WIDTH or (deltas_only and run[0].level):
                 return
             rows = self._merged(run, F.lit(True))
             rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows

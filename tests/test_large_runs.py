@@ -17,7 +17,7 @@ from deskloom.plans.scoring.weekly_report import score_and_report
 from deskloom.services import DryRunService, ModelSettings, RecordedService
 from deskloom.sources import batch_table, filesystem, workspace
 from deskloom.sources.tables import table_path
-from tests.support import Stopped, frame, reply, ticket, write_tables
+from tests.support import LoggingClient, Stopped, frame, reply, ticket, write_tables
 
 IDS = range(1, 9)
 
@@ -127,3 +127,21 @@ def test_rows_are_laid_out_once_for_any_number_of_batches(spark, monkeypatch, to
     assert sorted(n for batch in ids for n in batch) == list(range(23))
     assert folders.call_count == 1
     assert together or list(map(len, ids)) == [5, 5, 5, 5, 3]
+
+
+def test_a_dry_run_writes_each_result_once(spark, settings, commits_in_pairs):
+    service = DryRunService()
+    assert score_tickets(spark, service, **settings).results.count() == 8
+    table = enriched_table(spark, service.folder_for(settings["output"]))
+    assert [batch.kind for batch in table.batches] == ["delta"] * 4
+
+
+def test_a_long_paid_run_merges_no_answer_twice(spark, tmp_path, settings):
+    client = LoggingClient(tmp_path / "requests", {})
+    run = score_tickets(spark, client.service(), **settings | {"batch_size": 1, "limit": 5})
+    assert run.results.count() == len(client.prompts()) == 5
+    table = enriched_table(spark, settings["output"])
+    assert [batch.kind for batch in table.live_batches] == ["merge1", "merge1", "delta"]
+    table.append(frame(spark, "tickets", [ticket(6)]))
+    table.compact()
+    assert ([batch.kind for batch in table.live_batches], table.read().count()) == (["merge2"], 6)
