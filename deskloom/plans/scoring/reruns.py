@@ -1,8 +1,9 @@
 """Repeating the scoring until every ticket is classified."""
 
 import logging
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deskloom.functions.scores import EXPERIENCE, PERCENTILE
@@ -10,7 +11,7 @@ from deskloom.functions.text import has_text
 from deskloom.operators.percentiles import exact_scale
 from deskloom.plans.current import current_tickets, scorable_tickets
 from deskloom.plans.scoring.catalogue import catalogue_text
-from deskloom.plans.scoring.replies import SCORE_COLUMNS, score
+from deskloom.plans.scoring.replies import SCORE_COLUMNS, score_batches
 from deskloom.services.base import ModelSettings, TextService
 from deskloom.session import run_together
 from deskloom.sources.batch_table import BatchTable
@@ -66,20 +67,29 @@ def rerun_until_classified(
             service = service.narrowed(pending.select("ticket_id"), count).settled()
         spent = pending.select("ticket_id", "spent")
         asked = service.continued(spent) if table.batches else service
-        before, tallies = len(table.batches), []
-        for batch in asked.in_batches(pending, count, "ticket_id", settings):
-            scored = score(batch, catalogue, asked, settings).withColumns(progress).drop("spent")
-            scored, seen = measured(
-                scored, left=F.expr("count_if(NOT classified)"), next=F.count_if(unfinished)
-            )
-            table.append(scored)
-            tallies.append(seen.get)
+        before, seen = len(table.batches), []
+        batches = asked.in_batches(pending, count, "ticket_id", settings)
+        scored = score_batches(batches, catalogue, asked, settings)
+        saved = (batch.withColumns(progress).drop("spent") for batch in scored)
+        table.append_all(_tallied(saved, unfinished, seen), asked.batches_at_once(spark))
+        tallies = [observation.get for observation in seen]
         log.info("run %d leaves %d tickets unclassified", run, sum(t["left"] for t in tallies))
         pending = table.added_since(before).where(unfinished).selectExpr(*_RESUMED)
         count = sum(tally["next"] for tally in tallies)
     return table.read()
 
 
+def _tallied(
+    batches: Iterable[DataFrame], unfinished: Column, seen: list[Observation]
+) -> Iterator[DataFrame]:
+    """The batches; `seen` gets how many tickets each has `left`, and has for the `next` run."""
+    counts = {"left": F.expr("count_if(NOT classified)"), "next": F.count_if(unfinished)}
+    for batch in batches:
+        observed, observation = measured(batch, **counts)
+        seen.append(observation)
+        yield observed
+
+
 def _pending(tickets: DataFrame, table: BatchTable, unfinished: Column) -> tuple[DataFrame, int]:
     """The tickets that have no saved row or an unfinished one, and their number."""
     timed, counts = materialize_measured(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deskloom.operators import lookup
 from deskloom.plans.scoring import csv_export
 from deskloom.plans.scoring.enriched import enriched_table
+from deskloom.plans.scoring.reruns import rerun_until_classified
 from deskloom.plans.scoring.runs import score_tickets
 from deskloom.plans.scoring.weekly_report import score_and_report
 from deskloom.services import DryRunService, ModelSettings, RecordedService
@@ -145,3 +146,14 @@ def test_a_long_paid_run_merges_no_answer_twice(spark, tmp_path, settings):
     table.append(frame(spark, "tickets", [ticket(6)]))
     table.compact()
     assert ([batch.kind for batch in table.live_batches], table.read().count()) == (["merge2"], 6)
+
+
+def test_reruns_save_batches_side_by_side(spark, tmp_path, commits_in_pairs, caplog):
+    caplog.set_level("INFO", "deskloom")
+    first = [reply(n, reply_text="unreadable" if n % 2 else None) for n in IDS]
+    service = RecordedService(frame(spark, "ticket_replies", first + [reply(n, 2) for n in IDS]))
+    inputs = frame(spark, "tickets", map(ticket, IDS)), frame(spark, "products", [])
+    results = rerun_until_classified(*inputs, service, str(tmp_path), ModelSettings(batch_size=2))
+    rows = results.select("ticket_id", "runs", "classified").collect()
+    assert sorted(rows) == [(n, 1 + n % 2, True) for n in IDS]
+    assert "run 1 leaves 4 tickets" in caplog.text and "run 2 leaves 0 tickets" in caplog.text
