@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.scores import PERCENTILE
 from deskloom.functions.times import duration_seconds
-from deskloom.operators.lookup import shortlisted
+from deskloom.operators import lookup
 from deskloom.operators.percentiles import PercentileScale
 from deskloom.plans.current import current_tickets, derived
 
@@ -62,6 +62,7 @@ def queued_tickets(
     tickets: DataFrame, queue: DataFrame, size: int, scale: PercentileScale
 ) -> DataFrame:
     """The current rows of the `size` tickets in the queue, with its columns and a percentile."""
-    wanted = shortlisted(tickets, queue.select("ticket_id"), size)
+    ids, few = queue.select("ticket_id"), size <= lookup.FEW_KEYS
+    wanted = lookup.shortlisted(tickets, ids, size) if few else lookup.sifted(tickets, ids)[0]
     queued = current_tickets(wanted).join(queue, "ticket_id")
     return scale.rank(queued, duration_seconds("ttc"), PERCENTILE)

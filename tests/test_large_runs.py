@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskloom.operators import lookup
-from deskloom.plans.scoring import csv_export
+from deskloom.operators.percentiles import PercentileScale
+from deskloom.plans.scoring import csv_export, worklist
 from deskloom.plans.scoring.enriched import enriched_table
 from deskloom.plans.scoring.reruns import rerun_until_classified
 from deskloom.plans.scoring.runs import score_tickets
@@ -157,3 +158,13 @@ def test_reruns_save_batches_side_by_side(spark, tmp_path, commits_in_pairs, cap
     rows = results.select("ticket_id", "runs", "classified").collect()
     assert sorted(rows) == [(n, 1 + n % 2, True) for n in IDS]
     assert "run 1 leaves 4 tickets" in caplog.text and "run 2 leaves 0 tickets" in caplog.text
+
+
+def test_a_long_queue_keeps_finished_tickets_out_of_the_shuffle(spark, monkeypatch):
+    latest = Mock(wraps=worklist.current_tickets)
+    monkeypatch.setattr(worklist, "current_tickets", latest)
+    monkeypatch.setattr(lookup, "FEW_KEYS", 1)
+    tickets, queue = frame(spark, "tickets", map(ticket, IDS)), spark.range(1, 4).toDF("ticket_id")
+    queued = worklist.queued_tickets(tickets, queue, 3, PercentileScale({60: 100.0}))
+    assert sorted(row.ticket_id for row in queued.collect()) == [1, 2, 3]
+    assert latest.call_args.args[0].count() == 3
