@@ -16,6 +16,7 @@ COUNTED = {
 AVERAGED = ("sentiment_value", "seconds")
 CUBE_DIMENSIONS = ("priority", "channel", "ticket_owner")
 
+_CARDS = ("tickets", *COUNTED.values())
 _SCORE_NAMES = {"Null": "not_relevant"}
 
 
@@ -25,9 +26,17 @@ def ticket_counts() -> list[Column]:
     return [F.count("*").alias("tickets"), *counts]
 
 
+def weekly_totals(frame: DataFrame) -> DataFrame:
+    """One row of counts and sums for each week, and one for the results without a date.
+
+    The headline and the weekly series take this in place of the frame, so one pass serves them all.
+    """
+    score_counts = [count for score in scores.VALID_SCORES for count in _score_counts(score)]
+    return frame.groupBy("week").agg(*_sums(), *score_counts).withColumn("_summed", F.lit(True))
+
+
 def headline(frame: DataFrame, notes: DataFrame) -> DataFrame:
     """One row with the cards, both gauges and the number of meetings."""
-    averages = _averages(F.avg("sentiment_value"), F.avg("seconds"))
     gauge, hours = F.col("avg_sentiment") * 50, F.col("avg_close_hours")
     gauges = {
         "sentiment_gauge": gauge,
@@ -37,8 +46,8 @@ def headline(frame: DataFrame, notes: DataFrame) -> DataFrame:
         "close_display": F.bround(hours, 1),
         "meetings": notes.agg(F.count("*")).scalar(),
     }
-    totals = frame.agg(*ticket_counts(), *averages).withColumnRenamed("tickets", "total_tickets")
-    return totals.withColumns(gauges)
+    totals = _summed(frame, _sums()).agg(*_figures_of_sums())
+    return totals.withColumnRenamed("tickets", "total_tickets").withColumns(gauges)
 
 
 def cube(frame: DataFrame) -> DataFrame:
@@ -46,32 +55,53 @@ def cube(frame: DataFrame) -> DataFrame:
 
     The finest groups are summed first, so only they, and not the tickets, are copied eight times.
     """
-    sums = [F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in AVERAGED]
-    counts = [F.count(name).alias(f"{name}_count") for name in AVERAGED]
-    finest = frame.groupBy(*CUBE_DIMENSIONS).agg(*ticket_counts(), *sums, *counts)
-    means = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in AVERAGED]
-    cards = [F.sum(name).alias(name) for name in ("tickets", *COUNTED.values())]
+    finest = frame.groupBy(*CUBE_DIMENSIONS).agg(*_sums())
     groups = finest.cube(*CUBE_DIMENSIONS).agg(
-        *cards, *_averages(*means), F.grouping_id().cast("int").alias("rolled_up")
+        *_figures_of_sums(), F.grouping_id().cast("int").alias("rolled_up")
     )
     return groups.select("rolled_up", *groups.columns[:-1])
 
 
 def weekly_counts(frame: DataFrame) -> DataFrame:
     """The four cards for each week that has a result, with the week's `place` in the series."""
-    weeks = frame.dropna(subset="week").groupBy("week").agg(*ticket_counts())
+    weeks = _summed(frame.dropna(subset="week"), ticket_counts(), "week")
     place = F.row_number().over(Window.orderBy("week")).alias("place")
-    return weeks.select("week", place, *weeks.columns[1:])
+    return weeks.select("week", place, *_CARDS)
 
 
 def weekly_scores(frame: DataFrame, score: str) -> DataFrame:
     """How often each allowed value of a score occurs per week; other texts count nowhere."""
     counts = [
-        F.count_if(F.col(score) == value).alias(_SCORE_NAMES.get(value, value.lower()))
+        F.col(f"{score}_{value}").alias(_SCORE_NAMES.get(value, value.lower()))
         for value in scores.VALID_SCORES[score]
     ]
-    weeks = frame.dropna(subset="week").where(is_filled(score)).groupBy("week").agg(*counts)
-    return weeks.select("week", day_text("week", "dd MMM").alias("week_label"), *weeks.columns[1:])
+    weeks = _summed(frame.dropna(subset="week"), _score_counts(score), "week")
+    scored = weeks.where(F.col(f"{score}_given") > 0)
+    return scored.select("week", day_text("week", "dd MMM").alias("week_label"), *counts)
+
+
+def _summed(frame: DataFrame, aggregates: list[Column], *by: str) -> DataFrame:
+    """The aggregates of a frame of results; `weekly_totals` hold them already."""
+    return frame if "_summed" in frame.columns else frame.groupBy(*by).agg(*aggregates)
+
+
+def _score_counts(score: str) -> list[Column]:
+    values = scores.VALID_SCORES[score]
+    counts = [F.count_if(F.col(score) == value).alias(f"{score}_{value}") for value in values]
+    return [F.count_if(is_filled(score)).alias(f"{score}_given"), *counts]
+
+
+def _sums() -> list[Column]:
+    """What the cards and averages are made of, in a form that adds up over groups."""
+    sums = [F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in AVERAGED]
+    counts = [F.count(name).alias(f"{name}_count") for name in AVERAGED]
+    return [*ticket_counts(), *sums, *counts]
+
+
+def _figures_of_sums() -> list[Column]:
+    cards = [F.zeroifnull(F.sum(name)).alias(name) for name in _CARDS]
+    means = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in AVERAGED]
+    return [*cards, *_averages(*means)]
 
 
 def _averages(sentiment: Column, seconds: Column) -> list[Column]:

@@ -87,14 +87,16 @@ def _panels(
     def timed() -> DataFrame:
         return frame if tickets is None else rankings.with_percentile(frame, tickets)
 
+    # The calendar bounds the weeks, and in one partition their panels need no shuffle.
+    weeks = materialize(figures.weekly_totals(frame)).coalesce(1)
     return {
         "speed_ranking": lambda: rankings.speed_ranking(timed()),
         "feature_requests": lambda: lists.request_pages(frame),
         "meetings": lambda: lists.meeting_table(notes, links),
         "sentiment_ranking": lambda: rankings.sentiment_ranking(frame),
-        "headline": lambda: figures.headline(frame, notes),
-        "weekly_counts": lambda: figures.weekly_counts(frame),
-        "weekly_quality": lambda: figures.weekly_scores(frame, QUALITY),
-        "weekly_experience": lambda: figures.weekly_scores(frame, EXPERIENCE),
-        "weekly_sentiment": lambda: figures.weekly_scores(frame, SENTIMENT),
+        "headline": lambda: figures.headline(weeks, notes),
+        "weekly_counts": lambda: figures.weekly_counts(weeks),
+        "weekly_quality": lambda: figures.weekly_scores(weeks, QUALITY),
+        "weekly_experience": lambda: figures.weekly_scores(weeks, EXPERIENCE),
+        "weekly_sentiment": lambda: figures.weekly_scores(weeks, SENTIMENT),
     }

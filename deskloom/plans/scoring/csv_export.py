@@ -56,14 +56,17 @@ def write_enriched_csv(
     folder: str,
     headers: Mapping[str, str] | None = None,
     max_other_columns: int = 2000,
+    saves: DataFrame | None = None,
 ) -> list[str]:
     """Write a new folder of CSV files, with the ticket columns under their export `headers`.
 
-    Columns beyond `COLUMNS` follow those, and their headers are returned.
+    Columns beyond `COLUMNS` follow those, and their headers are returned. For the rows of a batch
+    table, pass its `read_saves` as `saves`: headers and file sizes are then planned from those, and
+    the latest rows are picked for the write alone.
     """
-    further = _further_columns(enriched, export_headers(headers), max_other_columns)
+    further = _further_columns(enriched, saves, export_headers(headers), max_other_columns)
     rows = enriched.select(*COLUMNS, *further.values()).toDF(*_fixed_headers(headers), *further)
-    per_file = _rows_per_file(enriched, [*COLUMNS, *further.values()])
+    per_file = _rows_per_file(enriched if saves is None else saves, [*COLUMNS, *further.values()])
     rows.write.options(quoteAll=True, maxRecordsPerFile=per_file, **_DIALECT).csv(folder)
     return list(further)
 
@@ -123,13 +126,14 @@ def _fixed_headers(renamed: Mapping[str, str] | None) -> list[str]:
     return [export_headers(renamed).get(name, name) for name in COLUMNS]
 
 
-def _further_columns(enriched: DataFrame, known: Mapping[str, str], most: int) -> dict[str, Column]:
+def _further_columns(
+    enriched: DataFrame, saves: DataFrame | None, known: Mapping[str, str], most: int
+) -> dict[str, Column]:
     """The further columns by header, with one for each header that `other_columns` holds."""
     names = [name for name in enriched.columns if name not in (*COLUMNS, "other_columns")]
     further = {known.get(name, name): F.col(f"`{name}`").cast("string") for name in names}
     if "other_columns" in enriched.columns:
-        headers = enriched.select(F.explode(F.map_keys("other_columns"))).distinct()
-        headers = sorted(row[0] for row in headers.limit(most + 1).collect())
+        headers = _other_headers(enriched, saves, most + 1)
         if len(headers) > most:
             raise ValueError(f"the exports have more than {most} different headers")
         taken = {header.lower() for header in ("", *_fixed_headers(known), *further)}
@@ -137,3 +141,14 @@ def _further_columns(enriched: DataFrame, known: Mapping[str, str], most: int) -
             free = f"ticket_{header}" if header.lower() in taken else header
             further[free] = F.try_element_at("other_columns", F.lit(header))
     return further
+
+
+def _other_headers(enriched: DataFrame, saves: DataFrame | None, limit: int) -> list[str]:
+    header = F.explode(F.map_keys("other_columns")).alias("header")
+    if saves is not None:
+        seen = saves.select(header, "saved_last").groupBy("header").agg(F.bool_or("saved_last"))
+        in_last_batch = dict(seen.limit(limit).collect())
+        # A header that only earlier batches have may be gone with the rows that were replaced.
+        if all(in_last_batch.values()):
+            return sorted(in_last_batch)
+    return sorted(row.header for row in enriched.select(header).distinct().limit(limit).collect())

@@ -62,8 +62,9 @@ def exports_to_panels(
     further: list[str] = []
 
     def rewrite(folder: str) -> None:
-        rows = enriched_table(spark, service.folder_for(scoring)).read(long_rows=True)
-        further.extend(write_enriched_csv(rows.select(*COLUMNS, *extras), folder, stored_headers))
+        table = enriched_table(spark, service.folder_for(scoring))
+        rows = table.read(long_rows=True).select(*COLUMNS, *extras)
+        further.extend(write_enriched_csv(rows, folder, stored_headers, saves=table.read_saves()))
 
     rewritten = publish_folder(spark, rewrite, service.folder_for(stored_csv))
     results = read_enriched_csv(spark, rewritten, further, stored_headers)

@@ -33,17 +33,26 @@ def read_results(
     """The results in a scoring job's output folder, in enriched CSV files or in a Parquet table."""
     if (table := enriched_table(spark, path)).batches:
         return table.read()
-    files = published_folder(spark, path) if has_batches(spark, path) else path
-    csv_files = f"{filesystem.literal(files)}/*{{{','.join(_CSV_ENDINGS)}}}"
-    if files.lower().endswith(_CSV_ENDINGS) or filesystem.matches_any(spark, csv_files):
+    if files := csv_results(spark, path):
         return import_enriched_csv(spark, files, headers)
     return spark.read.parquet(path)
 
 
+def csv_results(spark: SparkSession, path: str) -> str | None:
+    """The CSV file or the folder of such files that the path stands for, if it does."""
+    files = published_folder(spark, path) if has_batches(spark, path) else path
+    csv_files = f"{filesystem.literal(files)}/*{{{','.join(_CSV_ENDINGS)}}}"
+    found = files.lower().endswith(_CSV_ENDINGS) or filesystem.matches_any(spark, csv_files)
+    return files if found else None
+
+
 @scratch_scope()
-def take_over(table: BatchTable, stored: DataFrame) -> None:
-    """Upsert the current ones of results kept elsewhere, unless the ticket was scored here."""
-    unique = repeated_keys(stored, "ticket_id").isEmpty()
+def take_over(table: BatchTable, stored: DataFrame, unique: bool = False) -> None:
+    """Upsert the current ones of results kept elsewhere, unless the ticket was scored here.
+
+    `unique` promises one row per ticket, which spares the search for repeated ones.
+    """
+    unique = unique or repeated_keys(stored, "ticket_id").isEmpty()
     current = (stored if unique else current_results(stored)).drop("run_id", "run_order", "origin")
     if not table.batches:
         table.replace(current)

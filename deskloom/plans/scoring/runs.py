@@ -15,7 +15,7 @@ from deskloom.plans.intake.exports import latest_records, read_exports, read_tic
 from deskloom.plans.scoring import worklist
 from deskloom.plans.scoring.audits import run_summary
 from deskloom.plans.scoring.catalogue import catalogue_text, read_products
-from deskloom.plans.scoring.enriched import enriched_table, read_results, take_over
+from deskloom.plans.scoring.enriched import csv_results, enriched_table, read_results, take_over
 from deskloom.plans.scoring.replies import ADDED_COLUMNS, score_batches
 from deskloom.plans.scoring.settings import ScoringSettings
 from deskloom.services.base import TextService
@@ -116,7 +116,9 @@ def _ticket_states(
     """The worklist against those stored rows that count for this run, and its counts."""
     earlier = settings.stored_results if settings.resume else None
     if earlier and filesystem.exists(table.spark, earlier):
-        take_over(table, read_results(table.spark, earlier, settings.headers))
+        # Importing CSV files has already left one row per ticket.
+        unique = csv_results(table.spark, earlier) is not None
+        take_over(table, read_results(table.spark, earlier, settings.headers), unique)
     this_run = F.col("run_id").eqNullSafe(settings.run_id)
     stored = table.read() if settings.resume else table.read().where(this_run)
     states = worklist.worklist(tickets, stored, this_run | derived("classified")[0])

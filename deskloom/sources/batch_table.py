@@ -119,6 +119,18 @@ class BatchTable:
             rows = self._merged(batches, where)
         return self._with_declared_columns(rows) if self.open_schema else rows
 
+    def read_saves(self) -> DataFrame:
+        """The rows of all live batches, replaced ones too, which takes no join and no shuffle.
+
+        `saved_last` marks the rows of the latest batch.
+        """
+        groups = _by_number(self.live_batches)
+        saves = empty_table(self.spark, f"{self.schema}, saved_last boolean")
+        for group in groups:
+            rows = self.read_batches(group).withColumn("saved_last", F.lit(group is groups[-1]))
+            saves = saves.unionByName(rows, allowMissingColumns=True)
+        return saves
+
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches, as they were written."""
         if not batches:

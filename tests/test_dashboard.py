@@ -2,11 +2,13 @@
 
 import pytest
 
+from deskloom.functions.scores import QUALITY, SENTIMENT
 from deskloom.plans.dashboard import queries
 from deskloom.plans.dashboard.snapshot import build_dashboard, read_panel
 from deskloom.sources.tables import read_table, read_tables
 from deskloom.sql_text import sql_text
-from tests.support import Stopped, assert_same_rows, dicts, run_sql
+from tests.counters import rows_read
+from tests.support import Stopped, assert_same_rows, dicts, frame, result, run_sql
 
 PANELS = {
     "headline": "dashboard_snapshot",
@@ -39,3 +41,26 @@ def test_missing_notes_count_as_none(spark, tmp_path, small_dir):
         read_table(spark, small_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
     headline = queries.dashboard_snapshot(spark, str(tmp_path)).first()
     assert headline["meetings"] == 0 < headline["total_tickets"]
+
+
+def test_the_headline_and_the_weekly_panels_share_one_pass(spark, tmp_path):
+    kinds = [
+        {"create_date": "2025-03-03", "ttc": "1:00:00", QUALITY: "Low", SENTIMENT: "positive"},
+        {"create_date": "2025-03-04", "ttc": "2:00:00", SENTIMENT: "positive"},
+        {"create_date": "2025-03-10", "ttc": "soon", QUALITY: "superb", SENTIMENT: ""},
+        {"create_date": None, "ttc": "6:00:00", QUALITY: "Low", SENTIMENT: "negative"},
+    ]
+    rows = [result(n, **kinds[n % 4]) for n in range(400)]
+    results, tickets = frame(spark, "ticket_results", rows * 2), frame(spark, "tickets", [])
+    read = rows_read(spark, lambda: build_dashboard(results, None, str(tmp_path), tickets))
+
+    def shown(panel, *columns):
+        return sorted(read_panel(spark, str(tmp_path), panel).select(*columns).collect())
+
+    cards = shown("headline", "total_tickets", "low_quality", "avg_sentiment", "avg_close_hours")
+    assert cards == [(400, 200, 4 / 3, 3.0)]
+    assert shown("weekly_counts", "place", "tickets", "low_quality") == [(1, 200, 100), (2, 100, 0)]
+    assert shown("weekly_quality", "week_label", "low") == [("03 Mar", 100), ("10 Mar", 0)]
+    assert shown("weekly_sentiment", "week_label", "positive") == [("03 Mar", 200)]
+    # One pass for the weeks, one for each ranking and at most two to sort the feature requests.
+    assert read < 6 * len(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskloom.operators import lookup
 from deskloom.operators.percentiles import PercentileScale
-from deskloom.plans.scoring import csv_export, worklist
+from deskloom.plans.scoring import csv_export, enriched, worklist
 from deskloom.plans.scoring.enriched import enriched_table
 from deskloom.plans.scoring.reruns import rerun_until_classified
 from deskloom.plans.scoring.runs import score_tickets
@@ -19,6 +19,7 @@ from deskloom.plans.scoring.weekly_report import score_and_report
 from deskloom.services import DryRunService, ModelSettings, RecordedService
 from deskloom.sources import batch_table, filesystem, workspace
 from deskloom.sources.tables import table_path
+from tests.counters import rows_read
 from tests.support import LoggingClient, Stopped, frame, reply, ticket, write_tables
 
 IDS = range(1, 9)
@@ -107,6 +108,41 @@ def test_the_last_record_of_a_repeated_ticket_is_imported(spark, tmp_path):
     assert sorted(imported.select("ticket_id", "ticket_name").collect()) == [(0, "998"), (1, "999")]
 
 
+def test_a_stored_csv_is_searched_for_repeats_once(spark, tmp_path, replay, settings, monkeypatch):
+    searches = Mock(wraps=csv_export.repeated_keys)
+    for module in (csv_export, enriched):
+        monkeypatch.setattr(module, "repeated_keys", searches)
+    csv_export.write_enriched_csv(enriched_rows(spark, "id % 2"), f"{tmp_path}/csv")
+    run = score_tickets(spark, replay, stored_results=f"{tmp_path}/csv", **settings)
+    assert sorted(row.ticket_id for row in run.results.collect()) == [0, *IDS]
+    assert (run.already_done, searches.call_count) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("earlier", "headers", "resolved"),
+    [
+        ("map('Team', 'a')", ["Team"], 1),
+        ("map(if(ticket_id < 10, 'Replaced', 'Kept'), null)", ["Kept", "Team"], 2),
+    ],
+)
+def test_csv_files_are_planned_from_the_saved_rows(spark, tmp_path, earlier, headers, resolved):
+    def having(other_columns):
+        some = F.expr(f"if(ticket_id % 2 = 0, {other_columns}, null)").cast("map<string, string>")
+        return enriched_rows(spark, "id").withColumn("other_columns", some)
+
+    table = enriched_table(spark, str(tmp_path))
+    table.replace(having(earlier))
+    table.append(having("map('Team', 'b')").where("ticket_id < 10"))
+    rows = table.read(long_rows=True).select(*csv_export.COLUMNS, "other_columns")
+
+    def write():
+        saves = table.read_saves()
+        assert csv_export.write_enriched_csv(rows, f"{tmp_path}/csv", saves=saves) == headers
+
+    assert rows_read(spark, write) <= resolved * rows_read(spark, rows.collect) + 2 * 1010
+    assert csv_export.read_enriched_csv(spark, f"{tmp_path}/csv", headers).count() == 1000
+
+
 @pytest.mark.parametrize("key_type", ["bigint", "int"])
 def test_a_crowded_filter_loses_no_row(spark, monkeypatch, key_type):
     monkeypatch.setattr(lookup, "_FILTER_WORDS", 2)

@@ -1,7 +1,6 @@
 """Streams fed in shuffled instalments and stopped halfway end where the batch statements do."""
 
 from datetime import timedelta
-from itertools import takewhile
 from random import Random
 
 import pytest
@@ -20,6 +19,7 @@ from deskloom.streaming.monitors import ErrorWindows, UnscoredTickets
 from deskloom.streaming.results import CustomerSentiment, LatestResults, WeeklyCounts
 from deskloom.streaming.tickets import ExportIngest, TicketScoring
 from tests.awkward import awkward_tables
+from tests.counters import rows_read
 from tests.support import (
     NOON,
     LoggingClient,
@@ -117,21 +117,6 @@ def daily_rows(days):
     }
 
 
-def rows_read(spark, step):
-    """The rows that all tasks read from files during the step."""
-    context = spark.sparkContext._jsc.sc()
-
-    def by_stage():
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-        return (stages.apply(i) for i in range(stages.size()))
-
-    last = next(by_stage()).stageId()
-    step()
-    return sum(s.inputRecords() for s in takewhile(lambda s: s.stageId() > last, by_stage()))
-
-
 @pytest.mark.parametrize(
     "name", ["customer_sentiment", "ticket_enrichment", "meeting_notes", "meeting_event_match"]
 )
