meeting_event_match: join quiet calendars day by day

Symptom: Matching documents to calendar events shuffled 76 MB for 10 MB of input.
Evidence: Every calendar went through the steps meant for crowded days: 25 exchanges, with the events deduplicated three times and regrouped by span, instant, day and block.
Fix: Owners with few rows on every day take one join by owner and day, whose shuffle serves both the choice and the count. Owners with a crowded day or a very long event keep the method that forms no pairs; only a Bloom filter of bounded size is broadcast to tell them apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 439 -> 350 s, shuffle 0.87 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 106 -> 73 MB; at 6 GB of input CPU 804 -> 604 s, shuffle 5.15 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.37 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 180 MB; with hot keys, at 1 GB of input CPU 431 -> 373 s, shuffle 0.79 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 106 -> 144 MB.

@@ -1,8 +1,9 @@
 """Which time intervals cover which instants, without pairing every interval with every instant.
 
 Both operators take `points` with the columns `by` and `at`, and `intervals` with `by`, `opens`
-(inclusive) and `closes` (exclusive). A range join on time buckets would emit every overlapping
-pair, which is quadratic in a crowded hour; the work here grows with `n log n`.
+(inclusive) and `closes` (exclusive). A group with few rows on every day is joined day by day, which
+shuffles each row once. That join would be quadratic in a crowded hour, so busy groups form no
+pairs: they take more shuffles, but their work grows with `n log n`.
 """
 
 from collections.abc import Sequence
@@ -12,20 +13,83 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.evaluation import all_present
 from deskloom.operators.latest import top_rows
+from deskloom.operators.lookup import sifted
 from deskloom.operators.ordering import running_total
 
 # Intervals up to this long are copied to each of their days; longer ones only to days with points.
 _SHORT_DAYS = 31
+# A day with up to so many points and intervals together makes at most 16 pairs per row.
+_QUIET_ROWS = 64
 
 
-def count_covering(points: DataFrame, intervals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per distinct point, with the number of intervals that cover it in `covering`."""
+def count_covering(
+    points: DataFrame, intervals: DataFrame, by: Sequence[str], distinct: bool = False
+) -> DataFrame:
+    """One row per distinct point, with the number of intervals that cover it in `covering`.
+
+    With `distinct`, intervals that are equal in all columns count once.
+    """
+    points = _dated(points, by)
+    (busy_points, quiet_points), (busy, quiet) = _busy_and_quiet(points, _proper(intervals), by)
+    if distinct:
+        interval = F.when(F.isnotnull("opens"), F.struct(*intervals.drop(*by).columns))
+        busy, covering = busy.distinct(), F.size(F.collect_set(interval)).cast("long")
+    else:
+        quiet_points, covering = quiet_points.distinct(), F.count("opens")
+    joined = _join_by_day(quiet_points, quiet, by, "left", covering.alias("covering"))
+    return joined.unionByName(_count_by_sweep(busy_points, busy, by))
+
+
+def first_covering(
+    points: DataFrame, intervals: DataFrame, by: Sequence[str], keep: int
+) -> DataFrame:
+    """For each covered point, the `keep` least `entry` values of its intervals, as `entries`."""
+    intervals = _proper(intervals).select(*by, "opens", "closes", "entry")
+    (busy_points, quiet_points), (busy, quiet) = _busy_and_quiet(_dated(points, by), intervals, by)
+    entries = F.collect_set(F.struct("entry", "opens", "closes"))["entry"]
+    least = F.slice(F.sort_array(F.array_compact(entries)), 1, keep).alias("entries")
+    joined = _join_by_day(quiet_points, quiet, by, "inner", least)
+    return joined.unionByName(_first_by_blocks(busy_points.distinct(), busy, by, keep))
+
+
+def _dated(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    dated = points.select(*by, "at", F.to_date("at").alias("day"))
+    return dated.where(all_present(*dated.columns))
+
+
+def _busy_and_quiet(
+    points: DataFrame, intervals: DataFrame, by: Sequence[str]
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Both tables, split alike: a group is busy if it has a crowded day or a long interval."""
+    spanned = intervals.select(*by, F.explode_outer(_days_if_short()).alias("day"))
+    days = spanned.unionByName(points.drop("at")).groupBy(*by, "day").count()
+    busy = days.where(F.isnull("day") | (F.col("count") > _QUIET_ROWS)).select(*by)
+    # Only keys of one type are sure to be sifted the same way.
+    alike = {key.name: F.col(key.name).cast(key.dataType) for key in busy.schema}
+    return [sifted(rows.withColumns(alike), busy) for rows in (points, intervals)]
+
+
+def _join_by_day(
+    points: DataFrame, intervals: DataFrame, by: Sequence[str], how: str, aggregate: Column
+) -> DataFrame:
+    """Each distinct point with an aggregate over the short intervals that cover it."""
+    copies = intervals.withColumn("day", F.explode(_days_if_short()))
+    point = [F.col(f"point.{name}") for name in (*by, "day", "at")]
+    same_day = [F.col(f"point.{name}") == F.col(f"copy.{name}") for name in (*by, "day")]
+    covers = F.expr("opens <= point.at AND point.at < closes")
+    pairs = points.alias("point").join(copies.alias("copy"), [*same_day, covers], how)
+    # With the day among its keys, the aggregate needs no shuffle of its own.
+    return pairs.groupBy(*point).agg(aggregate).drop("day")
+
+
+def _count_by_sweep(points: DataFrame, intervals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A running total that rises where an interval opens and falls where it closes."""
 
     def change(at: str, step: int) -> Column:
         return F.struct(F.col(at).alias("at"), F.lit(step).alias("step"))
 
     both_ends = F.inline(F.array(change("opens", 1), change("closes", -1)))
-    ends = _proper(intervals).select(*by, both_ends)
+    ends = intervals.select(*by, both_ends)
     instants = (
         ends.unionByName(points.select(*by, "at", F.lit(0).alias("step")))
         .groupBy(*by, "at")
@@ -35,29 +99,28 @@ def count_covering(points: DataFrame, intervals: DataFrame, by: Sequence[str]) -
     return levels.where("is_point").select(*by, "at", F.col("running").alias("covering"))
 
 
-def first_covering(
+def _first_by_blocks(
     points: DataFrame, intervals: DataFrame, by: Sequence[str], keep: int
 ) -> DataFrame:
-    """For each covered point, the `keep` least `entry` values of its intervals, as `entries`.
+    """The least entries of each distinct point, however crowded its day is.
 
     A day's distinct points are numbered in time order, so an interval covers a run of numbers.
     The run is cut into aligned blocks of 1, 2, 4, ... points, each block keeps only its `keep`
     least entries, and a point looks up the one block of each size that it lies in.
     """
     day = [*by, "day"]
-    points = points.select(*by, "at", F.to_date("at").alias("day"))
-    points = points.where(all_present(*day, "at")).distinct()
-    distinct = _proper(intervals).select(*by, "opens", "closes", "entry").distinct()
-    contenders = top_rows(distinct, [*by, "opens", "closes"], ["entry"], keep, "_place")
+    contenders = top_rows(intervals.distinct(), [*by, "opens", "closes"], ["entry"], keep, "_place")
     runs = _point_runs(points, _by_day(contenders.drop("_place"), points, by), day)
 
     # Only the numbering needs a day in one place; a crowded day's runs are cut up by all tasks.
     blocks = _blocks_of_runs(runs.repartition("entry"))
     block = [*day, "level", "index"]
+    # Unlike an aggregate, a window leaves the blocks in order, so the join need not sort them.
     best = (
         top_rows(blocks, block, ["entry"], keep, "_place")
-        .groupBy(*block)
-        .agg(F.collect_list("entry").alias("entries"))
+        .withColumn("entries", F.collect_list("entry").over(Window.partitionBy(*block)))
+        .where("_place = 1")
+        .select(*block, "entries")
     )
     least = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, keep)
     found = _blocks_of_points(points, day).join(best, block)
@@ -68,13 +131,19 @@ def _proper(intervals: DataFrame) -> DataFrame:
     return intervals.where("opens < closes")
 
 
+def _is_short() -> Column:
+    return F.datediff(F.to_date("closes"), F.to_date("opens")) <= _SHORT_DAYS
+
+
+def _days_if_short() -> Column:
+    return F.when(_is_short(), F.sequence(F.to_date("opens"), F.to_date("closes")))
+
+
 def _by_day(intervals: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
-    first, last = F.to_date("opens"), F.to_date("closes")
-    is_short = F.datediff(last, first) <= _SHORT_DAYS
-    short = intervals.where(is_short).withColumn("day", F.explode(F.sequence(first, last)))
+    short = intervals.where(_is_short()).withColumn("day", F.explode(_days_if_short()))
     days = points.select(*by, "day").distinct()
-    long = intervals.where(~is_short).join(days, list(by)).where(F.col("day").between(first, last))
-    return short.unionByName(long)
+    spanned = F.col("day").between(F.to_date("opens"), F.to_date("closes"))
+    return short.unionByName(intervals.where(~_is_short()).join(days, list(by)).where(spanned))
 
 
 def _point_runs(points: DataFrame, intervals: DataFrame, day: Sequence[str]) -> DataFrame:

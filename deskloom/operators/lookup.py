@@ -56,9 +56,14 @@ def sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     first, second, third = (F.call_function("shiftleft", one, place) for place in places)
     mask = first.bitwiseOR(second).bitwiseOR(third)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     hit = F.zeroifnull("_bits").bitwiseAND(mask) == mask
-    return marked.where(hit).drop(*words.columns), marked.where(~hit).drop(*words.columns)
+
+    def part(how: str, wanted: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(words), word == F.col("_word"), how)
+        return marked.where(wanted).drop(*words.columns)
+
+    # If there are no keys, adaptive execution drops the inner join before its rows are read.
+    return part("inner", hit), part("left", ~hit)
 
 
 def near_keys(keys: DataFrame) -> Column:

@@ -71,8 +71,7 @@ def spans_near(docs: DataFrame, count: int, spans: DataFrame) -> DataFrame:
 
 def with_event(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `event_id` and `has_video`: the first video event considered, else the first event."""
-    entries = spans.withColumn("entry", F.struct("start_time", "event_id", "has_video"))
-    earliest = first_covering(_times(docs, "meeting_time"), entries, _OWNER, CONSIDERED)
+    earliest = first_covering(_times(docs, "meeting_time"), _entries(spans), _OWNER, CONSIDERED)
     first_video = F.array_position("entries.has_video", True).cast("int") - 1
     choice = F.get("entries", F.greatest(first_video, F.lit(0)))
     chosen = earliest.select(
@@ -86,7 +85,7 @@ def with_event(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def with_candidate_count(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `candidates`, the number of all events within reach of the meeting time."""
-    counts = count_covering(_times(docs, "meeting_time"), spans.distinct(), _OWNER)
+    counts = count_covering(_times(docs, "meeting_time"), _entries(spans), _OWNER, distinct=True)
     return lookup(docs, counts.toDF(*_MEETING, "candidates"), _MEETING)
 
 
@@ -127,6 +126,12 @@ def _span(reach: timedelta) -> tuple[Column, Column]:
     return F.col("start_time") - just_in_reach, F.col("end_time") + interval(reach)
 
 
+def _entries(spans: DataFrame) -> DataFrame:
+    """The same rows for choosing and for counting, so that a job that does both shuffles once."""
+    entry = F.struct("start_time", "event_id", "has_video").alias("entry")
+    return spans.select(*_OWNER, "opens", "closes", entry)
+
+
 def _times(docs: DataFrame, time: str) -> DataFrame:
     return docs.select(*_OWNER, F.col(time).alias("at"))
 

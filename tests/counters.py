@@ -8,6 +8,11 @@ def rows_read(spark, step):
     return sum(stage.inputRecords() for stage in _stages_of(spark, step))
 
 
+def rows_shuffled(spark, step):
+    """The rows that all tasks wrote to shuffles during the step."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, step))
+
+
 def _stages_of(spark, step):
     context = spark.sparkContext._jsc.sc()
 

@@ -139,6 +139,36 @@ def test_covering_intervals_match_a_nested_loop(spark, keep):
     assert counts == {point: len(found) for point, found in covering.items()}
 
 
+def test_quiet_and_busy_groups_are_covered_alike(spark):
+    random = Random(7)
+    minutes = {"quiet": 30_000, "crowded": 200, "long": 30_000, None: 30_000}
+
+    def instant(group):
+        return NOON + timedelta(minutes=random.randrange(0, minutes[group], 60))
+
+    def span(group):
+        opens, length = instant(group), timedelta(hours=random.choice([-1, 0, 1, 12, 100]))
+        return group, opens, opens + length, random.randrange(20)
+
+    points = [(g, at) for g in minutes for at in [None, *map(instant, [g] * 60)]]
+    spans = [span(g) for g in minutes for _ in range(120)]
+    spans += [*spans[::3], ("long", NOON, NOON + timedelta(days=32), 0), ("quiet", NOON, None, 0)]
+    tables = (
+        frame(spark, "g string, at timestamp_ntz", [*points, *points[::2], ("alone", NOON)]),
+        frame(spark, "g string, opens timestamp_ntz, closes timestamp_ntz, entry int", spans),
+    )
+    covering = {
+        (g, at): [(e, a, b) for h, a, b, e in spans if h == g and b and a <= at < b]
+        for g, at in [*points, ("alone", NOON)]
+        if g and at
+    }
+    least = [(*p, [e for e, *_ in sorted(set(all_))[:3]]) for p, all_ in covering.items() if all_]
+    assert sorted(first_covering(*tables, ["g"], 3).collect()) == sorted(least)
+    for distinct, kept in ((False, list), (True, set)):
+        counts = [(*point, len(kept(found))) for point, found in covering.items()]
+        assert sorted(count_covering(*tables, ["g"], distinct).collect()) == sorted(counts)
+
+
 def test_substring_searches_match_a_nested_loop(spark):
     random = Random(4)
 

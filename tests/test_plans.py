@@ -1,12 +1,15 @@
 """What the plans read and shuffle, which decides their cost on large tables."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from deskloom.catalog import QUERIES
 from deskloom.plans.meetings import documents, matching
 from deskloom.sources.tables import read_tables
+from tests.counters import rows_shuffled
+from tests.support import NOON, document, write_tables
 
 
 @pytest.fixture
@@ -53,3 +56,23 @@ def test_events_are_matched_by_equi_joins_on_filtered_scans(spark, small_dir, pl
     plan = plan_of(matching.with_event(docs, matching.event_spans(events)))
     assert "EqualTo(mime_type" in plan
     assert not re.search("NestedLoop|Cartesian", plan)
+
+
+def test_ordinary_calendars_are_shuffled_once_beside_a_crowded_one(spark, tmp_path, spread_out):
+    times = [NOON + timedelta(hours=hour) for hour in range(5000)]
+    events = [(f"e{n:04}", "kim", None, at, at) for n, at in enumerate(times)]
+    events += [(f"c{n:04}", "lee", None, NOON, NOON) for n in range(100)] * 2
+    docs = [document(owner, owner_email=owner) for owner in ("kim", "lee", "max", None)] * 2
+    docs.append(document("ownerless", owner_email=None))
+    data_dir = write_tables(tmp_path, meeting_docs=docs, calendar_events=events)
+
+    def match():
+        found = QUERIES["meeting_event_match"](spark, data_dir).collect()
+        assert sorted((row.doc_id, row.candidates, row.event_id) for row in found) == [
+            ("kim", 2, "e0000"),
+            ("lee", 100, "c0000"),
+            ("max", 0, None),
+            ("ownerless", None, None),
+        ]
+
+    assert rows_shuffled(spark, match) < 2 * len(events)
