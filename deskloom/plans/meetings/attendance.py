@@ -3,7 +3,7 @@
 Guests are looked up once per event, however many documents share that event.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.guests import (
@@ -57,19 +57,21 @@ def guest_rows(lists: DataFrame, contacts: DataFrame) -> DataFrame:
     return lookup(guests, directory.select("address", contact.alias("contact")), ["address"])
 
 
-def with_guests(meetings: DataFrame, events: DataFrame, contacts: DataFrame | None) -> DataFrame:
+def with_guests(
+    meetings: DataFrame, events: DataFrame, contacts: DataFrame | None, all_used: bool = False
+) -> DataFrame:
     """Add the matched event's `guests`, the `participant` line and the guests' `company`.
 
-    With `contacts`, each guest has a `contact` field; without, the company is empty.
+    With `contacts`, each guest has a `contact` field; without, the company is empty. `all_used`
+    changes no result: it saves shuffling for a job that goes on to use the guests and the texts.
     """
     lists = guest_lists(events_of(meetings, events))
     guests = F.col("guests")
-    company = F.lit("")
-    if contacts is not None:
-        in_order = F.sort_array(F.collect_list(F.struct("guest_place", "email", "name", "contact")))
-        lists = guest_rows(lists, contacts).groupBy("event_id").agg(in_order.alias("guests"))
-        company = first_company(guests)
-    described = lists.withColumns({"participant": participant_text(guests), "company": company})
+    if contacts is None:
+        texts = {"participant": participant_text(guests), "company": F.lit("")}
+        described = lists.withColumns(texts)
+    else:
+        described = _by_event(guest_rows(lists, contacts), all_used)
     return (
         lookup(meetings, described, ["event_id"])
         .withColumn("guests", F.coalesce(guests, F.array()))
@@ -110,3 +112,24 @@ def undocumented_calls(meetings: DataFrame, events: DataFrame, contacts: DataFra
             F.min_by("contact.company", "guest_place").alias("company"),
         )
     )
+
+
+def _by_event(guests: DataFrame, all_used: bool) -> DataFrame:
+    """Gather `guest_rows` into each event's `guests`, `participant` line and `company`.
+
+    Unless all three are used, the two texts get a list of their own. Spark then drops every other
+    field of a guest or contact from a job that needs only the texts.
+    """
+
+    def in_order(*fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("guest_place", *fields)))
+
+    # Every contact has a company, if only an empty one.
+    company_only = F.when(F.isnotnull("contact.company"), F.struct("contact.company"))
+    whole = in_order("email", "name", "contact")
+    brief = whole if all_used else in_order("name", company_only.alias("contact"))
+    return guests.groupBy("event_id").agg(
+        whole.alias("guests"),
+        participant_text(brief).alias("participant"),
+        first_company(brief).alias("company"),
+    )

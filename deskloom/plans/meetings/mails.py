@@ -39,7 +39,8 @@ class MailWriter:
             return [], 0
         ids = docs.select("doc_id")
         spans = spans_near(docs, count, event_spans(self.events, self.settings.reach))
-        attended = with_guests(materialize(with_event(docs, spans)), self.events, self.contacts)
+        matched = materialize(with_event(docs, spans))
+        attended = with_guests(matched, self.events, self.contacts, all_used=True)
         meetings = documents.with_text(attended, shortlisted(files, ids, count))
         service = self.service.narrowed(ids, count)
         # Documents of one name share a batch: once one has a note, the others are not new.

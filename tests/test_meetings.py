@@ -205,6 +205,27 @@ def test_follow_up_prompts_hold_the_excerpt_and_no_more(spark, awkward_dir):
         assert re.search(in_order, row["prompt"], re.DOTALL)
 
 
+def test_prompts_name_odd_guests_and_the_first_contacts_company(spark, tmp_path):
+    ann, bob = {"email": "Ann@a.example"}, {"email": "bob@b.example", "display_name": "Bob B"}
+    stranger, owner = {"email": "eve@c.example"}, {"email": "kim@desk.example", "is_self": True}
+    cases = [
+        ([owner, stranger, None, bob, ann, bob], "eve, Bob B, Ann, Bob B", "Birch"),
+        ([ann, bob], "Ann, Bob B", ""),
+        ([{"email": None}, stranger], ", eve", ""),
+        ([owner], "Unknown", ""),
+        (None, "Unknown", ""),
+    ]
+    events = [(f"e{n}", f"o{n}", None, NOON, NOON, None, case[0]) for n, case in enumerate(cases)]
+    docs = [document(f"d{n}", owner_email=f"o{n}") for n in range(len(cases))]
+    known = [("ann@a.example", None), ("BOB@b.example", "Birch"), ("bob@b.example", "Beech")]
+    contacts = [(n, email, None, None, company) for n, (email, company) in enumerate(known)]
+    contacts.append((9, None, None, None, "No address"))
+    tables = {"meeting_docs": docs * 2, "calendar_events": events * 2, "contacts": contacts * 2}
+    prompts = queries.follow_up_prompts(spark, write_tables(tmp_path, **tables))
+    found = sorted(prompts.select("doc_id", "participant", "company").collect())
+    assert found == [(f"d{n}", *case[1:]) for n, case in enumerate(cases)]
+
+
 def test_live_follow_ups_ask_the_configured_service_once(spark, tmp_path, small_dir, monkeypatch):
     unsent = dicts(queries.live_model_follow_up_writing(spark, small_dir))
     assert {(row["status"], row["subject"]) for row in unsent} == {("NOT_SENT", None)}

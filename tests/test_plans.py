@@ -30,6 +30,7 @@ def plan_of(capsys):
         ("recent_docs_listing", "doc_text"),
         ("find_docs_by_name", "doc_text"),
         ("meeting_event_match", "attendees"),
+        ("follow_up_prompts", "firstname"),
     ],
 )
 def test_long_columns_are_read_only_where_they_are_used(spark, small_dir, plan_of, name, text):
